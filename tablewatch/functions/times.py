@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampType
 
 from tablewatch.functions.columns import ColumnOrName, as_column
 
@@ -37,6 +38,18 @@ def epoch_micros(time: ColumnOrName) -> Column:
     return (_seconds_since_epoch(time) * 1_000_000).cast("long")
 
 
+def time_as_number(value: ColumnOrName, dtype: DataType) -> Column:
+    """A date as days and a timestamp as microseconds since 1970; a value of any other type as it is."""
+    match dtype:
+        case TimestampNTZType():
+            return epoch_micros(value)
+        case TimestampType():
+            return F.unix_micros(value)
+        case DateType():
+            return F.unix_date(value)
+    return as_column(value)
+
+
 def instant_to_utc(instant: ColumnOrName) -> Column:
     """The zone-less UTC reading of a zoned timestamp."""
     return time_literal(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")

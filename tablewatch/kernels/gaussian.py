@@ -1,24 +1,38 @@
-"""Small dense linear algebra on covariance matrices that Spark has already aggregated."""
+"""Small dense linear algebra on moments that Spark has already aggregated."""
 
 import numpy as np
 import pandas as pd
 
+# Observations that span less than about an hour (as a variance in days) show no trend.
+_MIN_TIME_VARIANCE = 1e-4
 
-def detrended_precision(covariances: pd.Series, noise: list[float]) -> pd.DataFrame:
-    """Turn covariances of (time, measures...) into each measure's trend and the precision of what the trend leaves.
 
-    A covariance is the upper triangle row by row, with nulls where a pair was never seen; a precision is the full
-    matrix row by row. ``noise`` is the least standard deviation of each measure, which keeps the matrix invertible
-    for a table that never changes.
+def fit_trends(groups: pd.Series, noise: list[float]) -> pd.DataFrame:
+    """Fit each table's ``means``, time ``slopes`` and the ``precision`` matrix of what the trends leave.
+
+    A table has one group of moments per pattern of nulls among its variables (time, then the measures): the
+    presence of each variable, then the upper triangle of the summed products of (1, variables), nulls as 0.
+    ``noise`` is the least standard deviation of each measure, which keeps a constant table's matrix invertible.
     """
-    size = len(noise) + 1
-    upper = np.triu_indices(size)
-    matrices = np.zeros((len(covariances), size, size))
-    matrices[:, upper[0], upper[1]] = matrices[:, upper[1], upper[0]] = np.nan_to_num(np.stack(covariances).astype(float))
-    time_variance, with_time = matrices[:, :1, 0], matrices[:, 1:, 0]
-    slopes = np.divide(with_time, time_variance, out=np.zeros_like(with_time), where=time_variance > 0)
+    means, covariances = _pairwise_moments(groups, len(noise) + 1)
+    time_variance, with_time = covariances[:, :1, 0], covariances[:, 1:, 0]
+    slopes = np.divide(with_time, time_variance, out=np.zeros_like(with_time), where=time_variance > _MIN_TIME_VARIANCE)
     scale = np.outer(noise, noise)
-    variances, axes = np.linalg.eigh((matrices[:, 1:, 1:] - slopes[:, :, None] * with_time[:, None, :]) / scale)
-    # Pairs seen on different rows can make a variance slightly negative.
-    precisions = (axes / (1 + variances.clip(min=0))[:, None, :]) @ axes.transpose(0, 2, 1) / scale
-    return pd.DataFrame({"slopes": list(slopes), "precision": list(precisions.reshape(len(covariances), -1))})
+    variances, axes = np.linalg.eigh((covariances[:, 1:, 1:] - slopes[:, :, None] * with_time[:, None, :]) / scale)
+    # Pairs that were seen on different rows can make a variance negative.
+    precisions = (axes / (1 + np.abs(variances))[:, None, :]) @ axes.mT / scale
+    return pd.DataFrame({"means": list(means), "slopes": list(slopes), "precision": list(precisions.reshape(len(groups), -1))})
+
+
+def _pairwise_moments(groups: pd.Series, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each table's means, and its covariances over the rows on which both variables are present."""
+    moments = np.stack([group for table in groups for group in table])
+    table_starts = np.cumsum([0, *map(len, groups)])[:-1]
+    rows, columns = np.triu_indices(size + 1)
+    products = np.zeros((len(moments), size + 1, size + 1))
+    products[:, rows, columns] = products[:, columns, rows] = moments[:, size:]
+    both_present = moments[:, :size, None] * moments[:, None, :size]
+    counts = np.add.reduceat(both_present * products[:, :1, :1], table_starts).clip(min=1)
+    means = np.add.reduceat(both_present * products[:, 1:, :1], table_starts) / counts
+    covariances = np.add.reduceat(products[:, 1:, 1:], table_starts) / counts - means * means.mT
+    return means.diagonal(axis1=1, axis2=2), covariances

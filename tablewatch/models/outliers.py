@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch.functions.times import epoch_second
-from tablewatch.kernels.gaussian import detrended_precision
+from tablewatch.kernels.gaussian import fit_trends
 from tablewatch.operators.keyed import join_on_keys
 from tablewatch.schemas import BATCH_ID, NAMES, OBSERVED_AT
 
@@ -23,6 +23,8 @@ _NOISE = {
     "skew_rows": 0.1,
     "skew_sortkey1": 0.1,
 }
+_MODEL_COLUMNS = "means array<double>, slopes array<double>, precision array<double>"
+_SCORE_DIGITS = 3
 _SECONDS_PER_DAY = 86_400
 
 
@@ -33,43 +35,53 @@ def score_observations(log: DataFrame) -> DataFrame:
     score is the Mahalanobis distance from the trend: about 1 to 3 for ordinary rows and higher for a spike, or for
     measures that part ways although they normally move together. A null measure counts as normal.
 
-    The model is fitted from covariances, which are mergeable aggregates, and applied through a join, so the rows
-    of a table never have to meet in one task.
+    The model is fitted from sums of products and applied through a join, so the rows of a table never have to
+    meet in one task.
     """
     values = [(F.log1p(name) if name in _COUNTS else F.col(name).cast("double")).alias(name) for name in _NOISE]
-    rows = log.select(*NAMES, BATCH_ID, OBSERVED_AT, (epoch_second(OBSERVED_AT) / _SECONDS_PER_DAY).alias("day"), *values)
-    means, slopes, precision, residuals = map(F.col, ("means", "slopes", "precision", "residuals"))
+    day = epoch_second(OBSERVED_AT) / _SECONDS_PER_DAY
+    rows = log.select(*NAMES, BATCH_ID, OBSERVED_AT, day.alias("day"), *values)
+    measures = [F.col(name) for name in _NOISE]
+    means, slopes, precision = F.col("means"), F.col("slopes"), F.col("precision")
     days_from_centre = F.zeroifnull(F.col("day") - means[0])
-    off_trend = [
-        F.zeroifnull(F.col(name) - means[place + 1] - slopes[place] * days_from_centre) for place, name in enumerate(_NOISE)
-    ]
-    terms = [residuals[place] for place in range(len(_NOISE))]
-    shares = [
-        term * sum(precision[row * len(terms) + column] * other for column, other in enumerate(terms))
-        for row, term in enumerate(terms)
-    ]
-    largest = F.array_max("shares")
+    residuals = {
+        name: F.zeroifnull(F.col(name) - means[place + 1] - slopes[place] * days_from_centre)
+        for place, name in enumerate(_NOISE)
+    }
+    # Each measure's share of the squared distance.
+    shares = {
+        name: F.col(name) * sum(precision[row * len(measures) + place] * other for place, other in enumerate(measures))
+        for row, name in enumerate(_NOISE)
+    }
+    largest = F.greatest(*(F.struct(F.col(name).alias("share"), F.lit(name).alias("name")) for name in _NOISE))
     return (
         join_on_keys(rows, _fit(rows), NAMES, "left")
-        .withColumn("residuals", F.array(*off_trend))
-        .withColumn("shares", F.array(*shares))
+        .withColumns(residuals)
+        .withColumns(shares)
         .select(
             *NAMES,
             BATCH_ID,
             OBSERVED_AT,
-            F.sqrt(F.greatest(sum(F.col("shares")[place] for place in range(len(terms))), F.lit(0.0))).alias("score"),
-            F.when(largest > 0, F.get(F.lit(list(_NOISE)), F.array_position("shares", largest) - 1)).alias("main_measure"),
+            F.round(F.sqrt(F.greatest(sum(measures), F.lit(0.0))), _SCORE_DIGITS).alias("score"),
+            largest["name"].alias("main_measure"),
         )
+        .withColumn("main_measure", F.when(F.col("score") > 0, F.col("main_measure")))
     )
 
 
 def _fit(rows: DataFrame) -> DataFrame:
-    """Per table: ``means`` of day and measures, the measures' ``slopes`` and their ``precision`` matrix."""
-    variables = ["day", *_NOISE]
-    noise = list(_NOISE.values())
-    solve = F.pandas_udf(lambda matrices: detrended_precision(matrices, noise), "slopes array<double>, precision array<double>")
-    moments = rows.groupBy(*NAMES).agg(
-        F.array(*map(F.avg, variables)).alias("means"),
-        F.array(*(F.covar_pop(*pair) for pair in combinations_with_replacement(variables, 2))).alias("covariances"),
+    """Per table: the ``means`` of day and measures, and the measures' ``slopes`` and ``precision`` matrix."""
+    variables, noise = ["day", *_NOISE], list(_NOISE.values())
+    presence = {f"has_{name}": F.isnotnull(name) for name in variables}
+    terms = [F.lit(1.0), *map(F.zeroifnull, variables)]
+    products = [F.sum(one * other) for one, other in combinations_with_replacement(terms, 2)]
+    solve = F.pandas_udf(lambda groups: fit_trends(groups, noise), _MODEL_COLUMNS)
+    return (
+        rows.withColumns(presence)
+        .groupBy(*NAMES, *presence)
+        .agg(F.array(*(F.col(flag).cast("double") for flag in presence), *products).alias("moments"))
+        .groupBy(*NAMES)
+        .agg(F.collect_list("moments").alias("per_null_pattern"))
+        .withColumn("model", solve("per_null_pattern"))
+        .select(*NAMES, "model.*")
     )
-    return moments.withColumn("model", solve("covariances")).select(*NAMES, "means", "model.*")

@@ -49,7 +49,7 @@ def backtest_vacuum_risk(
 def _examples(daily: DataFrame, horizon_days: int, threshold: float) -> DataFrame:
     """Features from each day's past and the label from its future. A window holds one row per day."""
     so_far = Window.partitionBy(*NAMES).orderBy("day_no")
-    level, step = F.col("unsorted"), F.col("step")
+    level, step = F.col("level"), F.col("step")
     rise = F.greatest(step, F.lit(0))
     days = F.col("day_no") - F.min("day_no").over(so_far) + 1
     headroom = threshold - level
@@ -69,7 +69,7 @@ def _examples(daily: DataFrame, horizon_days: int, threshold: float) -> DataFram
     ]
     reaches = F.max(level).over(so_far.rangeBetween(1, horizon_days)) >= threshold
     return (
-        daily.withColumn("day_no", F.unix_date("day"))
+        daily.withColumns({"day_no": F.unix_date("day"), "level": F.col("unsorted").cast("double")})
         .withColumn("step", level - F.lag(level).over(so_far))
         .select(
             *NAMES,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewatch.operators.current import MARK, mark_of, newer_than
 from tablewatch.operators.keyed import broadcast_if_small
-from tablewatch.operators.running import with_preceding
+from tablewatch.operators.running import with_preceding, with_row_number
 from tablewatch.operators.skew import Measure
 from tablewatch.operators.staging import MONITORED, AllowList, flag_monitored
 from tablewatch.schemas import ANALYZED_AT, BATCH_ID, OBSERVED_AT
@@ -17,6 +17,9 @@ from tablewatch.workspace import materialize
 
 BATCH_NO = "batch_no"
 FIRST_AT = "first_observed_at"
+BATCH_END = "batch_end"
+
+_REPLAY_ORDER = (FIRST_AT, BATCH_ID)
 
 
 def batch_index(log: DataFrame, *aggregates: Column) -> DataFrame:
@@ -25,15 +28,13 @@ def batch_index(log: DataFrame, *aggregates: Column) -> DataFrame:
     return usable.groupBy(BATCH_ID).agg(F.min(OBSERVED_AT).alias(FIRST_AT), *aggregates)
 
 
-def order_batches(index: DataFrame, **preceding: Measure) -> DataFrame:
-    """Number the batches from 1 by earliest time, then id, and fold ``preceding`` over the batches before each."""
-    measures = {BATCH_NO: Measure(F.sum, F.lit(1)), **preceding}
-    counted = with_preceding(materialize(index), [], [FIRST_AT, BATCH_ID], measures)
-    return counted.withColumn(BATCH_NO, F.zeroifnull(BATCH_NO) + 1)
+def order_batches(index: DataFrame) -> DataFrame:
+    """Add ``batch_no``, from 1 by earliest time and then id. The id alone decides nothing."""
+    return with_row_number(materialize(index), [], _REPLAY_ORDER, BATCH_NO)
 
 
 def pending_batches(log: DataFrame, target: DataFrame | None) -> DataFrame:
-    """The batches with rows above the current table's mark, in replay order, with that mark.
+    """The batches with rows above the current table's mark, numbered in replay order, with that mark.
 
     Rows are filtered before they are grouped, so a batch that straddles the mark is placed by its first later row.
     """
@@ -43,21 +44,25 @@ def pending_batches(log: DataFrame, target: DataFrame | None) -> DataFrame:
 
 
 def batch_marks(log: DataFrame, groups: AllowList) -> DataFrame:
-    """The batches in replay order, each with the mark that the monitored rows of earlier batches leave for it.
+    """The irregular batches, each with the mark that it meets and ``batch_end``, its last monitored time.
 
-    Unmonitored rows help to place their batch but never raise a mark.
+    A batch is irregular if it spans several times or starts at or before its mark. The rows of all others speak
+    for themselves: they are on time and end their batch. Leaving those out keeps this lookup table small even for
+    a log of countless tiny batches. Unmonitored rows help to place their batch but never raise a mark.
     """
-    newest = F.max(F.when(F.col(MONITORED), F.col(OBSERVED_AT))).alias(MARK)
-    index = batch_index(flag_monitored(log, groups), newest)
-    return materialize(order_batches(index, **{MARK: Measure(F.max, F.col(MARK))}))
-
+    end = F.max(F.when(F.col(MONITORED), F.col(OBSERVED_AT))).alias(BATCH_END)
+    index = materialize(batch_index(flag_monitored(log, groups), end).where(F.isnotnull(BATCH_END)))
+    marked = with_preceding(index, [], _REPLAY_ORDER, {MARK: Measure(F.max, F.col(BATCH_END))})
+    is_irregular = (F.col(FIRST_AT) < F.col(BATCH_END)) | (F.col(FIRST_AT) <= F.col(MARK))
+    return broadcast_if_small(materialize(marked.where(is_irregular).select(BATCH_ID, MARK, BATCH_END)))
 
-def with_batch_mark(rows: DataFrame, batch_order: DataFrame, how: str = "inner") -> DataFrame:
-    """Give log rows their batch's number and mark from ``batch_marks``."""
-    return rows.join(broadcast_if_small(batch_order.select(BATCH_ID, BATCH_NO, MARK)), BATCH_ID, how)
 
+def drop_late_rows(rows: DataFrame, marks: DataFrame, mark: Column | None = None) -> DataFrame:
+    """Keep exactly the monitored rows that a replay of one batch at a time, starting from ``mark``, would accept.
 
-def drop_late_rows(rows: DataFrame, batch_order: DataFrame, mark: Column | None = None) -> DataFrame:
-    """Keep, with their ``batch_no``, exactly the rows that a replay of one batch at a time would accept."""
-    marked = with_batch_mark(newer_than(rows, OBSERVED_AT, mark), batch_order)
-    return marked.where(F.isnull(MARK) | (F.col(OBSERVED_AT) > F.col(MARK))).drop(MARK)
+    ``marks`` comes from ``batch_marks``. Each kept row gets its ``batch_end``, which among accepted rows is equal
+    within a batch and rises strictly from one batch to the next.
+    """
+    marked = newer_than(rows, OBSERVED_AT, mark).where(F.isnotnull(BATCH_ID)).join(marks, BATCH_ID, "left")
+    on_time = marked.where(F.isnull(MARK) | (F.col(OBSERVED_AT) > F.col(MARK)))
+    return on_time.withColumn(BATCH_END, F.coalesce(BATCH_END, OBSERVED_AT)).drop(MARK)

@@ -6,11 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewatch.functions.identity import key_hash
 from tablewatch.kernels.deadband import entering_anchors, slice_exits, version_pieces
-from tablewatch.operators.runs import drop_ties
-from tablewatch.operators.skew import SLICE, find_hot_groups, slice_series
-from tablewatch.workspace import materialize
+from tablewatch.operators.series import PART, one_per_position, slice_series, whole_series
+from tablewatch.operators.skew import find_hot_groups
 
 
 def deadband_history(rows: DataFrame, keys: Sequence[str], time_col: str, value_col: str, percent: int) -> DataFrame:
@@ -29,21 +27,21 @@ def deadband_history(rows: DataFrame, keys: Sequence[str], time_col: str, value_
     series = series.where(F.isnotnull("_at") & F.isnotnull("_value"))
     hot = find_hot_groups(series, keys)
 
-    def plain(part: DataFrame) -> DataFrame:
-        groups = ["_hash", *keys]
-        single = drop_ties(part.withColumn("_hash", key_hash(keys)), groups, "_at", ["_value"])
-        return _pieces(_weighted(single, 1), groups, percent).drop("_hash")
-
-    def sliced(part: DataFrame) -> DataFrame:
-        slices = materialize(slice_series(part, keys, "_at", hot.slices))
+    def sliced(hot_rows: DataFrame) -> DataFrame:
+        slices = slice_series(hot_rows, keys, "_at", hot.slices)
+        anchors = _entering_anchors(slices.repartitionById(hot.slices, PART), keys, percent)
         # An anchor precedes its slice as a row that opens the version without counting as an observation.
-        seeded = _weighted(slices, 1).unionByName(_weighted(_entering_anchors(slices, keys, percent), 0))
-        return _pieces(seeded, [SLICE, *keys], percent).drop(SLICE)
+        seeded = _weighted(slices, 1).unionByName(_weighted(anchors, 0))
+        return _pieces(seeded.repartitionById(hot.slices, PART), keys, percent)
 
     return (
-        hot.route(series, plain, sliced)
+        hot.route(series, lambda others: _pieces(_weighted(whole_series(others, keys), 1), keys, percent), sliced)
         .groupBy(*keys, F.col("_at").alias("valid_from"))
-        .agg(F.max("_until").alias("valid_to"), F.max("_value").alias(value_col), F.sum("_weight").alias("observations"))
+        .agg(
+            F.max("_until").alias("valid_to"),
+            F.max("_value").alias(value_col),
+            F.sum("_weight").alias("observations"),
+        )
     )
 
 
@@ -56,14 +54,15 @@ def _in_order(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     return rows.withColumn("_starts", starts).sortWithinPartitions(*groups, "_at")
 
 
-def _pieces(rows: DataFrame, groups: Sequence[str], percent: int) -> DataFrame:
-    ordered = _in_order(rows, groups)
+def _pieces(parts: DataFrame, keys: Sequence[str], percent: int) -> DataFrame:
+    ordered = _in_order(one_per_position(parts, keys, "_at"), [PART, *keys]).drop(PART)
     schema = ordered.withColumn("_until", F.col("_at")).schema.toNullable()
     return ordered.mapInArrow(partial(version_pieces, percent=percent), schema)
 
 
 def _entering_anchors(slices: DataFrame, keys: Sequence[str], percent: int) -> DataFrame:
     schema = slices.withColumns({"_exit_at": F.col("_at"), "_exit_value": F.col("_value")}).schema.toNullable()
-    exits = _in_order(slices.groupBy(SLICE, *keys).applyInArrow(lambda rows: slice_exits(rows, percent), schema), keys)
-    follow = partial(entering_anchors, slice_col=SLICE, percent=percent)
+    each_slice = one_per_position(slices, keys, "_at").groupBy(PART, *keys)
+    exits = _in_order(each_slice.applyInArrow(lambda rows: slice_exits(rows, percent), schema), keys)
+    follow = partial(entering_anchors, slice_col=PART, percent=percent)
     return exits.mapInArrow(follow, exits.schema).select(*slices.columns)

@@ -15,8 +15,8 @@ from tablewatch.functions.columns import ColumnOrName
 from tablewatch.functions.identity import version_id
 from tablewatch.functions.times import time_literal
 from tablewatch.operators.keyed import join_on_keys, union_all
-from tablewatch.operators.runs import IS_FIRST, NEXT, collapse_runs
-from tablewatch.operators.skew import HotGroups
+from tablewatch.operators.runs import IS_FIRST, LAST, NEXT, collapse_runs
+from tablewatch.workspace import materialize
 
 RECORDED = "is_recorded"
 
@@ -39,16 +39,14 @@ def as_versions(rows: DataFrame, keys: Sequence[str], valid_from: ColumnOrName,
     )
 
 
-def history_from_log(
-    rows: DataFrame, keys: Sequence[str], check_cols: Sequence[str], time_col: str, hot: HotGroups | None = None
-) -> DataFrame:
+def history_from_log(rows: DataFrame, keys: Sequence[str], check_cols: Sequence[str], time_col: str) -> DataFrame:
     """The history of timed rows: each key's first row and every row that differs from the one before.
 
     A, B, A gives three versions. Columns outside ``check_cols`` are carried from the row that opens the version.
     Of a key's rows at one time, the greatest by the columns in order counts.
     """
-    runs = collapse_runs(rows, keys, time_col, check_cols, hot=hot)
-    return as_versions(runs, keys, time_col, F.col(NEXT)[time_col]).drop(IS_FIRST, NEXT)
+    runs = collapse_runs(rows, keys, time_col, check_cols)
+    return as_versions(runs, keys, time_col, F.col(NEXT)[time_col]).drop(IS_FIRST, LAST, NEXT)
 
 
 def detect_changes(
@@ -117,9 +115,13 @@ def snapshot_scd2(
     from the source and keys with a version from ``as_of`` or later stay as they are. With ``keep_closed=False``
     the versions that were closed already are left out, for a store that keeps them in place.
     """
-    start = time_literal(as_of) if isinstance(as_of, datetime) else as_of
-    versions = flag_recorded(as_versions(source, keys, start, F.lit(None)), history, keys, "valid_from")
-    due = versions.where(F.isnotnull("valid_from") & ~F.col(RECORDED)).drop(RECORDED)
+    is_run_time = isinstance(as_of, datetime)
+    start = time_literal(as_of) if is_run_time else as_of
+    versions = as_versions(source, keys, start, F.lit(None)).where(F.isnotnull("valid_from"))
+    if history is None:
+        return versions
+    blocking = history.where(F.col("valid_from") >= start) if is_run_time else history
+    due = materialize(flag_recorded(versions, blocking, keys, "valid_from").where(~F.col(RECORDED)))
     return splice_versions(history, due, None, keys, check_cols, keep_closed)
 
 

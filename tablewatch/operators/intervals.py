@@ -11,6 +11,7 @@ from tablewatch.functions.times import epoch_micros, time_literal
 from tablewatch.operators.keyed import greatest_row, join_on_keys, union_all
 from tablewatch.operators.running import with_preceding
 from tablewatch.operators.skew import Measure, find_hot_groups
+from tablewatch.workspace import materialize
 
 # Ticks are microseconds, moved so that every timestamp is positive and lies below the end of an open version.
 _EPOCH_TICK = 1 << 60
@@ -20,8 +21,7 @@ _LAST_TICK = (1 << 62) - 1
 def versions_as_of(history: DataFrame, keys: Sequence[str], instant: datetime) -> DataFrame:
     """Each key's version at one instant. If several hold: the latest start, then the greatest row."""
     moment = time_literal(instant)
-    holding = history.where((F.col("valid_from") <= moment) & (F.isnull("valid_to") | (F.col("valid_to") > moment)))
-    return greatest_row(holding, keys, prefer=["valid_from"])
+    return greatest_row(history.where(_holds_within(moment, moment)), keys, prefer=["valid_from"])
 
 
 def attach_versions(
@@ -31,46 +31,51 @@ def attach_versions(
 
     If several versions hold, the latest start wins, then the greatest ``columns``; without one they are null.
 
-    A range join would compare every point of a key with every version of it. Instead each version is cut at the
-    coarsest power-of-two boundary inside it, into the tail of one cell of the time axis and the head of the next.
-    Inside a cell all pieces touch the same edge, so the pieces that cover a point are simply those met before it
-    on a sweep towards that edge, and a running maximum finds the winner. A version makes two rows and a point one
-    per cell width that its key uses.
+    A range join would compare every point of a key with every version of it. Instead the time axis is divided
+    into cells about as long as the version, which cuts it in two: the end of one cell and the start of the next.
+    All such pieces of a cell touch the same edge, so those that cover a point are simply the ones met before it on
+    a sweep towards that edge, and a running maximum finds the winner. A version makes two rows, and a point two
+    for each cell length that its key uses.
     """
-    pieces = _version_pieces(history, keys, columns)
-    widths = pieces.groupBy(*keys).agg(F.collect_set("_width").alias("_widths"))
-    probes = join_on_keys(points, widths, keys, "left").select(
-        *keys,
-        F.struct(*points.columns).alias("_point"),
-        _tick(time_col).alias("_tick"),
-        F.explode_outer("_widths").alias("_width"),
-    )
-    cell = F.call_function("shiftright", F.col("_tick"), F.col("_width"))
-    towards_edge = F.when(cell.bitwiseAND(1) == 0, F.col("_tick")).otherwise(-F.col("_tick"))
+    points = materialize(points)
+    periods = points.groupBy(*keys).agg(F.min(time_col).alias("_earliest"), F.max(time_col).alias("_latest"))
+    relevant = join_on_keys(history, periods, keys).where(_holds_within(F.col("_earliest"), F.col("_latest")))
+    pieces = materialize(_version_pieces(relevant, keys, columns))
+    sweeps = pieces.groupBy(*keys).agg(F.collect_set(F.struct("_bits", "_direction")).alias("_sweeps"))
+    probes = points.select(*keys, F.struct(*points.columns).alias("_point"), _tick(time_col).alias("_tick"))
+    probes = join_on_keys(probes, sweeps, keys, "left").select(*probes.columns, F.inline_outer("_sweeps"))
+    cell = F.call_function("shiftright", F.col("_tick"), F.col("_bits"))
     swept = with_preceding(
-        union_all([pieces, probes]).withColumns({"_cell": cell, "_place": towards_edge}),
-        [*keys, "_width", "_cell"],
-        ["_place", F.asc_nulls_first("_point")],
+        union_all([pieces, probes]).withColumns({"_cell": cell, "_tick": F.col("_tick") * F.col("_direction")}),
+        [*keys, "_bits", "_direction", "_cell"],
+        ["_tick", F.asc_nulls_first("_point")],
         {"_version": Measure(F.max, F.col("_version"))},
-        find_hot_groups(union_all([points.select(*keys), history.select(*keys)]), keys),
+        find_hot_groups(points.select(*keys).union(pieces.select(*keys)), keys),
     )
-    winners = swept.where(F.isnotnull("_point")).groupBy("_point").agg(F.max("_version").alias("_version"))
-    return winners.select("_point.*", "_version.*")
+    winners = swept.where(F.isnotnull("_point")).groupBy(F.xxhash64("_point"), "_point")
+    return winners.agg(F.max("_version").alias("_version")).select("_point.*", "_version.*")
+
+
+def _holds_within(earliest: Column, latest: Column) -> Column:
+    """True for a version that holds at some instant from ``earliest`` to ``latest``."""
+    start, end = F.col("valid_from"), F.col("valid_to")
+    return (start <= latest) & (end.isNull() | ((end > earliest) & (end > start)))
 
 
 def _version_pieces(history: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The best version per key, cell width (as a number of bits) and first or last tick."""
+    """The best version per key, cell length (2 to the ``_bits``), sweep direction and first tick on that sweep."""
     first, last = F.col("_first"), F.col("_last")
-    spans = history.withColumns(
+    # Cells longer than the version, unless those are so long that no border would fall inside it.
+    bits = F.least(F.length(F.bin(last - first)), F.length(F.bin(first.bitwiseXOR(last))) - 1)
+    ends = history.withColumns(
         {"_first": _tick("valid_from"), "_last": F.coalesce(_tick("valid_to") - 1, F.lit(_LAST_TICK))}
-    )
-    ends = spans.where(F.isnull("valid_to") | (F.col("valid_from") < F.col("valid_to"))).select(
+    ).select(
         *keys,
-        (F.length(F.bin(first.bitwiseXOR(last))) - 1).alias("_width"),
+        bits.alias("_bits"),
+        F.stack(F.lit(2), F.lit(1), first, F.lit(-1), last).alias("_direction", "_tick"),
         F.struct("valid_from", *columns).alias("_version"),
-        F.explode(F.array(first, last)).alias("_tick"),
     )
-    return greatest_row(ends, [*keys, "_width", "_tick"])
+    return greatest_row(ends, [*keys, "_bits", "_direction", "_tick"])
 
 
 def _tick(time: ColumnOrName) -> Column:

@@ -3,24 +3,23 @@
 The result is what staging, upserting and snapshotting one batch after another would leave.
 """
 
-from collections.abc import Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.operators.batches import BATCH_NO, batch_marks, drop_late_rows
+from tablewatch.functions.times import time_literal
+from tablewatch.operators.batches import BATCH_END, batch_marks, drop_late_rows
 from tablewatch.operators.current import latest_state, mark_of, newer_than, upsert_by_key
 from tablewatch.operators.history import RECORDED, as_versions, flag_recorded, splice_versions
-from tablewatch.operators.runs import IS_FIRST, NEXT, collapse_runs
-from tablewatch.operators.skew import Measure, find_hot_groups
-from tablewatch.operators.staging import AllowList, filter_monitored, stage_log_rows
+from tablewatch.operators.runs import IS_FIRST, LAST, NEXT, collapse_runs
+from tablewatch.operators.skew import find_hot_groups
+from tablewatch.operators.staging import AllowList, cut_names, filter_monitored, stage_log_rows
 from tablewatch.schemas import ANALYZED_AT, CURRENT_COLUMNS, HISTORY_COLUMNS, NAMES, OBSERVED_AT, TRACKED, VOLATILE
 from tablewatch.workspace import materialize
 
-_STORED_BATCH_NO = 0
-_LAST_ROW = "last_row"
-_UNTRACKED: Sequence[str] = (ANALYZED_AT, *VOLATILE)
+_UNTRACKED = (ANALYZED_AT, *VOLATILE)
 
 
 class Replayed(NamedTuple):
@@ -32,8 +31,10 @@ class Replayed(NamedTuple):
 
 def replay_current(log: DataFrame, current: DataFrame | None, groups: AllowList) -> DataFrame:
     """The current table after all pending batches, for those who keep no history."""
-    accepted = _accepted_rows(log, groups, mark_of(current, ANALYZED_AT), None).select(*CURRENT_COLUMNS)
-    return upsert_by_key(current, materialize(latest_state(accepted, NAMES, ANALYZED_AT)), NAMES)
+    pending = newer_than(log, OBSERVED_AT, mark_of(current, ANALYZED_AT))
+    accepted = stage_log_rows(drop_late_rows(filter_monitored(pending, groups), batch_marks(pending, groups)))
+    latest = latest_state(accepted, NAMES, ANALYZED_AT)
+    return latest if current is None else upsert_by_key(current, materialize(latest), NAMES)
 
 
 def replay_batches(
@@ -41,7 +42,9 @@ def replay_batches(
     current: DataFrame | None,
     history: DataFrame | None,
     groups: AllowList,
-    batch_order: DataFrame | None = None,
+    *,
+    marks: DataFrame | None = None,
+    until: datetime | None = None,
     keep_closed: bool = True,
 ) -> Replayed:
     """Both tables after all batches above the current table's mark, with every intermediate version.
@@ -49,31 +52,28 @@ def replay_batches(
     Versions start at the time of the observation, not of the run, so results repeat. The history may be behind
     the current table or ahead of it, as after a stop between their writes.
 
-    ``batch_order``, from ``batch_marks``, replaces the default order by earliest time above the mark. With
-    ``keep_closed=False`` the history leaves out the versions that were closed before.
+    ``marks``, from ``batch_marks``, replaces the default order by earliest time above the mark. ``until`` stops
+    after the last batch that ends by then. With ``keep_closed=False`` the returned history leaves out the versions
+    that were closed before.
     """
     mark = mark_of(current, ANALYZED_AT)
-    accepted = _accepted_rows(log, groups, mark, batch_order)
-    # The runs also remember their last row, so one shuffle of the log yields both tables.
-    runs = materialize(
-        collapse_runs(
-            _steps(accepted, current, history, mark),
-            [*NAMES, RECORDED],
-            BATCH_NO,
-            TRACKED,
-            prefer=[ANALYZED_AT],
-            measures={_LAST_ROW: Measure(F.max, F.struct(BATCH_NO, *_UNTRACKED))},
-            peek=[ANALYZED_AT],
-            hot=find_hot_groups(accepted, NAMES),
-        )
+    pending = newer_than(log, OBSERVED_AT, mark)
+    monitored = filter_monitored(pending, groups)
+    accepted = drop_late_rows(monitored, batch_marks(pending, groups) if marks is None else marks)
+    if until is not None:
+        accepted = accepted.where(F.col(BATCH_END) <= time_literal(until))
+    runs = collapse_runs(
+        _steps(stage_log_rows(accepted, keep=[BATCH_END]), current, history, mark),
+        [*NAMES, RECORDED],
+        BATCH_END,
+        TRACKED,
+        prefer=[ANALYZED_AT],
+        peek=_UNTRACKED,
+        hot=find_hot_groups(cut_names(monitored), NAMES),
     )
-    return Replayed(_advance_current(current, runs), _advance_history(history, runs, keep_closed))
-
-
-def _accepted_rows(log: DataFrame, groups: AllowList, mark: Column | None, batch_order: DataFrame | None) -> DataFrame:
-    if batch_order is None:
-        batch_order = batch_marks(newer_than(log, OBSERVED_AT, mark), groups)
-    return stage_log_rows(drop_late_rows(filter_monitored(log, groups), batch_order, mark), keep=[BATCH_NO])
+    # A run also knows its last row, so one shuffle of the log yields both tables.
+    versions = materialize(as_versions(runs, NAMES, ANALYZED_AT, F.col(NEXT)[ANALYZED_AT]).drop(NEXT, BATCH_END))
+    return Replayed(_advance_current(current, versions, mark), _advance_history(history, versions, keep_closed))
 
 
 def _steps(accepted: DataFrame, current: DataFrame | None, history: DataFrame | None, mark: Column | None) -> DataFrame:
@@ -83,20 +83,18 @@ def _steps(accepted: DataFrame, current: DataFrame | None, history: DataFrame |
     steps = flag_recorded(accepted, None if ahead is None or ahead.isEmpty() else ahead, NAMES, ANALYZED_AT)
     if current is None:
         return steps
-    stored = current.where(F.isnotnull(ANALYZED_AT)).withColumn(BATCH_NO, F.lit(_STORED_BATCH_NO))
-    return steps.unionByName(flag_recorded(stored, history, NAMES, ANALYZED_AT))
+    stored = latest_state(current, NAMES, ANALYZED_AT).withColumn(BATCH_END, F.col(ANALYZED_AT))
+    return steps.unionByName(materialize(flag_recorded(stored, history, NAMES, ANALYZED_AT)))
 
 
-def _advance_history(history: DataFrame | None, runs: DataFrame, keep_closed: bool) -> DataFrame:
-    versions = as_versions(runs.where(~F.col(RECORDED)), NAMES, ANALYZED_AT, F.col(NEXT)[ANALYZED_AT])
+def _advance_history(history: DataFrame | None, versions: DataFrame, keep_closed: bool) -> DataFrame:
+    new = versions.where(~F.col(RECORDED))
     if history is None:
-        return versions.select(*HISTORY_COLUMNS)
-    first, later = versions.where(IS_FIRST), versions.where(~F.col(IS_FIRST))
-    return splice_versions(history, first, later, NAMES, TRACKED, keep_closed)
+        return new.select(*HISTORY_COLUMNS)
+    return splice_versions(history, new.where(IS_FIRST), new.where(~F.col(IS_FIRST)), NAMES, TRACKED, keep_closed)
 
 
-def _advance_current(current: DataFrame | None, runs: DataFrame) -> DataFrame:
-    last_row = F.col(_LAST_ROW)
-    final_runs = runs.where(F.isnull(NEXT) & (last_row[BATCH_NO] > _STORED_BATCH_NO))
-    last_rows = final_runs.withColumns({name: last_row[name] for name in _UNTRACKED}).select(*CURRENT_COLUMNS)
-    return upsert_by_key(current, latest_state(last_rows, NAMES, ANALYZED_AT), NAMES)
+def _advance_current(current: DataFrame | None, versions: DataFrame, mark: Column | None) -> DataFrame:
+    last_rows = versions.where(F.isnull("valid_to")).withColumns({name: F.col(LAST)[name] for name in _UNTRACKED})
+    from_log = newer_than(last_rows.select(*CURRENT_COLUMNS), ANALYZED_AT, mark)
+    return upsert_by_key(current, latest_state(from_log, NAMES, ANALYZED_AT), NAMES)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tablewatch.functions.columns import ColumnOrName
 from tablewatch.operators.keyed import join_on_keys, union_all
-from tablewatch.operators.skew import SLICE, HotGroups, Measure, find_hot_groups, slice_by_order
+from tablewatch.operators.skew import HotGroups, Measure, find_hot_groups
+from tablewatch.workspace import materialize
 
 
 def with_preceding(
@@ -67,9 +68,12 @@ def _accumulate(
 def _accumulate_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], measures: Mapping[str, Measure], slices: int
 ) -> DataFrame:
-    """Put one extra row at the head of each slice that carries in the fold of all slices before it."""
-    sliced = slice_by_order(rows, [*keys, *order], slices)
-    totals = sliced.groupBy(*keys, SLICE).agg(*(measure.fold(name).alias(name) for name, measure in measures.items()))
-    carried = _accumulate(totals, keys, [SLICE], measures).withColumn("_carried", F.lit(True))
-    folded = _accumulate(union_all([sliced, carried]), [*keys, SLICE], [F.desc("_carried"), *order], measures)
-    return folded.where(F.isnull("_carried")).drop("_carried", SLICE)
+    """Cut the sort order into slices and put a row at the head of each that carries in the fold of those before."""
+    # Spark draws new range bounds for every evaluation, so the numbered rows are materialized.
+    sliced = materialize(rows.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id()))
+    folds = [measure.fold(name).alias(name) for name, measure in measures.items()]
+    carried = _accumulate(sliced.groupBy(*keys, "_slice").agg(*folds), keys, ["_slice"], measures)
+    seeded = union_all([sliced, carried.dropna("all", subset=list(measures)).withColumn("_carried", F.lit(True))])
+    by_slice = seeded.repartitionById(slices, "_slice")
+    folded = _accumulate(by_slice, [*keys, "_slice"], [F.desc("_carried"), *order], measures)
+    return folded.where(F.isnull("_carried")).drop("_carried", "_slice")

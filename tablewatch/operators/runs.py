@@ -1,7 +1,7 @@
 """Collapse each key's series of rows into runs of equal state.
 
-Type-2 histories, episodes and rebuilds are all runs. Ordinary keys take one shuffle and one sort. A hot key is
-collapsed slice by slice, and only the first and last run of each slice meet in one task to be joined up.
+Type-2 histories, episodes and rebuilds are all runs. Rows are shuffled and sorted once. A hot key is collapsed
+slice by slice, and only the first and last run of each slice meet in one task to be joined up.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,14 +11,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewatch.functions.identity import key_hash
-from tablewatch.operators.skew import SLICE, HotGroups, Measure, find_hot_groups, slice_series
+from tablewatch.operators.series import PART, one_per_position, slice_series, whole_series
+from tablewatch.operators.skew import HotGroups, Measure, find_hot_groups
+from tablewatch.workspace import materialize
 
 IS_FIRST = "is_first_run"
+LAST = "last_row"
 NEXT = "next_run"
-LAST_AT = "run_last_at"
-
-_HASH = "_key_hash"
 
 
 def collapse_runs(
@@ -36,38 +35,29 @@ def collapse_runs(
     """One row per longest run of a key's rows, in ``position`` order, that agree in the ``state`` columns.
 
     Rows without a position are ignored. Of a key's rows at one position only the greatest counts, by ``prefer``
-    and then by the other columns in order, nulls lowest. Each output row is the row that opens the run, with:
+    and then by the other columns in order, nulls lowest. A pause longer than ``max_gap`` also ends a run.
+
+    Each output row is the row that opens the run, with:
 
     - each of ``measures`` folded over the run;
     - ``is_first_run``, true for the key's first run;
-    - ``next_run``, the position and the ``peek`` columns of the row that opens the next run, or null;
-    - ``run_last_at``, the run's last position, if ``max_gap`` is given. A longer pause then also ends a run.
+    - ``last_row``, the position and the ``peek`` columns of the run's last row;
+    - ``next_run``, the same of the row that opens the next run, or null.
     """
     series = rows.where(F.isnotnull(position))
     hot = hot or find_hot_groups(series, keys)
-    gap_measure = {} if max_gap is None else {LAST_AT: Measure(F.max, F.col(position))}
-    rule = _RunRule(position, state, {**(measures or {}), **gap_measure}, peek, max_gap)
-
-    def plain(part: DataFrame) -> DataFrame:
-        # A leading hash lets the sort settle most comparisons without reading the key's text.
-        groups = [_HASH, *keys]
-        ranking = [name for name in dict.fromkeys([*prefer, *part.columns]) if name not in (*keys, position)]
-        single = drop_ties(part.withColumn(_HASH, key_hash(keys)), groups, position, ranking)
-        return rule.collapse(single, groups).drop(_HASH)
-
-    def sliced(part: DataFrame) -> DataFrame:
-        local = rule.collapse(slice_series(part, keys, position, hot.slices, prefer), [SLICE, *keys]).drop(SLICE)
-        at_edge = F.col(IS_FIRST) | F.isnull(NEXT)
-        return local.where(~at_edge).unionByName(rule.join_edges(local.where(at_edge), keys))
+    rule = _RunRule(position, state, measures or {}, peek, max_gap)
 
-    return hot.route(series, plain, sliced)
+    def collapse(parted: DataFrame) -> DataFrame:
+        return rule.collapse(one_per_position(parted, keys, position, prefer), [PART, *keys]).drop(PART)
 
+    def sliced(hot_rows: DataFrame) -> DataFrame:
+        slices = slice_series(hot_rows, keys, position, hot.slices, prefer)
+        local = materialize(collapse(slices.repartitionById(hot.slices, PART)))
+        at_edge = F.col(IS_FIRST) | F.isnull(NEXT)
+        return local.where(~at_edge).unionByName(rule.join_edges(local.where(at_edge), keys))
 
-def drop_ties(rows: DataFrame, groups: Sequence[str], position: str, ranking: Sequence[str]) -> DataFrame:
-    """Keep the greatest row per position, in the sort order that the following windows reuse."""
-    greatest_first = Window.partitionBy(*groups).orderBy(position, *(F.desc(name) for name in ranking))
-    is_tie = F.equal_null(position, F.lag(position).over(greatest_first))
-    return rows.withColumn("_tie", is_tie).where(~F.col("_tie")).drop("_tie")
+    return hot.route(series, lambda other_rows: collapse(whole_series(other_rows, keys)), sliced)
 
 
 @dataclass(frozen=True)
@@ -79,32 +69,35 @@ class _RunRule:
     max_gap: timedelta | None
 
     def collapse(self, rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-        """Turn rows with distinct positions into runs."""
-        valued = rows.withColumns({name: measure.value for name, measure in self.measures.items()})
-        runs = self._merge(valued, groups, self.measures, always_opens=F.lit(False))
-        return runs.withColumn(NEXT, self._next_run(groups))
+        """Take each row as a run of its own and merge them. Positions must be distinct."""
+        values = {name: measure.value for name, measure in self.measures.items()}
+        singles = rows.withColumns({**values, LAST: F.struct(self.position, *self.peek)})
+        return self._merge(singles, groups, self.measures, always_opens=F.lit(False))
 
     def join_edges(self, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Merge runs across slice borders. Only a slice's first run can continue the run before it."""
-        measures = {**self.measures, NEXT: Measure(F.max, F.col(NEXT))}
-        runs = self._merge(edges, keys, measures, always_opens=~F.col(IS_FIRST))
-        return runs.withColumn(NEXT, F.coalesce(NEXT, self._next_run(keys)))
+        measures = {**self.measures, "_next_in_slice": Measure(F.max, F.col(NEXT))}
+        runs = self._merge(edges.withColumnRenamed(NEXT, "_next_in_slice"), keys, measures, ~F.col(IS_FIRST))
+        return runs.withColumn(NEXT, F.coalesce("_next_in_slice", NEXT)).drop("_next_in_slice")
 
     def _merge(
         self, pieces: DataFrame, groups: Sequence[str], measures: Mapping[str, Measure], always_opens: Column
     ) -> DataFrame:
         ordered = Window.partitionBy(*groups).orderBy(self.position)
-        state = F.struct(*self.state)
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        state, row_before = F.struct(*self.state), F.lag(LAST).over(ordered)
         opens = always_opens | ~F.equal_null(state, F.lag(state).over(ordered))
         if self.max_gap is not None:
-            opens |= F.col(self.position) - F.lag(LAST_AT).over(ordered) > F.lit(self.max_gap)
-        marked = pieces.withColumns({"_opens": opens, IS_FIRST: F.row_number().over(ordered) == 1})
+            opens |= F.col(self.position) - row_before[self.position] > F.lit(self.max_gap)
+        marked = pieces.withColumns({"_opens": opens, "_before": row_before, "_final": F.last(LAST).over(whole)})
         if measures:
-            so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
             run = Window.partitionBy(*groups, "_run_no")
             numbered = marked.withColumn("_run_no", F.count_if("_opens").over(so_far))
             marked = numbered.withColumns({name: measure.fold(name).over(run) for name, measure in measures.items()})
-        return marked.where("_opens").drop("_opens", "_run_no")
-
-    def _next_run(self, groups: Sequence[str]) -> Column:
-        return F.lead(F.struct(self.position, *self.peek)).over(Window.partitionBy(*groups).orderBy(self.position))
+        links = {
+            IS_FIRST: F.isnull("_before"),
+            LAST: F.coalesce(F.lead("_before").over(ordered), "_final"),
+            NEXT: F.lead(F.struct(self.position, *self.peek)).over(ordered),
+        }
+        return marked.where("_opens").withColumns(links).drop("_opens", "_before", "_final", "_run_no")

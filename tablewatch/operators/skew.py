@@ -11,20 +11,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from tablewatch.functions.casts import cast_timestamp
 from tablewatch.functions.columns import ColumnOrName
 from tablewatch.functions.identity import key_hash
-from tablewatch.functions.times import epoch_micros
-from tablewatch.operators.keyed import greatest_row
-from tablewatch.workspace import materialize
 
 HOT_ROWS_SETTING = "spark.tablewatch.minHotGroupRows"
-SLICE = "_slice"
 
 _DEFAULT_HOT_ROWS = 50_000
 _SLICES_PER_TASK = 4
@@ -72,27 +65,3 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     hot = {digest: size for digest, size in largest.items() if size * max_slices > total}
     wanted_slices = math.ceil(_SLICES_PER_TASK * sum(hot.values()) / max(min_rows, 1))
     return HotGroups(tuple(keys), tuple(hot), min(wanted_slices, max_slices))
-
-
-def slice_by_order(rows: DataFrame, order: Sequence[ColumnOrName], slices: int) -> DataFrame:
-    """Number consecutive ranges of any sort order.
-
-    Spark draws new range bounds for every evaluation, so the numbered rows are materialized.
-    """
-    return materialize(rows.repartitionByRange(slices, *order).withColumn(SLICE, F.spark_partition_id()))
-
-
-def slice_series(
-    rows: DataFrame, keys: Sequence[str], position: str, slices: int, prefer: Sequence[str] = ()
-) -> DataFrame:
-    """Keep the greatest row per key and position, and number slices of about equal size along the position.
-
-    The position is a time or a number. Slices end at its quantiles, so bursts are divided as finely as quiet
-    periods. Copies at one position cannot be divided, which is why they are reduced before they are shuffled.
-    """
-    is_number = isinstance(rows.schema[position].dataType, NumericType)
-    place = (F.col(position) if is_number else epoch_micros(cast_timestamp(position))).cast("double")
-    shares = [index / slices for index in range(1, slices)]
-    cuts = rows.select(place.alias("_place")).approxQuantile("_place", shares, 0.1 / slices) or [0.0]
-    numbering = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="_place", outputCol=SLICE)
-    return numbering.transform(greatest_row(rows, [*keys, position], prefer).withColumn("_place", place)).drop("_place")

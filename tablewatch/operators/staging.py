@@ -1,6 +1,6 @@
 """Staging: keep the monitored schemas, then cast and rename raw statistics to the current table's columns."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import Literal
 
@@ -22,21 +22,19 @@ from tablewatch.schemas import (
 )
 
 # Schema names by group, or a frame of group_name and schema_name for a list too long to inline in a filter.
-AllowList = Mapping[str, Iterable[str]] | DataFrame
+AllowList = Mapping[str, Sequence[str]] | DataFrame
 Mode = Literal["replay", "live"]
 
 MONITORED = "monitored"
 
 
 def flag_monitored(df: DataFrame, groups: AllowList) -> DataFrame:
-    """Add ``monitored``: true if a group lists the row's schema, compared exactly. An empty list is refused."""
+    """Add ``monitored``: true if a group lists the row's schema, compared exactly."""
     if isinstance(groups, DataFrame):
         listed = groups.select("schema_name", F.lit(True).alias(MONITORED)).distinct()
-        if not groups.isEmpty():
-            return df.join(listed, "schema_name", "left").select(*df.columns, F.isnotnull(MONITORED).alias(MONITORED))
-    elif names := sorted({name for schemas in groups.values() for name in schemas}):
-        return df.withColumn(MONITORED, F.isnotnull("schema_name") & F.col("schema_name").isin(names))
-    raise ValueError("the allow-list names no schema")
+        return df.join(listed, "schema_name", "left").select(*df.columns, F.isnotnull(MONITORED).alias(MONITORED))
+    names = sorted({name for schemas in groups.values() for name in schemas})
+    return df.withColumn(MONITORED, F.isnotnull("schema_name") & F.col("schema_name").isin(names))
 
 
 def filter_monitored(df: DataFrame, groups: AllowList) -> DataFrame:
@@ -89,6 +87,8 @@ def stage_table_info(
 
     The filters see the raw values, so a number that does not fit fails the run only in a row that is kept.
     """
+    if groups.isEmpty() if isinstance(groups, DataFrame) else not any(groups.values()):
+        raise ValueError("the allow-list names no schema")
     monitored = filter_monitored(df, groups)
     if mode == "replay":
         return stage_log_rows(filter_batch(monitored, batch_id))

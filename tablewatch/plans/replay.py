@@ -9,8 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.functions.times import time_literal
-from tablewatch.operators.batches import BATCH_NO, FIRST_AT, batch_marks, pending_batches
+from tablewatch.operators.batches import BATCH_NO, batch_marks, pending_batches
 from tablewatch.operators.current import mark_of, newer_than
 from tablewatch.operators.history import history_from_log
 from tablewatch.operators.replay import Replayed, replay_batches, replay_current
@@ -34,30 +33,24 @@ def catch_up(log: DataFrame, store: Store, groups: AllowList) -> Replayed:
 
 
 def backfill(log: DataFrame, store: Store, groups: AllowList, until: datetime | None = None) -> Replayed:
-    """Replay the log's batches, or those that start by ``until``, and return both tables.
+    """Replay the log's batches, or those that end by ``until``, and return both tables.
 
     Unlike ``catch_up`` this orders batches by all their rows, wherever the mark stands. A backfill can therefore
     be run in instalments or stopped at any point and still end as one unbroken run would.
     """
     if unchanged := _unchanged(log, store, groups):
         return unchanged
-    return commit(write_history_ahead(log, store, groups, backfill_order(log, groups, until)), store)
-
-
-def backfill_order(log: DataFrame, groups: AllowList, until: datetime | None = None) -> DataFrame:
-    """The order and marks of the batches that a backfill up to ``until`` covers."""
-    batches = batch_marks(log, groups)
-    return batches if until is None else batches.where(F.col(FIRST_AT) <= time_literal(until))
+    return commit(write_history_ahead(log, store, groups, batch_marks(log, groups), until), store)
 
 
 def write_history_ahead(
-    log: DataFrame, store: Store, groups: AllowList, batch_order: DataFrame | None = None
+    log: DataFrame, store: Store, groups: AllowList, marks: DataFrame | None = None, until: datetime | None = None
 ) -> Replayed:
     """The first write of a replay. Returns the stored history and the current table that is still to be written."""
     spark = log.sparkSession
     increment = takes_increments(spark, store.history)
     current, history = read_table(spark, store.current), read_history(spark, store.history)
-    replayed = replay_batches(log, current, history, groups, batch_order, keep_closed=not increment)
+    replayed = replay_batches(log, current, history, groups, marks=marks, until=until, keep_closed=not increment)
     return Replayed(replayed.current, write_history(replayed.history, store.history, NAMES, increment))
 
 

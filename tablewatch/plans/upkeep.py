@@ -13,6 +13,7 @@ from tablewatch.schemas import HISTORY_COLUMNS, NAMES, TRACKED
 from tablewatch.sources.history_table import read_history, write_history
 from tablewatch.sources.parquet import conform
 from tablewatch.sources.tables import append_rows, read_table
+from tablewatch.workspace import materialize
 
 
 def recluster(spark: SparkSession, store: Store) -> DataFrame:
@@ -22,7 +23,8 @@ def recluster(spark: SparkSession, store: Store) -> DataFrame:
 
 def repair(spark: SparkSession, store: Store) -> DataFrame:
     """Rewrite the history without gaps, overlaps or versions that change nothing."""
-    return write_history(repair_versions(_stored_history(spark, store), NAMES, TRACKED), store.history, NAMES)
+    repaired = repair_versions(_stored_history(spark, store), NAMES, TRACKED)
+    return write_history(materialize(repaired), store.history, NAMES)
 
 
 def archive(spark: SparkSession, store: Store, limit: datetime) -> tuple[DataFrame, DataFrame]:

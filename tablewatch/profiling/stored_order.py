@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType,
 
 from tablewatch.functions.columns import ColumnOrName, as_column, quoted
 from tablewatch.functions.numbers import rounded_percent, sum_or_zero, wide
-from tablewatch.functions.times import epoch_micros
+from tablewatch.functions.times import time_as_number
 from tablewatch.kernels.descents import summarize_stretches
 from tablewatch.operators.running import with_row_number
 from tablewatch.schemas import LOG_COLUMNS
@@ -30,7 +30,7 @@ def profile_unsorted(df: DataFrame, sort_key: str, position: Position | None = N
     key_type = df.schema[sort_key].dataType.simpleString()
     stretches = _keys_in_place(df, sort_key, position).mapInArrow(
         summarize_stretches,
-        f"file string, first_row long, row_count long, descents long, first_key {key_type}, last_key {key_type}",
+        f"file long, first_row long, row_count long, descents long, first_key {key_type}, last_key {key_type}",
     )
     is_start = F.col("border") == F.col("first_row")
     borders = (
@@ -83,20 +83,14 @@ def with_stored_place(df: DataFrame) -> DataFrame:
 
 def _keys_in_place(df: DataFrame, sort_key: str, position: Position | None) -> DataFrame:
     file, row = map(as_column, position or _STORED_POSITION)
-    return df.select(file.cast("string").alias("file"), row.cast("long").alias("row"), F.col(quoted(sort_key)).alias("key"))
+    key = F.col(quoted(sort_key))
+    return df.select(F.xxhash64(file).alias("file"), row.cast("long").alias("row"), key.alias("key"))
 
 
 def _as_distance(key: Column, key_type: DataType) -> Column:
     """The key as a whole number on an even scale; null for types without distances, such as text."""
-    match key_type:
-        case IntegralType():
-            return key
-        case FractionalType():
-            return (key.cast("double") * 1e6).try_cast("decimal(24,0)")
-        case TimestampNTZType():
-            return epoch_micros(key)
-        case TimestampType():
-            return F.unix_micros(key)
-        case DateType():
-            return F.unix_date(key)
+    if isinstance(key_type, IntegralType | DateType | TimestampType | TimestampNTZType):
+        return time_as_number(key, key_type)
+    if isinstance(key_type, FractionalType):
+        return (key.cast("double") * 1e6).try_cast("decimal(24,0)")
     return F.lit(None).cast("long")

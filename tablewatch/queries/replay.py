@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.operators.batches import BATCH_NO
+from tablewatch.operators.batches import batch_marks
 from tablewatch.operators.current import MARK
 from tablewatch.operators.keyed import join_on_keys
 from tablewatch.plans import replay
 from tablewatch.queries.inputs import allow_list, empty_store, load, stored_state
-from tablewatch.schemas import ANALYZED_AT, NAMES
+from tablewatch.schemas import ANALYZED_AT, NAMES, OBSERVED_AT
 
 
 def discover_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +52,15 @@ def history_including_late_rows(spark: SparkSession, data_dir: str) -> DataFrame
 def resume_replay_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill; returns each table's versions and latest state as the store then holds them.
 
-    A third of the batches is committed. The second third stops after its history write. The backfill is then
-    restarted, knowing only what is stored, and finally run once more with nothing left to do.
+    The first third of the log's time span is committed. The second third stops after its history write. The
+    backfill is then restarted, knowing only what is stored, and finally run once more with nothing left to do.
     """
     log, groups, store = load(spark, data_dir, "stats_log"), allow_list(spark, data_dir), empty_store(spark)
-    batches = replay.backfill_order(log, groups)
-    third = batches.count() / 3
-    replay.commit(replay.write_history_ahead(log, store, groups, batches.where(F.col(BATCH_NO) <= third)), store)
-    replay.write_history_ahead(log, store, groups, batches.where(F.col(BATCH_NO) <= 2 * third))
+    start, end = log.agg(F.min(OBSERVED_AT), F.max(OBSERVED_AT)).first()
+    if start is not None:
+        marks, third = batch_marks(log, groups), (end - start) / 3
+        replay.commit(replay.write_history_ahead(log, store, groups, marks, until=start + third), store)
+        replay.write_history_ahead(log, store, groups, marks, until=end - third)
     replay.backfill(log, store, groups)
     current, history = replay.backfill(log, store, groups)
     versions = history.groupBy(*NAMES).agg(

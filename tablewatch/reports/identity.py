@@ -1,14 +1,13 @@
 """Which rows mean the same table: key collisions, ids, rebuilds, renames and drops."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch.functions.identity import table_fingerprint, table_key, version_id
 from tablewatch.functions.times import epoch_second
 from tablewatch.operators.components import component_roots
 from tablewatch.operators.keyed import greatest_row, join_on_keys, union_all
-from tablewatch.operators.runs import NEXT, collapse_runs
-from tablewatch.operators.skew import Measure
+from tablewatch.operators.runs import LAST, NEXT, collapse_runs
 from tablewatch.operators.staging import cut_names
 from tablewatch.schemas import ANALYZED_AT, NAMES, OBSERVED_AT
 from tablewatch.workspace import materialize
@@ -42,15 +41,9 @@ def incarnations(log: DataFrame) -> DataFrame:
 def recreations(log: DataFrame) -> DataFrame:
     """Each change of a table's physical id, with the time, id and row count on both sides of it."""
     facts = ["table_id", "estimated_visible_rows"]
-    runs = collapse_runs(
-        log.where(F.isnotnull("table_id")).select(*NAMES, OBSERVED_AT, *facts),
-        NAMES,
-        OBSERVED_AT,
-        ["table_id"],
-        measures={"last_row": Measure(F.max, F.struct(OBSERVED_AT, "estimated_visible_rows"))},
-        peek=facts,
-    )
-    old, new = F.col("last_row"), F.col(NEXT)
+    sightings = log.where(F.isnotnull("table_id")).select(*NAMES, OBSERVED_AT, *facts)
+    runs = collapse_runs(sightings, NAMES, OBSERVED_AT, ["table_id"], peek=facts)
+    old, new = F.col(LAST), F.col(NEXT)
     return runs.where(new.isNotNull()).select(
         *NAMES,
         new[OBSERVED_AT].alias("detected_at"),

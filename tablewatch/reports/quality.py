@@ -11,7 +11,7 @@ from tablewatch.functions.columns import all_filled, labels_where
 from tablewatch.functions.identity import key_hash
 from tablewatch.functions.numbers import sum_or_zero
 from tablewatch.functions.times import day_of
-from tablewatch.operators.batches import batch_marks, with_batch_mark
+from tablewatch.operators.batches import batch_marks
 from tablewatch.operators.current import MARK, require_unique
 from tablewatch.operators.keyed import union_all
 from tablewatch.operators.staging import MONITORED, AllowList, filter_monitored, flag_monitored, stage_log_rows
@@ -24,7 +24,7 @@ def lost_rows(log: DataFrame, groups: AllowList) -> DataFrame:
 
     ``reason`` is 'no_batch', 'no_time' or 'late'; a late row comes with the mark that it failed to pass.
     """
-    marked = with_batch_mark(filter_monitored(log, groups), batch_marks(log, groups), "left")
+    marked = filter_monitored(log, groups).join(batch_marks(log, groups), BATCH_ID, "left")
     is_late = F.col(OBSERVED_AT) <= F.col(MARK)
     reason = F.when(F.isnull(BATCH_ID), "no_batch").when(F.isnull(OBSERVED_AT), "no_time").when(is_late, "late")
     lost = marked.select(*NAMES, BATCH_ID, OBSERVED_AT, reason.alias("reason"), F.when(is_late, F.col(MARK)).alias(MARK))

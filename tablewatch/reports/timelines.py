@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch.operators.current import high_water_mark
-from tablewatch.operators.runs import LAST_AT, NEXT, collapse_runs
+from tablewatch.operators.runs import LAST, NEXT, collapse_runs
 from tablewatch.operators.skew import Measure
 from tablewatch.reports.storage import BADLY_UNSORTED
 from tablewatch.schemas import NAMES, OBSERVED_AT
@@ -20,7 +20,7 @@ def size_history_with_drops(log: DataFrame, patience: timedelta = timedelta(hour
     state = ["table_id", "size_mb"]
     runs = collapse_runs(log.select(*NAMES, OBSERVED_AT, *state), NAMES, OBSERVED_AT, state, max_gap=patience)
     next_start = F.col(NEXT)[OBSERVED_AT]
-    deadline = F.col(LAST_AT) + F.lit(patience)
+    deadline = F.col(LAST)[OBSERVED_AT] + F.lit(patience)
     dropped = F.coalesce(next_start, high_water_mark(log, OBSERVED_AT).scalar()) > deadline
     return runs.withColumn("dropped", dropped).select(
         *NAMES,

@@ -108,7 +108,7 @@ def risk_events(log: DataFrame, history: DataFrame) -> DataFrame:
     """Each well-formed risk event, how often it was reported, and the table's size and distribution at the time."""
     reported = cut_names(log).where(F.isnotnull("risk_event")).select(*NAMES, parse_risk_event("risk_event").alias("event"))
     events = reported.groupBy(*NAMES, "event").agg(F.count("*").alias("reports")).where(F.isnotnull("event"))
-    points = materialize(events.select(*NAMES, "event.*", "reports"))
+    points = events.select(*NAMES, "event.*", "reports")
     return attach_versions(points, history, NAMES, "occurred_at", ["table_size_mb", "table_dist_style"])
 
 

@@ -12,15 +12,16 @@ class MissingColumnError(ValueError):
 
 def conform(df: DataFrame, columns: Columns) -> DataFrame:
     """The declared columns, matched by name, in declared order and stored type. Fails on a missing column."""
-    found = {field.name: field.dataType.simpleString() for field in df.schema}
+    found = dict(df.dtypes)
     if missing := [name for name in columns if name not in found]:
         raise MissingColumnError(f"missing columns: {', '.join(missing)}")
-    return df.select(
-        *(
-            field.name if found[field.name] == field.dataType.simpleString() else cast_to(field.name, field.dataType).alias(field.name)
-            for field in struct_of(columns)
-        )
-    )
+    casts = {
+        field.name: cast_to(field.name, field.dataType)
+        for field in struct_of(columns)
+        if found[field.name] != field.dataType.simpleString()
+    }
+    typed = df.withColumns(casts) if casts else df
+    return typed if list(found) == list(columns) else typed.select(*columns)
 
 
 def read_declared(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
