@@ -1,18 +1,22 @@
-"""Small dense linear algebra on moments that Spark has already aggregated."""
+"""Small dense linear algebra for a model of measures that follow a trend in time and scatter together around it.
+
+The *variables* are time and then the measures. A model is one flat array: the variables' means, the measures'
+slopes, and row by row the precision matrix of what the trends leave.
+"""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 # Observations that span less than about an hour (as a variance in days) show no trend.
 _MIN_TIME_VARIANCE = 1e-4
 
 
-def fit_trends(groups: pd.Series, noise: list[float]) -> pd.DataFrame:
-    """Fit each table's ``means``, time ``slopes`` and the ``precision`` matrix of what the trends leave.
+def fit_models(groups: pa.Array, noise: list[float]) -> pa.Array:
+    """Fit one model per table from moments that Spark has summed.
 
-    A table has one group of moments per pattern of nulls among its variables (time, then the measures): the
-    presence of each variable, then the upper triangle of the summed products of (1, variables), nulls as 0.
-    ``noise`` is the least standard deviation of each measure, which keeps a constant table's matrix invertible.
+    A table has one group of moments per pattern of nulls: the presence of each variable, then the upper triangle
+    of the summed products of (1, variables) with nulls as 0. ``noise`` is the least standard deviation of each
+    measure, which keeps the matrix of a constant table invertible.
     """
     means, covariances = _pairwise_moments(groups, len(noise) + 1)
     time_variance, with_time = covariances[:, :1, 0], covariances[:, 1:, 0]
@@ -20,19 +24,37 @@ def fit_trends(groups: pd.Series, noise: list[float]) -> pd.DataFrame:
     scale = np.outer(noise, noise)
     variances, axes = np.linalg.eigh((covariances[:, 1:, 1:] - slopes[:, :, None] * with_time[:, None, :]) / scale)
     # Pairs that were seen on different rows can make a variance negative.
-    precisions = (axes / (1 + np.abs(variances))[:, None, :]) @ axes.mT / scale
-    return pd.DataFrame({"means": list(means), "slopes": list(slopes), "precision": list(precisions.reshape(len(groups), -1))})
+    precisions = (axes / (1 + np.abs(variances))[:, None, :]) @ axes.swapaxes(1, 2) / scale
+    models = np.hstack([means, slopes, precisions.reshape(len(groups), -1)])
+    return pa.FixedSizeListArray.from_arrays(models.ravel(), models.shape[1]).cast(pa.list_(pa.float64()))
+
+
+def distances(variables: pa.Array, models: pa.Array) -> pa.Array:
+    """Each row's Mahalanobis ``distance`` from its model's trend, and the measure with the ``largest`` share of it."""
+    values = _matrix(variables)
+    size = values.shape[1]
+    means, slopes, precisions = np.split(_matrix(models), [size, 2 * size - 1], axis=1)
+    centred = values - means
+    residuals = np.nan_to_num(centred[:, 1:] - slopes * np.nan_to_num(centred[:, :1]))
+    shares = residuals * np.einsum("rij,rj->ri", precisions.reshape(-1, size - 1, size - 1), residuals)
+    columns = [np.sqrt(np.abs(shares.sum(axis=1))), shares.argmax(axis=1).astype(np.int32)]
+    return pa.StructArray.from_arrays(columns, ["distance", "largest"])
 
 
-def _pairwise_moments(groups: pd.Series, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _pairwise_moments(groups: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each table's means, and its covariances over the rows on which both variables are present."""
-    moments = np.stack([group for table in groups for group in table])
-    table_starts = np.cumsum([0, *map(len, groups)])[:-1]
+    moments = _matrix(groups.flatten())
+    table_starts = np.cumsum([0, *groups.value_lengths().to_numpy()])[:-1]
     rows, columns = np.triu_indices(size + 1)
     products = np.zeros((len(moments), size + 1, size + 1))
     products[:, rows, columns] = products[:, columns, rows] = moments[:, size:]
     both_present = moments[:, :size, None] * moments[:, None, :size]
     counts = np.add.reduceat(both_present * products[:, :1, :1], table_starts).clip(min=1)
     means = np.add.reduceat(both_present * products[:, 1:, :1], table_starts) / counts
-    covariances = np.add.reduceat(products[:, 1:, 1:], table_starts) / counts - means * means.mT
+    covariances = np.add.reduceat(products[:, 1:, 1:], table_starts) / counts - means * means.swapaxes(1, 2)
     return means.diagonal(axis1=1, axis2=2), covariances
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    """Lists of one length as the rows of a matrix, with NaN for null."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)

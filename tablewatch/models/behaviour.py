@@ -21,15 +21,18 @@ def table_traits(log: DataFrame) -> DataFrame:
     )
 
 
-def cluster_tables(log: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
-    """The tables' traits with a ``cluster_no`` from k-means on the standardized traits."""
+def cluster_tables(log: DataFrame, clusters: int = 5, restarts: int = 3) -> DataFrame:
+    """The tables' traits with a ``cluster_no`` from k-means on the standardized traits.
+
+    K-means can settle on a poor grouping, so the most compact of several seeded fits is used.
+    """
     traits = materialize(table_traits(log))
-    count, means, spreads = traits.agg(
-        F.count("*"), F.array(*map(F.avg, TRAITS)), F.array(*map(F.stddev_pop, TRAITS))
-    ).first()
+    count, *scales = traits.agg(F.count("*"), *(F.struct(F.avg(name), F.stddev_pop(name)) for name in TRAITS)).first()
     if not count:
         return traits.withColumn("cluster_no", F.lit(0))
-    standardized = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, mean, spread in zip(TRAITS, means, spreads)]
+    standardized = [(F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(TRAITS, scales)]
     points = traits.withColumn("features", array_to_vector(F.array(*standardized)))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_no").fit(points)
-    return model.transform(points).drop("features")
+    # The block solver fails when there are fewer distinct points than clusters.
+    kmeans = KMeans(k=clusters, maxIter=100, tol=0.01, solver="row", predictionCol="cluster_no")
+    fits = [kmeans.setSeed(seed).fit(points) for seed in range(restarts)]
+    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch.functions.times import epoch_second
-from tablewatch.kernels.gaussian import fit_trends
-from tablewatch.operators.keyed import join_on_keys
+from tablewatch.kernels.gaussian import distances, fit_models
+from tablewatch.operators.skew import look_up
 from tablewatch.schemas import BATCH_ID, NAMES, OBSERVED_AT
 
 # Counts are compared on a log scale.
@@ -23,7 +23,7 @@ _NOISE = {
     "skew_rows": 0.1,
     "skew_sortkey1": 0.1,
 }
-_MODEL_COLUMNS = "means array<double>, slopes array<double>, precision array<double>"
+_VARIABLES = ("day", *_NOISE)
 _SCORE_DIGITS = 3
 _SECONDS_PER_DAY = 86_400
 
@@ -41,47 +41,25 @@ def score_observations(log: DataFrame) -> DataFrame:
     values = [(F.log1p(name) if name in _COUNTS else F.col(name).cast("double")).alias(name) for name in _NOISE]
     day = epoch_second(OBSERVED_AT) / _SECONDS_PER_DAY
     rows = log.select(*NAMES, BATCH_ID, OBSERVED_AT, day.alias("day"), *values)
-    measures = [F.col(name) for name in _NOISE]
-    means, slopes, precision = F.col("means"), F.col("slopes"), F.col("precision")
-    days_from_centre = F.zeroifnull(F.col("day") - means[0])
-    residuals = {
-        name: F.zeroifnull(F.col(name) - means[place + 1] - slopes[place] * days_from_centre)
-        for place, name in enumerate(_NOISE)
-    }
-    # Each measure's share of the squared distance.
-    shares = {
-        name: F.col(name) * sum(precision[row * len(measures) + place] * other for place, other in enumerate(measures))
-        for row, name in enumerate(_NOISE)
-    }
-    largest = F.greatest(*(F.struct(F.col(name).alias("share"), F.lit(name).alias("name")) for name in _NOISE))
-    return (
-        join_on_keys(rows, _fit(rows), NAMES, "left")
-        .withColumns(residuals)
-        .withColumns(shares)
-        .select(
-            *NAMES,
-            BATCH_ID,
-            OBSERVED_AT,
-            F.round(F.sqrt(F.greatest(sum(measures), F.lit(0.0))), _SCORE_DIGITS).alias("score"),
-            largest["name"].alias("main_measure"),
-        )
-        .withColumn("main_measure", F.when(F.col("score") > 0, F.col("main_measure")))
-    )
+    measure = F.arrow_udf(distances, "distance double, largest int")
+    scored = look_up(rows, _fit(rows), NAMES).withColumn("fit", measure(F.array(*_VARIABLES), "model"))
+    score = F.round("fit.distance", _SCORE_DIGITS)
+    main_measure = F.when(score > 0, F.get(F.lit(list(_NOISE)), F.col("fit.largest")))
+    return scored.select(*NAMES, BATCH_ID, OBSERVED_AT, score.alias("score"), main_measure.alias("main_measure"))
 
 
 def _fit(rows: DataFrame) -> DataFrame:
-    """Per table: the ``means`` of day and measures, and the measures' ``slopes`` and ``precision`` matrix."""
-    variables, noise = ["day", *_NOISE], list(_NOISE.values())
-    presence = {f"has_{name}": F.isnotnull(name) for name in variables}
-    terms = [F.lit(1.0), *map(F.zeroifnull, variables)]
+    """Each table's ``model``. Its moments are kept apart per pattern of nulls, of which there are at most 512."""
+    noise = list(_NOISE.values())
+    presence = {f"has_{name}": F.isnotnull(name) for name in _VARIABLES}
+    terms = [F.lit(1.0), *map(F.zeroifnull, _VARIABLES)]
     products = [F.sum(one * other) for one, other in combinations_with_replacement(terms, 2)]
-    solve = F.pandas_udf(lambda groups: fit_trends(groups, noise), _MODEL_COLUMNS)
+    solve = F.arrow_udf(lambda groups: fit_models(groups, noise), "array<double>")
     return (
         rows.withColumns(presence)
         .groupBy(*NAMES, *presence)
         .agg(F.array(*(F.col(flag).cast("double") for flag in presence), *products).alias("moments"))
         .groupBy(*NAMES)
-        .agg(F.collect_list("moments").alias("per_null_pattern"))
-        .withColumn("model", solve("per_null_pattern"))
-        .select(*NAMES, "model.*")
+        .agg(F.collect_list("moments").alias("per_pattern"))
+        .select(*NAMES, solve("per_pattern").alias("model"))
     )

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch.operators.current import MARK, mark_of, newer_than
-from tablewatch.operators.keyed import broadcast_if_small
 from tablewatch.operators.running import with_preceding, with_row_number
-from tablewatch.operators.skew import Measure
+from tablewatch.operators.skew import Measure, look_up_narrow
 from tablewatch.operators.staging import MONITORED, AllowList, flag_monitored
 from tablewatch.schemas import ANALYZED_AT, BATCH_ID, OBSERVED_AT
 from tablewatch.workspace import materialize
@@ -54,7 +53,7 @@ def batch_marks(log: DataFrame, groups: AllowList) -> DataFrame:
     index = materialize(batch_index(flag_monitored(log, groups), end).where(F.isnotnull(BATCH_END)))
     marked = with_preceding(index, [], _REPLAY_ORDER, {MARK: Measure(F.max, F.col(BATCH_END))})
     is_irregular = (F.col(FIRST_AT) < F.col(BATCH_END)) | (F.col(FIRST_AT) <= F.col(MARK))
-    return broadcast_if_small(materialize(marked.where(is_irregular).select(BATCH_ID, MARK, BATCH_END)))
+    return materialize(marked.where(is_irregular).select(BATCH_ID, MARK, BATCH_END))
 
 
 def drop_late_rows(rows: DataFrame, marks: DataFrame, mark: Column | None = None) -> DataFrame:
@@ -63,6 +62,6 @@ def drop_late_rows(rows: DataFrame, marks: DataFrame, mark: Column | None = None
     ``marks`` comes from ``batch_marks``. Each kept row gets its ``batch_end``, which among accepted rows is equal
     within a batch and rises strictly from one batch to the next.
     """
-    marked = newer_than(rows, OBSERVED_AT, mark).where(F.isnotnull(BATCH_ID)).join(marks, BATCH_ID, "left")
+    marked = look_up_narrow(newer_than(rows, OBSERVED_AT, mark).where(F.isnotnull(BATCH_ID)), marks, [BATCH_ID])
     on_time = marked.where(F.isnull(MARK) | (F.col(OBSERVED_AT) > F.col(MARK)))
     return on_time.withColumn(BATCH_END, F.coalesce(BATCH_END, OBSERVED_AT)).drop(MARK)

@@ -8,7 +8,7 @@ minimum per node followed by a join, so a hub's neighbours are never gathered in
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.operators.keyed import join_on_keys
+from tablewatch.operators.skew import HotGroups, find_hot_groups, look_up
 from tablewatch.workspace import materialize
 
 
@@ -17,10 +17,10 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
 
     Nodes are non-null values of any orderable type, structs included.
     """
-    links = edges.where(F.col(left) != F.col(right))
-    links = materialize(links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root")).distinct())
+    links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
+    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links), find_hot_groups(links, ["node"])))
     return links
 
 
@@ -29,15 +29,15 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move every link's lower end on to that end's own least neighbour."""
+    """Move every link's lower end on to that end's own least neighbour. The upper ends stay as they are."""
     onward = _least_neighbours(links).withColumnRenamed("node", "root")
-    return join_on_keys(links, onward, ["root"], "left").select("node", F.coalesce("least", "root").alias("root"))
+    return look_up(links, onward, ["root"]).select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, hot_nodes: HotGroups) -> DataFrame:
     """Link every node and all its lower neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = join_on_keys(links, _least_neighbours(links), ["node"])
+    joined = look_up(links, _least_neighbours(links), ["node"], hot=hot_nodes)
     return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 

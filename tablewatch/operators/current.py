@@ -6,7 +6,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.operators.keyed import greatest_row, join_on_keys
+from tablewatch.operators.keyed import greatest_row
+from tablewatch.operators.skew import look_up
 
 MARK = "high_water_mark"
 
@@ -66,7 +67,7 @@ def upsert_by_key(target: DataFrame | None, delta: DataFrame, keys: Sequence[str
     """Replace all target rows whose key is in ``delta``, insert new keys and keep the rest as it is."""
     if target is None:
         return delta
-    return join_on_keys(target, delta.select(*keys).distinct(), keys, "left_anti").unionByName(delta)
+    return look_up(target, delta.select(*keys).distinct(), keys, "left_anti").unionByName(delta)
 
 
 def update_current(

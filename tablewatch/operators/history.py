@@ -16,6 +16,7 @@ from tablewatch.functions.identity import version_id
 from tablewatch.functions.times import time_literal
 from tablewatch.operators.keyed import join_on_keys, union_all
 from tablewatch.operators.runs import IS_FIRST, LAST, NEXT, collapse_runs
+from tablewatch.operators.skew import NO_HOT_GROUPS, HotGroups, find_hot_groups, look_up
 from tablewatch.workspace import materialize
 
 RECORDED = "is_recorded"
@@ -56,23 +57,27 @@ def detect_changes(
 
     It is 'insert' without an open version, 'unchanged' if some open version equals the row, else 'update'.
     """
-    states = open_rows.select(*keys, F.struct(*check_cols).alias("_state"), F.lit(True).alias("_same")).distinct()
-    known = open_rows.select(*keys, F.lit(True).alias("_known")).distinct()
-    compared = join_on_keys(source.withColumn("_state", F.struct(*check_cols)), states, [*keys, "_state"], "left")
-    change = F.when(F.col("_same"), "unchanged").when(F.col("_known"), "update").otherwise("insert")
-    return join_on_keys(compared, known, keys, "left").select(*source.columns, change.alias("change_type"))
+    stated = source.withColumn("_state", F.struct(*check_cols))
+    open_states = open_rows.select(*keys, F.struct(*check_cols).alias("_state"), F.lit("unchanged").alias("_same"))
+    open_keys = open_rows.select(*keys, F.lit("update").alias("_known"))
+    compared = look_up(stated, open_states.distinct(), [*keys, "_state"])
+    labelled = look_up(compared, open_keys.distinct(), keys, hot=find_hot_groups(source, keys))
+    return labelled.select(*source.columns, F.coalesce("_same", "_known", F.lit("insert")).alias("change_type"))
 
 
-def flag_recorded(rows: DataFrame, history: DataFrame | None, keys: Sequence[str], time_col: str) -> DataFrame:
+def flag_recorded(
+    rows: DataFrame, history: DataFrame | None, keys: Sequence[str], time_col: str, hot: HotGroups = NO_HOT_GROUPS
+) -> DataFrame:
     """Add ``is_recorded``: true if the key has a version that starts at or after the row's time.
 
-    Such a row must not be applied. Skipping it keeps intervals in order and makes reruns harmless.
+    Such a row must not be applied. Skipping it keeps intervals in order and makes reruns harmless. Pass ``hot``
+    unless the rows have unique keys.
     """
     if history is None:
         return rows.withColumn(RECORDED, F.lit(False))
     starts = history.groupBy(*keys).agg(F.max("valid_from").alias("_last_start"))
     recorded = F.coalesce(F.col(time_col) <= F.col("_last_start"), F.lit(False))
-    return join_on_keys(rows, starts, keys, "left").select(*rows.columns, recorded.alias(RECORDED))
+    return look_up(rows, starts, keys, hot=hot).select(*rows.columns, recorded.alias(RECORDED))
 
 
 def splice_versions(
@@ -94,7 +99,7 @@ def splice_versions(
     open_rows = open_versions(history)
     successors = first.select(*keys, F.struct(state.alias("state"), "valid_from", "valid_to").alias("_new"))
     end = F.when(F.col("_new.state") == state, F.col("_new.valid_to")).otherwise(F.col("_new.valid_from"))
-    revised = join_on_keys(open_rows, successors, keys, "left").withColumn("valid_to", end)
+    revised = look_up(open_rows, successors, keys).withColumn("valid_to", end)
     open_states = open_rows.select(*keys, state.alias("_state")).distinct()
     opened = join_on_keys(first.withColumn("_state", state), open_states, [*keys, "_state"], "left_anti")
     parts = [closed_versions(history) if keep_closed else None, revised, opened, later]

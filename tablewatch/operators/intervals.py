@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tablewatch.functions.columns import ColumnOrName
 from tablewatch.functions.times import epoch_micros, time_literal
-from tablewatch.operators.keyed import greatest_row, join_on_keys, union_all
+from tablewatch.operators.keyed import greatest_row, union_all
 from tablewatch.operators.running import with_preceding
-from tablewatch.operators.skew import Measure, find_hot_groups
+from tablewatch.operators.skew import Measure, find_hot_groups, look_up
 from tablewatch.workspace import materialize
 
 # Ticks are microseconds, moved so that every timestamp is positive and lies below the end of an open version.
@@ -38,19 +38,20 @@ def attach_versions(
     for each cell length that its key uses.
     """
     points = materialize(points)
+    hot = find_hot_groups(points.select(*keys).union(history.select(*keys)), keys)
     periods = points.groupBy(*keys).agg(F.min(time_col).alias("_earliest"), F.max(time_col).alias("_latest"))
-    relevant = join_on_keys(history, periods, keys).where(_holds_within(F.col("_earliest"), F.col("_latest")))
+    relevant = look_up(history, periods, keys, "inner", hot).where(_holds_within(F.col("_earliest"), F.col("_latest")))
     pieces = materialize(_version_pieces(relevant, keys, columns))
     sweeps = pieces.groupBy(*keys).agg(F.collect_set(F.struct("_bits", "_direction")).alias("_sweeps"))
     probes = points.select(*keys, F.struct(*points.columns).alias("_point"), _tick(time_col).alias("_tick"))
-    probes = join_on_keys(probes, sweeps, keys, "left").select(*probes.columns, F.inline_outer("_sweeps"))
+    probes = look_up(probes, sweeps, keys, hot=hot).select(*probes.columns, F.inline_outer("_sweeps"))
     cell = F.call_function("shiftright", F.col("_tick"), F.col("_bits"))
     swept = with_preceding(
         union_all([pieces, probes]).withColumns({"_cell": cell, "_tick": F.col("_tick") * F.col("_direction")}),
         [*keys, "_bits", "_direction", "_cell"],
         ["_tick", F.asc_nulls_first("_point")],
         {"_version": Measure(F.max, F.col("_version"))},
-        find_hot_groups(points.select(*keys).union(pieces.select(*keys)), keys),
+        hot,
     )
     winners = swept.where(F.isnotnull("_point")).groupBy(F.xxhash64("_point"), "_point")
     return winners.agg(F.max("_version").alias("_version")).select("_point.*", "_version.*")

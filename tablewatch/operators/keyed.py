@@ -8,15 +8,11 @@ from pyspark.sql import functions as F
 
 from tablewatch.functions.identity import key_hash
 
-BROADCAST_ROWS_SETTING = "spark.tablewatch.maxBroadcastRows"
-_DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join that keeps the left side's key columns.
 
-    Reduce ``right`` to one row per key first. A hot key then only makes a left partition large, and adaptive
-    execution splits such partitions.
+    Where many left rows can share a key, use ``skew.look_up`` instead.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.equal_null(key, other) for key, other in renamed.items()]
@@ -42,7 +38,10 @@ def union_all(frames: Iterable[DataFrame | None]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), present)
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Count a materialized frame of a few fixed-width columns and broadcast it only within the row limit."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(df) if df.count() <= limit else df
+def sort_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Sort ascending with nulls last, so that written files cover consecutive ranges.
+
+    Ties are broken by the partition that a row came from, which lets a pile of equal rows spread over many tasks.
+    """
+    ordered = df.withColumn("_source", F.spark_partition_id()).orderBy(*map(F.asc_nulls_last, columns), "_source")
+    return ordered.drop("_source")

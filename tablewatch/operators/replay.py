@@ -62,29 +62,27 @@ def replay_batches(
     accepted = drop_late_rows(monitored, batch_marks(pending, groups) if marks is None else marks)
     if until is not None:
         accepted = accepted.where(F.col(BATCH_END) <= time_literal(until))
-    runs = collapse_runs(
-        _steps(stage_log_rows(accepted, keep=[BATCH_END]), current, history, mark),
-        [*NAMES, RECORDED],
-        BATCH_END,
-        TRACKED,
-        prefer=[ANALYZED_AT],
-        peek=_UNTRACKED,
-        hot=find_hot_groups(cut_names(monitored), NAMES),
-    )
+    hot = find_hot_groups(cut_names(monitored), NAMES)
+    logged = stage_log_rows(accepted, keep=[BATCH_END])
+    steps = flag_recorded(logged, _history_ahead(history, mark), NAMES, ANALYZED_AT, hot)
+    if current is not None:
+        steps = steps.unionByName(_stored_steps(current, history))
+    runs = collapse_runs(steps, [*NAMES, RECORDED], BATCH_END, TRACKED, prefer=[ANALYZED_AT], peek=_UNTRACKED, hot=hot)
     # A run also knows its last row, so one shuffle of the log yields both tables.
     versions = materialize(as_versions(runs, NAMES, ANALYZED_AT, F.col(NEXT)[ANALYZED_AT]).drop(NEXT, BATCH_END))
     return Replayed(_advance_current(current, versions, mark), _advance_history(history, versions, keep_closed))
 
 
-def _steps(accepted: DataFrame, current: DataFrame | None, history: DataFrame | None, mark: Column | None) -> DataFrame:
-    """The rows to apply. The stored current rows go first, in case the history never saw them."""
-    # Only versions above the mark can cover an accepted row. There are normally none, which spares the log a join.
+def _history_ahead(history: DataFrame | None, mark: Column | None) -> DataFrame | None:
+    """The versions above the mark, which alone can cover an accepted row. Normally None, which spares the log a join."""
     ahead = None if history is None else newer_than(history, "valid_from", mark)
-    steps = flag_recorded(accepted, None if ahead is None or ahead.isEmpty() else ahead, NAMES, ANALYZED_AT)
-    if current is None:
-        return steps
+    return None if ahead is None or ahead.isEmpty() else ahead
+
+
+def _stored_steps(current: DataFrame, history: DataFrame | None) -> DataFrame:
+    """The current table as a batch that precedes all others, in case the history never saw its rows."""
     stored = latest_state(current, NAMES, ANALYZED_AT).withColumn(BATCH_END, F.col(ANALYZED_AT))
-    return steps.unionByName(materialize(flag_recorded(stored, history, NAMES, ANALYZED_AT)))
+    return materialize(flag_recorded(stored, history, NAMES, ANALYZED_AT))
 
 
 def _advance_history(history: DataFrame | None, versions: DataFrame, keep_closed: bool) -> DataFrame:

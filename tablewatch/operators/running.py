@@ -27,7 +27,7 @@ def with_preceding(
     return hot.route(
         rows.withColumns({name: measure.value for name, measure in measures.items()}),
         plain=lambda part: _accumulate(part, keys, order, measures),
-        sliced=lambda part: _accumulate_in_slices(part, keys, order, measures, hot.slices),
+        spread=lambda part: _accumulate_in_slices(part, keys, order, measures, hot.slices),
     )
 
 
@@ -46,15 +46,16 @@ def median_by_key(rows: DataFrame, keys: Sequence[str], value: str, hot: HotGrou
     def by_rank(part: DataFrame) -> DataFrame:
         counts = part.groupBy(*keys, value).count().withColumn("below", F.col("count"))
         ranked = _accumulate_in_slices(counts, keys, [value], {"below": Measure(F.sum, F.col("count"))}, hot.slices)
+        # One row for each of the few hot keys.
         halves = part.groupBy(*keys).agg((F.count("*") / 2).alias("half"))
         below = F.zeroifnull("below")
-        middle = join_on_keys(ranked, halves, keys).where(F.col("half").between(below, below + F.col("count")))
+        middle = join_on_keys(ranked, F.broadcast(halves), keys).where(F.col("half").between(below, below + F.col("count")))
         return middle.groupBy(*keys).agg(F.avg(F.col(value).cast("double")).alias("median"))
 
     return hot.route(
         rows.where(F.isnotnull(value)),
         plain=lambda part: part.groupBy(*keys).agg(F.median(value).alias("median")),
-        sliced=by_rank,
+        spread=by_rank,
     )
 
 

@@ -1,9 +1,8 @@
-"""Ordered work on groups that are too large for one task.
+"""Finding the groups that are too large for one task, and joining without gathering them.
 
-A window sends a whole group to one task, and one table or database can hold a third of all rows. So ordered
-operators first count the rows per group. Ordinary groups go through a plain window. The few hot ones are cut into
-consecutive slices that run in parallel and are then joined up from a few summary rows per slice. Both routes give
-the same result; the count only chooses between them.
+A window or a shuffled join sends a whole group to one task, and one table, batch or database can hold a third of
+all rows. So operators first count the rows per group. Ordinary groups take the plain route and the few hot ones a
+route that spreads them over many tasks. Both routes give the same result; the count only chooses between them.
 """
 
 import math
@@ -16,12 +15,18 @@ from pyspark.sql import functions as F
 
 from tablewatch.functions.columns import ColumnOrName
 from tablewatch.functions.identity import key_hash
+from tablewatch.operators.keyed import join_on_keys
+from tablewatch.workspace import materialize
 
 HOT_ROWS_SETTING = "spark.tablewatch.minHotGroupRows"
+BROADCAST_ROWS_SETTING = "spark.tablewatch.maxBroadcastRows"
 
 _DEFAULT_HOT_ROWS = 50_000
+_DEFAULT_BROADCAST_ROWS = 500_000
 _SLICES_PER_TASK = 4
 
+Route = Callable[[DataFrame], DataFrame]
+
 
 class Measure(NamedTuple):
     """A value and the aggregate that folds it. Folding partial results must work too: sum, min or max."""
@@ -35,19 +40,24 @@ class HotGroups:
     """The hashes of the hot keys and the number of slices that their rows need."""
 
     keys: Sequence[str]
-    hashes: Sequence[int] = ()
-    slices: int = 1
+    hashes: Sequence[int]
+    slices: int
+
+    @property
+    def is_hot(self) -> Column:
+        """True for the rows of hot groups."""
+        return key_hash(self.keys).isin(*self.hashes)
 
-    def route(
-        self, rows: DataFrame, plain: Callable[[DataFrame], DataFrame], sliced: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Apply ``sliced`` to the rows of hot groups and ``plain`` to all others."""
+    def route(self, rows: DataFrame, plain: Route, spread: Route) -> DataFrame:
+        """Apply ``spread`` to the rows of hot groups and ``plain`` to all others."""
         if not self.hashes:
             return plain(rows)
         if not self.keys:
-            return sliced(rows)
-        is_hot = key_hash(self.keys).isin(*self.hashes)
-        return plain(rows.where(~is_hot)).unionByName(sliced(rows.where(is_hot)))
+            return spread(rows)
+        return plain(rows.where(~self.is_hot)).unionByName(spread(rows.where(self.is_hot)))
+
+
+NO_HOT_GROUPS = HotGroups((), (), 0)
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
@@ -65,3 +75,31 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     hot = {digest: size for digest, size in largest.items() if size * max_slices > total}
     wanted_slices = math.ceil(_SLICES_PER_TASK * sum(hot.values()) / max(min_rows, 1))
     return HotGroups(tuple(keys), tuple(hot), min(wanted_slices, max_slices))
+
+
+def look_up(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left", hot: HotGroups | None = None
+) -> DataFrame:
+    """``join_on_keys`` for rows that may crowd on a key, against a frame with at most one row per key.
+
+    The rows of hot keys are not shuffled. Their partners, one row for each of the few hot keys, are broadcast.
+    ``hot`` may come from a cheaper frame than ``rows``, but must be for these keys.
+    """
+    hot = hot or find_hot_groups(rows, keys)
+    partners = materialize(per_key) if hot.hashes else per_key
+    return hot.route(
+        rows,
+        plain=lambda part: join_on_keys(part, partners, keys, how),
+        spread=lambda part: join_on_keys(part, F.broadcast(partners.where(hot.is_hot)), keys, how),
+    )
+
+
+def look_up_narrow(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``look_up`` against a materialized frame of a few fixed-width columns, whose row count bounds its size.
+
+    Up to ``spark.tablewatch.maxBroadcastRows`` all of it is broadcast, so that no row is shuffled.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+    if per_key.count() <= limit:
+        return join_on_keys(rows, F.broadcast(per_key), keys, how)
+    return look_up(rows, per_key, keys, how)

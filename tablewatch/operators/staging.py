@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablewatch.functions.casts import cast_timestamp, cast_to, cast_varchar
 from tablewatch.functions.columns import all_filled
 from tablewatch.functions.times import utc_now
+from tablewatch.operators.keyed import sort_by
 from tablewatch.schemas import (
     ANALYZED_AT,
     BATCH_ID,
@@ -104,4 +105,4 @@ def project_history(df: DataFrame) -> DataFrame:
 
 def order_by_name(df: DataFrame) -> DataFrame:
     """Sort by database, schema and table: ascending by code point, nulls last."""
-    return df.orderBy(*(F.asc_nulls_last(name) for name in NAMES))
+    return sort_by(df, NAMES)

@@ -17,14 +17,14 @@ from tablewatch.operators.staging import AllowList, filter_monitored, project_hi
 from tablewatch.plans.store import Store
 from tablewatch.schemas import ANALYZED_AT, BATCH_ID, NAMES, OBSERVED_AT, TRACKED
 from tablewatch.sources.history_table import read_history, takes_increments, write_history
-from tablewatch.sources.tables import read_table, replace_table
+from tablewatch.sources.tables import read_table, replace_table, write_clustered
 from tablewatch.workspace import materialize
 
 
 def discover_batches(log: DataFrame, store: Store) -> DataFrame:
     """Write and return the pending batches in replay order. Without a current table all batches are pending."""
     pending = pending_batches(log, read_table(log.sparkSession, store.current))
-    return replace_table(pending.orderBy(BATCH_NO), store.batches)
+    return write_clustered(pending, store.batches, [BATCH_NO])
 
 
 def catch_up(log: DataFrame, store: Store, groups: AllowList) -> Replayed:
@@ -78,7 +78,7 @@ def rebuild_history(log: DataFrame, store: Store, groups: AllowList) -> DataFram
 
 
 def _unchanged(log: DataFrame, store: Store, groups: AllowList) -> Replayed | None:
-    """The stored tables, if a replay would leave them as they are."""
+    """The store's own tables, if it has both and no monitored row is pending."""
     spark = log.sparkSession
     current = read_table(spark, store.current)
     if current is None or not takes_increments(spark, store.history):

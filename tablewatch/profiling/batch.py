@@ -97,12 +97,10 @@ def _complete_batch(
     measured: DataFrame, files: DataFrame, chunks: DataFrame, observed_at: datetime | None, capacity_mb: int | None
 ) -> DataFrame:
     """Add what follows from files, footers and the spec to specs whose rows have been measured."""
-    sized = listing.profile_size(listing.profile_encoding(measured, chunks), files, capacity_mb)
-    oldest = files.groupBy("spec_id").agg(F.min("modified_at").alias("oldest_file_at"))
+    sized = listing.profile_size(measured, files, capacity_mb)
     return (
-        listing.profile_staleness(listing.profile_layout(sized))
-        .join(oldest, "spec_id", "left")
-        .withColumns({"create_time": F.coalesce("create_time", "oldest_file_at"), OBSERVED_AT: utc_now(observed_at)})
+        listing.profile_staleness(listing.profile_layout(listing.profile_encoding(sized, chunks)))
+        .withColumns({"create_time": F.coalesce("create_time", "oldest_file"), OBSERVED_AT: utc_now(observed_at)})
         .withColumns(
             {
                 "table_id": table_fingerprint(NAMES, "create_time"),

@@ -9,26 +9,36 @@ from pyspark.sql import functions as F
 
 from tablewatch.functions.columns import ColumnOrName
 from tablewatch.functions.numbers import mebibytes, rounded_percent, rounded_ratio, sum_or_zero, wide
-from tablewatch.operators.keyed import join_on_keys
 from tablewatch.operators.running import with_preceding
-from tablewatch.operators.skew import Measure, find_hot_groups
+from tablewatch.operators.skew import Measure, find_hot_groups, look_up
 from tablewatch.profiling.stored_order import sort_benefit
 from tablewatch.schemas import LOG_COLUMNS
+from tablewatch.workspace import materialize
 
 SMALL_TABLE_MB = 10
 
 
+def with_size(specs: DataFrame, files: DataFrame) -> DataFrame:
+    """Add ``file_count`` and ``size_mb``, 0 without files, and the time of the ``oldest_file``."""
+    totals = files.groupBy("spec_id").agg(
+        F.count("*").alias("file_count"),
+        mebibytes(F.sum("file_bytes")).alias("size_mb"),
+        F.min("modified_at").alias("oldest_file"),
+    )
+    return specs.join(totals, "spec_id", "left").fillna(0, ["file_count", "size_mb"])
+
+
 def profile_size(specs: DataFrame, files: DataFrame, capacity_mb: int | None = None) -> DataFrame:
-    """Add ``file_count``, ``size_mb`` and ``pct_used``, the share of ``capacity_mb`` or else of the database."""
-    totals = files.groupBy("spec_id").agg(F.count("*").alias("file_count"), mebibytes(F.sum("file_bytes")).alias("size_mb"))
-    sized = specs.join(totals, "spec_id", "left").fillna(0, ["file_count", "size_mb"])
+    """``with_size`` and ``pct_used``: the share of ``capacity_mb``, or else of all tables in the database."""
+    sized = with_size(specs, files)
     if capacity_mb is None:
-        owners = specs.select("spec_id", "database_name").join(totals, "spec_id")
-        databases = owners.groupBy("database_name").agg(F.sum("size_mb").alias("_capacity"))
-        sized = join_on_keys(sized, databases, ["database_name"], "left")
+        sized = materialize(sized)
+        databases = sized.groupBy("database_name").agg(F.sum("size_mb").alias("_capacity"))
+        sized = look_up(sized, databases, ["database_name"])
     else:
         sized = sized.withColumn("_capacity", F.lit(capacity_mb))
-    return sized.withColumn("pct_used", rounded_percent("size_mb", "_capacity", LOG_COLUMNS["pct_used"])).drop("_capacity")
+    share = rounded_percent("size_mb", "_capacity", LOG_COLUMNS["pct_used"])
+    return sized.withColumn("pct_used", share).drop("_capacity")
 
 
 def profile_layout(sized: DataFrame, small_mb: int = SMALL_TABLE_MB) -> DataFrame:

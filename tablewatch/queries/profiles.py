@@ -114,7 +114,7 @@ def profile_storage_size(spark: SparkSession, data_dir: str, capacity_mb: int |
 
 def profile_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered table's distribution style and sort key."""
-    sized = listing.profile_size(*_fleet(spark, data_dir))
+    sized = listing.with_size(*_fleet(spark, data_dir))
     return listing.profile_layout(sized).select("spec_id", "diststyle", "sortkey1", "sortkey_num")
 
 

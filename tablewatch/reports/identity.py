@@ -8,6 +8,7 @@ from tablewatch.functions.times import epoch_second
 from tablewatch.operators.components import component_roots
 from tablewatch.operators.keyed import greatest_row, join_on_keys, union_all
 from tablewatch.operators.runs import LAST, NEXT, collapse_runs
+from tablewatch.operators.skew import find_hot_groups, look_up
 from tablewatch.operators.staging import cut_names
 from tablewatch.schemas import ANALYZED_AT, NAMES, OBSERVED_AT
 from tablewatch.workspace import materialize
@@ -15,13 +16,10 @@ from tablewatch.workspace import materialize
 
 def key_collisions(log: DataFrame) -> DataFrame:
     """The tables that a key of the names written together would confuse with another or, being null, never match."""
-    tables = log.select(*NAMES).distinct().withColumn("joined_key", table_key(*NAMES))
+    tables = materialize(log.select(*NAMES).distinct().withColumn("joined_key", table_key(*NAMES)))
     counts = tables.where(F.isnotnull("joined_key")).groupBy("joined_key").agg(F.count("*").alias("sharing_tables"))
-    return (
-        tables.join(counts.where(F.col("sharing_tables") > 1), "joined_key", "left")
-        .where(F.isnull("joined_key") | F.isnotnull("sharing_tables"))
-        .select(*NAMES, "joined_key", "sharing_tables")
-    )
+    counted = look_up(tables, counts.where(F.col("sharing_tables") > 1), ["joined_key"])
+    return counted.where(F.isnull("joined_key") | F.isnotnull("sharing_tables"))
 
 
 def reissued_ids(history: DataFrame) -> DataFrame:
@@ -62,7 +60,7 @@ def vanished_tables(current: DataFrame, live: DataFrame) -> DataFrame:
     gone = join_on_keys(stored, present.select(*NAMES).distinct(), NAMES, "left_anti")
     physical = ["database_name", "table_id"]
     heirs = present.where(F.isnotnull("table_id")).groupBy(*physical).agg(F.min(_member()).alias("heir"))
-    return join_on_keys(gone, heirs, physical, "left").select(
+    return look_up(gone, heirs, physical, hot=find_hot_groups(current, physical)).select(
         *stored.columns,
         F.when(F.isnull("heir"), "dropped").otherwise("renamed").alias("fate"),
         F.col("heir.schema_name").alias("new_schema_name"),
@@ -80,9 +78,9 @@ def lineages(log: DataFrame) -> DataFrame:
     sightings = materialize(log.select(*NAMES, "table_id").distinct())
     members = sightings.where(F.isnotnull("table_id")).select(*physical, _member().alias("member"))
     hubs = members.groupBy(*physical).agg(F.min("member").alias("hub"), F.count("*").alias("names"))
-    roots = component_roots(join_on_keys(members, hubs.where(F.col("names") > 1), physical), "member", "hub")
+    roots = component_roots(look_up(members, hubs.where(F.col("names") > 1), physical, "inner"), "member", "hub")
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("lineage_size"))
-    linked = union_all([roots.join(sizes, "root"), sizes.withColumn("node", F.col("root"))])
+    linked = union_all([look_up(roots, sizes, ["root"]), sizes.withColumn("node", F.col("root"))])
     tables = sightings.select(*NAMES).distinct().withColumn("node", _member()).join(linked, "node", "left")
     root = F.coalesce("root", "node")
     return tables.select(

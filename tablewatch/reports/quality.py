@@ -14,9 +14,11 @@ from tablewatch.functions.times import day_of
 from tablewatch.operators.batches import batch_marks
 from tablewatch.operators.current import MARK, require_unique
 from tablewatch.operators.keyed import union_all
+from tablewatch.operators.skew import look_up_narrow
 from tablewatch.operators.staging import MONITORED, AllowList, filter_monitored, flag_monitored, stage_log_rows
 from tablewatch.reports.storage import table_sizes
 from tablewatch.schemas import ANALYZED_AT, BATCH_ID, CURRENT_COLUMNS, NAMES, OBSERVED_AT, STAGING_RULES, ColumnRule
+from tablewatch.workspace import materialize
 
 
 def lost_rows(log: DataFrame, groups: AllowList) -> DataFrame:
@@ -24,7 +26,7 @@ def lost_rows(log: DataFrame, groups: AllowList) -> DataFrame:
 
     ``reason`` is 'no_batch', 'no_time' or 'late'; a late row comes with the mark that it failed to pass.
     """
-    marked = filter_monitored(log, groups).join(batch_marks(log, groups), BATCH_ID, "left")
+    marked = look_up_narrow(filter_monitored(log, groups), batch_marks(log, groups), [BATCH_ID])
     is_late = F.col(OBSERVED_AT) <= F.col(MARK)
     reason = F.when(F.isnull(BATCH_ID), "no_batch").when(F.isnull(OBSERVED_AT), "no_time").when(is_late, "late")
     lost = marked.select(*NAMES, BATCH_ID, OBSERVED_AT, reason.alias("reason"), F.when(is_late, F.col(MARK)).alias(MARK))
@@ -41,9 +43,9 @@ def repeated_observations(log: DataFrame, strict: bool = False) -> DataFrame:
     if strict:
         require_unique(staged, keys)
     # Repeats are rare. Finding them on narrow hashes first keeps the wide rows of all others out of the aggregates.
-    suspects = staged.groupBy("hash").count().where(F.col("count") > 1)
+    suspects = materialize(staged.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
     ranking = [ANALYZED_AT, *(name for name in CURRENT_COLUMNS if name not in (*NAMES, ANALYZED_AT))]
-    variants = staged.join(suspects, "hash", "left_semi").groupBy(*keys, *ranking).count()
+    variants = look_up_narrow(staged, suspects, ["hash"], "left_semi").groupBy(*keys, *ranking).count()
     repeats = variants.groupBy(*keys).agg(
         F.sum("count").alias("copies"), F.count("*").alias("variants"), F.max(F.struct(*ranking)).alias("kept")
     )

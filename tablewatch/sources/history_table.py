@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from tablewatch.functions.columns import quoted
 from tablewatch.operators.history import closed_versions
+from tablewatch.operators.keyed import sort_by
 from tablewatch.sources import storage
-from tablewatch.sources.tables import Table, clustered, edition_label, editions, ensure_namespace, write_edition
+from tablewatch.sources.tables import Table, edition_label, editions, ensure_namespace, write_edition
 
 _INCREMENT = "increment"
 
@@ -37,7 +38,7 @@ def takes_increments(spark: SparkSession, table: Table) -> bool:
 def write_history(versions: DataFrame, table: Table, keys: Sequence[str], increment: bool = False) -> DataFrame:
     """Write a whole history or an increment, laid out by ``valid_to`` and key, and return the whole history."""
     spark = versions.sparkSession
-    write_edition(clustered(versions, ["valid_to", *keys]), table, _INCREMENT if increment else "")
+    write_edition(sort_by(versions, ["valid_to", *keys]), table, _INCREMENT if increment else "")
     _publish_view(spark, table)
     return read_history(spark, table, versions.schema)
 

@@ -1,5 +1,7 @@
 """Reading Parquet tables against their declared columns."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewatch.functions.casts import cast_to
@@ -32,6 +34,6 @@ def read_declared(spark: SparkSession, path: str, columns: Columns) -> DataFrame
     return conform(spark.read.parquet(path), columns)
 
 
-def scan_observations(spark: SparkSession, source: str) -> DataFrame:
-    """Read an observation log."""
-    return read_declared(spark, source, LOG_COLUMNS)
+def scan_observations(spark: SparkSession, source: str, renames: Mapping[str, str] | None = None) -> DataFrame:
+    """Read an observation log. ``renames`` maps the log's own column names, such as its batch id's, to ours."""
+    return conform(spark.read.parquet(source).withColumnsRenamed(dict(renames or {})), LOG_COLUMNS)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewatch.functions.columns import quoted
+from tablewatch.operators.keyed import sort_by
 from tablewatch.schemas import BATCH_ID, LOG_COLUMNS, Columns, struct_of
 from tablewatch.sources import catalog, storage
 from tablewatch.sources.parquet import conform
@@ -91,17 +91,9 @@ def replace_table(df: DataFrame, target: Table, label: str = "") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def clustered(df: DataFrame, sort_cols: Sequence[str]) -> DataFrame:
-    """Sort for writing, ascending with nulls last, so that files cover consecutive ranges.
-
-    A hash of the row breaks ties, which lets many rows with one sort key spread over several files.
-    """
-    return df.orderBy(*(F.asc_nulls_last(name) for name in sort_cols), F.xxhash64(*map(quoted, df.columns)))
-
-
 def write_clustered(df: DataFrame, target: Table, sort_cols: Sequence[str]) -> DataFrame:
     """Replace a table with ``df`` laid out by ``sort_cols`` and return the written rows."""
-    return replace_table(clustered(df, sort_cols), target)
+    return replace_table(sort_by(df, sort_cols), target)
 
 
 def ensure_table(spark: SparkSession, table: Table, columns: Columns, recreate: bool = False) -> None:

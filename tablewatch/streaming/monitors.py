@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewatch.functions.numbers import wide
 from tablewatch.functions.times import day_of
 from tablewatch.operators.current import upsert_by_key
-from tablewatch.operators.keyed import join_on_keys, union_all
+from tablewatch.operators.keyed import union_all
 from tablewatch.operators.sessions import extend_sessions
+from tablewatch.operators.skew import look_up
 from tablewatch.operators.staging import cut_names
 from tablewatch.plans.store import Store
 from tablewatch.schemas import NAMES, OBSERVED_AT
@@ -85,7 +86,7 @@ def _breaches(sizes: DataFrame, baselines: DataFrame) -> DataFrame:
     size, baseline = wide("size_mb"), wide("baseline_mb")
     kind = F.when(size >= baseline * 2, "doubled").when(size * 2 <= baseline, "halved")
     return (
-        join_on_keys(sizes, baselines, NAMES)
+        look_up(sizes, baselines, NAMES, "inner")
         .select(
             *NAMES,
             kind.alias("alert_type"),

@@ -8,8 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tablewatch.operators.keyed import BROADCAST_ROWS_SETTING
-from tablewatch.operators.skew import HOT_ROWS_SETTING
+from tablewatch.operators.skew import BROADCAST_ROWS_SETTING, HOT_ROWS_SETTING
 from tablewatch.plans.store import Store
 from tests import awkward
 
