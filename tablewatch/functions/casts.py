@@ -53,5 +53,5 @@ def cast_to(column: ColumnOrName, dtype: DataType) -> Column:
 
 
 def _cast_number(value: Column, dtype: DataType) -> Column:
-    message = F.concat(F.lit("numeric overflow: "), value.cast("string"), F.lit(f" does not fit {dtype.simpleString()}"))
+    message = F.format_string(f"numeric overflow: %s does not fit {dtype.simpleString()}", value.cast("string"))
     return F.when(value.isNotNull(), F.coalesce(try_cast_number(value, dtype), F.raise_error(message)))

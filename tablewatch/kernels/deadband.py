@@ -74,28 +74,32 @@ def _leaves_band(value: int, anchor: int, percent: int) -> bool:
 
 
 def _last_anchors(values: list[int], percent: int) -> list[int]:
-    """For each row, the row of the final anchor if a version opens there.
-
-    Going backwards, two stacks hold the later rows that set a new high or a new low, farthest first. Those outside
-    the row's band are a prefix of each stack, so the nearest one is found by bisection.
-    """
+    """For each row, the row of the final anchor if a version opens there."""
+    reaches = [percent * value // 100 for value in values]
+    above = _next_beyond(values, reaches)
+    below = _next_beyond([-value for value in values], reaches)
     last = list(range(len(values)))
-    highs, lows = [], []
     for row in reversed(range(len(values))):
-        anchor = values[row]
-        breaks = []
-        for stack, sign in ((highs, 1), (lows, -1)):
-            outside = bisect_left(stack, True, key=lambda later: 100 * sign * (values[later] - anchor) <= percent * anchor)
-            if outside:
-                breaks.append(stack[outside - 1])
-            while stack and sign * values[stack[-1]] <= sign * anchor:
-                stack.pop()
-            stack.append(row)
-        if breaks:
-            last[row] = last[min(breaks)]
+        if (next_anchor := min(above[row], below[row])) < len(values):
+            last[row] = last[next_anchor]
     return last
 
 
+def _next_beyond(values: list[int], reaches: list[int]) -> list[int]:
+    """For each row, the first later row that exceeds it by more than its reach; the row count if none does.
+
+    Going backwards, a stack holds the later rows that set a new high, so the nearest high enough is bisected.
+    """
+    found = [len(values)] * len(values)
+    rows, negated_highs = [], []
+    for row in reversed(range(len(values))):
+        if beyond := bisect_left(negated_highs, -values[row] - reaches[row]):
+            found[row] = rows[beyond - 1]
+        higher = bisect_left(negated_highs, -values[row])
+        rows[higher:], negated_highs[higher:] = [row], [-values[row]]
+    return found
+
+
 def _numbers(column: pa.Array | pa.ChunkedArray) -> list[int]:
     return column.cast(pa.int64()).to_numpy().tolist()
 

@@ -1,5 +1,6 @@
 """Reading Parquet footers, for which Spark has no source."""
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
@@ -41,14 +42,16 @@ def _read_totals(path: str) -> list[dict]:
     file_system, inner_path = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
     footer = pq.read_metadata(inner_path, filesystem=file_system)
     top_level = set(footer.schema.to_arrow_schema().names)
-    totals = {}
+    totals = defaultdict(Counter)
     for group_no in range(footer.num_row_groups):
         group = footer.row_group(group_no)
         for chunk in map(group.column, range(group.num_columns)):
             key = (_top_level_name(chunk.path_in_schema, top_level), chunk.compression)
-            count, compressed, uncompressed = totals.get(key, (0, 0, 0))
-            totals[key] = (count + 1, compressed + chunk.total_compressed_size, uncompressed + chunk.total_uncompressed_size)
-    return [dict(zip(_TOTALS.names, (*key, *sums))) for key, sums in totals.items()]
+            sums = totals[key]
+            sums["chunk_count"] += 1
+            sums["compressed_bytes"] += chunk.total_compressed_size
+            sums["uncompressed_bytes"] += chunk.total_uncompressed_size
+    return [{"column_name": name, "codec": codec, **sums} for (name, codec), sums in totals.items()]
 
 
 def _top_level_name(leaf_path: str, top_level: set[str]) -> str:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewatch.functions.packed import dist_kind, plain_diststyle, sort_column
 from tablewatch.operators.keyed import join_on_keys
+from tablewatch.operators.skew import look_up
 from tablewatch.profiling.listing import SMALL_TABLE_MB
 from tablewatch.reports.growth import daily_peaks
 from tablewatch.reports.storage import BADLY_SKEWED
@@ -26,7 +27,7 @@ def recommend_designs(profiles: DataFrame, log: DataFrame) -> DataFrame:
     - A table without a sort key gets the one it last had, or else leaves the choice to the warehouse.
     - The codec follows how often the table changes; a sort column that is far smaller than the rest stays raw.
     """
-    facts = join_on_keys(join_on_keys(profiles, _activity(log), NAMES, "left"), _past_designs(log), NAMES, "left")
+    facts = look_up(profiles, join_on_keys(_past_designs(log), _activity(log), NAMES, "left"), NAMES)
     growth = F.greatest(F.col("slope") * _HORIZON_DAYS, F.lit(0.0))
     facts = facts.withColumn("expected_size_mb", F.col("size_mb") + F.round(growth).cast("long"))
     small = F.col("expected_size_mb") <= SMALL_TABLE_MB
@@ -92,7 +93,9 @@ def _activity(log: DataFrame) -> DataFrame:
 def _past_designs(log: DataFrame) -> DataFrame:
     """Per table: the key distribution with the least mean skew, if that was acceptable, and its last sort column."""
     designs = log.groupBy(*NAMES, "diststyle", "sortkey1").agg(
-        F.sum("skew_rows").alias("skew_sum"), F.count("skew_rows").alias("skew_count"), F.max(OBSERVED_AT).alias("last_at")
+        F.sum("skew_rows").alias("skew_sum"),
+        F.count("skew_rows").alias("skew_count"),
+        F.max(OBSERVED_AT).alias("last_at"),
     )
     column = sort_column("sortkey1")
     styles = designs.groupBy(*NAMES, plain_diststyle("diststyle").alias("style")).agg(

@@ -5,11 +5,13 @@ iterations grows with the logarithm of a chain's length, the number of edges nev
 minimum per node followed by a join, so a hub's neighbours are never gathered in one place.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch.operators.skew import HotGroups, find_hot_groups, look_up
-from tablewatch.workspace import materialize
+from tablewatch.workspace import write_scratch
 
 
 def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -18,31 +20,36 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
     Nodes are non-null values of any orderable type, structs included.
     """
     links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
+    links = write_scratch(links.where(F.col("node") != F.col("root")).distinct())
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links), find_hot_groups(links, ["node"])))
+        hubs = find_hot_groups(_ends(links), ["node"])
+        links = write_scratch(_small_star(_large_star(links, hubs), hubs))
     return links
 
 
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select(F.posexplode(F.array("root", "node")).alias("is_upper", "node"))
+
+
 def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("least"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, hubs: HotGroups) -> DataFrame:
     """Move every link's lower end on to that end's own least neighbour. The upper ends stay as they are."""
     onward = _least_neighbours(links).withColumnRenamed("node", "root")
-    return look_up(links, onward, ["root"]).select("node", F.coalesce("least", "root").alias("root"))
+    joined = look_up(links, onward, ["root"], hot=replace(hubs, keys=["root"]))
+    return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(links: DataFrame, hot_nodes: HotGroups) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotGroups) -> DataFrame:
     """Link every node and all its lower neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = look_up(links, _least_neighbours(links), ["node"], hot=hot_nodes)
+    joined = look_up(links, _least_neighbours(links), ["node"], hot=hubs)
     return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:
     """True once every node that has a lower neighbour has no other link."""
-    ends = links.select(F.posexplode(F.array("root", "node")).alias("is_upper", "end"))
-    degrees = ends.groupBy("end").agg(F.count("*").alias("degree"), F.max("is_upper").alias("is_upper"))
+    degrees = _ends(links).groupBy("node").agg(F.count("*").alias("degree"), F.max("is_upper").alias("is_upper"))
     return degrees.where((F.col("is_upper") == 1) & (F.col("degree") > 1)).isEmpty()

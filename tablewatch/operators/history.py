@@ -34,9 +34,9 @@ def closed_versions(history: DataFrame) -> DataFrame:
 
 def as_versions(rows: DataFrame, keys: Sequence[str], valid_from: ColumnOrName, valid_to: ColumnOrName) -> DataFrame:
     """Add the four version columns to rows that each open a version."""
-    start = cast_timestamp(valid_from)
+    start, end = cast_timestamp(valid_from), cast_timestamp(valid_to)
     return rows.withColumns(
-        {"scd_id": version_id(keys, start), "updated_at": start, "valid_from": start, "valid_to": cast_timestamp(valid_to)}
+        {"scd_id": version_id(keys, start), "updated_at": start, "valid_from": start, "valid_to": end}
     )
 
 

@@ -74,7 +74,7 @@ def replay_batches(
 
 
 def _history_ahead(history: DataFrame | None, mark: Column | None) -> DataFrame | None:
-    """The versions above the mark, which alone can cover an accepted row. Normally None, which spares the log a join."""
+    """The versions above the mark, which alone can cover an accepted row. Normally None, which saves a join."""
     ahead = None if history is None else newer_than(history, "valid_from", mark)
     return None if ahead is None or ahead.isEmpty() else ahead
 

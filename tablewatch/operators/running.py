@@ -49,7 +49,8 @@ def median_by_key(rows: DataFrame, keys: Sequence[str], value: str, hot: HotGrou
         # One row for each of the few hot keys.
         halves = part.groupBy(*keys).agg((F.count("*") / 2).alias("half"))
         below = F.zeroifnull("below")
-        middle = join_on_keys(ranked, F.broadcast(halves), keys).where(F.col("half").between(below, below + F.col("count")))
+        touches_middle = F.col("half").between(below, below + F.col("count"))
+        middle = join_on_keys(ranked, F.broadcast(halves), keys).where(touches_middle)
         return middle.groupBy(*keys).agg(F.avg(F.col(value).cast("double")).alias("median"))
 
     return hot.route(

@@ -25,7 +25,11 @@ def extend_sessions(
     spans = (
         rows.where(F.isnotnull(time_col))
         .groupBy(*keys, stretch.alias("_stretch"))
-        .agg(F.min(time_col).alias("session_start"), F.max(time_col).alias("session_end"), F.count("*").alias("observations"))
+        .agg(
+            F.min(time_col).alias("session_start"),
+            F.max(time_col).alias("session_end"),
+            F.count("*").alias("observations"),
+        )
         .drop("_stretch")
     )
     return _merge_spans(union_all([sessions, spans]), keys, gap)

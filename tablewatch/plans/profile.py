@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewatch.operators.current import latest_state
 from tablewatch.operators.history import history_from_log
+from tablewatch.operators.keyed import join_on_keys
+from tablewatch.operators.replay import Replayed
+from tablewatch.operators.staging import AllowList
+from tablewatch.plans.replay import catch_up
 from tablewatch.plans.store import Store
 from tablewatch.profiling.batch import TableSpec, collect_table_stats, observe_daily, profile_fleet
-from tablewatch.schemas import OBSERVED_AT
+from tablewatch.schemas import NAMES, OBSERVED_AT
 from tablewatch.sources.history_table import write_history
 from tablewatch.sources.tables import append_observations, replace_table
 from tablewatch.workspace import materialize
@@ -36,6 +40,18 @@ def log_fleet(
     return batch
 
 
+def track_listed_tables(
+    listed: DataFrame, specs: DataFrame, files: DataFrame, store: Store, groups: AllowList, now: datetime | None = None
+) -> Replayed:
+    """The whole cycle for file-backed tables: log a profile of those that a manifest lists, then catch up from the log.
+
+    Unlisted tables are not logged, but still count towards the storage of their database.
+    """
+    batch = profile_fleet(specs, files, now)
+    append_observations(join_on_keys(batch, listed.select(*NAMES).distinct(), NAMES, "left_semi"), store.log)
+    return catch_up(specs.sparkSession.table(store.log.qualified_name), store, groups)
+
+
 def track_growth(specs: DataFrame, files: DataFrame, store: Store, first_day: date, last_day: date) -> DataFrame:
     """Write the history and the final state of each spec's daily size and visible rows; return the history."""
     keys = ["spec_id"]

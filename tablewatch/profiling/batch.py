@@ -20,7 +20,7 @@ from tablewatch.workspace import materialize
 
 # Each scanned table adds branches to the query plan, so tables are measured this many at a time.
 _TABLES_PER_JOB = 16
-_SCANNED_MEASURES = ("tbl_rows", "estimated_visible_rows", "max_varchar", "skew_rows", "unsorted", "vacuum_sort_benefit")
+_SCANNED = ("tbl_rows", "estimated_visible_rows", "max_varchar", "skew_rows", "unsorted", "vacuum_sort_benefit")
 
 
 @dataclass(frozen=True)
@@ -134,9 +134,8 @@ def _scan_tables(spark: SparkSession, specs: Sequence[tuple[int, TableSpec]]) ->
     profiles = union_all(
         profile.withColumn("spec_id", F.lit(spec_id)) for spec_id, spec in specs for profile in _profiles(spark, spec)
     )
-    merged = profiles.groupBy("spec_id").agg(
-        *(F.max(name if name in profiles.columns else F.lit(None)).cast(LOG_COLUMNS[name]).alias(name) for name in _SCANNED_MEASURES)
-    )
+    unmeasured = {name: F.lit(None).cast(LOG_COLUMNS[name]) for name in _SCANNED if name not in profiles.columns}
+    merged = profiles.withColumns(unmeasured).groupBy("spec_id").agg(*(F.max(name).alias(name) for name in _SCANNED))
     return merged.fillna(0, "vacuum_sort_benefit")
 
 

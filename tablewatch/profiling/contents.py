@@ -17,8 +17,9 @@ _TRACKED_VALUES = 4096
 
 def profile_rows(df: DataFrame, deleted: Column | str | None = None) -> DataFrame:
     """``tbl_rows``, and ``estimated_visible_rows`` without those for which the soft-delete condition is true."""
-    is_deleted = F.expr(deleted) if isinstance(deleted, str) else F.lit(False) if deleted is None else deleted
-    return df.agg(F.count("*").alias("tbl_rows"), (F.count("*") - F.count_if(is_deleted)).alias("estimated_visible_rows"))
+    is_deleted = F.expr(deleted) if isinstance(deleted, str) else deleted
+    visible = F.count("*") if is_deleted is None else F.count("*") - F.count_if(is_deleted)
+    return df.agg(F.count("*").alias("tbl_rows"), visible.alias("estimated_visible_rows"))
 
 
 def profile_string_width(df: DataFrame) -> DataFrame:
@@ -44,7 +45,9 @@ def profile_row_skew(df: DataFrame, dist_key: str, buckets: int = 8, bucket_expr
         bucket_expr = F.pmod(number, F.lit(buckets))
     sizes = df.groupBy(bucket_expr.alias("bucket")).count()
     return sizes.agg(
-        F.count("*").cast("int").alias("used_buckets"), F.max("count").alias("max_rows"), F.min("count").alias("min_rows")
+        F.count("*").cast("int").alias("used_buckets"),
+        F.max("count").alias("max_rows"),
+        F.min("count").alias("min_rows"),
     ).withColumn("skew_rows", rounded_ratio("max_rows", "min_rows", LOG_COLUMNS["skew_rows"]))
 
 
@@ -70,7 +73,8 @@ def heavy_keys(df: DataFrame, columns: Sequence[str], min_share: float = 0.015)
     room = min(int(2 / min_share), _TRACKED_VALUES)
 
     def frequent(name: str) -> Column:
-        sketched = F.call_function("approx_top_k", F.col(quoted(name)).cast("string"), F.lit(room), F.lit(_TRACKED_VALUES))
+        text = F.col(quoted(name)).cast("string")
+        sketched = F.call_function("approx_top_k", text, F.lit(room), F.lit(_TRACKED_VALUES))
         return F.struct(F.lit(name).alias("column_name"), sketched.alias("frequent"))
 
     sketches = df.agg(F.array(*map(frequent, columns)).alias("columns"), F.count("*").alias("total_rows"))

@@ -79,10 +79,12 @@ def visible_rows() -> Column:
 
 def profile_listed_skew(specs: DataFrame, files: DataFrame) -> DataFrame:
     """Add ``skew_rows``, the fullest over the smallest bucket that holds rows; null without a distribution key."""
-    buckets = files.where(F.isnotnull("bucket_no")).groupBy("spec_id", "bucket_no").agg(F.sum("file_rows").alias("rows"))
+    placed = files.where(F.isnotnull("bucket_no"))
+    buckets = placed.groupBy("spec_id", "bucket_no").agg(F.sum("file_rows").alias("rows"))
     skew = rounded_ratio(F.max("rows"), F.min("rows"), LOG_COLUMNS["skew_rows"])
     skews = buckets.where(F.col("rows") > 0).groupBy("spec_id").agg(skew.alias("skew_rows"))
-    return specs.join(skews, "spec_id", "left").withColumn("skew_rows", F.when(F.isnotnull("dist_key"), F.col("skew_rows")))
+    skew_if_keyed = F.when(F.isnotnull("dist_key"), F.col("skew_rows"))
+    return specs.join(skews, "spec_id", "left").withColumn("skew_rows", skew_if_keyed)
 
 
 def profile_staleness(counted: DataFrame) -> DataFrame:
@@ -148,7 +150,7 @@ def file_overlap(files: DataFrame) -> DataFrame:
     it is alone at its upper end and no other file ended inside it.
     """
     ranged = files.where(F.isnotnull("spec_id") & (F.col("key_min") <= F.col("key_max")))
-    ends = ranged.select("spec_id", "key_min", "file_bytes", F.posexplode(F.array("key_min", "key_max")).alias("end", "key"))
+    ends = ranged.select("*", F.posexplode(F.array("key_min", "key_max")).alias("end", "key"))
     closes = F.col("end") == 1
     points = ends.groupBy("spec_id", "key").agg(
         F.count_if(~closes).alias("opened"),

@@ -39,12 +39,13 @@ def profile_unsorted(df: DataFrame, sort_key: str, position: Position | None = N
         .agg(
             F.sum(F.when(is_start, F.col("row_count"))).alias("row_count"),
             F.sum(F.when(is_start, F.col("descents"))).alias("descents"),
-            (F.max(F.when(is_start, F.col("first_key"))) < F.max(F.when(~is_start, F.col("last_key")))).alias("descends"),
+            F.max(F.when(~is_start, F.col("last_key"))).alias("key_before"),
+            F.max(F.when(is_start, F.col("first_key"))).alias("key_after"),
         )
     )
     return borders.agg(
         sum_or_zero("row_count").alias("tbl_rows"),
-        (sum_or_zero("descents") + F.count_if("descends")).alias("unsorted_rows"),
+        (sum_or_zero("descents") + F.count_if(F.col("key_after") < F.col("key_before"))).alias("unsorted_rows"),
     ).withColumn("unsorted", rounded_percent("unsorted_rows", "tbl_rows", LOG_COLUMNS["unsorted"]))
 
 
@@ -74,7 +75,7 @@ def sort_benefit(low: ColumnOrName, high: ColumnOrName) -> Column:
 
 def with_stored_place(df: DataFrame) -> DataFrame:
     """Add ``file_no`` and ``row_no``, both from 1, to the rows of one Spark write. Files count in written order."""
-    rows = df.select("*", F.col("_metadata.file_name").alias("_file"), (F.col("_metadata.row_index") + 1).alias("row_no"))
+    rows = df.withColumns({"_file": F.col("_metadata.file_name"), "row_no": F.col("_metadata.row_index") + 1})
     # Spark names a file after its task and then its turn in that task, with as many digits as they need.
     written_order = [F.regexp_extract("_file", r"^part-(\d+)", 1).cast("long"), F.length("_file"), "_file"]
     files = with_row_number(materialize(rows.select("_file").distinct()), [], written_order, "file_no")

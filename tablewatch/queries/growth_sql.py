@@ -22,7 +22,8 @@ FROM weeks LEFT JOIN weeks earlier
 FASTEST_GROWING = f"""
 WITH ends AS (
     SELECT {NAMES}, first(size_mb ORDER BY observed_at, size_mb DESC) AS first_size_mb,
-        first(size_mb ORDER BY observed_at DESC, size_mb DESC) AS last_size_mb, last_size_mb - first_size_mb AS growth_mb
+        first(size_mb ORDER BY observed_at DESC, size_mb DESC) AS last_size_mb,
+        last_size_mb - first_size_mb AS growth_mb
     {_SIZES}
     GROUP BY {NAMES}
 )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch.operators.intervals import versions_as_of
+from tablewatch.operators.keyed import union_all
 from tablewatch.plans import upkeep
 from tablewatch.profiling.stored_order import with_stored_place
 from tablewatch.queries.inputs import load, stored_state
@@ -73,4 +74,5 @@ def recluster_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_old_versions(spark: SparkSession, data_dir: str, limit: datetime = RETAIN_AFTER) -> DataFrame:
     """Every stored version with the store, 'archive' or 'active', that holds it after archiving up to ``limit``."""
     archived, active = upkeep.archive(spark, stored_state(spark, data_dir), limit)
-    return archived.withColumn("store_name", F.lit("archive")).unionByName(active.withColumn("store_name", F.lit("active")))
+    stores = {"archive": archived, "active": active}
+    return union_all(rows.withColumn("store_name", F.lit(name)) for name, rows in stores.items())

@@ -25,7 +25,8 @@ def _state_at(instant: str) -> str:
 
 
 def _as_text(side: str, name: str) -> str:
-    return f"strftime({side}.{name}, '%Y-%m-%d %H:%M:%S.%f')" if name == "table_created_at" else f"{side}.{name}::VARCHAR"
+    value = f"{side}.{name}"
+    return f"strftime({value}, '%Y-%m-%d %H:%M:%S.%f')" if name == "table_created_at" else f"{value}::VARCHAR"
 
 
 _DIFFERING_COLUMNS = each("CASE WHEN old.{0} IS DISTINCT FROM fresh.{0} THEN '{0}' END", TRACKED)
@@ -38,8 +39,10 @@ STATE_AT_INSTANT = _state_at("2025-02-15 12:00:00")
 
 STATE_DIFFERENCES = f"""
 SELECT {each("coalesce(old.{0}, fresh.{0}) AS {0}", NAMES)},
-    CASE WHEN old.valid_from IS NULL THEN 'added' WHEN fresh.valid_from IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
-    CASE WHEN change_type = 'changed' THEN [name FOR name IN [{_DIFFERING_COLUMNS}] IF name IS NOT NULL] ELSE [] END AS changed_columns,
+    CASE WHEN old.valid_from IS NULL THEN 'added' WHEN fresh.valid_from IS NULL THEN 'removed' ELSE 'changed'
+    END AS change_type,
+    CASE WHEN change_type = 'changed' THEN [name FOR name IN [{_DIFFERING_COLUMNS}] IF name IS NOT NULL] ELSE []
+    END AS changed_columns,
     old.table_size_mb AS old_size_mb, fresh.table_size_mb AS new_size_mb
 FROM ({_state_at("2025-02-01")}) old FULL JOIN ({_state_at("2025-03-01")}) fresh ON {same("old", "fresh")}
 WHERE old.valid_from IS NULL OR fresh.valid_from IS NULL OR NOT {same("old", "fresh", TRACKED)}
@@ -84,10 +87,13 @@ WITH reports AS (
     FROM stats_log
     WHERE regexp_full_match(risk_event, '[^|]+\|[0-9]{{1,9}}\|\d{{4}}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d')
 ),
-risks AS (SELECT *, count(*) AS reports FROM reports WHERE year(occurred_at) > 0 GROUP BY ALL)
-SELECT risks.*, valid_from, table_size_mb, table_dist_style
+risks AS (
+    SELECT *, row_number() OVER () AS risk_no
+    FROM (SELECT *, count(*) AS reports FROM reports WHERE year(occurred_at) > 0 GROUP BY ALL)
+)
+SELECT risks.* EXCLUDE (risk_no), valid_from, table_size_mb, table_dist_style
 FROM risks LEFT JOIN stored_history ON {same("risks", "stored_history")} AND {_holds_at("occurred_at")}
-{keep_greatest(f"{each('risks.{0}', NAMES)}, risk_type, risk_number, occurred_at", "valid_from, table_size_mb, table_dist_style")}
+{keep_greatest("risk_no", "valid_from, table_size_mb, table_dist_style")}
 """
 
 INTEGRITY_FAULTS = f"""
@@ -131,5 +137,6 @@ SELECT * REPLACE (lead(valid_from) OVER ({_BY_START}) AS valid_to) FROM changes
 """
 
 ARCHIVED_AND_ACTIVE = """
-SELECT *, CASE WHEN valid_to <= TIMESTAMP '2025-02-10' THEN 'archive' ELSE 'active' END AS store_name FROM stored_history
+SELECT *, CASE WHEN valid_to <= TIMESTAMP '2025-02-10' THEN 'archive' ELSE 'active' END AS store_name
+FROM stored_history
 """

@@ -1,19 +1,27 @@
 """Getting observations and lists of tables in."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch.functions.times import day_of
+from tablewatch.operators.staging import filter_complete_names
 from tablewatch.plans.ingest import load_lines, load_manifests
 from tablewatch.queries.inputs import empty_store, load, unique_name
 from tablewatch.schemas import BATCH_ID, LOG_COLUMNS, OBSERVED_AT
 from tablewatch.sources.catalog import scan_table
+from tablewatch.sources.manifest import read_manifest
 from tablewatch.sources.tables import Table, append_observations, ensure_table
 from tablewatch.workspace import scratch_folder
 
 
-def load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete entries of all readable manifests, each with its place in its file."""
+def load_manifest(
+    spark: SparkSession, data_dir: str, triples: Iterable[tuple[str, str, str]] | None = None
+) -> DataFrame:
+    """The complete entries of all readable manifests, or of explicit name triples, each with its place in its list."""
+    if triples is not None:
+        return filter_complete_names(read_manifest(spark, triples))
     return load_manifests(load(spark, data_dir, "manifest_files"), empty_store(spark))
 
 

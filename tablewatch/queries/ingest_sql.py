@@ -1,6 +1,6 @@
 """The results of the ingest queries in DuckDB SQL."""
 
-from tablewatch.queries.shared_sql import NAMES
+from tablewatch.queries.shared_sql import NAMES, each, listed
 
 _TEXT_LIMITS = {
     "database_name": 255,
@@ -27,8 +27,10 @@ _NUMBER_TYPES = {
     "estimated_visible_rows": "BIGINT",
     "vacuum_sort_benefit": "DECIMAL(12, 2)",
 }
-_TIMES = ("create_time", "observed_at")
-_FIELDS = (*_TEXT_LIMITS, *_NUMBER_TYPES, *_TIMES)
+_LOG = """database_name, schema_name, table_id, table_name, encoded, diststyle, sortkey1, max_varchar, sortkey1_enc,
+    sortkey_num, size_mb, pct_used, empty_blocks, unsorted, stats_off, tbl_rows, skew_sortkey1, skew_rows,
+    estimated_visible_rows, risk_event, vacuum_sort_benefit, create_time, batch_id, observed_at"""
+_FIELDS = _LOG.replace(" batch_id,", "")
 
 
 def _field(name: str) -> str:
@@ -45,19 +47,20 @@ def _field(name: str) -> str:
     return f"CASE WHEN {fits} THEN {value} END AS {name}"
 
 
-def _accepted(payloads: str) -> str:
-    all_fit = " AND ".join(f"({name} IS NOT NULL OR (doc ->> '$.{name}') IS NULL)" for name in _FIELDS)
-    return f"""
-WITH docs AS MATERIALIZED (SELECT CASE WHEN json_valid(payload) THEN payload END AS doc FROM ({payloads})),
-typed AS (SELECT doc, {", ".join(map(_field, _FIELDS))} FROM docs)
-SELECT database_name, schema_name, table_id, table_name, encoded, diststyle, sortkey1, max_varchar, sortkey1_enc,
-    sortkey_num, size_mb, pct_used, empty_blocks, unsorted, stats_off, tbl_rows, skew_sortkey1, skew_rows,
-    estimated_visible_rows, risk_event, vacuum_sort_benefit, create_time,
-    epoch(date_trunc('second', observed_at))::BIGINT AS batch_id, observed_at
-FROM typed
-WHERE '' NOT IN ({NAMES}) AND observed_at IS NOT NULL AND {all_fit}
-"""
+_UNFIT_FIELDS = each("CASE WHEN {0} IS NULL AND (doc ->> '$.{0}') IS NOT NULL THEN '{0}' END", _FIELDS)
 
+CHECKED_LINES = f"""
+WITH docs AS MATERIALIZED (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS doc FROM stats_inbox),
+typed AS (SELECT *, {", ".join(map(_field, listed(_FIELDS)))} FROM docs)
+SELECT *, epoch(date_trunc('second', observed_at))::BIGINT AS batch_id,
+    CASE
+        WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'not_a_json_object'
+        WHEN unfit <> '' THEN 'bad_value: ' || unfit
+        WHEN ('' NOT IN ({NAMES})) IS NOT TRUE THEN 'incomplete_name'
+        WHEN observed_at IS NULL THEN 'no_time'
+    END AS reason
+FROM (SELECT *, concat_ws(', ', {_UNFIT_FIELDS}) AS unfit FROM typed)
+"""
 
 MANIFEST_ENTRIES = """
 WITH arrays AS (
@@ -73,9 +76,9 @@ WHERE json_type(entry, ['$.database', '$.schema', '$.table']) = ['VARCHAR', 'VAR
     AND '' NOT IN (database_name, schema_name, table_name)
 """
 
-ACCEPTED_LINES = _accepted("SELECT payload FROM stats_inbox")
+ACCEPTED_LINES = f"SELECT {_LOG} FROM ({CHECKED_LINES}) WHERE reason IS NULL"
 
-ACCEPTED_DISTINCT_PAYLOADS = _accepted("SELECT DISTINCT payload FROM stats_inbox")
+ACCEPTED_DISTINCT_PAYLOADS = f"SELECT DISTINCT ON (payload) {_LOG} FROM ({CHECKED_LINES}) WHERE reason IS NULL"
 
 DAILY_LOG_TOTALS = """
 SELECT observed_at::DATE AS observed_day, 'monitoring' AS namespace_name, count(*) AS row_count,

@@ -9,4 +9,6 @@ SELECT user_id, ts AS valid_from, lead(ts) OVER (PARTITION BY user_id ORDER BY t
 FROM changes
 """
 
-LATEST_ORDERS = f"SELECT * FROM orders WHERE o_orderdate IS NOT NULL {keep_greatest('o_custkey', 'o_orderdate, o_orderkey')}"
+LATEST_ORDERS = f"""
+SELECT * FROM orders WHERE o_orderdate IS NOT NULL {keep_greatest("o_custkey", "o_orderdate, o_orderkey")}
+"""

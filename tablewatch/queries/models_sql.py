@@ -25,7 +25,9 @@ WITH points AS (
     WHERE observed_at IS NOT NULL AND size_mb IS NOT NULL AND pct_used IS NOT NULL
     GROUP BY ALL
 ),
-days AS (SELECT database_name, day, sum(size_mb)::BIGINT AS size_mb, sum(pct_used) AS pct_used FROM points GROUP BY ALL),
+days AS (
+    SELECT database_name, day, sum(size_mb)::BIGINT AS size_mb, sum(pct_used) AS pct_used FROM points GROUP BY ALL
+),
 trends AS (
     SELECT database_name, max(day) AS last_day, arg_max(size_mb, day) AS used_mb,
         100e0 * used_mb / nullif(arg_max(pct_used, day), 0) AS capacity_mb,

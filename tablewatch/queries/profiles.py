@@ -5,10 +5,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.plans.profile import log_fleet, log_scanned_tables, track_growth
+from tablewatch.plans.ingest import load_manifests
+from tablewatch.plans.profile import log_fleet, log_scanned_tables, track_growth, track_listed_tables
 from tablewatch.profiling import contents, listing, stored_order
 from tablewatch.profiling.batch import TableSpec
-from tablewatch.queries.inputs import empty_store, load, per_table, table_path
+from tablewatch.queries.inputs import allow_list, empty_store, load, per_table, stored_state, table_path
 from tablewatch.schemas import BATCH_ID, NAMES, OBSERVED_AT
 from tablewatch.sources.files import list_files, read_footers
 
@@ -46,7 +47,9 @@ def collect_table_stats(spark: SparkSession, data_dir: str, now: datetime | None
 
 def profile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's rows, with and without the soft-deleted ones."""
-    return per_table((name, contents.profile_rows(load(spark, data_dir, name), deleted)) for name, deleted in SOFT_DELETES.items())
+    return per_table(
+        (name, contents.profile_rows(load(spark, data_dir, name), deleted)) for name, deleted in SOFT_DELETES.items()
+    )
 
 
 def profile_string_width(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +69,9 @@ def profile_row_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_unsorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each table's rows that are stored out of sort-key order."""
-    return per_table((name, stored_order.profile_unsorted(load(spark, data_dir, name), key)) for name, key in SORT_KEYS.items())
+    return per_table(
+        (name, stored_order.profile_unsorted(load(spark, data_dir, name), key)) for name, key in SORT_KEYS.items()
+    )
 
 
 def profile_sort_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +100,8 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_fleet_batch(spark: SparkSession, data_dir: str, now: datetime | None = PROFILED_AT) -> DataFrame:
     """Profile every registered table from its listing, log the batch and return its main measures."""
     measures = ["size_mb", "tbl_rows", "estimated_visible_rows", "max_varchar", "skew_rows", "vacuum_sort_benefit"]
-    return log_fleet(*_fleet(spark, data_dir), empty_store(spark), now).select("spec_id", *NAMES, *measures, "create_time")
+    batch = log_fleet(*_fleet(spark, data_dir), empty_store(spark), now)
+    return batch.select("spec_id", *NAMES, *measures, "create_time")
 
 
 def profile_and_track_growth(
@@ -106,6 +112,13 @@ def profile_and_track_growth(
     return history.select("spec_id", "valid_from", "valid_to", "size_mb", "estimated_visible_rows")
 
 
+def profile_manifest_into_history(spark: SparkSession, data_dir: str, now: datetime | None = PROFILED_AT) -> DataFrame:
+    """The stored history after the tables that the manifests list have been profiled, logged and replayed."""
+    store = stored_state(spark, data_dir)
+    listed = load_manifests(load(spark, data_dir, "manifest_files"), store)
+    return track_listed_tables(listed, *_fleet(spark, data_dir), store, allow_list(spark, data_dir), now).history
+
+
 def profile_storage_size(spark: SparkSession, data_dir: str, capacity_mb: int | None = None) -> DataFrame:
     """Each registered table's size and its share of its database, or of ``capacity_mb``."""
     sized = listing.profile_size(*_fleet(spark, data_dir), capacity_mb)

@@ -1,6 +1,6 @@
 """The profiles that do not depend on how files are laid out, in DuckDB SQL."""
 
-from tablewatch.queries.shared_sql import NAMES, differs_from_previous, rounded
+from tablewatch.queries.shared_sql import NAMES, differs_from_previous, listed, rounded
 
 _SIZE_MB = "((coalesce(sum(file_bytes), 0) + 1048575) // 1048576)::BIGINT"
 _ROWS = "coalesce(sum(file_rows), 0)::BIGINT"
@@ -48,7 +48,7 @@ ROW_COUNTS = " UNION ALL ".join(
 
 STRING_WIDTHS = " UNION ALL ".join(
     _string_width(table)
-    for table in ("documents", "pages", "conversations", "customer", "part", "orders", "lineitem", "events", "embeddings")
+    for table in listed("documents, pages, conversations, customer, part, orders, lineitem, events, embeddings")
 )
 
 ROW_SKEWS = " UNION ALL ".join(
@@ -95,7 +95,8 @@ observations AS (
     GROUP BY ALL
 ),
 changes AS (SELECT * FROM observations QUALIFY {differs_from_previous("size_mb, estimated_visible_rows", _BY_MIDNIGHT)})
-SELECT spec_id, midnight AS valid_from, lead(midnight) OVER ({_BY_MIDNIGHT}) AS valid_to, size_mb, estimated_visible_rows
+SELECT spec_id, midnight AS valid_from, lead(midnight) OVER ({_BY_MIDNIGHT}) AS valid_to,
+    size_mb, estimated_visible_rows
 FROM changes
 """
 
@@ -107,7 +108,8 @@ FROM ({_MEASURED_SPECS})
 
 LAYOUTS = f"""
 SELECT spec_id,
-    CASE WHEN dist_key IS NOT NULL THEN 'KEY(' || dist_key || ')' WHEN size_mb <= 10 THEN 'ALL' ELSE 'EVEN' END AS diststyle,
+    CASE WHEN dist_key IS NOT NULL THEN 'KEY(' || dist_key || ')' WHEN size_mb <= 10 THEN 'ALL' ELSE 'EVEN'
+    END AS diststyle,
     sort_keys[1] AS sortkey1, coalesce(len(sort_keys), 0)::INTEGER AS sortkey_num
 FROM ({_MEASURED_SPECS})
 """
@@ -115,7 +117,10 @@ FROM ({_MEASURED_SPECS})
 STALENESS = f"""
 SELECT spec_id, tbl_rows, analyzed_rows,
     (CASE WHEN drift < base THEN {rounded("100 * drift", "base", 5, 2)} ELSE 100 END)::DECIMAL(5, 2) AS stats_off
-FROM (SELECT *, abs(tbl_rows::HUGEINT - analyzed_rows) AS drift, greatest(analyzed_rows, 1) AS base FROM ({_MEASURED_SPECS}))
+FROM (
+    SELECT *, abs(tbl_rows::HUGEINT - analyzed_rows) AS drift, greatest(analyzed_rows, 1) AS base
+    FROM ({_MEASURED_SPECS})
+)
 """
 
 ENCODINGS = f"""

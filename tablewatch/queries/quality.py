@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewatch.operators.staging import filter_complete_names
 from tablewatch.queries.inputs import allow_list, load
 from tablewatch.reports import quality
+from tablewatch.sources.inbox import check_lines, rejected_lines
 from tablewatch.sources.manifest import manifest_entries
 
 
@@ -23,6 +24,11 @@ def cast_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unfit_values(load(spark, data_dir, "stats_live"))
 
 
+def rejected_inbox_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collector lines that a load would set aside, each with the reason."""
+    return rejected_lines(check_lines(load(spark, data_dir, "stats_inbox")))
+
+
 def batch_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's size, time span and incomplete rows."""
     return quality.batch_quality(load(spark, data_dir, "stats_log"), allow_list(spark, data_dir))

@@ -1,6 +1,6 @@
 """The input checks in DuckDB SQL."""
 
-from tablewatch.queries.ingest_sql import MANIFEST_ENTRIES
+from tablewatch.queries.ingest_sql import CHECKED_LINES, MANIFEST_ENTRIES
 from tablewatch.queries.replay_sql import replay_steps
 from tablewatch.queries.shared_sql import CURRENT, IS_MONITORED, NAMES, keep_greatest, same, staged
 
@@ -15,7 +15,9 @@ WHERE {IS_MONITORED} AND (batch_id IS NULL OR observed_at IS NULL OR observed_at
 
 REPEATED_OBSERVATIONS = f"""
 WITH variants AS (
-    SELECT *, count(*) AS repeats FROM (SELECT {staged()}, batch_id FROM stats_log WHERE batch_id IS NOT NULL) GROUP BY ALL
+    SELECT *, count(*) AS repeats
+    FROM (SELECT {staged()}, batch_id FROM stats_log WHERE batch_id IS NOT NULL)
+    GROUP BY ALL
 )
 SELECT {NAMES}, batch_id, (sum(repeats) OVER in_batch)::BIGINT AS copies, count(*) OVER in_batch AS variants,
     last_analyzed_at AS kept_observed_at, table_size_mb AS kept_size_mb, table_statistics_freshness AS kept_freshness
@@ -43,6 +45,8 @@ FROM stats_live, LATERAL (
 WHERE offends
 """
 
+REJECTED_LINES = f"SELECT line_id, received_at, payload, reason FROM ({CHECKED_LINES}) WHERE reason IS NOT NULL"
+
 BATCH_QUALITY = f"""
 SELECT batch_id, count(*) AS row_count, count(DISTINCT [{NAMES}]) AS table_count,
     count(*) FILTER ({IS_MONITORED}) AS monitored_rows,
@@ -63,7 +67,8 @@ logged AS (
 SELECT coalesce(listed.database_name, logged.database_name) AS database_name,
     coalesce(listed.schema_name, logged.schema_name) AS schema_name,
     coalesce(listed.table_name, logged.table_name) AS table_name,
-    CASE WHEN listings IS NULL THEN 'unlisted' WHEN observed_days IS NULL THEN 'never_observed' ELSE 'covered' END AS coverage,
+    CASE WHEN listings IS NULL THEN 'unlisted' WHEN observed_days IS NULL THEN 'never_observed' ELSE 'covered'
+    END AS coverage,
     coalesce(listings, 0) AS listings, coalesce(observed_days, 0) AS observed_days, last_observed_at
 FROM listed FULL JOIN logged ON {same("listed", "logged")}
 """
@@ -74,7 +79,8 @@ WITH live AS (
     FROM (SELECT {NAMES}, max(size_mb) AS size_mb FROM stats_live GROUP BY ALL)
     GROUP BY schema_name
 )
-SELECT schema_name, CASE WHEN {IS_MONITORED} THEN 'monitored' ELSE 'unmonitored' END AS coverage, table_count, total_size_mb,
+SELECT schema_name, CASE WHEN {IS_MONITORED} THEN 'monitored' ELSE 'unmonitored' END AS coverage,
+    table_count, total_size_mb,
     CASE WHEN ({IS_MONITORED}) IS NOT TRUE THEN (
         SELECT min(listed.schema_name) FROM monitored_schemas listed
         WHERE lower(trim(listed.schema_name, ' ')) = lower(trim(live.schema_name, ' '))

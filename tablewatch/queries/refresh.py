@@ -59,7 +59,8 @@ def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stage_batch(spark: SparkSession, data_dir: str, store: Store, batch_id: str | None) -> DataFrame:
     log = load(spark, data_dir, "stats_log")
-    return stage(log, store, allow_list(spark, data_dir), "replay", _largest_batch(log) if batch_id is None else batch_id)
+    chosen = _largest_batch(log) if batch_id is None else batch_id
+    return stage(log, store, allow_list(spark, data_dir), "replay", chosen)
 
 
 def _largest_batch(log: DataFrame) -> str:

@@ -4,6 +4,7 @@ from tablewatch.queries.shared_sql import (
     CURRENT,
     IS_MONITORED,
     NAMES,
+    STATE,
     TRACKED,
     keep_greatest,
     new_version,
@@ -51,7 +52,7 @@ FROM stored_history old
 UNION ALL
 SELECT {new_version(run_time)}
 FROM due
-WHERE NOT EXISTS (SELECT 1 FROM stored_history old WHERE valid_to IS NULL AND {same("old", "due", f"{NAMES}, {TRACKED}")})
+WHERE NOT EXISTS (SELECT 1 FROM stored_history old WHERE valid_to IS NULL AND {same("old", "due", STATE)})
 """
 
 
@@ -68,7 +69,7 @@ WITH open_versions AS (SELECT * FROM stored_history WHERE valid_to IS NULL)
 SELECT {NAMES}, table_id, table_size_mb,
     CASE
         WHEN NOT EXISTS (SELECT 1 FROM open_versions old WHERE {same("old", "live")}) THEN 'insert'
-        WHEN EXISTS (SELECT 1 FROM open_versions old WHERE {same("old", "live", f"{NAMES}, {TRACKED}")}) THEN 'unchanged'
+        WHEN EXISTS (SELECT 1 FROM open_versions old WHERE {same("old", "live", STATE)}) THEN 'unchanged'
         ELSE 'update'
     END AS change_type
 FROM ({STAGED_LIVE_VIEW}) live

@@ -4,6 +4,7 @@ from tablewatch.queries.shared_sql import (
     CURRENT,
     IS_MONITORED,
     NAMES,
+    STATE,
     TRACKED,
     differs_from_previous,
     keep_greatest,
@@ -25,7 +26,8 @@ def replay_steps(mark: str = _NO_MARK) -> str:
 pending AS (SELECT * FROM stats_log WHERE batch_id IS NOT NULL AND observed_at > coalesce({mark}, '-infinity')),
 batches AS (
     SELECT batch_id, min(observed_at) AS first_observed_at, row_number() OVER in_turn AS batch_no,
-        max(max(observed_at) FILTER ({IS_MONITORED})) OVER (in_turn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+        max(max(observed_at) FILTER ({IS_MONITORED}))
+            OVER (in_turn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
     FROM pending
     GROUP BY batch_id
     WINDOW in_turn AS (ORDER BY min(observed_at), batch_id)
@@ -68,7 +70,9 @@ kept AS (
 ),
 due AS (
     SELECT * FROM kept
-    WHERE NOT EXISTS (SELECT 1 FROM stored_history old WHERE {same("old", "kept")} AND valid_from >= kept.last_analyzed_at)
+    WHERE NOT EXISTS (
+        SELECT 1 FROM stored_history old WHERE {same("old", "kept")} AND valid_from >= kept.last_analyzed_at
+    )
 ),
 fresh AS (SELECT *, row_number() OVER ({_IN_TIME_ORDER}) AS version_no FROM ({_versions("SELECT * FROM due")}))
 SELECT * REPLACE (
@@ -81,18 +85,19 @@ UNION ALL
 SELECT * EXCLUDE (version_no)
 FROM fresh
 WHERE version_no > 1 OR NOT EXISTS (
-    SELECT 1 FROM stored_history old WHERE old.valid_to IS NULL AND {same("old", "fresh", f"{NAMES}, {TRACKED}")}
+    SELECT 1 FROM stored_history old WHERE old.valid_to IS NULL AND {same("old", "fresh", STATE)}
 )
 """
 
 TIMED_MONITORED_ROWS = f"SELECT {staged()} FROM stats_log WHERE {IS_MONITORED} AND observed_at IS NOT NULL"
 
-HISTORY_BY_TIME = _versions(f"SELECT * FROM ({TIMED_MONITORED_ROWS}) {keep_greatest(f'{NAMES}, last_analyzed_at', CURRENT)}")
+HISTORY_BY_TIME = _versions(f"FROM ({TIMED_MONITORED_ROWS}) {keep_greatest(f'{NAMES}, last_analyzed_at', CURRENT)}")
 
 BACKFILL_SUMMARY = f"""
 SELECT versions.*, last_analyzed_at, table_size_mb
 FROM (
-    SELECT {NAMES}, count(*) AS version_count, count(*) - count(valid_to) AS open_versions, max(valid_from) AS open_since
+    SELECT {NAMES}, count(*) AS version_count, count(*) - count(valid_to) AS open_versions,
+        max(valid_from) AS open_since
     FROM ({BACKFILLED_HISTORY})
     GROUP BY ALL
 ) versions

@@ -8,6 +8,8 @@ NAMES = "database_name, schema_name, table_name"
 TRACKED = """table_id, table_created_at, table_size_mb, table_size_percent, table_rows_estimate, table_unsorted_percent,
     table_skew_rows, table_max_varchar, table_dist_style, sortkey_num, sortkey1, sortkey1_enc, sortkey1_skew_ratio"""
 
+STATE = f"{NAMES}, {TRACKED}"
+
 CURRENT = f"""{NAMES}, table_id, table_statistics_freshness, table_vacuum_sort_benefit_percent,
     {TRACKED.removeprefix("table_id, ")}, last_analyzed_at"""
 

@@ -10,15 +10,15 @@ from tablewatch.streaming import inbox, monitors, state
 
 def stream_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history kept from the log as a stream."""
-    store = empty_store(spark)
-    state.stream_history(load_stream(spark, data_dir, "stats_log"), store, allow_list(spark, data_dir)).awaitTermination()
+    log, store = load_stream(spark, data_dir, "stats_log"), empty_store(spark)
+    state.stream_history(log, store, allow_list(spark, data_dir)).awaitTermination()
     return read_history(spark, store.history)
 
 
 def stream_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monitored table's latest state, from log rows that arrive in any order."""
-    store = empty_store(spark)
-    state.stream_current(load_stream(spark, data_dir, "stats_log"), store, allow_list(spark, data_dir)).awaitTermination()
+    log, store = load_stream(spark, data_dir, "stats_log"), empty_store(spark)
+    state.stream_current(log, store, allow_list(spark, data_dir)).awaitTermination()
     return read_table(spark, store.current)
 
 

@@ -18,7 +18,9 @@ SIZE_ALERTS = f"""
 WITH baselines AS (SELECT {NAMES}, max(table_size_mb) AS baseline_mb FROM stored_current GROUP BY ALL),
 breaches AS (
     SELECT {each("sizes.{0}", NAMES)}, baseline_mb, size_mb, observed_at,
-        CASE WHEN size_mb >= 2::HUGEINT * baseline_mb THEN 'doubled' WHEN 2::HUGEINT * size_mb <= baseline_mb THEN 'halved'
+        CASE
+            WHEN size_mb >= 2::HUGEINT * baseline_mb THEN 'doubled'
+            WHEN 2::HUGEINT * size_mb <= baseline_mb THEN 'halved'
         END AS alert_type
     FROM (SELECT {CUT_NAMES}, size_mb, observed_at FROM stats_log) sizes JOIN baselines ON {same("sizes", "baselines")}
 )

@@ -26,3 +26,8 @@ def unsorted_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_with_deadband(spark: SparkSession, data_dir: str, percent: int = 10) -> DataFrame:
     """A compact size history that ignores movements of up to ``percent`` from the last size kept."""
     return deadband_history(load(spark, data_dir, "stats_log"), NAMES, OBSERVED_AT, "size_mb", percent)
+
+
+def vacuum_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vacuum that the log shows, with the storage and rows that it gave back, to judge whether vacuums pay."""
+    return timelines.vacuums(load(spark, data_dir, "stats_log"))

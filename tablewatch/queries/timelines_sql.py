@@ -39,8 +39,10 @@ FROM numbered
 GROUP BY {NAMES}, run_no, {_DESIGN}
 """
 
+_JUDGED = "SELECT *, unsorted >= 20 AS is_bad FROM stats_log WHERE unsorted IS NOT NULL"
+
 UNSORTED_EPISODES = f"""
-WITH {_numbered_runs("SELECT *, unsorted >= 20 AS is_bad FROM stats_log WHERE unsorted IS NOT NULL", "unsorted", "is_bad")}
+WITH {_numbered_runs(_JUDGED, "unsorted", "is_bad")}
 SELECT {NAMES}, min(observed_at) AS started_at, {_NEXT_RUN_START} AS resolved_at, count(*) AS observations,
     max(unsorted) AS peak_unsorted
 FROM numbered
@@ -68,3 +70,15 @@ SELECT {NAMES}, valid_from, lead(valid_from) OVER (PARTITION BY {NAMES} ORDER BY
 FROM sizes ASOF JOIN anchors ON sizes.table_no = anchors.table_no AND observed_at >= valid_from
 GROUP BY {NAMES}, valid_from, anchor_mb
 """
+
+VACUUMS = f"""
+WITH kept AS (
+    SELECT * FROM stats_log WHERE observed_at IS NOT NULL AND table_id IS NOT NULL AND unsorted IS NOT NULL
+    {keep_greatest(f"{NAMES}, observed_at", "table_id, unsorted, size_mb, tbl_rows")}
+)
+SELECT {NAMES}, observed_at AS detected_at, lag(unsorted) OVER in_time AS unsorted_before, unsorted AS unsorted_after,
+    lag(size_mb) OVER in_time - size_mb AS reclaimed_mb, lag(tbl_rows) OVER in_time - tbl_rows AS purged_rows
+FROM kept
+WINDOW in_time AS ({_IN_TIME})
+QUALIFY table_id = lag(table_id) OVER in_time AND 2 * unsorted_after < unsorted_before
+"""

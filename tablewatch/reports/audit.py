@@ -29,13 +29,15 @@ def integrity_faults(history: DataFrame) -> DataFrame:
         return F.count_if(after_previous) + sum_or_zero(F.when(after_own_copy, copies - 1))
 
     previous_end = F.col("previous.valid_to")
+    previous_runs_on = F.col("previous.is_open") | (previous_end > start)
     intervals = ordered.groupBy(*NAMES).agg(
         neighbours(previous_end < start, end < start).alias("gap_count"),
-        neighbours(F.col("previous.is_open") | (previous_end > start), end.isNull() | (end > start)).alias("overlap_count"),
+        neighbours(previous_runs_on, end.isNull() | (end > start)).alias("overlap_count"),
         sum_or_zero(F.when(end <= start, copies)).alias("bad_intervals"),
     )
     ids = history.groupBy(*NAMES).agg(
-        (F.count("*") - F.count_distinct("scd_id")).alias("repeated_ids"), F.count_if(end.isNull()).alias("open_versions")
+        (F.count("*") - F.count_distinct("scd_id")).alias("repeated_ids"),
+        F.count_if(end.isNull()).alias("open_versions"),
     )
     has_fault = F.greatest("gap_count", "overlap_count", "bad_intervals", "repeated_ids") > 0
     return join_on_keys(intervals, ids, NAMES).where(has_fault | (F.col("open_versions") != 1))
@@ -47,7 +49,8 @@ def disagreements(current: DataFrame, history: DataFrame) -> DataFrame:
     ``issue`` is the first that applies of 'missing_in_current', 'missing_in_history', 'repeated' and 'different'.
     """
     state = F.struct(*TRACKED)
-    sides = union_all([current.select(*NAMES, state.alias("now")), open_versions(history).select(*NAMES, state.alias("open"))])
+    open_states = open_versions(history).select(*NAMES, state.alias("open"))
+    sides = union_all([current.select(*NAMES, state.alias("now")), open_states])
     rows, versions = F.count("now"), F.count("open")
     issue = (
         F.when(rows == 0, "missing_in_current")
@@ -55,5 +58,8 @@ def disagreements(current: DataFrame, history: DataFrame) -> DataFrame:
         .when((rows > 1) | (versions > 1), "repeated")
         .when(row_changed(F.max("open"), F.max("now"), TRACKED), "different")
     )
-    tables = sides.groupBy(*NAMES).agg(issue.alias("issue"), rows.alias("current_rows"), versions.alias("open_versions"))
-    return tables.where(F.isnotnull("issue"))
+    return (
+        sides.groupBy(*NAMES)
+        .agg(issue.alias("issue"), rows.alias("current_rows"), versions.alias("open_versions"))
+        .where(F.isnotnull("issue"))
+    )

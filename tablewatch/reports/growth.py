@@ -38,7 +38,8 @@ def weekly_growth(log: DataFrame) -> DataFrame:
         .groupBy("database_name", "schema_name", "week_start")
         .agg(F.count("*").alias("table_count"), F.sum("size_mb").alias("total_size_mb"))
     )
-    week_before = Window.partitionBy("database_name", "schema_name").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    by_week = Window.partitionBy("database_name", "schema_name").orderBy(F.unix_date("week_start"))
+    week_before = by_week.rangeBetween(-7, -7)
     return weeks.withColumn("growth_mb", F.col("total_size_mb") - F.max("total_size_mb").over(week_before))
 
 
@@ -94,7 +95,11 @@ def distinct_tables(log: DataFrame) -> DataFrame:
     weekly = (
         log.where(F.isnotnull(OBSERVED_AT))
         .groupBy("schema_name", week_of(OBSERVED_AT).alias("week_start"))
-        .agg(F.count("*").alias("rows"), distinct_sketch(key_hash(NAMES)).alias("tables"), distinct_sketch("table_id").alias("ids"))
+        .agg(
+            F.count("*").alias("rows"),
+            distinct_sketch(key_hash(NAMES)).alias("tables"),
+            distinct_sketch("table_id").alias("ids"),
+        )
     )
     levels = ["schema_name", "week_start"]
     return weekly.groupingSets([levels, levels[:1]], *levels).agg(

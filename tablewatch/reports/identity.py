@@ -24,14 +24,17 @@ def key_collisions(log: DataFrame) -> DataFrame:
 
 def reissued_ids(history: DataFrame) -> DataFrame:
     """For each table and start time: the least stored id, the number of stored rows and the id we would give."""
-    starts = history.groupBy(*NAMES, "valid_from").agg(F.count("*").alias("stored_rows"), F.min("scd_id").alias("old_scd_id"))
-    return starts.withColumn("version_id", version_id(NAMES, "valid_from"))
+    return (
+        history.groupBy(*NAMES, "valid_from")
+        .agg(F.count("*").alias("stored_rows"), F.min("scd_id").alias("old_scd_id"))
+        .withColumn("version_id", version_id(NAMES, "valid_from"))
+    )
 
 
 def incarnations(log: DataFrame) -> DataFrame:
     """One row per fully named table and creation second, with its fingerprint and number of observations."""
-    creations = log.select(*NAMES, "create_time").dropna().groupBy(*NAMES, epoch_second("create_time").alias("created_second"))
-    return creations.agg(
+    complete = log.select(*NAMES, "create_time").dropna()
+    return complete.groupBy(*NAMES, epoch_second("create_time").alias("created_second")).agg(
         table_fingerprint(NAMES, F.min("create_time")).alias("fingerprint"), F.count("*").alias("observations")
     )
 
@@ -54,7 +57,7 @@ def recreations(log: DataFrame) -> DataFrame:
 
 
 def vanished_tables(current: DataFrame, live: DataFrame) -> DataFrame:
-    """The stored tables that the live view no longer has: 'renamed' if their id lives on in the database, else 'dropped'."""
+    """The stored tables that the live view lacks: 'renamed' if their id lives on in the database, else 'dropped'."""
     present = cut_names(live)
     stored = greatest_row(current.select(*NAMES, ANALYZED_AT, "table_id", "table_size_mb"), NAMES)
     gone = join_on_keys(stored, present.select(*NAMES).distinct(), NAMES, "left_anti")

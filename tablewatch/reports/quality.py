@@ -29,8 +29,8 @@ def lost_rows(log: DataFrame, groups: AllowList) -> DataFrame:
     marked = look_up_narrow(filter_monitored(log, groups), batch_marks(log, groups), [BATCH_ID])
     is_late = F.col(OBSERVED_AT) <= F.col(MARK)
     reason = F.when(F.isnull(BATCH_ID), "no_batch").when(F.isnull(OBSERVED_AT), "no_time").when(is_late, "late")
-    lost = marked.select(*NAMES, BATCH_ID, OBSERVED_AT, reason.alias("reason"), F.when(is_late, F.col(MARK)).alias(MARK))
-    return lost.where(F.isnotnull("reason"))
+    explained = marked.withColumns({"reason": reason, MARK: F.when(is_late, F.col(MARK))})
+    return explained.where(F.isnotnull("reason")).select(*NAMES, BATCH_ID, OBSERVED_AT, "reason", MARK)
 
 
 def repeated_observations(log: DataFrame, strict: bool = False) -> DataFrame:
@@ -68,7 +68,8 @@ def unfit_values(source: DataFrame, spec: Sequence[ColumnRule] = STAGING_RULES)
         if isinstance(dtype, NumericType) and source.schema[name].dataType != dtype
     }
     offences = source.select(*NAMES, "table_id", F.explode(labels_where(too_long | too_large)).alias("column_name"))
-    return offences.withColumn("problem", F.when(F.col("column_name").isin(list(too_long)), "cut").otherwise("overflow"))
+    is_text = F.col("column_name").isin(list(too_long))
+    return offences.withColumn("problem", F.when(is_text, "cut").otherwise("overflow"))
 
 
 def batch_quality(log: DataFrame, groups: AllowList) -> DataFrame:

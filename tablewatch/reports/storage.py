@@ -59,7 +59,8 @@ def largest_tables(live: DataFrame, top: int = 10) -> DataFrame:
     by_size = Window.partitionBy("database_name").orderBy(*_largest_first())
     largest = sizes.withColumn("size_rank", F.row_number().over(by_size)).where(F.col("size_rank") <= top)
     totals = sizes.groupBy("database_name").agg(F.sum("size_mb").alias("total_mb"))
-    return join_on_keys(largest.withColumn("so_far_mb", F.sum("size_mb").over(by_size)), totals, ["database_name"]).select(
+    accumulated = largest.withColumn("so_far_mb", F.sum("size_mb").over(by_size))
+    return join_on_keys(accumulated, totals, ["database_name"]).select(
         *NAMES,
         "size_rank",
         "size_mb",

@@ -38,7 +38,8 @@ def design_periods(log: DataFrame) -> DataFrame:
     for name in outcomes:
         measures[f"{name}_sum"] = Measure(F.sum, F.col(name).cast("double"))
         measures[f"{name}_count"] = Measure(F.sum, F.isnotnull(name).cast("int"))
-    runs = collapse_runs(log.select(*NAMES, OBSERVED_AT, *design, *outcomes), NAMES, OBSERVED_AT, design, measures=measures)
+    series = log.select(*NAMES, OBSERVED_AT, *design, *outcomes)
+    runs = collapse_runs(series, NAMES, OBSERVED_AT, design, measures=measures)
     return runs.select(
         *NAMES,
         F.col(OBSERVED_AT).alias("valid_from"),
@@ -66,3 +67,23 @@ def unsorted_episodes(log: DataFrame, threshold: float = BADLY_UNSORTED) -> Data
         "observations",
         "peak_unsorted",
     )
+
+
+def vacuums(log: DataFrame) -> DataFrame:
+    """The vacuums that the log shows and what each gave back.
+
+    A vacuum is a fall of unsortedness to under half from one observation to the next. A rebuild, which has the
+    same effect, is told apart by its new id.
+    """
+    facts = ["table_id", "unsorted", "size_mb", "tbl_rows"]
+    values = log.where(F.isnotnull("table_id") & F.isnotnull("unsorted")).select(*NAMES, OBSERVED_AT, *facts)
+    runs = collapse_runs(values, NAMES, OBSERVED_AT, ["table_id", "unsorted"], peek=facts)
+    before, after = F.col(LAST), F.col(NEXT)
+    return runs.where((after["table_id"] == before["table_id"]) & (after["unsorted"] * 2 < before["unsorted"])).select(
+        *NAMES,
+        after[OBSERVED_AT].alias("detected_at"),
+        before["unsorted"].alias("unsorted_before"),
+        after["unsorted"].alias("unsorted_after"),
+        (before["size_mb"] - after["size_mb"]).alias("reclaimed_mb"),
+        (before["tbl_rows"] - after["tbl_rows"]).alias("purged_rows"),
+    )

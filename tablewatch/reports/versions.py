@@ -23,7 +23,8 @@ def diff_between(history: DataFrame, earlier: datetime, later: datetime) -> Data
     """The tables 'added', 'removed' or 'changed' between two instants, with the tracked columns that differ."""
 
     def state(instant: datetime, name: str) -> DataFrame:
-        return versions_as_of(history, NAMES, instant).select(F.struct(*NAMES).alias("table"), F.struct(*TRACKED).alias(name))
+        holding = versions_as_of(history, NAMES, instant)
+        return holding.select(F.struct(*NAMES).alias("table"), F.struct(*TRACKED).alias(name))
 
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(row_changed(old, new, TRACKED), "changed")
@@ -106,7 +107,7 @@ def change_rates(history: DataFrame) -> DataFrame:
 
 def risk_events(log: DataFrame, history: DataFrame) -> DataFrame:
     """Each well-formed risk event, how often it was reported, and the table's size and distribution at the time."""
-    reported = cut_names(log).where(F.isnotnull("risk_event")).select(*NAMES, parse_risk_event("risk_event").alias("event"))
+    reported = cut_names(log).where(F.isnotnull("risk_event")).withColumn("event", parse_risk_event("risk_event"))
     events = reported.groupBy(*NAMES, "event").agg(F.count("*").alias("reports")).where(F.isnotnull("event"))
     points = events.select(*NAMES, "event.*", "reports")
     return attach_versions(points, history, NAMES, "occurred_at", ["table_size_mb", "table_dist_style"])

@@ -29,9 +29,8 @@ class ColumnRule(NamedTuple):
 
 def struct_of(columns: Columns) -> StructType:
     """The stored schema of declared columns. Text lengths are enforced on the way in, not by the storage."""
-    return StructType(
-        [StructField(name, StringType() if isinstance(dtype, VarcharType) else dtype) for name, dtype in columns.items()]
-    )
+    stored = {name: StringType() if isinstance(dtype, VarcharType) else dtype for name, dtype in columns.items()}
+    return StructType([StructField(name, dtype) for name, dtype in stored.items()])
 
 
 # A table is identified by its names. Its physical id changes when it is rebuilt and survives a rename.

@@ -26,14 +26,17 @@ def conform(df: DataFrame, columns: Columns) -> DataFrame:
     return typed if list(found) == list(columns) else typed.select(*columns)
 
 
-def read_declared(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Read a Parquet file or folder as the declared columns.
+def read_declared(
+    spark: SparkSession, path: str, columns: Columns, renames: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read a Parquet file or folder as the declared columns. ``renames`` maps its own column names to those.
 
     The stored schema is looked at first, because a reader that is handed a schema fills absent columns with nulls.
     """
-    return conform(spark.read.parquet(path), columns)
+    stored = spark.read.parquet(path)
+    return conform(stored.withColumnsRenamed(dict(renames)) if renames else stored, columns)
 
 
 def scan_observations(spark: SparkSession, source: str, renames: Mapping[str, str] | None = None) -> DataFrame:
-    """Read an observation log. ``renames`` maps the log's own column names, such as its batch id's, to ours."""
-    return conform(spark.read.parquet(source).withColumnsRenamed(dict(renames or {})), LOG_COLUMNS)
+    """Read an observation log."""
+    return read_declared(spark, source, LOG_COLUMNS, renames)

@@ -135,7 +135,8 @@ def append_observations(df: DataFrame, target: Table, load_id: str | None = None
 
 def ensure_namespace(spark: SparkSession, table: Table) -> None:
     """Create the table's namespace, beside its files, if it is absent."""
-    catalog.ensure_namespace(spark, table.namespace_name, storage.qualified(spark, f"{table.root}/{table.namespace_name}"))
+    location = storage.qualified(spark, f"{table.root}/{table.namespace_name}")
+    catalog.ensure_namespace(spark, table.namespace_name, location)
 
 
 def _edition_names(spark: SparkSession, table: Table) -> list[str]:

@@ -60,7 +60,8 @@ def stream_size_alerts(
     baselines = current.groupBy(*NAMES).agg(F.max("table_size_mb").alias("baseline_mb")).where(F.col("baseline_mb") > 0)
 
     def raise_alerts(sizes: DataFrame, _: str) -> None:
-        replace_table(_merge_alerts(union_all([read_table(sizes.sparkSession, target), _breaches(sizes, baselines)])), target)
+        raised = read_table(sizes.sparkSession, target)
+        replace_table(_merge_alerts(union_all([raised, _breaches(sizes, baselines)])), target)
 
     sizes = cut_names(log).select(*NAMES, OBSERVED_AT, "size_mb").where(F.isnotnull(OBSERVED_AT))
     return start_deliveries(sizes, raise_alerts, store.checkpoint(ALERTS_TABLE), every)
@@ -76,7 +77,8 @@ def stream_sessions(
         spark = rows.sparkSession
         # Counting a delivery twice would show, so each edition is labelled with the delivery that it includes.
         if edition_label(next(editions(spark, target), "")) != delivery_id:
-            replace_table(extend_sessions(read_table(spark, target), rows, NAMES, OBSERVED_AT, gap), target, delivery_id)
+            sessions = extend_sessions(read_table(spark, target), rows, NAMES, OBSERVED_AT, gap)
+            replace_table(sessions, target, delivery_id)
 
     return start_deliveries(log.select(*NAMES, OBSERVED_AT), extend, store.checkpoint(SESSIONS_TABLE), every)
 

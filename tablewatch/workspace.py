@@ -30,3 +30,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that later uses agree and survive the loss of executors."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def write_scratch(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, for use in loops.
+
+    A checkpoint keeps its plan's size estimate, which joins multiply with every iteration until planning stalls on
+    huge numbers. A written table is measured afresh.
+    """
+    path = scratch_folder(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -98,9 +98,8 @@ def log_rows(random: Random) -> list[dict]:
 
 def current_rows(random: Random) -> list[dict]:
     """A current table with repeated tables and null times, whose mark lies early in the log."""
-    return _with_repeats(
-        random, [_staged(random) | {"last_analyzed_at": _maybe(random, at(12 * random.randrange(-14, 3) + 2.5))} for _ in range(20)]
-    )
+    times = [_maybe(random, at(12 * random.randrange(-14, 3) + 2.5)) for _ in range(20)]
+    return _with_repeats(random, [_staged(random) | {"last_analyzed_at": time} for time in times])
 
 
 def history_rows(random: Random) -> list[dict]:
@@ -164,7 +163,11 @@ def _staged(random: Random) -> dict:
 
 def _live_rows(random: Random) -> list[dict]:
     rows = [row | {"table_id": row["table_id"] or 1} for row in (_statistics(random) for _ in range(30))]
-    halves = {"unsorted": Decimal("19.995"), "estimated_visible_rows": Decimal("-2.5"), "stats_off": Decimal("999.9949")}
+    halves = {
+        "unsorted": Decimal("19.995"),
+        "estimated_visible_rows": Decimal("-2.5"),
+        "stats_off": Decimal("999.9949"),
+    }
     too_large = {"stats_off": Decimal("999.995"), "estimated_visible_rows": Decimal(2**63) - Decimal("0.5")}
     styled = [rows[2] | {"table_name": f"styled_{place}", "diststyle": style} for place, style in enumerate(_STYLES)]
     edges = [rows[0] | halves | {"schema_name": "sales"}, rows[1] | too_large | {"schema_name": "scratch"}]
@@ -176,20 +179,21 @@ def _inbox_rows(random: Random) -> list[dict]:
     oddities = [{"size_mb": 2.5}, {"pct_used": 5e-05}, {"collector": {"build": [7]}}]
     payloads = [None, "", "[]", "7", '{"database_name": "sh']
     for _ in range(80):
-        fields = _statistics(random) | {"observed_at": at(2.5) + random.choice(_TICKS)} | _usually(random, {}, *faults, *oddities)
-        payloads.append(json.dumps(fields, default=lambda value: float(value) if isinstance(value, Decimal) else str(value)))
+        fields = _statistics(random) | {"observed_at": at(2.5) + random.choice(_TICKS)}
+        fields |= {name: float(value) for name, value in fields.items() if isinstance(value, Decimal)}
+        payloads.append(json.dumps(fields | _usually(random, {}, *faults, *oddities), default=str))
     payloads += random.choices(payloads, k=20)
     return [{"line_id": place, "received_at": at(place), "payload": payload} for place, payload in enumerate(payloads)]
 
 
 def _allow_list_rows() -> list[dict]:
-    listings = [("production", "sales"), ("production", "sales"), ("external", "sales"), ("staging", "sales_prep"), ("sources", "idle")]
-    return [{"group_name": group, "schema_name": schema} for group, schema in listings]
+    groups = {"production": ["sales", "sales"], "external": ["sales"], "staging": ["sales_prep"], "sources": ["idle"]}
+    return [{"group_name": group, "schema_name": schema} for group, schemas in groups.items() for schema in schemas]
 
 
 def _manifest_rows(random: Random) -> list[dict]:
-    strays = [None, 5, "text", [], {"database": "shop", "schema": "sales", "table": 5}, {"database": " ", "schema": "s", "table": "t"}]
-    entries = [dict(zip(("database", "schema", "table"), names)) for names in _TABLES[:8]] + strays
+    triples = [*_TABLES[:8], ("shop", "sales", 5), (" ", "sales", "orders")]
+    entries = [dict(zip(("database", "schema", "table"), names)) for names in triples] + [None, 5, "text", []]
     texts = [None, "", "[]", json.dumps(entries[0]), json.dumps(entries) + "]", json.dumps(entries)[:-1]]
     texts += [json.dumps(random.choices(entries, k=12), indent=random.choice([None, 2])) for _ in range(5)]
     return [{"manifest_id": place, "file_name": f"{place}.json", "json_text": text} for place, text in enumerate(texts)]
@@ -233,7 +237,8 @@ def _file_rows(random: Random) -> list[dict]:
             "chunks": [chunk() for _ in range(random.randrange(3))],
         }
         modified_at = datetime(2025, 3, 28) + timedelta(random.randrange(36)) + random.choice(_TICKS)
-        listed = {"file_path": f"lake/{file_id}", "file_bytes": random.choice([0, 1, 2**20, 5 * 2**20]), "modified_at": modified_at}
+        file_bytes = random.choice([0, 1, 2**20, 5 * 2**20])
+        listed = {"file_path": f"lake/{file_id}", "file_bytes": file_bytes, "modified_at": modified_at}
         rows.append({"file_id": file_id} | listed | {name: _maybe(random, value) for name, value in footer.items()})
     return [*rows, rows[0] | {"file_id": -1, "spec_id": 1, "key_min": -(2**63), "key_max": 2**63 - 1}]
 
@@ -245,8 +250,18 @@ def _other_tables(random: Random) -> dict[str, pa.Table]:
     keys, texts = range(-9, 12), ["", "abc", "éé", "R", "F", "r ", "error"]
     dates = [datetime(1999, 12, 31), datetime(2000, 1, 1), datetime(2000, 4, 2, 2, 30)]
     columns = {
-        "orders": {"o_orderkey": range(300), "o_custkey": column(*range(-9, 90)), "o_orderstatus": column(*texts), "o_orderdate": column(*dates)},
-        "lineitem": {"l_orderkey": column(*keys), "l_partkey": column(*keys), "l_linenumber": column(1, 9), "l_returnflag": column(*texts)},
+        "orders": {
+            "o_orderkey": range(300),
+            "o_custkey": column(*range(-9, 90)),
+            "o_orderstatus": column(*texts),
+            "o_orderdate": column(*dates),
+        },
+        "lineitem": {
+            "l_orderkey": column(*keys),
+            "l_partkey": column(*keys),
+            "l_linenumber": column(1, 9),
+            "l_returnflag": column(*texts),
+        },
         "events": {
             "event_id": random.choices(range(5), k=300),
             "ts": column(*map(at, range(30))),

@@ -43,7 +43,11 @@ def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection,
 
 def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     plain = map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows)
-    return sorted(plain, key=lambda row: nulls_lowest(f"{value:.6g}" if isinstance(value, float) else value for value in row))
+    return sorted(plain, key=lambda row: nulls_lowest(map(_coarse, row)))
+
+
+def _coarse(value: object) -> object:
+    return f"{value:.6g}" if isinstance(value, float) else value
 
 
 def _same_value(one: object, other: object) -> bool:

@@ -3,29 +3,32 @@
 import os
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tablewatch.operators.skew import BROADCAST_ROWS_SETTING, HOT_ROWS_SETTING
 from tablewatch.plans.store import Store
+from tablewatch.session import build_session
 from tests import awkward
+from tests.settings import AS_IF_LARGE, changed_settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a zone with daylight saving, so that any dependence on the zone shows."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -67,27 +70,15 @@ def store(tmp_path: Path) -> Store:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    before = {}
-
-    def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(changed_settings(spark, {key: value}))
 
 
 @pytest.fixture
-def as_if_large(configure: Callable[[str, object], None]) -> None:
-    """Make small data take the routes of large data: sliced groups, no broadcasts and many Arrow batches."""
-    configure(HOT_ROWS_SETTING, 5)
-    configure(BROADCAST_ROWS_SETTING, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Make small data take the routes of large data."""
+    with changed_settings(spark, AS_IF_LARGE):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

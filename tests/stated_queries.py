@@ -53,6 +53,7 @@ STATED = {
     quality.late_observations: quality_sql.LOST_ROWS,
     quality.duplicate_observations: quality_sql.REPEATED_OBSERVATIONS,
     quality.cast_violations: quality_sql.UNFIT_VALUES,
+    quality.rejected_inbox_lines: quality_sql.REJECTED_LINES,
     quality.batch_quality_report: quality_sql.BATCH_QUALITY,
     quality.manifest_coverage: quality_sql.MANIFEST_COVERAGE,
     quality.allow_list_coverage: quality_sql.ALLOW_LIST_COVERAGE,
@@ -75,6 +76,7 @@ STATED = {
     timelines.design_history: timelines_sql.DESIGN_PERIODS,
     timelines.unsorted_episodes: timelines_sql.UNSORTED_EPISODES,
     timelines.history_with_deadband: timelines_sql.DEADBAND_HISTORY,
+    timelines.vacuum_effects: timelines_sql.VACUUMS,
     growth.weekly_schema_growth: growth_sql.WEEKLY_GROWTH,
     growth.fastest_growing_tables: growth_sql.FASTEST_GROWING,
     growth.row_count_anomalies: growth_sql.ROW_COUNT_ANOMALIES,

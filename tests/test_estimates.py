@@ -25,7 +25,8 @@ def near(count):
 
 def test_distinct_tables(spark, data_dir):
     counts = f"""
-        SELECT schema_name, {WEEK} AS week, count(*), count(DISTINCT [database_name, table_name]), count(DISTINCT table_id)
+        SELECT schema_name, {WEEK} AS week, count(*), count(DISTINCT [database_name, table_name]),
+            count(DISTINCT table_id)
         FROM stats_log WHERE observed_at IS NOT NULL GROUP BY schema_name, ROLLUP (week)"""
     expected = {row[:2]: (row[2], near(row[3]), near(row[4])) for row in exact(data_dir, counts)}
     assert {row[:2]: row[2:] for row in growth.approx_distinct_tables(spark, data_dir).collect()} == expected
@@ -55,7 +56,8 @@ def test_column_cardinality(spark, data_dir):
     expected = {}
     for table in profiles.DIST_KEYS:
         for column, *_ in exact(data_dir, f"DESCRIBE {table}"):
-            [(rows, filled, distinct)] = exact(data_dir, f"SELECT count(*), count({column}), count(DISTINCT {column}) FROM {table}")
+            counts = f"SELECT count(*), count({column}), count(DISTINCT {column}) FROM {table}"
+            [(rows, filled, distinct)] = exact(data_dir, counts)
             expected[table, column] = (rows, rows - filled, near(distinct) if distinct else 0)
     assert {row[:2]: row[2:] for row in profiles.approx_column_cardinality(spark, data_dir).collect()} == expected
 

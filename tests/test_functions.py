@@ -28,7 +28,8 @@ def evaluate(spark):
 
 
 def test_text_is_cut_by_code_points(evaluate):
-    assert evaluate(casts.cast_varchar("x", 2), "x string", ["\U0001f4e6" * 3, " ", None]) == ["\U0001f4e6" * 2, " ", None]
+    parcel = "\U0001f4e6"
+    assert evaluate(casts.cast_varchar("x", 2), "x string", [parcel * 3, " ", None]) == [parcel * 2, " ", None]
 
 
 def test_numbers_round_half_away_from_zero(evaluate):

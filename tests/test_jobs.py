@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from decimal import Decimal
+from itertools import pairwise
 
 import pytest
 
@@ -110,4 +111,5 @@ def test_a_reclustered_history_ascends_through_its_files(spark, awkward_dir, con
     assert keys == sorted(keys)
     places = [(row.file_no, row.row_no) for row in rows]
     assert places[0] == (1, 1) and places[-1][0] > 1
-    assert all(later in ((file_no, row_no + 1), (file_no + 1, 1)) for (file_no, row_no), later in zip(places, places[1:]))
+    for (file_no, row_no), following in pairwise(places):
+        assert following in ((file_no, row_no + 1), (file_no + 1, 1))

@@ -77,7 +77,8 @@ def test_planted_oddities_get_the_highest_scores(spark):
         # On day 40 size and rows are each in their usual range but no longer fit together.
         size, count = (2800, 1100) if day == 40 else (swing, swing)
         rows.append(observation("swings", 24 * day, size_mb=size, tbl_rows=None if day == 7 else 1000 * count))
-        rows.append(observation("grows", 24 * day, size_mb=round(100 * 1.05**day), unsorted=Decimal(60 if day == 9 else 2)))
+        unsorted = Decimal(60 if day == 9 else 2)
+        rows.append(observation("grows", 24 * day, size_mb=round(100 * 1.05**day), unsorted=unsorted))
     scored = score_observations(log_of(spark, rows)).orderBy("score", ascending=False).collect()
     assert len(scored) == len(rows)
     assert [(row.table_name, row.batch_id // 24) for row in scored[:2]] == [("grows", 9), ("swings", 40)]
@@ -87,7 +88,8 @@ def test_planted_oddities_get_the_highest_scores(spark):
 
 def test_every_observation_gets_a_finite_score(spark, awkward_dir):
     scored = models.score_unusual_observations(spark, awkward_dir)
-    assert_same_rows(scored.select(*NAMES, "batch_id"), load(spark, awkward_dir, "stats_log").select(*NAMES, "batch_id"))
+    shown = [*NAMES, "batch_id", "observed_at"]
+    assert_same_rows(scored.select(shown), load(spark, awkward_dir, "stats_log").select(shown))
     assert np.isfinite(scored.toPandas().score).all()
 
 
@@ -101,7 +103,8 @@ def test_designs_follow_profile_and_history(spark):
         named("was_better", **skewed),
     ]
     log = [observation("growing", 24 * day, size_mb=day) for day in range(8)]
-    log.append(observation("was_better", 0, diststyle="AUTO(KEY(id))", skew_rows=Decimal(1), sortkey1="AUTO(SORTKEY(at))"))
+    earlier_design = {"diststyle": "AUTO(KEY(id))", "skew_rows": Decimal(1), "sortkey1": "AUTO(SORTKEY(at))"}
+    log.append(observation("was_better", 0, **earlier_design))
     advice = recommend_designs(log_of(spark, profiles).selectExpr("0 AS spec_id", "*"), log_of(spark, log))
     expected = [
         ("tiny", "ALL", None, "none"),
@@ -115,7 +118,8 @@ def test_designs_follow_profile_and_history(spark):
 
 
 def test_every_registered_table_gets_one_recommendation(spark, awkward_dir):
-    advice = models.recommend_table_design(spark, awkward_dir).dropna(subset=["recommended_diststyle", "recommended_codec"])
+    advice = models.recommend_table_design(spark, awkward_dir)
+    assert advice.where("recommended_diststyle IS NULL OR recommended_codec IS NULL").isEmpty()
     assert_same_rows(advice.select("spec_id"), load(spark, awkward_dir, "table_specs").select("spec_id"))
 
 

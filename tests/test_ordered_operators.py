@@ -51,7 +51,8 @@ def test_runs_are_joined_up_across_slices(spark):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_measures_are_folded_over_the_earlier_rows(spark, keys):
     random = Random(2)
-    rows = [(random.choice(["a", "a", None, str(hour)]), at(hour), random.choice([None, -5, hour])) for hour in range(150)]
+    names = [random.choice(["a", "a", None, str(hour)]) for hour in range(150)]
+    rows = [(name, at(hour), random.choice([None, -5, hour])) for hour, name in enumerate(names)]
     expected = []
     for key, time, value in rows:
         earlier = [row[2] for row in rows if row[1] > time and row[2] is not None and (row[0] == key or not keys)]
@@ -62,7 +63,8 @@ def test_measures_are_folded_over_the_earlier_rows(spark, keys):
 
 def test_medians_are_exact(spark):
     values = {"even": list(range(0, 120, 3)), "odd": list(range(31)), None: [7] * 20 + [9] * 20, "tied": [1] + [2] * 9}
-    rows = [(key, None, value) for key, numbers in values.items() for value in [*numbers, None]] + [("none", None, None)]
+    rows = [(key, None, value) for key, numbers in values.items() for value in [*numbers, None]]
+    rows.append(("no values", None, None))
     expected = [(key, float(statistics.median(numbers))) for key, numbers in values.items()]
     assert_same_rows(median_by_key(spark.createDataFrame(rows, SERIES), ["key"], "value"), expected)
 
@@ -96,7 +98,11 @@ def test_points_find_their_version_among_overlapping_ones(spark):
     points = {(random.choice(["a", None, "b", "unknown"]), moment()) for _ in range(300)} | {("b", at(0)), ("a", None)}
     expected = []
     for key, time in points:
-        holding = [(v[1], v[3]) for v in versions if time and v[0] == key and v[1] <= time and (not v[2] or v[2] > time)]
+        holding = [
+            (start, size)
+            for owner, start, end, size in versions
+            if time and owner == key and start <= time and (end is None or end > time)
+        ]
         expected.append((key, time, *max(holding, key=nulls_lowest, default=(None, None))))
     history = spark.createDataFrame(versions, "key string, valid_from timestamp_ntz, valid_to timestamp_ntz, size int")
     probes = spark.createDataFrame(list(points), "key string, time timestamp_ntz")
@@ -119,5 +125,6 @@ def test_a_late_row_joins_two_sessions(spark):
         return extend_sessions(sessions, rows, ["key"], "time", timedelta(hours=36))
 
     apart = extend(None, [0, 36, 36, 108, 144.001])
-    assert_same_rows(apart, [(None, at(0), at(36), 3), (None, at(108), at(108), 1), (None, at(144.001), at(144.001), 1)])
-    assert_same_rows(extend(apart, [1, 72]), [(None, at(0), at(108), 6), (None, at(144.001), at(144.001), 1)])
+    just_too_late = (None, at(144.001), at(144.001), 1)
+    assert_same_rows(apart, [(None, at(0), at(36), 3), (None, at(108), at(108), 1), just_too_late])
+    assert_same_rows(extend(apart, [1, 72]), [(None, at(0), at(108), 6), just_too_late])

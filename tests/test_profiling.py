@@ -16,12 +16,14 @@ from tablewatch.plans.profile import log_fleet, track_growth
 from tablewatch.profiling.batch import TableSpec, collect_table_stats
 from tablewatch.profiling.stored_order import profile_unsorted
 from tablewatch.queries import identity, profiles
+from tablewatch.queries.ingest_sql import MANIFEST_ENTRIES
 from tablewatch.queries.inputs import load
+from tablewatch.queries.profiles_sql import FLEET_PROFILES
 from tablewatch.schemas import LOG_COLUMNS, NAMES
 from tablewatch.sources.files import list_files, read_footers
 from tablewatch.sources.tables import read_table
 from tests.builders import at
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duck_tables
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -74,8 +76,8 @@ def test_sort_benefit(spark, data_dir):
 def test_footers(spark, data_dir):
     expected = []
     for table in profiles.FOOTER_TABLES:
-        groups = [group for file in files_of(data_dir, table) for group in pq.read_metadata(file).to_dict()["row_groups"]]
-        chunks = [chunk for group in groups for chunk in group["columns"]]
+        footers = [pq.read_metadata(file).to_dict() for file in files_of(data_dir, table)]
+        chunks = [chunk for footer in footers for group in footer["row_groups"] for chunk in group["columns"]]
         total = sum(chunk["total_compressed_size"] for chunk in chunks)
         for name, codec in {(chunk["path_in_schema"], chunk["compression"]) for chunk in chunks}:
             own = [chunk for chunk in chunks if (chunk["path_in_schema"], chunk["compression"]) == (name, codec)]
@@ -92,19 +94,22 @@ def test_logged_table_statistics(spark, data_dir):
     expected = []
     for table, dist_key in profiles.DIST_KEYS.items():
         rows = pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
-        width = max((len(value.encode()) for row in rows for value in row.values() if isinstance(value, str)), default=0)
+        texts = [value.encode() for row in rows for value in row.values() if isinstance(value, str)]
+        width = max(map(len, texts), default=0)
         buckets = Counter((row[dist_key] or 0) % 8 for row in rows).values()
         batch = ("lake", "shared", table, datetime(2025, 5, 1), 1746057600)
         storage = (len(rows), sizes[table], ratio(100 * sizes[table], sum(sizes.values()), "0.0001"), width)
-        layout = (f"KEY({dist_key})", profiles.SORT_KEYS[table], ratio(max(buckets, default=0), min(buckets, default=0)))
+        skew = ratio(max(buckets, default=0), min(buckets, default=0))
+        layout = (f"KEY({dist_key})", profiles.SORT_KEYS[table], skew)
         expected.append((*batch, *storage, *layout, unsortedness(data_dir, table)[2]))
     assert_same_rows(profiles.collect_table_stats(spark, data_dir), expected)
 
 
 def test_fingerprints(spark, data_dir):
+    needed = [*NAMES, "create_time"]
     incarnations = Counter(
         (*(row[name] for name in NAMES), math.floor(row["create_time"].replace(tzinfo=UTC).timestamp()))
-        for row in pq.read_table(f"{data_dir}/stats_log.parquet", columns=[*NAMES, "create_time"]).drop_null().to_pylist()
+        for row in pq.read_table(files_of(data_dir, "stats_log"), columns=needed).drop_null().to_pylist()
     )
     expected = [(*key, zlib.crc32("|".join(map(str, key)).encode()), count) for key, count in incarnations.items()]
     assert_same_rows(identity.table_fingerprints(spark, data_dir), expected)
@@ -112,7 +117,11 @@ def test_fingerprints(spark, data_dir):
 
 def test_every_log_column_is_measured(spark, tmp_path):
     path = tmp_path / "plain 100%.parquet"
-    columns = {"city.name": ["b", "a", "éé", None], "tags": [["x"], [], None, ["y" * 500]], "gone": [True, None, False, False]}
+    columns = {
+        "city.name": ["b", "a", "éé", None],
+        "tags": [["x"], [], None, ["y" * 500]],
+        "gone": [True, None, False, False],
+    }
     pq.write_table(pa.table(columns), path, compression="none")
     keyed = TableSpec("lake", "raw", "keyed", str(path), ["city.name"], "city.name", "gone", 5, at(2.5))
     batch = collect_table_stats(spark, [keyed, TableSpec("lake", "raw", "bare", str(path))], at(3), capacity_mb=8)
@@ -130,7 +139,8 @@ def test_every_log_column_is_measured(spark, tmp_path):
 
 def test_a_given_position_replaces_the_stored_order(spark):
     rows = [("x", 2, 1.0), ("y", 0, 9.0), ("x", 0, 5.0), ("x", 1, float("nan")), ("x", 3, 0.0), ("y", 1, 9.0)]
-    profile = profile_unsorted(spark.createDataFrame(rows, "part string, place int, key double"), "key", ("part", "place"))
+    table = spark.createDataFrame(rows, "part string, place int, key double")
+    profile = profile_unsorted(table, "key", position=("part", "place"))
     assert_same_rows(profile, [(6, 2, Decimal("33.33"))])
 
 
@@ -142,3 +152,19 @@ def test_fleet_jobs_write_their_tables(spark, awkward_dir, store):
     track_growth(specs, files, store, date(2025, 4, 1), date(2025, 6, 1))
     measures = ["spec_id", "size_mb", "estimated_visible_rows"]
     assert_same_rows(read_table(spark, store.table("growth_current")).select(measures), batch.select(measures))
+
+
+def test_listed_and_monitored_tables_get_their_profile_as_open_version(spark, sample_dir):
+    history = profiles.profile_manifest_into_history(spark, sample_dir)
+    opened = history.where("valid_from = TIMESTAMP_NTZ '2025-05-01' AND valid_to IS NULL")
+    candidates = duck_tables(sample_dir).sql(
+        f"""SELECT database_name, schema_name, table_name, size_mb
+        FROM ({FLEET_PROFILES}) SEMI JOIN ({MANIFEST_ENTRIES}) USING (database_name, schema_name, table_name)
+        WHERE schema_name IN (SELECT schema_name FROM monitored_schemas)"""
+    )
+    expected = set(candidates.fetchall())
+    assert expected
+    assert_same_rows(opened.select(*NAMES), {row[:3] for row in expected})
+    assert set(opened.select(*NAMES, "table_size_mb").collect()) <= expected
+    kept = ["scd_id", "valid_from"]
+    assert load(spark, sample_dir, "stored_history").select(kept).exceptAll(history.select(kept)).isEmpty()

@@ -55,9 +55,8 @@ def test_awkward_logs_replay_like_the_loop(spark, seed):
 
 
 _tables, _hours, _sizes = st.sampled_from(["a", "b", None]), st.integers(0, 9), st.sampled_from([1, 2, None])
-_observations = st.builds(
-    observation, _tables, _hours, size_mb=_sizes, observed_at=_hours.map(at), schema_name=st.sampled_from(["sales", "x"])
-)
+_schemas, _times = st.sampled_from(["sales", "scratch"]), _hours.map(at)
+_observations = st.builds(observation, _tables, _hours, size_mb=_sizes, observed_at=_times, schema_name=_schemas)
 _stored_rows = st.builds(named, _tables, table_size_mb=_sizes, last_analyzed_at=st.integers(0, 3).map(at))
 _versions = st.builds(version, _tables, st.integers(-3, 5), st.none() | _hours, table_size_mb=_sizes)
 

@@ -72,7 +72,8 @@ def test_unreadable_manifests_are_reported(spark, store, caplog):
 
 
 def test_each_kind_of_bad_line_gets_its_reason(spark):
-    broken = [None, "", "null", f"[{payload()}]", payload()[:-1], payload().replace('"', "'"), payload(size_mb=float("nan"))]
+    broken = [None, "", "null", f"[{payload()}]", payload()[:-1]]
+    broken += [payload().replace('"', "'"), payload(size_mb=float("nan"))]
     broken += [payload() + rest for rest in (" x", "]", "}", "," + payload())]
     reasons = dict.fromkeys(broken, "not_a_json_object") | {
         payload(size_mb="12"): "bad_value: size_mb",

@@ -1,24 +1,34 @@
-"""Each ready-made query against the SQL that states its result."""
+"""Each ready-made query against the SQL that states its result.
+
+The queries run on realistic tables, on awkward ones by the routes for large data, and on empty ones.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.compare import assert_matches_sql, duck_tables
+from tests.settings import AS_IF_LARGE, changed_settings
 from tests.stated_queries import STATED
 
-each_query = pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+SETTINGS_BY_FOLDER = {"sample_dir": {}, "awkward_dir": AS_IF_LARGE, "empty_dir": {}}
 
 
-@each_query
-def test_on_realistic_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), duck_tables(sample_dir), STATED[query])
+@pytest.fixture(scope="module", params=SETTINGS_BY_FOLDER)
+def comparisons(request, spark):
+    """The selected queries' comparisons, started several at a time, because on small data each mostly waits."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [case["query"] for case in cases if case["comparisons"] == request.param]
 
+    def compare(query):
+        assert_matches_sql(query(spark, data_dir), duck_tables(data_dir), STATED[query])
 
-@each_query
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_tables_with_hot_groups_sliced(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), duck_tables(awkward_dir), STATED[query])
+    with changed_settings(spark, SETTINGS_BY_FOLDER[request.param]), ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(compare, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), duck_tables(empty_dir), STATED[query])
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()

@@ -7,12 +7,13 @@ import pytest
 
 from tablewatch.queries import ingest_sql, replay_sql, streams_sql
 from tablewatch.queries.inputs import DECLARED_TABLES, load
+from tablewatch.schemas import LOG_COLUMNS
 from tablewatch.sources.history_table import read_history
-from tablewatch.sources.tables import read_table
+from tablewatch.sources.tables import append_observations, read_table
 from tablewatch.streaming import inbox, monitors, state
-from tablewatch.streaming.deliveries import read_stream
-from tests.builders import GROUPS
-from tests.compare import assert_matches_sql, duck_tables
+from tablewatch.streaming.deliveries import read_stream, stream_table
+from tests.builders import GROUPS, log_of, observation
+from tests.compare import assert_matches_sql, assert_same_rows, duck_tables
 
 
 @pytest.fixture
@@ -82,3 +83,16 @@ def test_sessions(spark, store, awkward_dir, feed):
     feed("stats_log", halves(awkward_dir, "stats_log"), lambda log: monitors.stream_sessions(log, store))
     sessions = read_table(spark, store.table(monitors.SESSIONS_TABLE))
     assert_matches_sql(sessions, duck_tables(awkward_dir), streams_sql.OBSERVATION_SESSIONS)
+
+
+def test_a_running_stream_follows_the_loads_of_the_log(spark, store):
+    query = state.stream_history(stream_table(spark, store.log, LOG_COLUMNS), store, GROUPS, every="100 milliseconds")
+    try:
+        for hour in (1, 2):
+            batch = log_of(spark, [observation(name, hour, size_mb=hour) for name in "abcd"])
+            append_observations(batch.repartition(4), store.log)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    versions = read_history(spark, store.history).select("table_name", "table_size_mb")
+    assert_same_rows(versions, [(name, hour) for name in "abcd" for hour in (1, 2)])
