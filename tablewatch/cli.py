@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewatch.plans import ingest, profile, replay, upkeep
 from tablewatch.plans.refresh import refresh
 from tablewatch.plans.store import Store
-from tablewatch.schemas import FILE_COLUMNS, INBOX_COLUMNS, LIVE_STAGED_COLUMNS, LOG_COLUMNS, SPEC_COLUMNS
+from tablewatch.schemas import FILE_COLUMNS, INBOX_COLUMNS, LIVE_STAGED_COLUMNS, SPEC_COLUMNS
 from tablewatch.session import build_session
 from tablewatch.sources.allow_list import read_allow_list
 from tablewatch.sources.jdbc import scan_live_stats
+from tablewatch.sources.log_table import scan_log
 from tablewatch.sources.parquet import read_declared, scan_observations
-from tablewatch.sources.tables import ensure_table
 
 # JDBC options that are read from the environment, so that they stay out of process listings.
 _CREDENTIALS = {"user": "TABLEWATCH_JDBC_USER", "password": "TABLEWATCH_JDBC_PASSWORD"}
@@ -65,10 +65,7 @@ def _upkeep(spark: SparkSession, store: Store, args: argparse.Namespace) -> None
 
 
 def _log(spark: SparkSession, store: Store, args: argparse.Namespace) -> DataFrame:
-    if args.log:
-        return scan_observations(spark, args.log, dict(args.rename))
-    ensure_table(spark, store.log, LOG_COLUMNS)
-    return spark.table(store.log.qualified_name)
+    return scan_observations(spark, args.log, dict(args.rename)) if args.log else scan_log(spark, store.log)
 
 
 def _parser() -> argparse.ArgumentParser:

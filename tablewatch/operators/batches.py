@@ -7,11 +7,12 @@ running maximum over the batches before it, which is computed for all batches at
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewatch.functions.times import day_of
 from tablewatch.operators.current import MARK, mark_of, newer_than
 from tablewatch.operators.running import with_preceding, with_row_number
 from tablewatch.operators.skew import Measure, look_up_narrow
 from tablewatch.operators.staging import MONITORED, AllowList, flag_monitored
-from tablewatch.schemas import ANALYZED_AT, BATCH_ID, OBSERVED_AT
+from tablewatch.schemas import ANALYZED_AT, BATCH_ID, OBSERVED_AT, OBSERVED_DAY
 from tablewatch.workspace import materialize
 
 BATCH_NO = "batch_no"
@@ -21,6 +22,13 @@ BATCH_END = "batch_end"
 _REPLAY_ORDER = (FIRST_AT, BATCH_ID)
 
 
+def pending_rows(log: DataFrame, mark: Column | None) -> DataFrame:
+    """The log rows above a mark. If the log has an ``observed_day``, earlier days are not even read."""
+    if mark is not None and OBSERVED_DAY in log.columns:
+        log = log.where(F.isnull(OBSERVED_DAY) | (F.col(OBSERVED_DAY) >= day_of(mark)))
+    return newer_than(log, OBSERVED_AT, mark)
+
+
 def batch_index(log: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per batch with its earliest time and any further aggregates. Rows without id or time are ignored."""
     usable = log.where(F.isnotnull(BATCH_ID) & F.isnotnull(OBSERVED_AT))
@@ -38,7 +46,7 @@ def pending_batches(log: DataFrame, target: DataFrame | None) -> DataFrame:
     Rows are filtered before they are grouped, so a batch that straddles the mark is placed by its first later row.
     """
     mark = mark_of(target, ANALYZED_AT)
-    ordered = order_batches(batch_index(newer_than(log, OBSERVED_AT, mark)))
+    ordered = order_batches(batch_index(pending_rows(log, mark)))
     return ordered.withColumn(MARK, F.lit(mark).cast("timestamp_ntz"))
 
 
@@ -62,6 +70,6 @@ def drop_late_rows(rows: DataFrame, marks: DataFrame, mark: Column | None = None
     ``marks`` comes from ``batch_marks``. Each kept row gets its ``batch_end``, which among accepted rows is equal
     within a batch and rises strictly from one batch to the next.
     """
-    marked = look_up_narrow(newer_than(rows, OBSERVED_AT, mark).where(F.isnotnull(BATCH_ID)), marks, [BATCH_ID])
+    marked = look_up_narrow(pending_rows(rows, mark).where(F.isnotnull(BATCH_ID)), marks, [BATCH_ID])
     on_time = marked.where(F.isnull(MARK) | (F.col(OBSERVED_AT) > F.col(MARK)))
     return on_time.withColumn(BATCH_END, F.coalesce(BATCH_END, OBSERVED_AT)).drop(MARK)

@@ -24,7 +24,7 @@ def high_water_mark(df: DataFrame, time_col: str) -> DataFrame:
 
 
 def mark_of(target: DataFrame | None, time_col: str) -> Column | None:
-    """The target's high-water mark as a literal, which a scan can push down; None for an absent or empty target."""
+    """The target's high-water mark as a literal; None for an absent or empty target."""
     if target is None:
         return None
     text = high_water_mark(target, time_col).select(F.col(MARK).cast("string")).first()[0]

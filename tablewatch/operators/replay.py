@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch.functions.times import time_literal
-from tablewatch.operators.batches import BATCH_END, batch_marks, drop_late_rows
+from tablewatch.operators.batches import BATCH_END, batch_marks, drop_late_rows, pending_rows
 from tablewatch.operators.current import latest_state, mark_of, newer_than, upsert_by_key
 from tablewatch.operators.history import RECORDED, as_versions, flag_recorded, splice_versions
 from tablewatch.operators.runs import IS_FIRST, LAST, NEXT, collapse_runs
 from tablewatch.operators.skew import find_hot_groups
 from tablewatch.operators.staging import AllowList, cut_names, filter_monitored, stage_log_rows
-from tablewatch.schemas import ANALYZED_AT, CURRENT_COLUMNS, HISTORY_COLUMNS, NAMES, OBSERVED_AT, TRACKED, VOLATILE
+from tablewatch.schemas import ANALYZED_AT, CURRENT_COLUMNS, HISTORY_COLUMNS, NAMES, TRACKED, VOLATILE
 from tablewatch.workspace import materialize
 
 _UNTRACKED = (ANALYZED_AT, *VOLATILE)
@@ -31,7 +31,7 @@ class Replayed(NamedTuple):
 
 def replay_current(log: DataFrame, current: DataFrame | None, groups: AllowList) -> DataFrame:
     """The current table after all pending batches, for those who keep no history."""
-    pending = newer_than(log, OBSERVED_AT, mark_of(current, ANALYZED_AT))
+    pending = pending_rows(log, mark_of(current, ANALYZED_AT))
     accepted = stage_log_rows(drop_late_rows(filter_monitored(pending, groups), batch_marks(pending, groups)))
     latest = latest_state(accepted, NAMES, ANALYZED_AT)
     return latest if current is None else upsert_by_key(current, materialize(latest), NAMES)
@@ -57,7 +57,7 @@ def replay_batches(
     that were closed before.
     """
     mark = mark_of(current, ANALYZED_AT)
-    pending = newer_than(log, OBSERVED_AT, mark)
+    pending = pending_rows(log, mark)
     monitored = filter_monitored(pending, groups)
     accepted = drop_late_rows(monitored, batch_marks(pending, groups) if marks is None else marks)
     if until is not None:

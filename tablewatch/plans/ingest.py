@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from tablewatch.operators.staging import filter_complete_names
 from tablewatch.plans.store import Store
-from tablewatch.schemas import REJECT_COLUMNS
 from tablewatch.sources.inbox import accepted_lines, check_lines, rejected_lines
+from tablewatch.sources.log_table import append_observations
 from tablewatch.sources.manifest import manifest_entries, unreadable_manifests
-from tablewatch.sources.tables import append_observations, append_rows, replace_table
+from tablewatch.sources.tables import append_rows, replace_table
 from tablewatch.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -21,7 +21,7 @@ def load_lines(lines: DataFrame, store: Store, load_id: str | None = None) -> Da
     Pass a ``load_id`` to make a retry of the same load add nothing.
     """
     checked = materialize(check_lines(lines))
-    append_rows(rejected_lines(checked), store.rejects, REJECT_COLUMNS, load_id)
+    append_rows(rejected_lines(checked), store.rejects, load_id)
     append_observations(accepted_lines(checked), store.log, load_id)
     return lines.sparkSession.table(store.log.qualified_name)
 

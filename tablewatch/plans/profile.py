@@ -15,7 +15,8 @@ from tablewatch.plans.store import Store
 from tablewatch.profiling.batch import TableSpec, collect_table_stats, observe_daily, profile_fleet
 from tablewatch.schemas import NAMES, OBSERVED_AT
 from tablewatch.sources.history_table import write_history
-from tablewatch.sources.tables import append_observations, replace_table
+from tablewatch.sources.log_table import append_observations, scan_log
+from tablewatch.sources.tables import replace_table
 from tablewatch.workspace import materialize
 
 
@@ -49,7 +50,7 @@ def track_listed_tables(
     """
     batch = profile_fleet(specs, files, now)
     append_observations(join_on_keys(batch, listed.select(*NAMES).distinct(), NAMES, "left_semi"), store.log)
-    return catch_up(specs.sparkSession.table(store.log.qualified_name), store, groups)
+    return catch_up(scan_log(specs.sparkSession, store.log), store, groups)
 
 
 def track_growth(specs: DataFrame, files: DataFrame, store: Store, first_day: date, last_day: date) -> DataFrame:

@@ -12,7 +12,7 @@ from tablewatch.operators.current import OnDuplicate, latest_state, update_curre
 from tablewatch.operators.history import snapshot_scd2
 from tablewatch.operators.staging import AllowList, Mode, order_by_name, project_history, stage_table_info
 from tablewatch.plans.store import Store
-from tablewatch.schemas import ANALYZED_AT, CURRENT_COLUMNS, NAMES, TRACKED
+from tablewatch.schemas import ANALYZED_AT, NAMES, TRACKED
 from tablewatch.sources.catalog import scan_table
 from tablewatch.sources.history_table import read_history, takes_increments, write_history
 from tablewatch.sources.tables import read_table, register_table, replace_table
@@ -38,7 +38,7 @@ def upsert_current(staged: DataFrame, store: Store, on_duplicate: OnDuplicate =
 
 def snapshot(spark: SparkSession, store: Store, now: datetime | None = None) -> DataFrame:
     """Record the current table's changes in the history at the run time, and return the whole history."""
-    register_table(spark, store.current, CURRENT_COLUMNS)
+    register_table(spark, store.current)
     current = scan_table(spark, store.current.name, store.namespace)
     source = project_history(latest_state(current, NAMES, ANALYZED_AT))
     increment = takes_increments(spark, store.history)

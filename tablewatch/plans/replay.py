@@ -9,13 +9,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.operators.batches import BATCH_NO, batch_marks, pending_batches
-from tablewatch.operators.current import mark_of, newer_than
+from tablewatch.operators.batches import BATCH_NO, batch_marks, pending_batches, pending_rows
+from tablewatch.operators.current import mark_of
 from tablewatch.operators.history import history_from_log
 from tablewatch.operators.replay import Replayed, replay_batches, replay_current
 from tablewatch.operators.staging import AllowList, filter_monitored, project_history, stage_log_rows
 from tablewatch.plans.store import Store
-from tablewatch.schemas import ANALYZED_AT, BATCH_ID, NAMES, OBSERVED_AT, TRACKED
+from tablewatch.schemas import ANALYZED_AT, BATCH_ID, NAMES, TRACKED
 from tablewatch.sources.history_table import read_history, takes_increments, write_history
 from tablewatch.sources.tables import read_table, replace_table, write_clustered
 from tablewatch.workspace import materialize
@@ -83,7 +83,7 @@ def _unchanged(log: DataFrame, store: Store, groups: AllowList) -> Replayed | No
     current = read_table(spark, store.current)
     if current is None or not takes_increments(spark, store.history):
         return None
-    pending = newer_than(filter_monitored(log, groups), OBSERVED_AT, mark_of(current, ANALYZED_AT))
+    pending = pending_rows(filter_monitored(log, groups), mark_of(current, ANALYZED_AT))
     if not pending.where(F.isnotnull(BATCH_ID)).isEmpty():
         return None
     return Replayed(current, read_history(spark, store.history))

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from tablewatch.schemas import CURRENT_COLUMNS, HISTORY_COLUMNS, LOG_COLUMNS, REJECT_COLUMNS, Columns
 from tablewatch.sources.tables import Table
 
 
@@ -18,9 +19,9 @@ class Store:
     current_origin: str | None = None
     history_origin: str | None = None
 
-    def table(self, name: str, origin: str | None = None) -> Table:
+    def table(self, name: str, columns: Columns | None = None, origin: str | None = None) -> Table:
         """Any table in the store."""
-        return Table(self.root, name, self.namespace, origin)
+        return Table(self.root, name, self.namespace, columns, origin)
 
     def checkpoint(self, stream_name: str) -> str:
         """The folder in which a stream saves its progress."""
@@ -29,12 +30,12 @@ class Store:
     @property
     def log(self) -> Table:
         """Every observation, appended load by load."""
-        return self.table("stats_log")
+        return self.table("stats_log", LOG_COLUMNS)
 
     @property
     def rejects(self) -> Table:
         """Collector lines that could not be loaded."""
-        return self.table("rejected_lines")
+        return self.table("rejected_lines", REJECT_COLUMNS)
 
     @property
     def batches(self) -> Table:
@@ -44,19 +45,19 @@ class Store:
     @property
     def staging(self) -> Table:
         """The rows of the latest run, cast and renamed."""
-        return self.table("stats_staging")
+        return self.table("stats_staging", CURRENT_COLUMNS)
 
     @property
     def current(self) -> Table:
         """Each table's latest state."""
-        return self.table("stats_current", self.current_origin)
+        return self.table("stats_current", CURRENT_COLUMNS, self.current_origin)
 
     @property
     def history(self) -> Table:
         """The type-2 history of the tracked columns."""
-        return self.table("stats_history", self.history_origin)
+        return self.table("stats_history", HISTORY_COLUMNS, self.history_origin)
 
     @property
     def archive(self) -> Table:
         """Versions that ended before the retention limit."""
-        return self.table("stats_archive")
+        return self.table("stats_archive", HISTORY_COLUMNS)

@@ -9,9 +9,8 @@ from tablewatch.functions.times import time_literal
 from tablewatch.operators.history import repair_versions
 from tablewatch.operators.keyed import join_on_keys
 from tablewatch.plans.store import Store
-from tablewatch.schemas import HISTORY_COLUMNS, NAMES, TRACKED
+from tablewatch.schemas import NAMES, TRACKED
 from tablewatch.sources.history_table import read_history, write_history
-from tablewatch.sources.parquet import conform
 from tablewatch.sources.tables import append_rows, read_table
 from tablewatch.workspace import materialize
 
@@ -41,7 +40,7 @@ def archive(spark: SparkSession, store: Store, limit: datetime) -> tuple[DataFra
         earliest_end = expired.agg(F.min("valid_to")).first()[0] or limit
         overlap = archived.where(F.col("valid_to") >= time_literal(earliest_end)).distinct()
         expired = join_on_keys(expired, overlap, history.columns, "left_anti")
-    append_rows(expired, store.archive, HISTORY_COLUMNS)
+    append_rows(expired, store.archive)
     active = write_history(history.where(~has_expired), store.history, NAMES)
     return spark.table(store.archive.qualified_name), active
 
@@ -50,4 +49,4 @@ def _stored_history(spark: SparkSession, store: Store) -> DataFrame:
     history = read_history(spark, store.history)
     if history is None:
         raise FileNotFoundError(f"{store.history.qualified_name} has never been written")
-    return conform(history, HISTORY_COLUMNS)
+    return history

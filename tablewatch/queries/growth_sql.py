@@ -1,12 +1,13 @@
-"""The exact growth reports in DuckDB SQL."""
+"""The growth reports, and the exact values behind the estimated ones, in DuckDB SQL."""
 
 from tablewatch.queries.shared_sql import NAMES, each, keep_greatest, same
 
 _SIZES = "FROM stats_log WHERE observed_at IS NOT NULL AND size_mb IS NOT NULL"
+_WEEK_START = "date_trunc('week', observed_at)::DATE AS week_start"
 
 WEEKLY_GROWTH = f"""
 WITH last_sizes AS (
-    SELECT *, date_trunc('week', observed_at)::DATE AS week_start {_SIZES}
+    SELECT *, {_WEEK_START} {_SIZES}
     {keep_greatest(f"{NAMES}, week_start", "observed_at, size_mb")}
 ),
 weeks AS (
@@ -55,3 +56,17 @@ SELECT {NAMES}, observed_day, row_change, median_change,
 FROM centred
 QUALIFY abs(row_change - median_change) > greatest(10 * median_deviation, previous / 4)
 """
+
+EXACT_DISTINCT_TABLES = f"""
+SELECT schema_name, {_WEEK_START}, count(*) AS observations, count(DISTINCT [{NAMES}]) AS tables,
+    count(DISTINCT table_id) AS table_ids
+FROM stats_log
+WHERE observed_at IS NOT NULL
+GROUP BY schema_name, ROLLUP (week_start)
+"""
+
+SORTED_WEEKLY_SIZES = f"""
+SELECT schema_name, week_start, list(daily_mb ORDER BY daily_mb) AS sizes
+FROM (SELECT {NAMES}, observed_at::DATE, {_WEEK_START}, max(size_mb) AS daily_mb {_SIZES} GROUP BY ALL)
+GROUP BY ALL
+"""

@@ -11,8 +11,9 @@ from tablewatch.plans.ingest import load_lines, load_manifests
 from tablewatch.queries.inputs import empty_store, load, unique_name
 from tablewatch.schemas import BATCH_ID, LOG_COLUMNS, OBSERVED_AT
 from tablewatch.sources.catalog import scan_table
+from tablewatch.sources.log_table import append_observations
 from tablewatch.sources.manifest import read_manifest
-from tablewatch.sources.tables import Table, append_observations, ensure_table
+from tablewatch.sources.tables import Table, ensure_table
 from tablewatch.workspace import scratch_folder
 
 
@@ -36,12 +37,12 @@ def recreate_log_table(spark: SparkSession, data_dir: str, namespace: str | None
     Returns its rows, batches and sizes per day, read by name. They equal those of a single load.
     """
     log = load(spark, data_dir, "stats_log")
-    table = Table(scratch_folder(spark), unique_name("stats_log"), namespace)
-    ensure_table(spark, table, LOG_COLUMNS)
+    table = Table(scratch_folder(spark), unique_name("stats_log"), namespace, LOG_COLUMNS)
+    ensure_table(spark, table)
     append_observations(log, table)
-    ensure_table(spark, table, LOG_COLUMNS, recreate=True)
+    ensure_table(spark, table, recreate=True)
     append_observations(log, table)
-    ensure_table(spark, table, LOG_COLUMNS)
+    ensure_table(spark, table)
     return (
         scan_table(spark, table.name, namespace)
         .groupBy(day_of(OBSERVED_AT).alias("observed_day"))

@@ -1,4 +1,4 @@
-"""The forecasts in DuckDB SQL."""
+"""The forecasts, and the exact columns of the learned models' results, in DuckDB SQL."""
 
 from tablewatch.queries.shared_sql import NAMES
 
@@ -42,3 +42,18 @@ SELECT *,
     END AS days_until_full
 FROM trends
 """
+
+VACUUM_OUTCOMES = f"""
+SELECT {NAMES}, max(unsorted) FILTER (observed_at::DATE = '2025-04-22') AS unsorted_now,
+    count(*) FILTER (unsorted >= 20 AND observed_at::DATE BETWEEN '2025-04-23' AND '2025-04-29') > 0 AS needed_vacuum
+FROM stats_log
+GROUP BY {NAMES}
+HAVING unsorted_now < 20
+"""
+
+TABLE_TRAITS = f"""
+SELECT {NAMES}, ln(1 + coalesce(avg(size_mb), 0)) AS log_size, coalesce(avg(unsorted), 0) AS mean_unsorted,
+    coalesce(avg(stats_off), 0) AS mean_stats_off, ln(1 + count(DISTINCT table_id)) AS log_ids
+FROM stats_log
+GROUP BY {NAMES}
+"""

@@ -1,6 +1,6 @@
 """The profiles that do not depend on how files are laid out, in DuckDB SQL."""
 
-from tablewatch.queries.shared_sql import NAMES, differs_from_previous, listed, rounded
+from tablewatch.queries.shared_sql import NAMES, differs_from_previous, each, listed, rounded
 
 _SIZE_MB = "((coalesce(sum(file_bytes), 0) + 1048575) // 1048576)::BIGINT"
 _ROWS = "coalesce(sum(file_rows), 0)::BIGINT"
@@ -157,3 +157,19 @@ SELECT spec_id, count(*) AS file_count, count(*) FILTER (is_shared) AS overlappi
 FROM met
 GROUP BY spec_id
 """
+
+EXACT_CARDINALITIES = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS table_name, column_name, counts[1] AS row_count, counts[1] - counts[2] AS null_count,
+    counts[3] AS distinct_values
+FROM (SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM {table})
+UNPIVOT (counts FOR column_name IN (COLUMNS(*)))
+"""
+    for table in listed("orders, lineitem, events")
+)
+
+VALUE_COUNTS = each(
+    "SELECT '{0}' AS column_name, {0}::VARCHAR AS key_value, count(*) AS row_count FROM stats_log GROUP BY {0}",
+    f"{NAMES}, table_id",
+    " UNION ALL ",
+)

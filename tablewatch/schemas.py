@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DateType,
     DecimalType,
     IntegerType,
     LongType,
@@ -39,6 +40,7 @@ NAME_LENGTH = 255
 
 BATCH_ID = "batch_id"
 OBSERVED_AT = "observed_at"
+OBSERVED_DAY = "observed_day"
 ANALYZED_AT = "last_analyzed_at"
 
 # The observation log: the columns of a warehouse's statistics view, then the load they came in and their time.
@@ -69,6 +71,9 @@ LOG_COLUMNS: Columns = {
     OBSERVED_AT: TimestampNTZType(),
 }
 
+# A log may also hold, or be partitioned by, the day of each observation, which lets a catch-up skip its past.
+LOG_DAY_COLUMN: Columns = {OBSERVED_DAY: DateType()}
+
 # Source columns that are staged, in staged order, with the names that consumers of the current table expect.
 _STAGED_NAMES = {
     "database_name": "database_name",

@@ -7,47 +7,50 @@ thus appear together in one write, whose size follows the number of keys and cha
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from tablewatch.functions.columns import quoted
+from tablewatch.functions.times import time_literal
 from tablewatch.operators.history import closed_versions
 from tablewatch.operators.keyed import sort_by
-from tablewatch.sources import storage
-from tablewatch.sources.tables import Table, edition_label, editions, ensure_namespace, write_edition
+from tablewatch.sources import storage, tables
+from tablewatch.sources.tables import Table
 
 _INCREMENT = "increment"
 
 
-def read_history(spark: SparkSession, table: Table, schema: StructType | None = None) -> DataFrame | None:
+def read_history(spark: SparkSession, table: Table) -> DataFrame | None:
     """The whole history, else the table's origin, else None."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    newest, *earlier = _editions_in_use(spark, table) or [table.origin]
-    if newest is None:
-        return None
-    head = reader.parquet(newest)
-    return closed_versions(reader.schema(head.schema).parquet(*earlier)).unionByName(head) if earlier else head
+    in_use = _editions_in_use(spark, table)
+    if len(in_use) <= 1:
+        return tables.read_editions(spark, table, *in_use) if in_use else tables.read_table(spark, table)
+    closed = closed_versions(tables.read_editions(spark, table, *in_use[1:]))
+    # The fallback never applies. It proves the column non-null, so a filter for open versions skips these files.
+    closed = closed.withColumn("valid_to", F.coalesce("valid_to", time_literal(datetime.max)))
+    return closed.unionByName(tables.read_editions(spark, table, in_use[0]))
 
 
 def takes_increments(spark: SparkSession, table: Table) -> bool:
     """Whether the closed versions are stored in the table's own editions and need not be written again."""
-    return next(editions(spark, table), None) is not None
+    return tables.newest_edition(spark, table) is not None
 
 
 def write_history(versions: DataFrame, table: Table, keys: Sequence[str], increment: bool = False) -> DataFrame:
     """Write a whole history or an increment, laid out by ``valid_to`` and key, and return the whole history."""
     spark = versions.sparkSession
-    write_edition(sort_by(versions, ["valid_to", *keys]), table, _INCREMENT if increment else "")
+    tables.write_edition(sort_by(versions, ["valid_to", *keys]), table, _INCREMENT if increment else "")
     _publish_view(spark, table)
-    return read_history(spark, table, versions.schema)
+    return read_history(spark, table)
 
 
 def _editions_in_use(spark: SparkSession, table: Table) -> list[str]:
     in_use = []
-    for path in editions(spark, table):
+    for path in tables.editions(spark, table):
         in_use.append(path)
-        if edition_label(path) != _INCREMENT:
+        if tables.edition_label(path) != _INCREMENT:
             break
     return in_use
 
@@ -57,7 +60,7 @@ def _publish_view(spark: SparkSession, table: Table) -> None:
     newest, *earlier = (path.rpartition("/")[2] for path in _editions_in_use(spark, table))
     query = f"SELECT * FROM parquet.{quoted(f'{folder}/{newest}')}"
     if earlier:
-        pattern = f"{folder}/{{{','.join(earlier)}}}"
+        pattern = folder + "/{" + ",".join(earlier) + "}"
         query += f" UNION ALL SELECT * FROM parquet.{quoted(pattern)} WHERE valid_to IS NOT NULL"
-    ensure_namespace(spark, table)
+    tables.ensure_namespace(spark, table)
     spark.sql(f"CREATE OR REPLACE VIEW {table.qualified_name} AS {query}")

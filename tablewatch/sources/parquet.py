@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewatch.functions.casts import cast_to
-from tablewatch.schemas import LOG_COLUMNS, Columns, struct_of
+from tablewatch.schemas import LOG_COLUMNS, LOG_DAY_COLUMN, OBSERVED_DAY, Columns, struct_of
 
 
 class MissingColumnError(ValueError):
@@ -33,10 +33,15 @@ def read_declared(
 
     The stored schema is looked at first, because a reader that is handed a schema fills absent columns with nulls.
     """
-    stored = spark.read.parquet(path)
-    return conform(stored.withColumnsRenamed(dict(renames)) if renames else stored, columns)
+    return conform(_read_renamed(spark, path, renames), columns)
 
 
 def scan_observations(spark: SparkSession, source: str, renames: Mapping[str, str] | None = None) -> DataFrame:
-    """Read an observation log."""
-    return read_declared(spark, source, LOG_COLUMNS, renames)
+    """Read an observation log, with its ``observed_day`` if it has one."""
+    stored = _read_renamed(spark, source, renames)
+    return conform(stored, {**LOG_COLUMNS, **LOG_DAY_COLUMN} if OBSERVED_DAY in stored.columns else LOG_COLUMNS)
+
+
+def _read_renamed(spark: SparkSession, path: str, renames: Mapping[str, str] | None) -> DataFrame:
+    stored = spark.read.parquet(path)
+    return stored.withColumnsRenamed(dict(renames)) if renames else stored

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewatch.operators.keyed import sort_by
-from tablewatch.schemas import BATCH_ID, LOG_COLUMNS, Columns, struct_of
+from tablewatch.schemas import Columns, struct_of
 from tablewatch.sources import catalog, storage
-from tablewatch.sources.parquet import conform
+from tablewatch.sources.parquet import conform, read_declared
 
 _EDITION_DIGITS = 8
 
@@ -27,12 +27,14 @@ _EDITION_DIGITS = 8
 class Table:
     """A table kept under ``root/namespace/name``.
 
-    ``origin`` is an existing Parquet table that stands in until the first edition is written. It is only read.
+    Without declared ``columns`` it has those of whatever replaced it last. ``origin`` is an existing Parquet table
+    that stands in until the first edition is written; it is only read.
     """
 
     root: str
     name: str
     namespace: str | None = None
+    columns: Columns | None = None
     origin: str | None = None
 
     @property
@@ -55,6 +57,11 @@ def editions(spark: SparkSession, table: Table) -> Iterator[str]:
             yield f"{table.folder}/{name}"
 
 
+def newest_edition(spark: SparkSession, table: Table) -> str | None:
+    """The path of the newest complete edition, if there is one."""
+    return next(editions(spark, table), None)
+
+
 def edition_label(path: str) -> str:
     """The label that an edition was written with."""
     return path.rpartition("/")[2][_EDITION_DIGITS + 1 :]
@@ -69,26 +76,36 @@ def write_edition(df: DataFrame, table: Table, label: str = "") -> str:
     return path
 
 
+def read_editions(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
+    """The rows of the given editions."""
+    reader = spark.read if table.columns is None else spark.read.schema(struct_of(table.columns))
+    return reader.option("recursiveFileLookup", "true").parquet(*paths)
+
+
 def read_table(spark: SparkSession, table: Table) -> DataFrame | None:
     """The newest edition, else the origin, else None. Later replacements do not disturb the returned frame."""
-    path = _newest(spark, table)
-    return None if path is None else spark.read.option("recursiveFileLookup", path != table.origin).parquet(path)
+    if edition := newest_edition(spark, table):
+        return read_editions(spark, table, edition)
+    if table.origin is None:
+        return None
+    return read_declared(spark, table.origin, table.columns) if table.columns else spark.read.parquet(table.origin)
 
 
-def register_table(spark: SparkSession, table: Table, columns: Columns) -> None:
+def register_table(spark: SparkSession, table: Table) -> None:
     """Give a stored table its catalog name, as a new session without a lasting catalog needs to."""
-    path = _newest(spark, table)
+    path = newest_edition(spark, table) or table.origin
     if path is None:
         raise FileNotFoundError(f"{table.qualified_name} has never been written")
-    _publish(spark, table, struct_of(columns), path)
+    _publish(spark, table, read_table(spark, table).schema, path)
 
 
 def replace_table(df: DataFrame, target: Table, label: str = "") -> DataFrame:
     """Replace a table with ``df``, which may be derived from it, and return the written rows."""
     spark = df.sparkSession
-    path = write_edition(df, target, label)
-    _publish(spark, target, df.schema, path)
-    return spark.read.schema(df.schema).parquet(path)
+    rows = df if target.columns is None else conform(df, target.columns)
+    path = write_edition(rows, target, label)
+    _publish(spark, target, rows.schema, path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def write_clustered(df: DataFrame, target: Table, sort_cols: Sequence[str]) -> DataFrame:
@@ -96,43 +113,35 @@ def write_clustered(df: DataFrame, target: Table, sort_cols: Sequence[str]) -> D
     return replace_table(sort_by(df, sort_cols), target)
 
 
-def ensure_table(spark: SparkSession, table: Table, columns: Columns, recreate: bool = False) -> None:
-    """Create the namespace and an empty table if they are absent. ``recreate`` drops the table first."""
+def ensure_table(spark: SparkSession, table: Table, recreate: bool = False) -> None:
+    """Create the namespace and an empty table of the declared columns if absent. ``recreate`` drops the table first."""
+    if table.columns is None or table.origin is not None:
+        raise ValueError(f"{table.qualified_name} needs declared columns and no origin to be created empty")
     if recreate:
         catalog.drop_table(spark, table.qualified_name)
-    if recreate or next(editions(spark, table), None) is None:
-        replace_table(_no_rows(spark, struct_of(columns)), table)
+    if recreate or newest_edition(spark, table) is None:
+        typed_null = F.lit(None).cast(struct_of(table.columns))
+        replace_table(spark.range(0).select(F.inline(F.array(typed_null))), table)
     else:
-        register_table(spark, table, columns)
+        register_table(spark, table)
 
 
-def append_rows(df: DataFrame, target: Table, columns: Columns, load_id: str | None = None) -> None:
+def append_rows(df: DataFrame, target: Table, load_id: str | None = None, extra: Columns | None = None) -> None:
     """Add rows by column name to a table, creating it if absent. A ``load_id`` that is there already is skipped.
 
-    The load is written under a hidden name and then renamed, so readers see all of it or none.
+    The load is written under a hidden name and then renamed, so readers see all of it or none. ``extra`` columns
+    are kept in the files without being part of the table.
     """
     spark = df.sparkSession
-    if target.origin is not None:
-        raise ValueError("a table with an origin can be replaced but not appended to")
-    rows = conform(df, columns)
-    ensure_table(spark, target, columns)
-    edition = next(editions(spark, target))
-    attempt = uuid.uuid4().hex
-    visible = f"{edition}/load-{load_id or attempt}"
+    ensure_table(spark, target)
+    edition, attempt = newest_edition(spark, target), uuid.uuid4().hex
+    hidden, visible = f"{edition}/.{attempt}", f"{edition}/load-{load_id or attempt}"
     if not storage.exists(spark, visible):
-        rows.write.parquet(f"{edition}/.{attempt}")
-        storage.rename(spark, f"{edition}/.{attempt}", visible)
+        conform(df, {**target.columns, **(extra or {})}).write.parquet(hidden)
+        storage.rename(spark, hidden, visible)
         spark.catalog.refreshTable(target.qualified_name)
 
 
-def append_observations(df: DataFrame, target: Table, load_id: str | None = None) -> None:
-    """Append to an observation log.
-
-    Files are sorted by batch, so Parquet statistics skip other batches without a folder for each tiny one.
-    """
-    append_rows(df.sortWithinPartitions(BATCH_ID), target, LOG_COLUMNS, load_id)
-
-
 def ensure_namespace(spark: SparkSession, table: Table) -> None:
     """Create the table's namespace, beside its files, if it is absent."""
     location = storage.qualified(spark, f"{table.root}/{table.namespace_name}")
@@ -143,14 +152,6 @@ def _edition_names(spark: SparkSession, table: Table) -> list[str]:
     return [name for name in storage.child_names(spark, table.folder) if name[:_EDITION_DIGITS].isdigit()]
 
 
-def _newest(spark: SparkSession, table: Table) -> str | None:
-    return next(editions(spark, table), table.origin)
-
-
 def _publish(spark: SparkSession, table: Table, schema: StructType, path: str) -> None:
     ensure_namespace(spark, table)
     catalog.point_table(spark, table.qualified_name, schema, storage.qualified(spark, path))
-
-
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema))))

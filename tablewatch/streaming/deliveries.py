@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewatch.schemas import Columns, struct_of
-from tablewatch.sources.tables import Table, editions, ensure_table
+from tablewatch.sources.tables import Table, ensure_table, newest_edition
 
 
 def read_stream(spark: SparkSession, path: str, columns: Columns, max_files: int | None = None) -> DataFrame:
@@ -22,10 +22,10 @@ def read_stream(spark: SparkSession, path: str, columns: Columns, max_files: int
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
-def stream_table(spark: SparkSession, table: Table, columns: Columns) -> DataFrame:
+def stream_table(spark: SparkSession, table: Table) -> DataFrame:
     """Stream the loads of a table that is appended to, creating it if absent."""
-    ensure_table(spark, table, columns)
-    return read_stream(spark, next(editions(spark, table)), columns)
+    ensure_table(spark, table)
+    return read_stream(spark, newest_edition(spark, table), table.columns)
 
 
 def start_deliveries(

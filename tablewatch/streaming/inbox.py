@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType
 
-from tablewatch.functions.times import time_literal
 from tablewatch.plans.store import Store
-from tablewatch.schemas import LOG_COLUMNS, OBSERVED_AT, REJECT_COLUMNS
+from tablewatch.schemas import BATCH_ID
 from tablewatch.sources.inbox import accepted_lines, check_lines, rejected_lines
-from tablewatch.sources.tables import append_observations, append_rows, read_table
+from tablewatch.sources.log_table import append_observations
+from tablewatch.sources.tables import append_rows, read_table
 from tablewatch.streaming.deliveries import start_deliveries
 from tablewatch.workspace import materialize
 
 _DIGEST = "payload_digest"
-_LEDGER_COLUMNS = {_DIGEST: StringType(), OBSERVED_AT: LOG_COLUMNS[OBSERVED_AT]}
 
 
 def stream_inbox(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -23,24 +22,23 @@ def stream_inbox(lines: DataFrame, store: Store, every: str | None = None) -> St
     Loaded payloads are remembered by SHA-256 in the table ``loaded_payloads``. Unlike stream state, that table can
     grow with the log, and a flood of one payload is reduced before the shuffle.
     """
-    ledger = store.table("loaded_payloads")
+    ledger = store.table("loaded_payloads", {_DIGEST: StringType(), BATCH_ID: LongType()})
 
     def load(rows: DataFrame, delivery_id: str) -> None:
         checked = materialize(check_lines(rows))
         accepted = accepted_lines(checked.withColumn(_DIGEST, F.sha2("payload", 256)), keep=[_DIGEST])
-        fresh = _not_yet_loaded(accepted.distinct(), read_table(rows.sparkSession, ledger))
-        append_rows(rejected_lines(checked), store.rejects, REJECT_COLUMNS, delivery_id)
-        # The ledger comes last: until it is written, a retry finds the same payloads fresh.
+        fresh = materialize(_not_yet_loaded(accepted, read_table(rows.sparkSession, ledger)))
+        append_rows(rejected_lines(checked), store.rejects, delivery_id)
         append_observations(fresh, store.log, delivery_id)
-        append_rows(fresh.sortWithinPartitions(OBSERVED_AT), ledger, _LEDGER_COLUMNS, delivery_id)
+        # The ledger comes last: until it is written, a retry finds the same payloads fresh.
+        append_rows(fresh.sortWithinPartitions(BATCH_ID), ledger, delivery_id)
 
     return start_deliveries(lines, load, store.checkpoint("inbox"), every)
 
 
 def _not_yet_loaded(accepted: DataFrame, ledger: DataFrame | None) -> DataFrame:
-    """Equal payloads have equal times, so only the ledger from the delivery's earliest time on is read."""
-    earliest = None if ledger is None else accepted.agg(F.min(OBSERVED_AT)).first()[0]
+    """Each new payload once. Equal payloads have equal batch ids, so the ledger's older batches are not read."""
+    earliest = None if ledger is None else accepted.agg(F.min(BATCH_ID)).first()[0]
     if earliest is None:
-        return accepted
-    recent = ledger.where(F.col(OBSERVED_AT) >= time_literal(earliest))
-    return materialize(accepted.join(recent, _DIGEST, "left_anti"))
+        return accepted.distinct()
+    return accepted.distinct().join(ledger.where(F.col(BATCH_ID) >= earliest), _DIGEST, "left_anti")

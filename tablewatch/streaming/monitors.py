@@ -15,7 +15,7 @@ from tablewatch.operators.skew import look_up
 from tablewatch.operators.staging import cut_names
 from tablewatch.plans.store import Store
 from tablewatch.schemas import NAMES, OBSERVED_AT
-from tablewatch.sources.tables import edition_label, editions, read_table, replace_table
+from tablewatch.sources.tables import edition_label, newest_edition, read_table, replace_table
 from tablewatch.streaming.deliveries import start_deliveries
 from tablewatch.workspace import materialize
 
@@ -75,8 +75,9 @@ def stream_sessions(
 
     def extend(rows: DataFrame, delivery_id: str) -> None:
         spark = rows.sparkSession
-        # Counting a delivery twice would show, so each edition is labelled with the delivery that it includes.
-        if edition_label(next(editions(spark, target), "")) != delivery_id:
+        edition = newest_edition(spark, target)
+        # Counting a delivery twice would show, so each edition is labelled with the last delivery that it includes.
+        if edition is None or edition_label(edition) != delivery_id:
             sessions = extend_sessions(read_table(spark, target), rows, NAMES, OBSERVED_AT, gap)
             replace_table(sessions, target, delivery_id)
 

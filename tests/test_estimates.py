@@ -4,11 +4,9 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tablewatch.queries import growth, profiles
+from tablewatch.queries import growth, growth_sql, profiles, profiles_sql
 from tests.compare import duck_tables
 
-WEEK = "date_trunc('week', observed_at)::DATE"
-
 
 @pytest.fixture(params=["large_sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
@@ -24,23 +22,13 @@ def near(count):
 
 
 def test_distinct_tables(spark, data_dir):
-    counts = f"""
-        SELECT schema_name, {WEEK} AS week, count(*), count(DISTINCT [database_name, table_name]),
-            count(DISTINCT table_id)
-        FROM stats_log WHERE observed_at IS NOT NULL GROUP BY schema_name, ROLLUP (week)"""
-    expected = {row[:2]: (row[2], near(row[3]), near(row[4])) for row in exact(data_dir, counts)}
+    counts = exact(data_dir, growth_sql.EXACT_DISTINCT_TABLES)
+    expected = {row[:2]: (row[2], near(row[3]), near(row[4])) for row in counts}
     assert {row[:2]: row[2:] for row in growth.approx_distinct_tables(spark, data_dir).collect()} == expected
 
 
 def test_size_quantiles(spark, data_dir):
-    sizes = f"""
-        SELECT schema_name, week, list(size ORDER BY size)
-        FROM (
-            SELECT database_name, schema_name, table_name, observed_at::DATE, {WEEK} AS week, max(size_mb) AS size
-            FROM stats_log WHERE observed_at IS NOT NULL AND size_mb IS NOT NULL GROUP BY ALL
-        )
-        GROUP BY ALL"""
-    expected = {row[:2]: row[2] for row in exact(data_dir, sizes)}
+    expected = {row[:2]: row[2] for row in exact(data_dir, growth_sql.SORTED_WEEKLY_SIZES)}
     found = {row[:2]: row[2:] for row in growth.approx_size_quantiles(spark, data_dir).collect()}
     assert found.keys() == expected.keys()
     for key, values in expected.items():
@@ -53,22 +41,14 @@ def test_size_quantiles(spark, data_dir):
 
 
 def test_column_cardinality(spark, data_dir):
-    expected = {}
-    for table in profiles.DIST_KEYS:
-        for column, *_ in exact(data_dir, f"DESCRIBE {table}"):
-            counts = f"SELECT count(*), count({column}), count(DISTINCT {column}) FROM {table}"
-            [(rows, filled, distinct)] = exact(data_dir, counts)
-            expected[table, column] = (rows, rows - filled, near(distinct) if distinct else 0)
+    counts = exact(data_dir, profiles_sql.EXACT_CARDINALITIES)
+    expected = {row[:2]: (row[2], row[3], near(row[4]) if row[4] else 0) for row in counts}
     assert {row[:2]: row[2:] for row in profiles.approx_column_cardinality(spark, data_dir).collect()} == expected
 
 
 def test_heavy_keys(spark, data_dir):
-    [(total,)] = exact(data_dir, "SELECT count(*) FROM stats_log")
-    counts = {
-        (column, value): count
-        for column in ("database_name", "schema_name", "table_name", "table_id")
-        for value, count in exact(data_dir, f"SELECT {column}::VARCHAR, count(*) FROM stats_log GROUP BY ALL")
-    }
+    counts = {row[:2]: row[2] for row in exact(data_dir, profiles_sql.VALUE_COUNTS)}
+    total = sum(count for (column, _), count in counts.items() if column == "table_id")
     found = {row[:2]: row for row in profiles.approx_heavy_keys(spark, data_dir).collect()}
     assert found.keys() >= {key for key, count in counts.items() if count >= 0.02 * total}
     for key, row in found.items():

@@ -11,28 +11,16 @@ from tablewatch.models.behaviour import TRAITS, cluster_tables
 from tablewatch.models.design import recommend_designs
 from tablewatch.models.outliers import score_observations
 from tablewatch.models.vacuum import vacuum_risk
-from tablewatch.queries import models
+from tablewatch.queries import models, models_sql
 from tablewatch.queries.inputs import load
 from tablewatch.schemas import NAMES
 from tests.builders import log_of, named, observation
 from tests.compare import assert_matches_sql, assert_same_rows, duck_tables
 
-OUTCOMES = """
-SELECT database_name, schema_name, table_name, max(unsorted) FILTER (observed_at::DATE = '2025-04-22') AS unsorted_now,
-    count(*) FILTER (unsorted >= 20 AND observed_at::DATE BETWEEN '2025-04-23' AND '2025-04-29') > 0 AS needed_vacuum
-FROM stats_log GROUP BY ALL HAVING unsorted_now < 20
-"""
-TABLE_TRAITS = """
-SELECT database_name, schema_name, table_name, ln(1 + coalesce(avg(size_mb), 0)) AS log_size,
-    coalesce(avg(unsorted), 0) AS mean_unsorted, coalesce(avg(stats_off), 0) AS mean_stats_off,
-    ln(1 + count(DISTINCT table_id)) AS log_ids
-FROM stats_log GROUP BY ALL
-"""
-
 
 def test_vacuum_predictions_beat_a_constant_on_the_held_out_week(spark, large_sample_dir):
     predicted = models.predict_vacuum_need(spark, large_sample_dir)
-    assert_matches_sql(predicted.drop("probability"), duck_tables(large_sample_dir), OUTCOMES)
+    assert_matches_sql(predicted.drop("probability"), duck_tables(large_sample_dir), models_sql.VACUUM_OUTCOMES)
     outcomes = predicted.toPandas()
     needed, probability = outcomes.needed_vacuum.to_numpy(), outcomes.probability.to_numpy()
     area_under_curve = (np.sign(probability[needed, None] - probability[~needed]).mean() + 1) / 2
@@ -53,7 +41,7 @@ def test_vacuum_risk_without_training_rows_is_even(spark):
 
 def test_clusters_are_compact_and_tables_lie_nearest_their_own(spark, large_sample_dir):
     clustered = models.cluster_table_behaviour(spark, large_sample_dir)
-    assert_matches_sql(clustered.drop("cluster_no"), duck_tables(large_sample_dir), TABLE_TRAITS)
+    assert_matches_sql(clustered.drop("cluster_no"), duck_tables(large_sample_dir), models_sql.TABLE_TRAITS)
     tables = clustered.toPandas()
     points = tables[list(TRAITS)].apply(lambda trait: (trait - trait.mean()) / trait.std(ddof=0))
     centres = points.groupby(tables.cluster_no).mean()

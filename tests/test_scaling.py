@@ -7,7 +7,9 @@ from io import StringIO
 
 from pyspark.sql import functions as F
 
-from tablewatch.operators.batches import batch_marks
+from tablewatch.functions.times import time_literal
+from tablewatch.operators.batches import batch_marks, pending_rows
+from tablewatch.operators.history import open_versions
 from tablewatch.operators.keyed import sort_by
 from tablewatch.operators.replay import replay_batches
 from tablewatch.operators.series import PART, slice_series
@@ -15,7 +17,10 @@ from tablewatch.operators.skew import HOT_ROWS_SETTING, find_hot_groups, look_up
 from tablewatch.operators.staging import stage_table_info
 from tablewatch.queries.inputs import load
 from tablewatch.reports.storage import largest_tables
-from tests.builders import GROUPS, at, log_of, observation
+from tablewatch.schemas import NAMES
+from tablewatch.sources.history_table import write_history
+from tablewatch.sources.log_table import append_observations, scan_log
+from tests.builders import GROUPS, at, history_of, log_of, observation, version
 
 
 def plan_of(df):
@@ -24,6 +29,13 @@ def plan_of(df):
     return text.getvalue()
 
 
+def rows_scanned(df):
+    """Run a query without shuffles and count the rows that its file scans delivered."""
+    df.collect()
+    scans = df._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
+
+
 def largest_share(df, part):
     sizes = [row["count"] for row in df.select(part.alias("part")).groupBy("part").count().collect()]
     return max(sizes) / sum(sizes)
@@ -92,3 +104,17 @@ def test_staging_pushes_its_filters_and_columns_into_the_scan(spark, sample_dir)
 
 def test_a_ranking_is_cut_before_the_shuffle(spark, sample_dir):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(largest_tables(load(spark, sample_dir, "stats_live"))))
+
+
+def test_a_catch_up_does_not_read_the_days_before_the_mark(spark, store):
+    for day in range(3):
+        append_observations(log_of(spark, [observation("a", 24 * day + hour) for hour in range(10)]), store.log)
+    pending = pending_rows(scan_log(spark, store.log), time_literal(at(50)))
+    assert (pending.count(), rows_scanned(pending)) == (7, 10)
+
+
+def test_open_versions_are_read_from_the_newest_increment_alone(spark, store):
+    past = [version("a", hour, hour + 1) for hour in range(20)]
+    write_history(history_of(spark, [*past, version("a", 20, None)]), store.history, NAMES)
+    changed = history_of(spark, [version("a", 20, 21), version("a", 21, None)])
+    assert rows_scanned(open_versions(write_history(changed, store.history, NAMES, increment=True))) == 2

@@ -7,9 +7,9 @@ import pytest
 
 from tablewatch.queries import ingest_sql, replay_sql, streams_sql
 from tablewatch.queries.inputs import DECLARED_TABLES, load
-from tablewatch.schemas import LOG_COLUMNS
 from tablewatch.sources.history_table import read_history
-from tablewatch.sources.tables import append_observations, read_table
+from tablewatch.sources.log_table import append_observations
+from tablewatch.sources.tables import read_table
 from tablewatch.streaming import inbox, monitors, state
 from tablewatch.streaming.deliveries import read_stream, stream_table
 from tests.builders import GROUPS, log_of, observation
@@ -86,7 +86,7 @@ def test_sessions(spark, store, awkward_dir, feed):
 
 
 def test_a_running_stream_follows_the_loads_of_the_log(spark, store):
-    query = state.stream_history(stream_table(spark, store.log, LOG_COLUMNS), store, GROUPS, every="100 milliseconds")
+    query = state.stream_history(stream_table(spark, store.log), store, GROUPS, every="100 milliseconds")
     try:
         for hour in (1, 2):
             batch = log_of(spark, [observation(name, hour, size_mb=hour) for name in "abcd"])

@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tablewatch.schemas import LOG_COLUMNS, NAMES
+from tablewatch.schemas import NAMES
 from tablewatch.sources.catalog import qualified_name, scan_table
 from tablewatch.sources.history_table import read_history, write_history
-from tablewatch.sources.tables import append_observations, editions, ensure_table, read_table, replace_table
+from tablewatch.sources.log_table import append_observations
+from tablewatch.sources.tables import editions, ensure_table, read_table, replace_table
 from tablewatch.workspace import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from tests.builders import history_of, log_of, observation, version
 from tests.compare import assert_same_rows
@@ -30,9 +31,9 @@ def test_appends_match_by_name_and_only_recreating_empties_the_table(spark, stor
     log = log_of(spark, [observation("a", 1, size_mb=5)])
     append_observations(log, store.log)
     append_observations(log.select(*reversed(log.columns)), store.log)
-    ensure_table(spark, store.log, LOG_COLUMNS)
+    ensure_table(spark, store.log)
     assert_same_rows(scan_table(spark, "stats_log", store.namespace), log.union(log))
-    ensure_table(spark, store.log, LOG_COLUMNS, recreate=True)
+    ensure_table(spark, store.log, recreate=True)
     assert scan_table(spark, "stats_log", store.namespace).isEmpty()
 
 
@@ -45,21 +46,22 @@ def test_a_failed_load_shows_no_row(spark, store):
 
 
 def test_a_failed_replacement_leaves_the_old_table(spark, store):
-    old = replace_table(log_of(spark, [observation("a", 1)]), store.staging)
+    table = store.table("readings")
+    old = replace_table(log_of(spark, [observation("a", 1)]), table)
     with pytest.raises(Exception, match="task failed"):
-        replace_table(failing_partway(old), store.staging)
-    (Path(store.staging.folder) / "00000007").mkdir()
-    assert_same_rows(read_table(spark, store.staging), old)
-    assert_same_rows(spark.table(store.staging.qualified_name), old)
-    replace_table(old.select("table_name"), store.staging)
-    assert_same_rows(spark.table(store.staging.qualified_name), [("a",)])
+        replace_table(failing_partway(old), table)
+    (Path(table.folder) / "00000007").mkdir()
+    assert_same_rows(read_table(spark, table), old)
+    assert_same_rows(spark.table(table.qualified_name), old)
+    replace_table(old.select("table_name"), table)
+    assert_same_rows(spark.table(table.qualified_name), [("a",)])
 
 
 def test_a_name_that_stands_for_someone_elses_table_is_not_taken_over(spark, store):
     spark.sql(f"CREATE NAMESPACE {store.namespace}")
     spark.range(3).write.saveAsTable(store.log.qualified_name)
     with pytest.raises(ValueError, match="not an external table"):
-        ensure_table(spark, store.log, LOG_COLUMNS, recreate=True)
+        ensure_table(spark, store.log, recreate=True)
     assert spark.table(store.log.qualified_name).count() == 3
 
 
