@@ -47,6 +47,11 @@ def _refresh(spark: SparkSession, store: Store, args: argparse.Namespace) -> Non
     refresh(live, store, read_allow_list(spark, args.allow_list), now=args.now)
 
 
+def _refresh_batch(spark: SparkSession, store: Store, args: argparse.Namespace) -> None:
+    groups = read_allow_list(spark, args.allow_list)
+    refresh(_log(spark, store, args), store, groups, "replay", args.batch_id, args.now)
+
+
 def _catch_up(spark: SparkSession, store: Store, args: argparse.Namespace) -> None:
     replay.catch_up(_log(spark, store, args), store, read_allow_list(spark, args.allow_list))
 
@@ -94,6 +99,9 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--live", required=True, help="Parquet path of the live view, or its relation with --jdbc-url")
     live.add_argument("--jdbc-url", help=f"database to read; credentials come from {', '.join(_CREDENTIALS.values())}")
 
+    single = command("refresh-batch", _refresh_batch, "Like refresh, with one batch of the log as the source.")
+    single.add_argument("--batch-id", required=True, help="id of the batch")
+
     catch_up = command("catch-up", _catch_up, "Replay the log's pending batches onto the current table and history.")
     backfill = command("backfill", _backfill, "Replay the whole log; can be stopped and resumed at any point.")
     backfill.add_argument("--until", **time, help="stop after the last batch that ends by then")
@@ -102,11 +110,11 @@ def _parser() -> argparse.ArgumentParser:
     choice.add_argument("--repair", action="store_true", help="also close gaps and overlaps")
     choice.add_argument("--archive-until", **time, help="also move versions that ended by then to the archive")
 
-    for stamping in (measure, live):
+    for stamping in (measure, live, single):
         stamping.add_argument("--now", **time, help="run time; the present by default")
-    for replaying in (catch_up, backfill):
+    for replaying in (single, catch_up, backfill):
         replaying.add_argument("--log", help="Parquet observation log; the store's own by default")
-    for staging in (live, catch_up, backfill):
+    for staging in (live, single, catch_up, backfill):
         staging.add_argument("--allow-list", required=True, help="Parquet table of group_name and schema_name")
         staging.add_argument(
             "--rename", nargs=2, action="append", default=[], metavar=("THEIRS", "OURS"), help="rename a source column"

@@ -28,7 +28,7 @@ def deadband_history(rows: DataFrame, keys: Sequence[str], time_col: str, value_
     hot = find_hot_groups(series, keys)
 
     def sliced(hot_rows: DataFrame) -> DataFrame:
-        slices = slice_series(hot_rows, keys, "_at", hot.slices)
+        slices = slice_series(hot_rows, keys, "_at", hot)
         anchors = _entering_anchors(slices.repartitionById(hot.slices, PART), keys, percent)
         # An anchor precedes its slice as a row that opens the version without counting as an observation.
         seeded = _weighted(slices, 1).unionByName(_weighted(anchors, 0))

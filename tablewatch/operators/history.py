@@ -81,7 +81,7 @@ def flag_recorded(
 
 
 def splice_versions(
-    history: DataFrame | None,
+    history: DataFrame,
     first: DataFrame,
     later: DataFrame | None,
     keys: Sequence[str],
@@ -93,8 +93,6 @@ def splice_versions(
     An open version that differs from the key's first new version ends where that starts. One that equals it
     stands in for it: it keeps its id and start, and ends where the new one would have.
     """
-    if history is None:
-        return union_all([first, later])
     state = F.struct(*check_cols)
     open_rows = open_versions(history)
     successors = first.select(*keys, F.struct(state.alias("state"), "valid_from", "valid_to").alias("_new"))

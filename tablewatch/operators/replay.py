@@ -16,7 +16,7 @@ from tablewatch.operators.history import RECORDED, as_versions, flag_recorded, s
 from tablewatch.operators.runs import IS_FIRST, LAST, NEXT, collapse_runs
 from tablewatch.operators.skew import find_hot_groups
 from tablewatch.operators.staging import AllowList, cut_names, filter_monitored, stage_log_rows
-from tablewatch.schemas import ANALYZED_AT, CURRENT_COLUMNS, HISTORY_COLUMNS, NAMES, TRACKED, VOLATILE
+from tablewatch.schemas import ANALYZED_AT, BATCH_ID, CURRENT_COLUMNS, HISTORY_COLUMNS, NAMES, TRACKED, VOLATILE
 from tablewatch.workspace import materialize
 
 _UNTRACKED = (ANALYZED_AT, *VOLATILE)
@@ -29,11 +29,16 @@ class Replayed(NamedTuple):
     history: DataFrame
 
 
+def accepted_rows(log: DataFrame, current: DataFrame | None, groups: AllowList) -> DataFrame:
+    """The staged rows, with their batch id, that pass the mark when the pending batches are replayed in order."""
+    mark = mark_of(current, ANALYZED_AT)
+    marks = batch_marks(pending_rows(log, mark), groups)
+    return stage_log_rows(drop_late_rows(filter_monitored(log, groups), marks, mark), keep=[BATCH_ID])
+
+
 def replay_current(log: DataFrame, current: DataFrame | None, groups: AllowList) -> DataFrame:
     """The current table after all pending batches, for those who keep no history."""
-    pending = pending_rows(log, mark_of(current, ANALYZED_AT))
-    accepted = stage_log_rows(drop_late_rows(filter_monitored(pending, groups), batch_marks(pending, groups)))
-    latest = latest_state(accepted, NAMES, ANALYZED_AT)
+    latest = latest_state(accepted_rows(log, current, groups).drop(BATCH_ID), NAMES, ANALYZED_AT)
     return latest if current is None else upsert_by_key(current, materialize(latest), NAMES)
 
 

@@ -52,7 +52,7 @@ def collapse_runs(
         return rule.collapse(one_per_position(parted, keys, position, prefer), [PART, *keys]).drop(PART)
 
     def sliced(hot_rows: DataFrame) -> DataFrame:
-        slices = slice_series(hot_rows, keys, position, hot.slices, prefer)
+        slices = slice_series(hot_rows, keys, position, hot, prefer)
         local = materialize(collapse(slices.repartitionById(hot.slices, PART)))
         at_edge = F.col(IS_FIRST) | F.isnull(NEXT)
         return local.where(~at_edge).unionByName(rule.join_edges(local.where(at_edge), keys))

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from tablewatch.functions.identity import key_hash
 from tablewatch.functions.times import time_as_number
 from tablewatch.operators.keyed import greatest_row
+from tablewatch.operators.skew import HotGroups
 
 PART = "_part"
 
+_DRAWS_PER_SLICE = 100
+
 
 def whole_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Make each series one part. Its number is the key's hash, which lets a sort skip most comparisons of text."""
@@ -24,16 +27,15 @@ def whole_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def slice_series(
-    rows: DataFrame, keys: Sequence[str], position: str, slices: int, prefer: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], position: str, hot: HotGroups, prefer: Sequence[str] = ()
 ) -> DataFrame:
-    """Cut series into at most ``slices`` parts, numbered from 0 along a position that is a time or a number.
+    """Cut the hot series into at most ``hot.slices`` parts, numbered from 0 along a time or a number.
 
     The cuts are quantiles, so a burst is divided as finely as a quiet period. Quantiles that coincide reveal a pile
     of rows at one position, which no cut can divide; each key's pile is then first reduced to its greatest row.
     """
     place = time_as_number(position, rows.schema[position].dataType).cast("double")
-    shares = [index / slices for index in range(slices + 1)]
-    quantiles = rows.select(place.alias("_place")).approxQuantile("_place", shares, 0.1 / slices)
+    quantiles = _estimate_quantiles(rows.select(place.alias("_place")), hot)
     if len(set(quantiles)) < len(quantiles):
         rows = greatest_row(rows, [*keys, position], prefer)
     cuts = sorted(set(quantiles[1:-1]))
@@ -53,3 +55,10 @@ def one_per_position(rows: DataFrame, keys: Sequence[str], position: str, prefer
     greatest_first = Window.partitionBy(PART, *keys).orderBy(position, *map(F.desc, ranking))
     is_tie = F.equal_null(position, F.lag(position).over(greatest_first))
     return rows.withColumn("_tie", is_tie).where(~F.col("_tie")).drop("_tie")
+
+
+def _estimate_quantiles(places: DataFrame, hot: HotGroups) -> list[float]:
+    """Like Spark's own range partitioner, this looks at a bounded draw. Any cuts give the same, complete result."""
+    drawn = places.sample(min(1.0, _DRAWS_PER_SLICE * hot.slices / hot.row_count), seed=0)
+    shares = [index / hot.slices for index in range(hot.slices + 1)]
+    return drawn.approxQuantile("_place", shares, 0.1 / hot.slices)

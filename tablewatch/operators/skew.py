@@ -37,11 +37,12 @@ class Measure(NamedTuple):
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The hashes of the hot keys and the number of slices that their rows need."""
+    """The hashes of the hot keys, how many rows they hold together and how many slices those need."""
 
-    keys: Sequence[str]
-    hashes: Sequence[int]
-    slices: int
+    keys: Sequence[str] = ()
+    hashes: Sequence[int] = ()
+    row_count: int = 0
+    slices: int = 0
 
     @property
     def is_hot(self) -> Column:
@@ -57,7 +58,7 @@ class HotGroups:
         return plain(rows.where(~self.is_hot)).unionByName(spread(rows.where(self.is_hot)))
 
 
-NO_HOT_GROUPS = HotGroups((), (), 0)
+NO_HOT_GROUPS = HotGroups()
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
@@ -70,11 +71,14 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> HotGroups:
     min_rows = int(conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
     max_slices = _SLICES_PER_TASK * int(conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.select(key_hash(keys).alias("hash")).rollup("hash").count()
-    largest = dict(sizes.where(F.col("count") > min_rows).orderBy(F.desc("count")).take(max_slices + 1))
+    candidates = sizes.where(F.col("count") > min_rows).orderBy(F.desc("count")).limit(max_slices + 1)
+    # Gathered by an aggregate, so that the partitions' candidates are merged on an executor.
+    largest = dict(candidates.agg(F.collect_list(F.struct("hash", "count"))).first()[0])
     total = largest.pop(None, 0)
     hot = {digest: size for digest, size in largest.items() if size * max_slices > total}
-    wanted_slices = math.ceil(_SLICES_PER_TASK * sum(hot.values()) / max(min_rows, 1))
-    return HotGroups(tuple(keys), tuple(hot), min(wanted_slices, max_slices))
+    hot_rows = sum(hot.values())
+    slices = min(math.ceil(_SLICES_PER_TASK * hot_rows / max(min_rows, 1)), max_slices)
+    return HotGroups(tuple(keys), tuple(hot), hot_rows, slices)
 
 
 def look_up(
@@ -95,7 +99,7 @@ def look_up(
 
 
 def look_up_narrow(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """``look_up`` against a materialized frame of a few fixed-width columns, whose row count bounds its size.
+    """``look_up`` against a frame that is cheap to count and so narrow that its row count bounds its size.
 
     Up to ``spark.tablewatch.maxBroadcastRows`` all of it is broadcast, so that no row is shuffled.
     """

@@ -14,6 +14,7 @@ from tablewatch.operators.keyed import sort_by
 from tablewatch.schemas import (
     ANALYZED_AT,
     BATCH_ID,
+    CURRENT_COLUMNS,
     NAME_LENGTH,
     NAMES,
     OBSERVED_AT,
@@ -78,7 +79,7 @@ def stamp_analyzed_at(df: DataFrame, time_col: str | None = None, now: datetime
 def stage_log_rows(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Cast and rename log rows of any number of batches; each is stamped with its own time."""
     normalized = normalize_columns(log, keep=[OBSERVED_AT, *keep])
-    return stamp_analyzed_at(normalized, OBSERVED_AT).drop(OBSERVED_AT)
+    return stamp_analyzed_at(normalized, OBSERVED_AT).select(*CURRENT_COLUMNS, *keep)
 
 
 def stage_table_info(

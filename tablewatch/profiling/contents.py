@@ -1,18 +1,19 @@
 """Statistics measured from a table's rows. Each is an aggregate that reads only the columns it needs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from tablewatch.functions.columns import quoted
-from tablewatch.functions.numbers import rounded_ratio
+from tablewatch.functions.numbers import rounded_ratio, sum_or_zero
 from tablewatch.functions.sketches import distinct_estimate, distinct_sketch
 from tablewatch.schemas import LOG_COLUMNS
 
 # A frequent-items sketch of this size miscounts a value by under 0.1 percent of the rows.
 _TRACKED_VALUES = 4096
+_PARTITIONS_PER_BLOCK = 256
 
 
 def profile_rows(df: DataFrame, deleted: Column | str | None = None) -> DataFrame:
@@ -53,33 +54,51 @@ def profile_row_skew(df: DataFrame, dist_key: str, buckets: int = 8, bucket_expr
 
 def column_cardinality(df: DataFrame) -> DataFrame:
     """Per column, from one scan: the exact row and null counts and an estimate of the distinct values."""
-    per_column = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(quoted(name))).alias("null_count"),
-            distinct_estimate(distinct_sketch(quoted(name))).alias("approx_distinct"),
+
+    def summary(value: Column) -> Column:
+        return F.struct(F.count_if(value.isNull()).alias("nulls"), distinct_sketch(value).alias("sketch"))
+
+    # An empty table has no blocks, but still has its columns.
+    names = df.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(df.columns)).alias("column_name"))
+    return (
+        union_all([_block_summaries(df, df.columns, summary), names])
+        .groupBy("column_name")
+        .agg(
+            sum_or_zero("rows").alias("row_count"),
+            sum_or_zero("summary.nulls").alias("null_count"),
+            distinct_estimate(F.hll_union_agg("summary.sketch")).alias("approx_distinct"),
         )
-        for name in df.columns
-    ]
-    return df.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
+    )
 
 
 def heavy_keys(df: DataFrame, columns: Sequence[str], min_share: float = 0.015) -> DataFrame:
     """Per column, the values, null included, that hold about ``min_share`` of the rows or more.
 
-    One scan fills a fixed-size sketch per column, so nothing is shuffled that grows with the number of values.
+    One scan fills fixed-size sketches, so nothing is shuffled that grows with the number of distinct values.
     """
-    room = min(int(2 / min_share), _TRACKED_VALUES)
+    tracked, reported = F.lit(_TRACKED_VALUES), F.lit(min(int(2 / min_share), _TRACKED_VALUES))
 
-    def frequent(name: str) -> Column:
-        text = F.col(quoted(name)).cast("string")
-        sketched = F.call_function("approx_top_k", text, F.lit(room), F.lit(_TRACKED_VALUES))
-        return F.struct(F.lit(name).alias("column_name"), sketched.alias("frequent"))
+    def summary(value: Column) -> Column:
+        return F.call_function("approx_top_k_accumulate", value.cast("string"), tracked)
 
-    sketches = df.agg(F.array(*map(frequent, columns)).alias("columns"), F.count("*").alias("total_rows"))
+    merged = F.call_function("approx_top_k_combine", F.col("summary"), tracked)
+    frequent = F.call_function("approx_top_k_estimate", merged, reported)
     return (
-        sketches.select(F.inline("columns"), "total_rows")
+        _block_summaries(df, columns, summary)
+        .groupBy("column_name")
+        .agg(frequent.alias("frequent"), F.sum("rows").alias("total_rows"))
         .select("column_name", F.inline("frequent").alias("key_value", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= F.col("total_rows") * min_share)
     )
+
+
+def _block_summaries(df: DataFrame, columns: Sequence[str], summary: Callable[[Column], Column]) -> DataFrame:
+    """``column_name``, ``summary`` and ``rows`` for each column and block of input partitions.
+
+    A plain global aggregate would send the sketches of every partition of a huge table to a single task.
+    """
+    summaries = [
+        F.struct(F.lit(name).alias("column_name"), summary(F.col(quoted(name))).alias("summary")) for name in columns
+    ]
+    blocks = df.groupBy(F.floor(F.spark_partition_id() / _PARTITIONS_PER_BLOCK))
+    return blocks.agg(F.array(*summaries).alias("all"), F.count("*").alias("rows")).select(F.inline("all"), "rows")

@@ -13,6 +13,7 @@ from tablewatch.functions.numbers import rounded_percent, sum_or_zero, wide
 from tablewatch.functions.times import time_as_number
 from tablewatch.kernels.descents import summarize_stretches
 from tablewatch.operators.running import with_row_number
+from tablewatch.operators.skew import look_up_narrow
 from tablewatch.schemas import LOG_COLUMNS
 from tablewatch.workspace import materialize
 
@@ -79,7 +80,8 @@ def with_stored_place(df: DataFrame) -> DataFrame:
     # Spark names a file after its task and then its turn in that task, with as many digits as they need.
     written_order = [F.regexp_extract("_file", r"^part-(\d+)", 1).cast("long"), F.length("_file"), "_file"]
     files = with_row_number(materialize(rows.select("_file").distinct()), [], written_order, "file_no")
-    return rows.join(files, "_file").select(*df.columns, F.col("file_no").cast("int"), "row_no")
+    numbered = look_up_narrow(rows, files, ["_file"], "inner")
+    return numbered.select(*df.columns, F.col("file_no").cast("int"), "row_no")
 
 
 def _keys_in_place(df: DataFrame, sort_key: str, position: Position | None) -> DataFrame:

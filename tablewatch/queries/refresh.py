@@ -12,7 +12,7 @@ from tablewatch.plans.store import Store
 from tablewatch.queries.inputs import allow_list, empty_store, load, stored_state
 from tablewatch.schemas import BATCH_ID, NAMES, TRACKED
 
-LIVE_READ_AT = datetime(2025, 4, 30, 6)
+REFRESH_AT = datetime(2025, 4, 30, 6)
 SNAPSHOT_AT = datetime(2025, 3, 3, 3)
 
 
@@ -21,7 +21,7 @@ def stage_replay_batch(spark: SparkSession, data_dir: str, batch_id: str | None
     return _stage_batch(spark, data_dir, empty_store(spark), batch_id)
 
 
-def stage_live_stats(spark: SparkSession, data_dir: str, now: datetime | None = LIVE_READ_AT) -> DataFrame:
+def stage_live_stats(spark: SparkSession, data_dir: str, now: datetime | None = REFRESH_AT) -> DataFrame:
     """The staging table for the live view, stamped with the run time."""
     return stage(load(spark, data_dir, "stats_live"), empty_store(spark), allow_list(spark, data_dir), now=now)
 
@@ -32,7 +32,7 @@ def refresh_current_from_batch(spark: SparkSession, data_dir: str, batch_id: str
     return upsert_current(_stage_batch(spark, data_dir, store, batch_id), store)
 
 
-def refresh_current_live(spark: SparkSession, data_dir: str, now: datetime | None = LIVE_READ_AT) -> DataFrame:
+def refresh_current_live(spark: SparkSession, data_dir: str, now: datetime | None = REFRESH_AT) -> DataFrame:
     """The stored current table after upserting the live view."""
     store = stored_state(spark, data_dir)
     staged = stage(load(spark, data_dir, "stats_live"), store, allow_list(spark, data_dir), now=now)
@@ -44,12 +44,23 @@ def snapshot_history(spark: SparkSession, data_dir: str, now: datetime | None =
     return snapshot(spark, stored_state(spark, data_dir), now)
 
 
-def refresh_history_live(spark: SparkSession, data_dir: str, now: datetime | None = LIVE_READ_AT) -> DataFrame:
+def refresh_history_live(spark: SparkSession, data_dir: str, now: datetime | None = REFRESH_AT) -> DataFrame:
     """The stored history after a whole run on the live view."""
     live = load(spark, data_dir, "stats_live")
     return refresh(live, stored_state(spark, data_dir), allow_list(spark, data_dir), now=now)
 
 
+def refresh_history_from_batch(
+    spark: SparkSession, data_dir: str, batch_id: str | None = None, now: datetime | None = REFRESH_AT
+) -> DataFrame:
+    """The stored history after a whole run on one logged batch, by default the largest.
+
+    Unlike in a replay, the new versions start at the run time.
+    """
+    log, store = load(spark, data_dir, "stats_log"), stored_state(spark, data_dir)
+    return refresh(log, store, allow_list(spark, data_dir), "replay", _chosen_batch(log, batch_id), now)
+
+
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a snapshot would do with each staged live row: 'insert', 'update' or leave it 'unchanged'."""
     staged = stage_table_info(load(spark, data_dir, "stats_live"), allow_list(spark, data_dir), "live")
@@ -59,12 +70,13 @@ def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stage_batch(spark: SparkSession, data_dir: str, store: Store, batch_id: str | None) -> DataFrame:
     log = load(spark, data_dir, "stats_log")
-    chosen = _largest_batch(log) if batch_id is None else batch_id
-    return stage(log, store, allow_list(spark, data_dir), "replay", chosen)
+    return stage(log, store, allow_list(spark, data_dir), "replay", _chosen_batch(log, batch_id))
 
 
-def _largest_batch(log: DataFrame) -> str:
-    """The id of the batch with most rows. A log without batches gets an arbitrary id, which selects nothing."""
+def _chosen_batch(log: DataFrame, batch_id: str | None) -> str:
+    """The given id, or that of the batch with most rows. For a log without batches any id selects nothing."""
+    if batch_id is not None:
+        return batch_id
     sizes = log.where(F.isnotnull(BATCH_ID)).groupBy(BATCH_ID).count()
     largest = sizes.orderBy(F.desc("count"), F.desc(BATCH_ID)).first()
     return str(largest[BATCH_ID] if largest else 0)

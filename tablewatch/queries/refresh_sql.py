@@ -13,7 +13,7 @@ from tablewatch.queries.shared_sql import (
     upserted,
 )
 
-_LIVE_READ_AT = "TIMESTAMP '2025-04-30 06:00:00'"
+_REFRESH_AT = "TIMESTAMP '2025-04-30 06:00:00'"
 
 STAGED_LARGEST_BATCH = f"""
 SELECT {staged()}
@@ -23,7 +23,7 @@ WHERE {IS_MONITORED} AND batch_id = (
 )
 """
 
-STAGED_LIVE_VIEW = f"SELECT {staged(_LIVE_READ_AT)} FROM stats_live WHERE {IS_MONITORED}"
+STAGED_LIVE_VIEW = f"SELECT {staged(_REFRESH_AT)} FROM stats_live WHERE {IS_MONITORED}"
 
 
 def _current_after(staging: str) -> str:
@@ -62,7 +62,9 @@ CURRENT_AFTER_LIVE_VIEW = _current_after(STAGED_LIVE_VIEW)
 
 HISTORY_AFTER_SNAPSHOT = _history_after("SELECT * FROM stored_current", "TIMESTAMP '2025-03-03 03:00:00'")
 
-HISTORY_AFTER_LIVE_RUN = _history_after(CURRENT_AFTER_LIVE_VIEW, _LIVE_READ_AT)
+HISTORY_AFTER_LIVE_RUN = _history_after(CURRENT_AFTER_LIVE_VIEW, _REFRESH_AT)
+
+HISTORY_AFTER_BATCH_RUN = _history_after(CURRENT_AFTER_LARGEST_BATCH, _REFRESH_AT)
 
 CHANGE_TYPES = f"""
 WITH open_versions AS (SELECT * FROM stored_history WHERE valid_to IS NULL)

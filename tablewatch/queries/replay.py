@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch.operators.batches import batch_marks
-from tablewatch.operators.current import MARK
+from tablewatch.operators.current import MARK, dedupe_keys
 from tablewatch.operators.keyed import join_on_keys
+from tablewatch.operators.replay import accepted_rows
 from tablewatch.plans import replay
 from tablewatch.queries.inputs import allow_list, empty_store, load, stored_state
-from tablewatch.schemas import ANALYZED_AT, NAMES, OBSERVED_AT
+from tablewatch.schemas import ANALYZED_AT, BATCH_ID, NAMES, OBSERVED_AT
 
 
 def discover_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +22,12 @@ def discover_pending_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.discover_batches(load(spark, data_dir, "stats_log"), stored_state(spark, data_dir))
 
 
+def pending_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of a catch-up: the staged rows that it would apply, one per table and batch."""
+    log, current = load(spark, data_dir, "stats_log"), load(spark, data_dir, "stored_current")
+    return dedupe_keys(accepted_rows(log, current, allow_list(spark, data_dir)), [*NAMES, BATCH_ID], ANALYZED_AT)
+
+
 def backfill_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current table after replaying the whole log from nothing."""
     log = load(spark, data_dir, "stats_log")

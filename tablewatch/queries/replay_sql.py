@@ -17,6 +17,7 @@ from tablewatch.queries.shared_sql import (
 _NO_MARK = "NULL::TIMESTAMP"
 _STORED_MARK = "(SELECT max(last_analyzed_at) FROM stored_current)"
 _IN_TIME_ORDER = f"PARTITION BY {NAMES} ORDER BY last_analyzed_at"
+_PER_BATCH = f"{NAMES}, batch_id"
 _LATEST_FIRST = f"last_analyzed_at, {CURRENT}"
 
 
@@ -33,7 +34,7 @@ batches AS (
     WINDOW in_turn AS (ORDER BY min(observed_at), batch_id)
 ),
 accepted AS (
-    SELECT {staged()}, batch_no
+    SELECT {staged()}, batch_id
     FROM pending JOIN batches USING (batch_id)
     WHERE {IS_MONITORED} AND observed_at > coalesce(mark, '-infinity')
 )"""
@@ -53,11 +54,13 @@ WITH {replay_steps(_STORED_MARK)}
 SELECT batch_id, first_observed_at, batch_no, {_STORED_MARK} AS high_water_mark FROM batches
 """
 
+PENDING_OBSERVATIONS = f"WITH {replay_steps(_STORED_MARK)} FROM accepted {keep_greatest(_PER_BATCH, _LATEST_FIRST)}"
+
 BACKFILLED_CURRENT = f"WITH {replay_steps()} SELECT {CURRENT} FROM accepted {keep_greatest(NAMES, _LATEST_FIRST)}"
 
 BACKFILLED_HISTORY = f"""
 WITH {replay_steps()}
-{_versions(f"SELECT * FROM accepted {keep_greatest(f'{NAMES}, batch_no', _LATEST_FIRST)}")}
+{_versions(f"SELECT * FROM accepted {keep_greatest(_PER_BATCH, _LATEST_FIRST)}")}
 """
 
 CAUGHT_UP_CURRENT = f"WITH {replay_steps(_STORED_MARK)} {upserted('accepted')}"
@@ -65,8 +68,8 @@ CAUGHT_UP_CURRENT = f"WITH {replay_steps(_STORED_MARK)} {upserted('accepted')}"
 CAUGHT_UP_HISTORY = f"""
 WITH {replay_steps(_STORED_MARK)},
 kept AS (
-    SELECT * FROM (SELECT * FROM accepted UNION ALL SELECT *, 0 FROM stored_current WHERE last_analyzed_at IS NOT NULL)
-    {keep_greatest(f"{NAMES}, batch_no", _LATEST_FIRST)}
+    SELECT * FROM (FROM accepted UNION ALL SELECT *, NULL FROM stored_current WHERE last_analyzed_at IS NOT NULL)
+    {keep_greatest(_PER_BATCH, _LATEST_FIRST)}
 ),
 due AS (
     SELECT * FROM kept

@@ -36,9 +36,10 @@ def storage_rollup(live: DataFrame, listed: DataFrame) -> DataFrame:
     A schema that is in several groups counts in each of them, but once in the total.
     """
     schemas = (
-        table_sizes(live.join(listed, "schema_name", "left_semi"))
+        table_sizes(live)
         .groupBy("database_name", "schema_name")
         .agg(F.count("*").alias("table_count"), F.sum("size_mb").alias("total_size_mb"))
+        .join(listed, "schema_name", "left_semi")
     )
     sums = [sum_or_zero(name).alias(name) for name in ("table_count", "total_size_mb")]
     levels = ["group_name", "database_name", "schema_name"]

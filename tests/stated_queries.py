@@ -39,9 +39,11 @@ STATED = {
     refresh.refresh_current_live: refresh_sql.CURRENT_AFTER_LIVE_VIEW,
     refresh.snapshot_history: refresh_sql.HISTORY_AFTER_SNAPSHOT,
     refresh.refresh_history_live: refresh_sql.HISTORY_AFTER_LIVE_RUN,
+    refresh.refresh_history_from_batch: refresh_sql.HISTORY_AFTER_BATCH_RUN,
     refresh.classify_changes: refresh_sql.CHANGE_TYPES,
     replay.discover_all_batches: replay_sql.ALL_BATCHES,
     replay.discover_pending_batches: replay_sql.PENDING_BATCHES,
+    replay.pending_observations: replay_sql.PENDING_OBSERVATIONS,
     replay.backfill_current: replay_sql.BACKFILLED_CURRENT,
     replay.backfill_history: replay_sql.BACKFILLED_HISTORY,
     replay.catch_up_current: replay_sql.CAUGHT_UP_CURRENT,

@@ -22,11 +22,14 @@ def test_a_store_stays_sound_through_all_commands(spark, store, sample_dir):
     run("refresh", *live, "--now", "2025-05-02", allow_list="monitored_schemas")
     run("profile", "--now", "2025-05-03", specs="table_specs", files="data_files")
     run("catch-up", allow_list="monitored_schemas")
+    run("profile", "--now", "2025-05-04", specs="table_specs", files="data_files")
+    run("refresh-batch", "--batch-id", "1746316800", "--now", "2025-05-05", allow_list="monitored_schemas")
     run("upkeep", "--archive-until", "2025-05-02")
 
     stored = (store.current, store.history, store.archive)
     current, history, archive = (spark.table(table.qualified_name) for table in stored)
     assert open_versions(history).selectExpr("max(valid_from)").first()[0] == datetime(2025, 5, 3)
+    assert current.selectExpr("max(last_analyzed_at)").first()[0] == datetime(2025, 5, 4)
     assert not archive.isEmpty()
     assert integrity_faults(history.unionByName(archive)).isEmpty()
     assert disagreements(current, history).isEmpty()

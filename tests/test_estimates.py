@@ -4,6 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from tablewatch.profiling.contents import column_cardinality, heavy_keys
 from tablewatch.queries import growth, growth_sql, profiles, profiles_sql
 from tests.compare import duck_tables
 
@@ -54,3 +55,12 @@ def test_heavy_keys(spark, data_dir):
     for key, row in found.items():
         assert counts[key] >= 0.01 * total and row.total_rows == total
         assert row.approx_rows == pytest.approx(counts[key], abs=0.005 * total)
+
+
+def test_sketches_merge_over_several_blocks_of_partitions(spark):
+    values = "CASE id % 10 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS value"
+    rows = spark.range(30_000, numPartitions=300).selectExpr(values, "CAST(NULL AS STRING) AS nothing")
+    expected = {"value": (30_000, 3000, near(24_001)), "nothing": (30_000, 30_000, 0)}
+    assert {row[0]: row[1:] for row in column_cardinality(rows).collect()} == expected
+    heavy = {row[:2]: row.approx_rows for row in heavy_keys(rows, rows.columns).collect()}
+    assert heavy == pytest.approx({("value", None): 3000, ("value", "-1"): 3000, ("nothing", None): 30_000}, abs=150)

@@ -12,8 +12,9 @@ from tablewatch.operators.batches import batch_marks, pending_rows
 from tablewatch.operators.history import open_versions
 from tablewatch.operators.keyed import sort_by
 from tablewatch.operators.replay import replay_batches
+from tablewatch.operators.running import with_row_number
 from tablewatch.operators.series import PART, slice_series
-from tablewatch.operators.skew import HOT_ROWS_SETTING, find_hot_groups, look_up
+from tablewatch.operators.skew import HOT_ROWS_SETTING, HotGroups, find_hot_groups, look_up
 from tablewatch.operators.staging import stage_table_info
 from tablewatch.queries.inputs import load
 from tablewatch.reports.storage import largest_tables
@@ -21,6 +22,7 @@ from tablewatch.schemas import NAMES
 from tablewatch.sources.history_table import write_history
 from tablewatch.sources.log_table import append_observations, scan_log
 from tests.builders import GROUPS, at, history_of, log_of, observation, version
+from tests.compare import assert_same_rows
 
 
 def plan_of(df):
@@ -55,10 +57,11 @@ def test_only_groups_above_both_limits_are_hot(spark, configure):
 
 def test_a_burst_and_a_pile_of_copies_are_both_cut_into_small_slices(spark):
     rows = spark.range(8000).select(F.lit("hot").alias("key"), "id")
+    hot = HotGroups(row_count=8000, slices=16)
     burst = rows.withColumn("time", F.when(F.col("id") < 10, -F.col("id") * 10**12).otherwise(F.col("id")))
-    assert largest_share(slice_series(burst, ["key"], "time", 16), F.col(PART)) < 0.1
+    assert largest_share(slice_series(burst, ["key"], "time", hot), F.col(PART)) < 0.1
     pile = rows.withColumn("time", F.greatest("id", F.lit(4000)))
-    assert largest_share(slice_series(pile, ["key"], "time", 16), F.col(PART)) < 0.2
+    assert largest_share(slice_series(pile, ["key"], "time", hot), F.col(PART)) < 0.2
 
 
 def test_a_lookup_leaves_hot_rows_spread_out(spark, as_if_large, configure):
@@ -118,3 +121,12 @@ def test_open_versions_are_read_from_the_newest_increment_alone(spark, store):
     write_history(history_of(spark, [*past, version("a", 20, None)]), store.history, NAMES)
     changed = history_of(spark, [version("a", 20, 21), version("a", 21, None)])
     assert rows_scanned(open_versions(write_history(changed, store.history, NAMES, increment=True))) == 2
+
+
+def test_row_numbers_survive_the_loss_of_all_shuffle_output(spark, as_if_large):
+    numbered = with_row_number(skewed_rows(spark).repartition(5), [], ["id"], "place").select("id", "place")
+    expected = [(place, place + 1) for place in range(9000)]
+    assert_same_rows(numbered, expected)
+    environment = spark.sparkContext._jsc.env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(numbered, expected)
