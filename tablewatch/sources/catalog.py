@@ -37,9 +37,8 @@ def point_table(spark: SparkSession, name: str, schema: StructType, location: st
             spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
             return
         drop_table(spark, name)
-    columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
     spark.sql(
-        f"CREATE TABLE {name} ({columns}) USING parquet "
+        f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
         f"OPTIONS (recursiveFileLookup 'true') LOCATION {_literal(location)}"
     )
 

@@ -63,8 +63,8 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def store(tmp_path: Path) -> Store:
-    """An empty store."""
-    return Store(str(tmp_path / "store"), f"test_{uuid.uuid4().hex}")
+    """An empty store, in a folder whose name needs quoting in SQL and escaping in a URI."""
+    return Store(str(tmp_path / "team's 100% store"), f"test_{uuid.uuid4().hex}")
 
 
 @pytest.fixture
