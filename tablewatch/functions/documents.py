@@ -5,7 +5,7 @@ parsed as the first element of an array whose second element seals it with the t
 in second place only if the text was exactly one JSON value.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,21 +20,30 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 def parse_object(text: ColumnOrName, fields: Iterable[str]) -> Column:
     """The declared fields of a JSON object as a struct of variants; null unless the text is one object.
 
-    Variants keep each value's JSON type, so a caller can tell the number 5 from the string "5".
+    Variants keep each value's JSON type, so a caller can tell the number 5 from the string "5". Of a field that
+    repeats, the last value counts.
     """
     schema = StructType([*(StructField(name, VariantType()) for name in fields), StructField(_SEAL, LongType())])
     pair = F.from_json(_sealed(text), ArrayType(schema), _STANDARD_JSON)
     return _once(pair, lambda parsed: F.when(F.get(parsed, 1)[_SEAL] == F.xxhash64(text), F.get(parsed, 0)))
 
 
-def parse_array(text: ColumnOrName) -> Column:
-    """The elements of a JSON array as variants; null unless the text is one array."""
+def parse_objects(text: ColumnOrName, fields: Sequence[str]) -> Column:
+    """``parse_object`` for each element of a JSON array; null unless the text is one array."""
+    element_type = StructType([StructField(name, VariantType()) for name in fields])
 
-    def unseal(parsed: Column) -> Column:
-        whole = F.try_variant_get(parsed, f"$[1].{_SEAL}", "long") == F.xxhash64(text)
-        return F.when(whole, F.try_variant_get(parsed, "$[0]", "array<variant>"))
+    def from_variant(parsed: Column) -> Column:
+        whole = F.to_json(F.try_variant_get(parsed, "$[1]", "variant")) == _seal(text)
+        return F.when(whole, F.try_variant_get(parsed, "$[0]", f"array<struct<{element_type.toDDL()}>>"))
 
-    return _once(F.try_parse_json(_sealed(text)), unseal)
+    def from_texts(parsed: Column) -> Column:
+        elements = F.from_json(F.when(F.get(parsed, 1) == _seal(text), F.get(parsed, 0)), "array<string>")
+        return F.transform(elements, lambda element: parse_object(element, fields).dropFields(_SEAL))
+
+    # The variant parser refuses a text in which a field repeats; that is taken apart element by element instead.
+    piecewise = _once(F.from_json(_sealed(text), "array<string>", _STANDARD_JSON), from_texts)
+    at_once = F.try_parse_json(_sealed(text))
+    return _once(at_once, lambda parsed: F.when(parsed.isNull(), piecewise).otherwise(from_variant(parsed)))
 
 
 def is_present(value: Column) -> Column:
@@ -52,10 +61,14 @@ def json_number(value: Column) -> Column:
     return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value)
 
 
+def _seal(text: ColumnOrName) -> Column:
+    return F.to_json(F.struct(F.xxhash64(text).alias(_SEAL)))
+
+
 def _sealed(text: ColumnOrName) -> Column:
-    return F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    return F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
 
 
-def _once(value: Column, use) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Bind a costly value to a lambda variable, so that ``use`` can read it twice while it is computed once."""
     return F.get(F.transform(F.array(value), use), 0)

@@ -11,7 +11,7 @@ from tablewatch.operators.keyed import union_all
 from tablewatch.operators.staging import AllowList
 from tablewatch.plans.store import Store
 from tablewatch.sources.allow_list import read_allow_list
-from tablewatch.sources.parquet import read_declared
+from tablewatch.sources.parquet import read_declared, scan_observations
 from tablewatch.streaming.deliveries import read_stream
 from tablewatch.workspace import scratch_folder
 
@@ -36,6 +36,8 @@ def table_path(data_dir: str, name: str) -> str:
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder: one of ours by its declared columns, any other as it is stored."""
     path = table_path(data_dir, name)
+    if name == "stats_log":
+        return scan_observations(spark, path)
     return read_declared(spark, path, DECLARED_TABLES[name]) if name in DECLARED_TABLES else spark.read.parquet(path)
 
 

@@ -29,5 +29,5 @@ def history_with_deadband(spark: SparkSession, data_dir: str, percent: int = 10)
 
 
 def vacuum_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vacuum that the log shows, with the storage and rows that it gave back, to judge whether vacuums pay."""
+    """Each vacuum that the log shows, with the storage and rows that it gave back, to see whether vacuums pay."""
     return timelines.vacuums(load(spark, data_dir, "stats_log"))

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.functions.documents import json_string, parse_array
+from tablewatch.functions.documents import json_string, parse_objects
 from tablewatch.schemas import NAMES
 
 # The JSON fields of an entry, in the order of the three names.
@@ -35,15 +35,13 @@ def read_manifest_files(spark: SparkSession, path: str) -> DataFrame:
 
 def manifest_entries(files: DataFrame) -> DataFrame:
     """One row per entry of each readable manifest, numbered from 1. A name that is no JSON string is null."""
-    entries = files.select("manifest_id", F.posexplode(parse_array("json_text")).alias("place", "entry"))
-    names = [
-        json_string(F.try_variant_get("entry", f"$.{field}", "variant")).alias(name)
-        for field, name in zip(_FIELDS, NAMES)
-    ]
+    entries = files.select("manifest_id", F.posexplode(parse_objects("json_text", _FIELDS)).alias("place", "entry"))
+    names = [json_string(F.col("entry")[field]).alias(name) for field, name in zip(_FIELDS, NAMES)]
     return entries.select("manifest_id", (F.col("place") + 1).alias("entry_no"), *names)
 
 
 def unreadable_manifests(files: DataFrame) -> DataFrame:
     """The manifests that yield no entries because their text is absent or is not one JSON array."""
     problem = F.when(F.isnull("json_text"), "no_text").otherwise("not_a_json_array")
-    return files.where(parse_array("json_text").isNull()).select("manifest_id", "file_name", problem.alias("problem"))
+    unreadable = files.where(parse_objects("json_text", _FIELDS).isNull())
+    return unreadable.select("manifest_id", "file_name", problem.alias("problem"))

@@ -62,6 +62,14 @@ def test_a_manifest_comes_from_files_or_from_triples(spark, tmp_path):
     assert_same_rows(read_manifest(spark, triples).drop("manifest_id"), expected)
 
 
+def test_a_repeated_field_spoils_no_entry_and_quoted_json_makes_none(spark, store):
+    entry = '{"database": "shop", "schema": "sales", "table": "old", "table": "new"}'
+    texts = [f"[7, {entry}, null]", json.dumps([entry]), json.dumps(f"[{entry}]"), f"[{entry}] x", entry]
+    files = [{"manifest_id": place, "json_text": text} for place, text in enumerate(texts)]
+    entries = load_manifests(frame(spark, MANIFEST_FILE_COLUMNS, files), store)
+    assert_same_rows(entries, [(0, 2, "shop", "sales", "new")])
+
+
 def test_unreadable_manifests_are_reported(spark, store, caplog):
     texts = ["[]", None, "{}", "[] []", "[],[]", "[{'database': 'shop'}]"]
     files = [{"manifest_id": place, "json_text": text} for place, text in enumerate(texts)]
@@ -90,6 +98,7 @@ def test_each_kind_of_bad_line_gets_its_reason(spark):
         payload().replace("table_name", "TABLE_NAME"): "incomplete_name",
         payload(observed_at=None): "no_time",
         payload(table_name=" ", encoded="\U0001f4e6" * 15, size_mb=2**63 - 1, unknown={"a": [1]}): None,
+        payload(size_mb=1).replace("{", '{"size_mb": "n/a", '): None,
         f" {payload(_seal='text')}\n": None,
     }
     assert dict(check_lines(inbox(spark, reasons)).select("payload", "reason").collect()) == reasons
