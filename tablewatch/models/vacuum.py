@@ -19,6 +19,8 @@ _RIDGE = 1e-4
 _COEFFICIENT_DIGITS = 4
 # Keeps the logarithm finite for a table that never drifts.
 _LEAST_DRIFT = 0.1
+# A rise of more than this many times the room left says nothing further.
+_AMPLE = 2
 
 
 def vacuum_risk(log: DataFrame, cutoff: date, horizon_days: int = 7, threshold: float = BADLY_UNSORTED) -> DataFrame:
@@ -56,17 +58,17 @@ def _examples(daily: DataFrame, horizon_days: int, threshold: float) -> DataFram
     usual_drift = F.sum(rise).over(so_far) / days * horizon_days
     recent_drift = F.sum(rise).over(so_far.rangeBetween(1 - horizon_days, 0))
     early_vacuums = F.count_if((step < -level) & (level - step < threshold)).over(so_far)
-    features = [
-        F.log(headroom),
-        F.log(usual_drift + _LEAST_DRIFT),
-        F.log(recent_drift + _LEAST_DRIFT),
-        F.least(usual_drift / headroom, F.lit(2)),
-        F.least(F.max(rise).over(so_far) / headroom, F.lit(2)),
-        F.count_if(step > 0).over(so_far) / days,
-        F.sqrt(early_vacuums / days),
-        F.max(level).over(so_far) >= threshold,
-        1 / F.sqrt(days),
-    ]
+    features = {
+        "room left": F.log(headroom),
+        "usual drift": F.log(usual_drift + _LEAST_DRIFT),
+        "recent drift": F.log(recent_drift + _LEAST_DRIFT),
+        "usual drift over room": F.least(F.try_divide(usual_drift, headroom), F.lit(_AMPLE)),
+        "largest jump over room": F.least(F.try_divide(F.max(rise).over(so_far), headroom), F.lit(_AMPLE)),
+        "share of days with a rise": F.count_if(step > 0).over(so_far) / days,
+        "rate of vacuums in good time": F.sqrt(early_vacuums / days),
+        "was badly unsorted before": F.max(level).over(so_far) >= threshold,
+        "youth": 1 / F.sqrt(days),
+    }
     reaches = F.max(level).over(so_far.rangeBetween(1, horizon_days)) >= threshold
     return (
         daily.withColumns({"day_no": F.unix_date("day"), "level": F.col("unsorted").cast("double")})
@@ -75,7 +77,7 @@ def _examples(daily: DataFrame, horizon_days: int, threshold: float) -> DataFram
             *NAMES,
             "day",
             "unsorted",
-            F.array(*(feature.cast("double") for feature in features)).alias("inputs"),
+            F.array(*(feature.cast("double") for feature in features.values())).alias("inputs"),
             F.when(reaches, 1.0).otherwise(0.0).alias("label"),
         )
     )

@@ -1,4 +1,4 @@
-"""A Spark session suited to the jobs. The library works with any session; these settings only save time."""
+"""A Spark session suited to the jobs. The library works with any session; these settings only save time and space."""
 
 from collections.abc import Mapping
 
@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With isolation each stream has its own class loader and cannot reuse compiled classes at all.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Lets Spark remove the checkpoints of frames that are no longer used, which a running stream keeps making.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -1,7 +1,7 @@
 """Reading files as a stream and handing each micro-batch, a *delivery*, to a batch job."""
 
-import hashlib
 from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -35,13 +35,18 @@ def start_deliveries(
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``deliver`` with each micro-batch and an id that stays the same when the delivery is retried."""
-    stream_id = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+    """Call ``deliver`` with each micro-batch and an id that only a retry of that same delivery shares.
+
+    The id includes the stream's, which survives restarts but is new with a new checkpoint, when numbering restarts.
+    """
+    stream_id = Future()
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return (
-        stream.writeStream.foreachBatch(lambda rows, number: deliver(rows, f"{stream_id}-{number}"))
+    query = (
+        stream.writeStream.foreachBatch(lambda rows, number: deliver(rows, f"{stream_id.result()}-{number}"))
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )
+    stream_id.set_result(query.id)
+    return query

@@ -34,6 +34,21 @@ def test_vacuum_predictions_repeat_and_ignore_the_future(spark, sample_dir):
     assert set(vacuum_risk(log, cutoff).collect()) == set(vacuum_risk(past, cutoff).collect())
 
 
+def test_models_fit_awkward_tables(spark, awkward_dir):
+    duck = duck_tables(awkward_dir)
+    predicted = models.predict_vacuum_need(spark, awkward_dir).where("probability BETWEEN 0 AND 1")
+    assert_matches_sql(predicted.drop("probability"), duck, models_sql.VACUUM_OUTCOMES)
+    clustered = models.cluster_table_behaviour(spark, awkward_dir)
+    assert_matches_sql(clustered.where("cluster_no BETWEEN 0 AND 4").drop("cluster_no"), duck, models_sql.TABLE_TRAITS)
+
+
+def test_vacuum_risk_copes_with_outcomes_that_separate_perfectly(spark):
+    rows = [observation("calm", 24 * day, unsorted=Decimal(1)) for day in range(31)]
+    rows += [observation("restless", 24 * day, unsorted=Decimal(19 + day % 2)) for day in range(31)]
+    risks = dict(vacuum_risk(log_of(spark, rows), date(2025, 4, 8)).select("table_name", "probability").collect())
+    assert risks == pytest.approx({"calm": 0, "restless": 1}, abs=0.01)
+
+
 def test_vacuum_risk_without_training_rows_is_even(spark):
     log = log_of(spark, [observation("a", 1, unsorted=Decimal(5))])
     assert vacuum_risk(log, date(2025, 3, 9)).first().probability == 0.5

@@ -1,5 +1,6 @@
 """Streams that are stopped, retried and restarted end as one unbroken run over all the data would."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -66,6 +67,16 @@ def test_inbox(spark, store, awkward_dir, feed):
     assert read_table(spark, store.rejects).count() == load(spark, awkward_dir, "stats_inbox").count() - sound_lines
 
 
+def test_a_new_checkpoint_neither_skips_nor_repeats_payloads(spark, store, awkward_dir, tmp_path):
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+    for number, part in enumerate(halves(awkward_dir, "stats_inbox")):
+        pq.write_table(part, folder / f"{number}.parquet")
+        inbox.stream_inbox(read_stream(spark, str(folder), DECLARED_TABLES["stats_inbox"]), store).awaitTermination()
+        shutil.rmtree(store.checkpoint("inbox"))
+    assert_matches_sql(read_table(spark, store.log), duck_tables(awkward_dir), ingest_sql.ACCEPTED_DISTINCT_PAYLOADS)
+
+
 def test_schema_health(spark, store, awkward_dir, feed):
     feed("stats_log", halves(awkward_dir, "stats_log"), lambda log: monitors.stream_schema_health(log, store))
     figures = read_table(spark, store.table(monitors.HEALTH_TABLE))
