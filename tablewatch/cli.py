@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewatch.operators.staging import filter_complete_names
 from tablewatch.plans import ingest, profile, replay, upkeep
 from tablewatch.plans.refresh import refresh
 from tablewatch.plans.store import Store
@@ -15,6 +16,7 @@ from tablewatch.session import build_session
 from tablewatch.sources.allow_list import read_allow_list
 from tablewatch.sources.jdbc import scan_live_stats
 from tablewatch.sources.log_table import scan_log
+from tablewatch.sources.manifest import read_manifest
 from tablewatch.sources.parquet import read_declared, scan_observations
 
 # JDBC options that are read from the environment, so that they stay out of process listings.
@@ -35,7 +37,8 @@ def _load(spark: SparkSession, store: Store, args: argparse.Namespace) -> None:
 
 def _profile(spark: SparkSession, store: Store, args: argparse.Namespace) -> None:
     specs, files = read_declared(spark, args.specs, SPEC_COLUMNS), read_declared(spark, args.files, FILE_COLUMNS)
-    profile.log_fleet(specs, files, store, args.now)
+    listed = filter_complete_names(read_manifest(spark, args.manifest)) if args.manifest else None
+    profile.log_fleet(specs, files, store, args.now, listed=listed)
 
 
 def _refresh(spark: SparkSession, store: Store, args: argparse.Namespace) -> None:
@@ -94,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     measure = command("profile", _profile, "Profile registered tables from their file listing into the log.")
     measure.add_argument("--specs", required=True, help="Parquet table of registered tables")
     measure.add_argument("--files", required=True, help="Parquet table of their files")
+    measure.add_argument("--manifest", help="JSON file or folder that lists the tables to log; all by default")
 
     live = command("refresh", _refresh, "Stage the live view, upsert the current table and snapshot the history.")
     live.add_argument("--live", required=True, help="Parquet path of the live view, or its relation with --jdbc-url")
@@ -115,7 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     for replaying in (single, catch_up, backfill):
         replaying.add_argument("--log", help="Parquet observation log; the store's own by default")
     for staging in (live, single, catch_up, backfill):
-        staging.add_argument("--allow-list", required=True, help="Parquet table of group_name and schema_name")
+        staging.add_argument("--allow-list", required=True, help="monitored schemas by group, as Parquet or .json")
         staging.add_argument(
             "--rename", nargs=2, action="append", default=[], metavar=("THEIRS", "OURS"), help="rename a source column"
         )

@@ -94,7 +94,7 @@ def splice_versions(
     stands in for it: it keeps its id and start, and ends where the new one would have.
     """
     state = F.struct(*check_cols)
-    open_rows = open_versions(history)
+    open_rows = materialize(open_versions(history))
     successors = first.select(*keys, F.struct(state.alias("state"), "valid_from", "valid_to").alias("_new"))
     end = F.when(F.col("_new.state") == state, F.col("_new.valid_to")).otherwise(F.col("_new.valid_from"))
     revised = look_up(open_rows, successors, keys).withColumn("valid_to", end)

@@ -18,10 +18,15 @@ _EPOCH_TICK = 1 << 60
 _LAST_TICK = (1 << 62) - 1
 
 
+def holds_at(instant: datetime) -> Column:
+    """True for a version that holds at the instant."""
+    moment = time_literal(instant)
+    return _holds_within(moment, moment)
+
+
 def versions_as_of(history: DataFrame, keys: Sequence[str], instant: datetime) -> DataFrame:
     """Each key's version at one instant. If several hold: the latest start, then the greatest row."""
-    moment = time_literal(instant)
-    return greatest_row(history.where(_holds_within(moment, moment)), keys, prefer=["valid_from"])
+    return greatest_row(history.where(holds_at(instant)), keys, prefer=["valid_from"])
 
 
 def attach_versions(

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewatch.operators.current import latest_state
 from tablewatch.operators.history import history_from_log
-from tablewatch.operators.keyed import join_on_keys
 from tablewatch.operators.replay import Replayed
+from tablewatch.operators.skew import find_hot_groups, look_up
 from tablewatch.operators.staging import AllowList
 from tablewatch.plans.replay import catch_up
 from tablewatch.plans.store import Store
@@ -33,10 +33,22 @@ def log_scanned_tables(
 
 
 def log_fleet(
-    specs: DataFrame, files: DataFrame, store: Store, now: datetime | None = None, capacity_mb: int | None = None
+    specs: DataFrame,
+    files: DataFrame,
+    store: Store,
+    now: datetime | None = None,
+    capacity_mb: int | None = None,
+    listed: DataFrame | None = None,
 ) -> DataFrame:
-    """Profile the registered tables from their listing, append them to the log as one batch and return the batch."""
-    batch = materialize(profile_fleet(specs, files, now, capacity_mb))
+    """Profile the registered tables from their listing, append them to the log as one batch and return the batch.
+
+    With ``listed``, a manifest's entries, only those tables are logged. The others still count towards the storage
+    of their database.
+    """
+    profiles = profile_fleet(specs, files, now, capacity_mb)
+    if listed is not None:
+        profiles = look_up(profiles, listed.select(*NAMES).distinct(), NAMES, "semi", find_hot_groups(specs, NAMES))
+    batch = materialize(profiles)
     append_observations(batch, store.log)
     return batch
 
@@ -44,12 +56,8 @@ def log_fleet(
 def track_listed_tables(
     listed: DataFrame, specs: DataFrame, files: DataFrame, store: Store, groups: AllowList, now: datetime | None = None
 ) -> Replayed:
-    """The whole cycle for file-backed tables: log a profile of those that a manifest lists, then catch up from the log.
-
-    Unlisted tables are not logged, but still count towards the storage of their database.
-    """
-    batch = profile_fleet(specs, files, now)
-    append_observations(join_on_keys(batch, listed.select(*NAMES).distinct(), NAMES, "left_semi"), store.log)
+    """The whole cycle for file-backed tables: log a profile of those that a manifest lists, then catch up."""
+    log_fleet(specs, files, store, now, listed=listed)
     return catch_up(scan_log(specs.sparkSession, store.log), store, groups)
 
 

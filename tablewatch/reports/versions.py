@@ -9,7 +9,7 @@ from pyspark.sql.types import TimestampNTZType
 from tablewatch.functions.columns import changed_columns, row_changed
 from tablewatch.functions.packed import parse_risk_event
 from tablewatch.functions.times import day_of, epoch_micros, format_time
-from tablewatch.operators.intervals import attach_versions, versions_as_of
+from tablewatch.operators.intervals import attach_versions, holds_at
 from tablewatch.operators.keyed import join_on_keys
 from tablewatch.operators.running import median_by_key
 from tablewatch.operators.staging import cut_names
@@ -20,22 +20,22 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 
 def diff_between(history: DataFrame, earlier: datetime, later: datetime) -> DataFrame:
-    """The tables 'added', 'removed' or 'changed' between two instants, with the tracked columns that differ."""
+    """The tables 'added', 'removed' or 'changed' between two instants, with the tracked columns that differ.
 
-    def state(instant: datetime, name: str) -> DataFrame:
-        holding = versions_as_of(history, NAMES, instant)
-        return holding.select(F.struct(*NAMES).alias("table"), F.struct(*TRACKED).alias(name))
-
-    old, new = F.col("old"), F.col("new")
+    If several versions hold at an instant, the one with the latest start counts, then the greatest.
+    """
+    version, old, new = F.struct("valid_from", *TRACKED), F.col("old"), F.col("new")
+    held_earlier, held_later = holds_at(earlier), holds_at(later)
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(row_changed(old, new, TRACKED), "changed")
     differences = F.when(F.col("change_type") == "changed", changed_columns(old, new, TRACKED)).otherwise(F.array())
     return (
-        state(earlier, "old")
-        .join(state(later, "new"), "table", "full")
+        history.where(held_earlier | held_later)
+        .groupBy(*NAMES)
+        .agg(F.max(F.when(held_earlier, version)).alias("old"), F.max(F.when(held_later, version)).alias("new"))
         .withColumn("change_type", change)
         .where(F.isnotnull("change_type"))
         .select(
-            "table.*",
+            *NAMES,
             "change_type",
             differences.alias("changed_columns"),
             old["table_size_mb"].alias("old_size_mb"),
@@ -50,7 +50,7 @@ def column_changes(history: DataFrame) -> DataFrame:
     Versions with equal values at one boundary are counted before the join, so it does no more work than there are
     changes to report.
     """
-    versions = history.distinct()
+    versions = materialize(history.distinct().select(*NAMES, *TRACKED, "valid_from", "valid_to"))
 
     def side(rows: DataFrame, boundary: str, name: str) -> DataFrame:
         states = rows.groupBy(*NAMES, F.col(boundary).alias("changed_at"), F.struct(*TRACKED).alias(name))

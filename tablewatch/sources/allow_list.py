@@ -2,7 +2,8 @@
 
 from collections import defaultdict
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewatch.operators.staging import AllowList
 from tablewatch.schemas import ALLOW_LIST_COLUMNS
@@ -10,16 +11,22 @@ from tablewatch.sources.parquet import read_declared
 
 
 def read_allow_list(spark: SparkSession, path: str, max_inlined: int = 10_000) -> AllowList:
-    """Read a table of group_name and schema_name.
+    """Read a Parquet table of group_name and schema_name, or a ``.json`` object of schema names by group.
 
     A list of up to ``max_inlined`` rows becomes a dictionary, whose names are pushed into scans as a filter. A
     longer one stays a DataFrame and is joined.
     """
-    listed = read_declared(spark, path, ALLOW_LIST_COLUMNS).dropna()
-    rows = listed.take(max_inlined + 1)
+    listed = _read_json(spark, path) if path.endswith(".json") else read_declared(spark, path, ALLOW_LIST_COLUMNS)
+    rows = listed.dropna().take(max_inlined + 1)
     if len(rows) > max_inlined:
         return listed
     groups = defaultdict(list)
     for group_name, schema_name in rows:
         groups[group_name].append(schema_name)
     return dict(groups)
+
+
+def _read_json(spark: SparkSession, path: str) -> DataFrame:
+    groups = F.from_json("value", "map<string, array<string>>", {"mode": "FAILFAST"})
+    per_group = spark.read.text(path, wholetext=True).select(F.explode(groups).alias("group_name", "schemas"))
+    return per_group.select("group_name", F.explode("schemas").alias("schema_name"))

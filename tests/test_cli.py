@@ -1,10 +1,12 @@
 """The commands, run one after another on one store."""
 
+import json
 from datetime import datetime
 
 from tablewatch.cli import main
 from tablewatch.operators.history import open_versions
 from tablewatch.reports.audit import disagreements, integrity_faults
+from tablewatch.schemas import NAMES
 from tablewatch.sources.jdbc import append_to_database
 
 
@@ -33,3 +35,13 @@ def test_a_store_stays_sound_through_all_commands(spark, store, sample_dir):
     assert not archive.isEmpty()
     assert integrity_faults(history.unionByName(archive)).isEmpty()
     assert disagreements(current, history).isEmpty()
+
+
+def test_a_manifest_limits_what_is_profiled(spark, store, sample_dir, tmp_path):
+    specs, files = (f"{sample_dir}/{name}.parquet" for name in ("table_specs", "data_files"))
+    names = spark.read.parquet(specs).select(*NAMES).first()
+    manifest = tmp_path / "manifest.json"
+    manifest.write_text(json.dumps([dict(zip(("database", "schema", "table"), names))] * 2))
+    place = ["--store", store.root, "--namespace", store.namespace]
+    main(["profile", *place, "--specs", specs, "--files", files, "--manifest", str(manifest)])
+    assert spark.table(store.log.qualified_name).select(*NAMES).collect() == [names]

@@ -97,7 +97,7 @@ def test_mebibytes_round_up(evaluate):
     assert evaluate(numbers.mebibytes("x"), "x long", [0, 1, 2**20, 2**20 + 1, 2**62 + 1]) == [0, 1, 1, 2, 2**42 + 1]
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5)
 @given(st.lists(st.tuples(st.integers(-(10**15), 10**15), st.integers(1, 10**18)), min_size=30))
 def test_ratios_are_rounded_exactly(evaluate, pairs):
     pairs = [*pairs, (1, 200), (-1, 200), (10**15 - 1, 2 * 10**17)]

@@ -5,7 +5,7 @@ import sys
 from itertools import pairwise
 
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 
@@ -14,7 +14,6 @@ from tablewatch.kernels import deadband, descents, footers, gaussian
 SIZES = st.lists(st.integers(-2, 3) | st.integers(80, 130), min_size=1, max_size=40)
 
 
-@settings(deadline=None, database=None)
 @given(SIZES, st.integers(1, 9), st.sampled_from([0, 10, 50]))
 def test_summaries_give_each_slice_the_anchor_that_a_single_pass_reaches(values, slice_rows, percent):
     expected, anchor = [], 0
@@ -32,7 +31,6 @@ def test_summaries_give_each_slice_the_anchor_that_a_single_pass_reaches(values,
     assert [(row["slice"], row["_at"], row["_value"]) for batch in entering for row in batch.to_pylist()] == expected
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.none() | st.integers(0, 3), min_size=1))
 def test_a_stretch_ends_at_another_file_or_a_jump_in_the_rows(keys):
     count = len(keys)

@@ -61,7 +61,7 @@ _stored_rows = st.builds(named, _tables, table_size_mb=_sizes, last_analyzed_at=
 _versions = st.builds(version, _tables, st.integers(-3, 5), st.none() | _hours, table_size_mb=_sizes)
 
 
-@settings(max_examples=6, deadline=None, database=None, derandomize=True)
+@settings(max_examples=6)
 @given(st.lists(_observations, min_size=15), st.lists(_stored_rows, max_size=4), st.lists(_versions, max_size=6))
 def test_any_log_replays_like_the_loop(spark, log, current, history):
     assert_equals_the_loop(spark, log, current, history)

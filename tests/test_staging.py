@@ -1,5 +1,6 @@
 """Filtering, casting and stamping raw statistics."""
 
+import json
 from decimal import Decimal
 
 import pytest
@@ -25,6 +26,12 @@ def test_a_long_allow_list_is_joined_with_the_same_result(spark, awkward_dir):
     assert_same_rows(filter_monitored(log, joined), filter_monitored(log, inlined))
 
 
+def test_an_allow_list_can_be_a_json_file(spark, tmp_path):
+    path = tmp_path / "schemas.json"
+    path.write_text(json.dumps(GROUPS, indent=2))
+    assert read_allow_list(spark, str(path)) == GROUPS
+
+
 def test_only_null_and_empty_names_are_incomplete(spark):
     kept = filter_complete_names(log_of(spark, map(named, ["", None, " "])))
     assert_same_rows(kept.select("table_name"), [(" ",)])

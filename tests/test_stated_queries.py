@@ -4,9 +4,12 @@ The queries run on realistic tables, on awkward ones by the routes for large dat
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from threading import Lock
 
 import pytest
 
+from tablewatch.queries import streams
 from tests.compare import assert_matches_sql, duck_tables
 from tests.settings import AS_IF_LARGE, changed_settings
 from tests.stated_queries import STATED
@@ -21,8 +24,13 @@ def comparisons(request, spark):
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     selected = [case["query"] for case in cases if case["comparisons"] == request.param]
 
+    # PySpark's setup for the first foreachBatch of a session is not safe to run twice at once.
+    one_stream = Lock()
+
     def compare(query):
-        assert_matches_sql(query(spark, data_dir), duck_tables(data_dir), STATED[query])
+        with one_stream if query.__module__ == streams.__name__ else nullcontext():
+            result = query(spark, data_dir)
+        assert_matches_sql(result, duck_tables(data_dir), STATED[query])
 
     with changed_settings(spark, SETTINGS_BY_FOLDER[request.param]), ThreadPoolExecutor(4) as pool:
         yield {query: pool.submit(compare, query) for query in selected}
