@@ -34,8 +34,9 @@ def collapse_runs(
 ) -> DataFrame:
     """One row per longest run of a key's rows, in ``position`` order, that agree in the ``state`` columns.
 
-    Rows without a position are ignored. Of a key's rows at one position only the greatest counts, by ``prefer``
-    and then by the other columns in order, nulls lowest. A pause longer than ``max_gap`` also ends a run.
+    The position is a time or a number, and rows without one are ignored. Of a key's rows at one position only the
+    greatest counts, by ``prefer`` and then by the other columns in order, nulls lowest. A pause longer than
+    ``max_gap`` also ends a run.
 
     Each output row is the row that opens the run, with:
 

@@ -48,6 +48,13 @@ def test_a_batch_that_straddles_the_mark_is_placed_by_its_first_later_row(spark)
     assert_same_rows(pending, [(3, at(3), 1, at(2)), (1, at(4), 2, at(2))])
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("hot_batch_id", [None, 5])
+def test_a_hot_table_whose_rows_are_all_lost_or_all_in_one_batch(spark, hot_batch_id):
+    log = [observation("hot", hour, batch_id=hot_batch_id, size_mb=hour) for hour in range(5, 45)]
+    assert_equals_the_loop(spark, [*log, observation("other", 1)], [], [])
+
+
 @pytest.mark.parametrize("seed", [2, 3])
 def test_awkward_logs_replay_like_the_loop(spark, seed):
     random = Random(seed)
