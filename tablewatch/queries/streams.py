@@ -33,7 +33,7 @@ def stream_daily_schema_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and worst values per database, schema and day."""
     store = empty_store(spark)
     monitors.stream_schema_health(load_stream(spark, data_dir, "stats_log"), store).awaitTermination()
-    return read_table(spark, store.table(monitors.HEALTH_TABLE))
+    return monitors.read_schema_health(spark, store)
 
 
 def stream_size_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

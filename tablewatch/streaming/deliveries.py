@@ -29,11 +29,7 @@ def stream_table(spark: SparkSession, table: Table) -> DataFrame:
 
 
 def start_deliveries(
-    stream: DataFrame,
-    deliver: Callable[[DataFrame, str], object],
-    checkpoint: str,
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, deliver: Callable[[DataFrame, str], object], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Call ``deliver`` with each micro-batch and an id that only a retry of that same delivery shares.
 
@@ -43,7 +39,6 @@ def start_deliveries(
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     query = (
         stream.writeStream.foreachBatch(lambda rows, number: deliver(rows, f"{stream_id.result()}-{number}"))
-        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()

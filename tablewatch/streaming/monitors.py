@@ -2,51 +2,66 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, LongType, StringType
 
 from tablewatch.functions.numbers import wide
 from tablewatch.functions.times import day_of
-from tablewatch.operators.current import upsert_by_key
 from tablewatch.operators.keyed import union_all
 from tablewatch.operators.sessions import extend_sessions
 from tablewatch.operators.skew import look_up
 from tablewatch.operators.staging import cut_names
 from tablewatch.plans.store import Store
-from tablewatch.schemas import NAMES, OBSERVED_AT
-from tablewatch.sources.tables import edition_label, newest_edition, read_table, replace_table
+from tablewatch.schemas import LOG_COLUMNS, NAMES, OBSERVED_AT, OBSERVED_DAY, Columns
+from tablewatch.sources.tables import (
+    Table,
+    append_rows,
+    edition_label,
+    ensure_table,
+    newest_edition,
+    read_table,
+    replace_table,
+)
 from tablewatch.streaming.deliveries import start_deliveries
-from tablewatch.workspace import materialize
 
 # The tables of the store that the streams write.
-HEALTH_TABLE = "schema_health"
+HEALTH_TABLE = "schema_health_by_delivery"
 ALERTS_TABLE = "size_alerts"
 SESSIONS_TABLE = "observation_sessions"
 
+_HEALTH_KEYS: Columns = {"database_name": StringType(), "schema_name": StringType(), OBSERVED_DAY: DateType()}
+_HEALTH_COUNTS: Columns = {"observations": LongType(), "risk_reports": LongType()}
+_HEALTH_PEAKS: Columns = {f"max_{name}": LOG_COLUMNS[name] for name in ("size_mb", "unsorted", "stats_off")}
+
 
 def stream_schema_health(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep counts and worst values per database, schema and day.
+    """Keep counts and worst values per database, schema and day; ``read_schema_health`` returns them.
 
-    The figures live in Spark's aggregation state, one small row each; those that a delivery changes are upserted.
+    A late row can change any day, so a streaming aggregate would have to hold all days in its state for ever.
+    Instead each delivery appends the figures of its own rows, at a cost that does not grow with the past.
     """
-    keys = ["database_name", "schema_name", "observed_day"]
-    target = store.table(HEALTH_TABLE)
-    figures = (
-        log.where(F.isnotnull(OBSERVED_AT))
-        .withColumn("observed_day", day_of(OBSERVED_AT))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("observations"),
-            F.count("risk_event").alias("risk_reports"),
-            *(F.max(name).alias(f"max_{name}") for name in ("size_mb", "unsorted", "stats_off")),
-        )
+
+    def append(rows: DataFrame, delivery_id: str) -> None:
+        append_rows(_add_up_health(rows), _health_table(store), delivery_id)
+
+    per_row = log.where(F.isnotnull(OBSERVED_AT)).select(
+        "database_name",
+        "schema_name",
+        day_of(OBSERVED_AT).alias(OBSERVED_DAY),
+        F.lit(1).alias("observations"),
+        F.isnotnull("risk_event").cast("int").alias("risk_reports"),
+        *(F.col(name.removeprefix("max_")).alias(name) for name in _HEALTH_PEAKS),
     )
+    return start_deliveries(per_row, append, store.checkpoint(HEALTH_TABLE), every)
 
-    def upsert(changed: DataFrame, _: str) -> None:
-        replace_table(upsert_by_key(read_table(changed.sparkSession, target), materialize(changed), keys), target)
 
-    return start_deliveries(figures, upsert, store.checkpoint(HEALTH_TABLE), every, output_mode="update")
+def read_schema_health(spark: SparkSession, store: Store) -> DataFrame:
+    """The daily figures over all deliveries so far."""
+    table = _health_table(store)
+    ensure_table(spark, table)
+    return _add_up_health(read_table(spark, table))
 
 
 def stream_size_alerts(
@@ -84,6 +99,16 @@ def stream_sessions(
     return start_deliveries(log.select(*NAMES, OBSERVED_AT), extend, store.checkpoint(SESSIONS_TABLE), every)
 
 
+def _health_table(store: Store) -> Table:
+    return store.table(HEALTH_TABLE, {**_HEALTH_KEYS, **_HEALTH_COUNTS, **_HEALTH_PEAKS})
+
+
+def _add_up_health(figures: DataFrame) -> DataFrame:
+    return figures.groupBy(*_HEALTH_KEYS).agg(
+        *(F.sum(name).alias(name) for name in _HEALTH_COUNTS), *(F.max(name).alias(name) for name in _HEALTH_PEAKS)
+    )
+
+
 def _breaches(sizes: DataFrame, baselines: DataFrame) -> DataFrame:
     """Each breaching observation as an alert of its own."""
     size, baseline = wide("size_mb"), wide("baseline_mb")

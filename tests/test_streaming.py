@@ -79,7 +79,7 @@ def test_a_new_checkpoint_neither_skips_nor_repeats_payloads(spark, store, awkwa
 
 def test_schema_health(spark, store, awkward_dir, feed):
     feed("stats_log", halves(awkward_dir, "stats_log"), lambda log: monitors.stream_schema_health(log, store))
-    figures = read_table(spark, store.table(monitors.HEALTH_TABLE))
+    figures = monitors.read_schema_health(spark, store)
     assert_matches_sql(figures, duck_tables(awkward_dir), streams_sql.SCHEMA_HEALTH)
 
 
