@@ -6,13 +6,13 @@ import pyarrow.compute as pc
 
 from tablewatch.llm.kernels.arrays import code_points, cut_texts, distinct, is_letter, mixed, owners, ranges
 
-_STEM_LETTERS = (4, 5, 6)
+_STEM_LETTERS = range(4, 10)
 
 
 def find_cues(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of text number and cue number, ordered by text, and the sorted cues that are numbered.
 
-    A cue is a run of letters or its first four, five or six. With ``known`` cues, sorted, all others are skipped.
+    A cue is a run of letters or its first four to nine. With ``known`` cues, sorted, all others are skipped.
     """
     tokens = cut_texts(texts)
     codes, offsets = code_points(pc.binary_join_element_wise(tokens.vocabulary, "", " "))
