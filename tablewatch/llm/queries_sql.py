@@ -15,8 +15,8 @@ WITH split AS MATERIALIZED (
     FROM documents),
 placed AS (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 windows AS (
-    SELECT row_no, place, list(word) OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING) w
-    FROM placed),
+    SELECT row_no, place, list(word) OVER eight AS w
+    FROM placed WINDOW eight AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)),
 twins AS (SELECT row_no, place FROM windows WHERE len(w) = 8 QUALIFY count(*) OVER (PARTITION BY row_no, w) > 1),
 covered AS (SELECT row_no, count(DISTINCT place + shift) AS n FROM twins, range(8) AS shifts(shift) GROUP BY row_no)
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

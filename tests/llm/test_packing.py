@@ -46,7 +46,8 @@ def test_sequences_hold_every_document_cut_only_where_needed(spark):
         for piece, stop in enumerate(reversed(range(len(ids), 0, -2048))):
             expected.append((doc_id, piece, max(stop - 2048, 0), ids[max(stop - 2048, 0) : stop]))
     packed = pack_pieces(cut_into_pieces(documents(spark, rows)))
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assemble_sequences(packed).collect()}
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     found = [(*row[:3], sequences[row.sequence_id][row.offset :][: row.length]) for row in packed.collect()]
     assert bag(found) == bag(expected)
     assert max(map(len, sequences.values())) == 2048
