@@ -44,7 +44,7 @@ def history_from_log(rows: DataFrame, keys: Sequence[str], check_cols: Sequence[
     """The history of timed rows: each key's first row and every row that differs from the one before.
 
     A, B, A gives three versions. Columns outside ``check_cols`` are carried from the row that opens the version.
-    Of a key's rows at one time, the greatest by the columns in order counts.
+    Of a key's rows at one time, the greatest by the columns in order counts. A time in text is read as one.
     """
     runs = collapse_runs(rows, keys, time_col, check_cols)
     return as_versions(runs, keys, time_col, F.col(NEXT)[time_col]).drop(IS_FIRST, LAST, NEXT)

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewatch.operators.series import PART, one_per_position, slice_series, whole_series
+from tablewatch.operators.series import PART, one_per_position, positioned, slice_series, whole_series
 from tablewatch.operators.skew import HotGroups, Measure, find_hot_groups
 from tablewatch.workspace import materialize
 
@@ -45,7 +45,7 @@ def collapse_runs(
     - ``last_row``, the position and the ``peek`` columns of the run's last row;
     - ``next_run``, the same of the row that opens the next run, or null.
     """
-    series = rows.where(F.isnotnull(position))
+    series = positioned(rows, position)
     hot = hot or find_hot_groups(series, keys)
     rule = _RunRule(position, state, measures or {}, peek, max_gap)
 

@@ -5,22 +5,39 @@ key's is cut into consecutive slices.
 """
 
 import math
+import sys
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
+from tablewatch.functions.casts import cast_timestamp
 from tablewatch.functions.identity import key_hash
 from tablewatch.functions.times import time_as_number
 from tablewatch.operators.keyed import greatest_row
 from tablewatch.operators.skew import HotGroups
+from tablewatch.workspace import materialize
 
 PART = "_part"
 
 _DRAWS_PER_SLICE = 100
 
 
+def positioned(rows: DataFrame, position: str) -> DataFrame:
+    """The rows that have a position. Text is read as a timestamp, and what is then no time or number is refused.
+
+    This comes before the choice of a route, so that the outcome does not depend on the size of a series.
+    """
+    dtype = rows.schema[position].dataType
+    if isinstance(dtype, StringType):
+        rows = rows.withColumn(position, cast_timestamp(position))
+    elif not isinstance(dtype, NumericType | DateType | TimestampType | TimestampNTZType):
+        raise TypeError(f"{position} must be a time or a number, not {dtype.simpleString()}")
+    return rows.where(F.isnotnull(position))
+
+
 def whole_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Make each series one part. Its number is the key's hash, which lets a sort skip most comparisons of text."""
     return rows.withColumn(PART, key_hash(keys))
@@ -34,7 +51,10 @@ def slice_series(
     The cuts are quantiles, so a burst is divided as finely as a quiet period. Quantiles that coincide reveal a pile
     of rows at one position, which no cut can divide; each key's pile is then first reduced to its greatest row.
     """
-    place = time_as_number(position, rows.schema[position].dataType).cast("double")
+    rows = materialize(rows)
+    # Infinities and NaN, which sorts above all numbers, belong to the outermost slices.
+    number = time_as_number(position, rows.schema[position].dataType).cast("double")
+    place = F.greatest(F.least(number, F.lit(sys.float_info.max)), F.lit(-sys.float_info.max))
     quantiles = _estimate_quantiles(rows.select(place.alias("_place")), hot)
     if len(set(quantiles)) < len(quantiles):
         rows = greatest_row(rows, [*keys, position], prefer)

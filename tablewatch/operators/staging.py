@@ -11,6 +11,7 @@ from tablewatch.functions.casts import cast_timestamp, cast_to, cast_varchar
 from tablewatch.functions.columns import all_filled
 from tablewatch.functions.times import utc_now
 from tablewatch.operators.keyed import sort_by
+from tablewatch.operators.skew import look_up_narrow
 from tablewatch.schemas import (
     ANALYZED_AT,
     BATCH_ID,
@@ -30,12 +31,18 @@ Mode = Literal["replay", "live"]
 MONITORED = "monitored"
 
 
+def require_schemas(groups: AllowList) -> None:
+    """Refuse an empty allow-list, which is more likely a mistake than the wish to monitor nothing."""
+    if groups.isEmpty() if isinstance(groups, DataFrame) else not any(groups.values()):
+        raise ValueError("the allow-list names no schema")
+
+
 def flag_monitored(df: DataFrame, groups: AllowList) -> DataFrame:
     """Add ``monitored``: true if a group lists the row's schema, compared exactly."""
     if isinstance(groups, DataFrame):
-        listed = groups.select("schema_name", F.lit(True).alias(MONITORED)).distinct()
-        return df.join(listed, "schema_name", "left").select(*df.columns, F.isnotnull(MONITORED).alias(MONITORED))
-    names = sorted({name for schemas in groups.values() for name in schemas})
+        listed = groups.select("schema_name", F.lit(True).alias(MONITORED)).dropna().distinct()
+        return look_up_narrow(df, listed, ["schema_name"]).withColumn(MONITORED, F.isnotnull(MONITORED))
+    names = sorted({name for schemas in groups.values() for name in schemas} - {None})
     return df.withColumn(MONITORED, F.isnotnull("schema_name") & F.col("schema_name").isin(names))
 
 
@@ -89,8 +96,7 @@ def stage_table_info(
 
     The filters see the raw values, so a number that does not fit fails the run only in a row that is kept.
     """
-    if groups.isEmpty() if isinstance(groups, DataFrame) else not any(groups.values()):
-        raise ValueError("the allow-list names no schema")
+    require_schemas(groups)
     monitored = filter_monitored(df, groups)
     if mode == "replay":
         return stage_log_rows(filter_batch(monitored, batch_id))

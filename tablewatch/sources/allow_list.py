@@ -1,12 +1,13 @@
 """Loading the list of monitored schemas."""
 
 from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.operators.staging import AllowList
-from tablewatch.schemas import ALLOW_LIST_COLUMNS
+from tablewatch.operators.staging import MONITORED, AllowList, flag_monitored
+from tablewatch.schemas import ALLOW_LIST_COLUMNS, struct_of
 from tablewatch.sources.parquet import read_declared
 
 
@@ -14,10 +15,11 @@ def read_allow_list(spark: SparkSession, path: str, max_inlined: int = 10_000) -
     """Read a Parquet table of group_name and schema_name, or a ``.json`` object of schema names by group.
 
     A list of up to ``max_inlined`` rows becomes a dictionary, whose names are pushed into scans as a filter. A
-    longer one stays a DataFrame and is joined.
+    longer one stays a DataFrame and is joined. Either way a schema counts even if its group has no name.
     """
     listed = _read_json(spark, path) if path.endswith(".json") else read_declared(spark, path, ALLOW_LIST_COLUMNS)
-    rows = listed.dropna().take(max_inlined + 1)
+    listed = listed.where(F.isnotnull("schema_name"))
+    rows = listed.take(max_inlined + 1)
     if len(rows) > max_inlined:
         return listed
     groups = defaultdict(list)
@@ -26,6 +28,25 @@ def read_allow_list(spark: SparkSession, path: str, max_inlined: int = 10_000) -
     return dict(groups)
 
 
+def added_schemas(spark: SparkSession, old: AllowList, new: AllowList) -> AllowList:
+    """The schemas that ``new`` lists and ``old`` does not."""
+    if isinstance(new, DataFrame):
+        return flag_monitored(new, old).where(~F.col(MONITORED)).drop(MONITORED)
+    if isinstance(old, DataFrame):
+        rows = [(group, name) for group, names in new.items() for name in names]
+        return added_schemas(spark, old, spark.createDataFrame(rows, struct_of(ALLOW_LIST_COLUMNS)))
+    known = {name for names in old.values() for name in names}
+    return {group: [name for name in names if name not in known] for group, names in new.items()}
+
+
+def with_schemas(groups: AllowList, group: str, names: Sequence[str]) -> AllowList:
+    """The list with further schemas in one group."""
+    if isinstance(groups, DataFrame):
+        further = groups.sparkSession.createDataFrame([(group, name) for name in names], struct_of(ALLOW_LIST_COLUMNS))
+        return groups.unionByName(further)
+    return {**groups, group: [*groups.get(group, ()), *names]}
+
+
 def _read_json(spark: SparkSession, path: str) -> DataFrame:
     groups = F.from_json("value", "map<string, array<string>>", {"mode": "FAILFAST"})
     per_group = spark.read.text(path, wholetext=True).select(F.explode(groups).alias("group_name", "schemas"))

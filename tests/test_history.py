@@ -1,6 +1,8 @@
 """Single type-2 steps."""
 
-from tablewatch.operators.history import repair_versions, snapshot_scd2
+import pytest
+
+from tablewatch.operators.history import history_from_log, repair_versions, snapshot_scd2
 from tablewatch.reports.audit import integrity_faults
 from tablewatch.schemas import NAMES, TRACKED
 from tests.builders import at, history_of, named, version
@@ -51,3 +53,12 @@ def test_a_repaired_history_is_sound_and_stays_as_it_is(spark, awkward_dir):
     faults = integrity_faults(repaired).where("gap_count + overlap_count + bad_intervals > 0 OR open_versions != 1")
     assert faults.isEmpty()
     assert_same_rows(repair_versions(repaired, NAMES, TRACKED), repaired)
+
+
+def test_text_times_and_unfit_positions_fare_alike_on_both_routes(spark, either_route):
+    rows = [("a", str(at(hour)), hour // 2, hour > 9) for hour in range(40)]
+    series = spark.createDataFrame(rows, "key string, time string, state long, flag boolean")
+    versions = history_from_log(series, ["key"], ["state"], "time")
+    assert_same_rows(versions.select("state", "valid_from"), [(state, at(2 * state)) for state in range(20)])
+    with pytest.raises(TypeError, match="must be a time or a number"):
+        history_from_log(series, ["key"], ["state"], "flag")
