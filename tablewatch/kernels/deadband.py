@@ -2,11 +2,15 @@
 
 That kept value is the *anchor*. Inputs hold a time ``_at``, a whole number ``_value`` and any other columns, which
 are passed through. ``_starts`` marks the first row of a series. All comparisons are exact integer arithmetic.
+
+Rows are not visited one by one. For all rows of a batch at once, we find the first later row that would leave its
+band, and then follow those links by doubling.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 
 
@@ -16,103 +20,108 @@ def version_pieces(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[
     ``_at`` and ``_value`` become the anchor's, ``_weight`` is summed and ``_until`` is added for a version that
     ends in the batch.
     """
-    since = anchor = None
-    for batch in batches:
-        pieces = []
-        for row, (starts, at, value, weight) in enumerate(_rows(batch, "_starts", "_at", "_value", "_weight")):
-            if not starts and not pieces:
-                pieces.append({"row": row, "_at": since, "_value": anchor, "_weight": 0, "_until": None})
-            if starts or _leaves_band(value, anchor, percent):
-                if not starts:
-                    pieces[-1]["_until"] = at
-                since, anchor = at, value
-                pieces.append({"row": row, "_at": since, "_value": anchor, "_weight": 0, "_until": None})
-            pieces[-1]["_weight"] += weight
-        yield _rewrite(batch.append_column("_until", batch["_at"]), pieces)
-
-
-def slice_exits(rows: pa.Table, percent: int) -> pa.Table:
-    """Describe one slice of a series for every anchor that might enter it.
+    carried = []
+    for batch in filter(len, batches):
+        batch = batch if batch["_starts"][0].as_py() else pa.concat_batches([*carried, batch])
+        starts = np.append(_numbers(batch["_starts"]), 1)
+        firsts = np.flatnonzero(starts)
+        next_series = firsts[np.searchsorted(firsts, np.arange(len(batch)), "right")]
+        anchors = _chain(np.minimum(_band_exits(_numbers(batch["_value"]), percent), next_series))
+        pieces, following = batch.take(anchors[:-1]), anchors[1:]
+        carried = [_with_numbers(pieces[-1:], _weight=[0])]
+        pieces = _with_numbers(pieces, _weight=np.add.reduceat(_numbers(batch["_weight"]), anchors[:-1]))
+        yield pieces.append_column("_until", batch["_at"].take(pa.array(following, mask=starts[following] > 0)))
+
+
+def stretch_exits(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """``slice_exits`` for each stretch of a series that lies in one batch, so that no slice is held as a whole."""
+    for batch in filter(len, batches):
+        bounds = sorted({0, *np.flatnonzero(_numbers(batch["_starts"])).tolist(), len(batch)})
+        for first, stop in pairwise(bounds):
+            yield slice_exits(batch[first:stop], percent)
+
+
+def slice_exits(rows: pa.Table | pa.RecordBatch, percent: int) -> pa.Table | pa.RecordBatch:
+    """Describe consecutive rows of a series for every anchor that might enter them.
 
     Only a new high or low can be the first row to leave the entering anchor's band, and only until the values
     span more than any band. These rows are returned, each with ``_exit_at`` and ``_exit_value``: the anchor at the
-    end of the slice if that row opens a version. Their number is limited by the band's width, not by the row count.
+    end if that row opens a version. ``_opens`` marks the first. Their number is limited by the band's width.
     """
-    rows = rows.sort_by("_at")
-    times, values = _numbers(rows["_at"]), _numbers(rows["_value"])
-    last_anchors = _last_anchors(values, percent)
-    exits = []
-    low = high = values[0]
-    for row, value in enumerate(values):
-        if row == 0 or not low <= value <= high:
-            exits.append({"row": row, "_exit_at": times[last_anchors[row]], "_exit_value": values[last_anchors[row]]})
-            low, high = min(low, value), max(high, value)
-            if high * (100 - percent) > low * (100 + percent):
-                break
-    return _rewrite(rows.append_column("_exit_at", rows["_at"]).append_column("_exit_value", rows["_value"]), exits)
+    values = _numbers(rows["_value"])
+    last = _band_exits(values, percent)
+    last = np.where(last < len(values), last, np.arange(len(values)))
+    while (last[last] != last).any():
+        last = last[last]
+    low, high = np.minimum.accumulate(values), np.maximum.accumulate(values)
+    records = np.flatnonzero(np.append(True, (low[1:] < low[:-1]) | (high[1:] > high[:-1])))
+    too_wide = high[records].astype(object) * (100 - percent) > low[records].astype(object) * (100 + percent)
+    records = records[: np.append(too_wide, True).argmax() + 1]
+    exits = rows.take(records).append_column("_opens", pa.array(records == 0))
+    for name in ("_at", "_value"):
+        exits = exits.append_column(f"_exit{name}", rows[name].take(last[records]))
+    return exits
 
 
 def entering_anchors(batches: Iterator[pa.RecordBatch], slice_col: str, percent: int) -> Iterator[pa.RecordBatch]:
     """Follow sorted ``slice_exits`` rows and give, as ``_at`` and ``_value``, the anchor that enters each slice."""
     since = anchor = current_slice = None
     settled = False
-    for batch in batches:
+    for batch in filter(len, batches):
+        names = ("_starts", "_opens", slice_col, "_value", "_exit_at", "_exit_value")
+        starts, opens, slices, values, exit_times, exit_values = (_numbers(batch[name]) for name in names)
         entering = []
-        exits = _rows(batch, "_starts", slice_col, "_value", "_exit_at", "_exit_value")
-        for row, (starts, slice_no, value, exit_at, exit_value) in enumerate(exits):
-            if not starts and slice_no != current_slice:
-                entering.append({"row": row, "_at": since, "_value": anchor})
-                settled = False
-            if starts or (not settled and _leaves_band(value, anchor, percent)):
-                since, anchor, settled = exit_at, exit_value, True
-            current_slice = slice_no
-        yield _rewrite(batch, entering)
-
-
-def _leaves_band(value: int, anchor: int, percent: int) -> bool:
-    return 100 * abs(value - anchor) > percent * anchor
-
-
-def _last_anchors(values: list[int], percent: int) -> list[int]:
-    """For each row, the row of the final anchor if a version opens there."""
-    reaches = [percent * value // 100 for value in values]
-    above = _next_beyond(values, reaches)
-    below = _next_beyond([-value for value in values], reaches)
-    last = list(range(len(values)))
-    for row in reversed(range(len(values))):
-        if (next_anchor := min(above[row], below[row])) < len(values):
-            last[row] = last[next_anchor]
-    return last
-
-
-def _next_beyond(values: list[int], reaches: list[int]) -> list[int]:
-    """For each row, the first later row that exceeds it by more than its reach; the row count if none does.
-
-    Going backwards, a stack holds the later rows that set a new high, so the nearest high enough is bisected.
+        for first, stop in pairwise(sorted({0, *np.flatnonzero(opens).tolist(), len(batch)})):
+            if not starts[first] and slices[first] != current_slice:
+                entering.append((first, since, anchor))
+            current_slice, settled = slices[first], settled and not opens[first]
+            if not settled:
+                low, high = (1, 0) if starts[first] else _band(anchor, percent)
+                leaving = first + np.flatnonzero((values[first:stop] < low) | (values[first:stop] > high))
+                if len(leaving):
+                    since, anchor, settled = exit_times[leaving[0]], exit_values[leaving[0]], True
+        rows, times, anchors = np.array(entering, np.int64).reshape(-1, 3).T
+        yield _with_numbers(batch.take(rows), _at=times, _value=anchors)
+
+
+def _band(anchors: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The least and greatest value within ``percent`` of each anchor, without overflow; none if it is negative."""
+    reach = anchors // 100 * percent + anchors % 100 * percent // 100
+    room = np.iinfo(np.int64).max - np.maximum(anchors, 0)
+    return anchors - reach, anchors + np.minimum(np.maximum(reach, 0), room)
+
+
+def _band_exits(values: np.ndarray, percent: int) -> np.ndarray:
+    """For each row, the first later row outside its band; the row count if there is none.
+
+    Each row skips ahead over 2^k rows, for falling k, whenever their extremes lie within its band.
     """
-    found = [len(values)] * len(values)
-    rows, negated_highs = [], []
-    for row in reversed(range(len(values))):
-        if beyond := bisect_left(negated_highs, -values[row] - reaches[row]):
-            found[row] = rows[beyond - 1]
-        higher = bisect_left(negated_highs, -values[row])
-        rows[higher:], negated_highs[higher:] = [row], [-values[row]]
-    return found
-
-
-def _numbers(column: pa.Array | pa.ChunkedArray) -> list[int]:
-    return column.cast(pa.int64()).to_numpy().tolist()
-
-
-def _rows(batch: pa.RecordBatch, *names: str) -> Iterator[tuple]:
-    return zip(*(_numbers(batch[name]) for name in names))
-
-
-def _rewrite(source: pa.Table | pa.RecordBatch, changes: list[dict]) -> pa.Table | pa.RecordBatch:
-    """The source rows that the changes name under "row", with their other entries as new column values."""
-    chosen = source.take(pa.array([change["row"] for change in changes], pa.int64()))
-    for place, field in enumerate(chosen.schema):
-        if changes and field.name in changes[0]:
-            values = pa.array([change[field.name] for change in changes], pa.int64())
-            chosen = chosen.set_column(place, field.name, values.cast(field.type))
-    return chosen
+    lows, highs = [values], [values]
+    while len(lows[-1]) > (half := 1 << len(lows) - 1):
+        lows.append(np.minimum(lows[-1][:-half], lows[-1][half:]))
+        highs.append(np.maximum(highs[-1][:-half], highs[-1][half:]))
+    low, high = _band(values, percent)
+    exits = np.arange(1, len(values) + 1)
+    for level in reversed(range(len(lows))):
+        inside = (lows[level].take(exits, mode="clip") >= low) & (highs[level].take(exits, mode="clip") <= high)
+        exits += (inside & (exits < len(lows[level]))) * (1 << level)
+    return exits
+
+
+def _chain(following: np.ndarray) -> np.ndarray:
+    """The rows reached from row 0 by these forward links, and then the row count."""
+    jumps, reached = np.append(following, len(following)), np.zeros(1, np.int64)
+    while reached[-1] < len(following):
+        reached, jumps = np.append(reached, jumps[reached]), jumps[jumps]
+    return reached[: np.searchsorted(reached, len(following)) + 1]
+
+
+def _numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return column.cast(pa.int64()).to_numpy()
+
+
+def _with_numbers(rows: pa.RecordBatch, **columns: np.ndarray | list[int]) -> pa.RecordBatch:
+    for name, numbers in columns.items():
+        field = rows.schema.field(name)
+        rows = rows.set_column(rows.schema.get_field_index(name), field, pa.array(numbers, pa.int64()).cast(field.type))
+    return rows

@@ -29,18 +29,6 @@ def fit_models(groups: pa.Array, noise: list[float]) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(models.ravel(), models.shape[1]).cast(pa.list_(pa.float64()))
 
 
-def distances(variables: pa.Array, models: pa.Array) -> pa.Array:
-    """Each row's Mahalanobis ``distance`` from its model's trend, and the measure with the ``largest`` share of it."""
-    values = _matrix(variables)
-    size = values.shape[1]
-    means, slopes, precisions = np.split(_matrix(models), [size, 2 * size - 1], axis=1)
-    centred = values - means
-    residuals = np.nan_to_num(centred[:, 1:] - slopes * np.nan_to_num(centred[:, :1]))
-    shares = residuals * np.einsum("rij,rj->ri", precisions.reshape(-1, size - 1, size - 1), residuals)
-    columns = [np.sqrt(np.abs(shares.sum(axis=1))), shares.argmax(axis=1).astype(np.int32)]
-    return pa.StructArray.from_arrays(columns, ["distance", "largest"])
-
-
 def _pairwise_moments(groups: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each table's means, and its covariances over the rows on which both variables are present."""
     moments = _matrix(groups.flatten())

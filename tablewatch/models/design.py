@@ -1,6 +1,6 @@
 """Recommending a physical design from a table's profile and from how its earlier designs fared."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewatch.functions.packed import dist_kind, plain_diststyle, sort_column
@@ -22,6 +22,7 @@ def recommend_designs(profiles: DataFrame, log: DataFrame) -> DataFrame:
     """For each ``profile_fleet`` row: the advised distribution, sort key and compression, each with its reason.
 
     - A table that will still be small in a month is copied to all slices and needs no sorting or compression.
+      Without listed files its size is the last one logged; a table of unknown size is not taken for small.
     - A distribution key stays unless it is badly skewed. Then a key under which the log shows the table balanced
       is preferred to an even spread, because it keeps joins local.
     - A table without a sort key gets the one it last had, or else leaves the choice to the warehouse.
@@ -29,6 +30,10 @@ def recommend_designs(profiles: DataFrame, log: DataFrame) -> DataFrame:
     """
     facts = look_up(profiles, join_on_keys(_past_designs(log), _activity(log), NAMES, "left"), NAMES)
     growth = F.greatest(F.col("slope") * _HORIZON_DAYS, F.lit(0.0))
+    is_listed = F.col("size_mb") > 0
+    source = F.when(is_listed, "files").when(F.isnotnull("logged_mb"), "log").otherwise("unknown")
+    size = F.when(is_listed, F.col("size_mb")).otherwise(F.col("logged_mb"))
+    facts = facts.withColumns({"size_mb": size, "size_source": source})
     facts = facts.withColumn("expected_size_mb", F.col("size_mb") + F.round(growth).cast("long"))
     small = F.col("expected_size_mb") <= SMALL_TABLE_MB
     keyed = dist_kind("diststyle") == "KEY"
@@ -49,12 +54,14 @@ def recommend_designs(profiles: DataFrame, log: DataFrame) -> DataFrame:
     compression = _first_that_applies(
         (small, "none", "small"),
         (F.col("change_share") >= _BUSY_SHARE, "snappy", "changes_often"),
-        (F.lit(True), "zstd", "changes_rarely"),
+        (F.isnotnull("change_share"), "zstd", "changes_rarely"),
+        (F.lit(True), "zstd", "changes_unknown"),
     )
     return facts.withColumns({"distribution": distribution, "sorting": sorting, "compression": compression}).select(
         "spec_id",
         *NAMES,
         "size_mb",
+        "size_source",
         "expected_size_mb",
         F.col("diststyle").alias("current_diststyle"),
         F.col("distribution.advice").alias("recommended_diststyle"),
@@ -79,13 +86,16 @@ def _first_that_applies(*rules: tuple[Column, Column | str | None, str]) -> Colu
 
 
 def _activity(log: DataFrame) -> DataFrame:
-    """Per table: its growth per day and the share of days that brought a new size."""
+    """Per table: its last size, its growth per day and the share of days whose size differs from the day before."""
+    differs = F.col("size_mb") != F.lag("size_mb").over(Window.partitionBy(*NAMES).orderBy("day"))
     return (
         daily_peaks(log, "size_mb")
+        .withColumn("differs", differs.cast("int"))
         .groupBy(*NAMES)
         .agg(
+            F.max_by("size_mb", "day").alias("logged_mb"),
             F.regr_slope("size_mb", F.unix_date("day")).alias("slope"),
-            ((F.count_distinct("size_mb") - 1) / F.count("*")).alias("change_share"),
+            F.avg("differs").alias("change_share"),
         )
     )
 

@@ -1,14 +1,17 @@
 """Scoring how unusual each observation is for its own table."""
 
-from itertools import combinations_with_replacement
+from functools import reduce
+from itertools import combinations_with_replacement, starmap
+from operator import mul, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch.functions.times import epoch_second
-from tablewatch.kernels.gaussian import distances, fit_models
-from tablewatch.operators.skew import look_up
+from tablewatch.kernels.gaussian import fit_models
+from tablewatch.operators.skew import find_hot_groups, look_up
 from tablewatch.schemas import BATCH_ID, NAMES, OBSERVED_AT
+from tablewatch.workspace import materialize
 
 # Counts are compared on a log scale.
 _COUNTS = ("size_mb", "tbl_rows", "estimated_visible_rows")
@@ -24,6 +27,9 @@ _NOISE = {
     "skew_sortkey1": 0.1,
 }
 _VARIABLES = ("day", *_NOISE)
+# A row this many interquartile ranges from the median is no part of normal behaviour.
+_FENCE = 4
+_SKETCH_ACCURACY = 1000
 _SCORE_DIGITS = 3
 _SECONDS_PER_DAY = 86_400
 
@@ -35,17 +41,55 @@ def score_observations(log: DataFrame) -> DataFrame:
     score is the Mahalanobis distance from the trend: about 1 to 3 for ordinary rows and higher for a spike, or for
     measures that part ways although they normally move together. A null measure counts as normal.
 
-    The model is fitted from sums of products and applied through a join, so the rows of a table never have to
-    meet in one task.
+    A spike must not widen the scatter that it is judged by. Rows far outside their table's quartiles are therefore
+    left out of the fit, and every other row is scored as if it had been left out too.
+
+    The quartiles are sketches and the model is fitted from sums of products. Both are applied through a join and
+    built-in arithmetic, so the rows of a table never meet in one task and none goes to Python.
     """
     values = [(F.log1p(name) if name in _COUNTS else F.col(name).cast("double")).alias(name) for name in _NOISE]
     day = epoch_second(OBSERVED_AT) / _SECONDS_PER_DAY
     rows = log.select(*NAMES, BATCH_ID, OBSERVED_AT, day.alias("day"), *values)
-    measure = F.arrow_udf(distances, "distance double, largest int")
-    scored = look_up(rows, _fit(rows), NAMES).withColumn("fit", measure(F.array(*_VARIABLES), "model"))
-    score = F.round("fit.distance", _SCORE_DIGITS)
-    main_measure = F.when(score > 0, F.get(F.lit(list(_NOISE)), F.col("fit.largest")))
-    return scored.select(*NAMES, BATCH_ID, OBSERVED_AT, score.alias("score"), main_measure.alias("main_measure"))
+    hot = find_hot_groups(rows, NAMES)
+    screened = materialize(look_up(rows, _quartiles(rows), NAMES, hot=hot).select(*rows.columns, _is_typical()))
+    fitted = look_up(screened, _fit(screened.where("is_typical")), NAMES, hot=hot)
+
+    size = len(_NOISE)
+    residuals = [F.col(f"residual_{name}") for name in _NOISE]
+    fitted = fitted.withColumns({f"residual_{name}": _residual(place) for place, name in enumerate(_NOISE)})
+    precision = [[F.col("model")[2 * size + 1 + i * size + j] for j in range(size)] for i in range(size)]
+    shares = [own * sum(map(mul, row, residuals)) for own, row in zip(residuals, precision)]
+    scored = fitted.withColumn("shares", F.array(*shares))
+
+    squared = F.abs(sum(F.col("shares")[place] for place in range(size)))
+    # Removing a row from its own moments has a closed form. The distance under the noise alone bounds it.
+    by_noise = sum((residual / noise) ** 2 for residual, noise in zip(residuals, _NOISE.values()))
+    count = F.col("fitted_rows")
+    left_out = F.least(count * squared / F.greatest(count - 1 - squared, F.lit(1e-9)), by_noise)
+    score = F.round(F.sqrt(F.zeroifnull(F.when(F.col("is_typical"), left_out).otherwise(squared))), _SCORE_DIGITS)
+    largest = F.get(F.lit(list(_NOISE)), F.array_position("shares", F.array_max("shares")) - 1)
+    main_measure = F.when(F.col("score") > 0, largest).alias("main_measure")
+    return scored.withColumn("score", score).select(*NAMES, BATCH_ID, OBSERVED_AT, "score", main_measure)
+
+
+def _quartiles(rows: DataFrame) -> DataFrame:
+    quartiles = (F.percentile_approx(name, [0.25, 0.5, 0.75], _SKETCH_ACCURACY).alias(f"{name}_q") for name in _NOISE)
+    return rows.groupBy(*NAMES).agg(*quartiles)
+
+
+def _is_typical() -> Column:
+    def is_far(name: str, noise: float) -> Column:
+        lower, median, upper = (F.col(f"{name}_q")[place] for place in range(3))
+        return F.abs(F.col(name) - median) > _FENCE * (upper - lower + noise)
+
+    return (~reduce(or_, starmap(is_far, _NOISE.items())).eqNullSafe(True)).alias("is_typical")
+
+
+def _residual(place: int) -> Column:
+    """How far a measure lies from its trend; 0 if it is null."""
+    model = F.col("model")
+    trend = model[place + 1] + model[len(_VARIABLES) + place] * F.zeroifnull(F.col("day") - model[0])
+    return F.zeroifnull(F.col(_VARIABLES[place + 1]) - trend)
 
 
 def _fit(rows: DataFrame) -> DataFrame:
@@ -54,12 +98,13 @@ def _fit(rows: DataFrame) -> DataFrame:
     presence = {f"has_{name}": F.isnotnull(name) for name in _VARIABLES}
     terms = [F.lit(1.0), *map(F.zeroifnull, _VARIABLES)]
     products = [F.sum(one * other) for one, other in combinations_with_replacement(terms, 2)]
+    moments = F.array(*(F.col(flag).cast("double") for flag in presence), *products)
     solve = F.arrow_udf(lambda groups: fit_models(groups, noise), "array<double>")
     return (
         rows.withColumns(presence)
         .groupBy(*NAMES, *presence)
-        .agg(F.array(*(F.col(flag).cast("double") for flag in presence), *products).alias("moments"))
+        .agg(moments.alias("moments"), F.count("*").alias("rows"))
         .groupBy(*NAMES)
-        .agg(F.collect_list("moments").alias("per_pattern"))
-        .select(*NAMES, solve("per_pattern").alias("model"))
+        .agg(F.collect_list("moments").alias("per_pattern"), F.sum("rows").alias("fitted_rows"))
+        .select(*NAMES, "fitted_rows", solve("per_pattern").alias("model"))
     )

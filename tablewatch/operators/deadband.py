@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewatch.kernels.deadband import entering_anchors, slice_exits, version_pieces
-from tablewatch.operators.series import PART, one_per_position, slice_series, whole_series
+from tablewatch.kernels.deadband import entering_anchors, stretch_exits, version_pieces
+from tablewatch.operators.series import PART, one_per_position, positioned, slice_series, whole_series
 from tablewatch.operators.skew import find_hot_groups
 
 
@@ -24,7 +24,7 @@ def deadband_history(rows: DataFrame, keys: Sequence[str], time_col: str, value_
     if not 0 <= percent < 100:
         raise ValueError("percent must be from 0 to 99")
     series = rows.select(*keys, F.col(time_col).alias("_at"), F.col(value_col).cast("long").alias("_value"))
-    series = series.where(F.isnotnull("_at") & F.isnotnull("_value"))
+    series = positioned(series.where(F.isnotnull("_value")), "_at")
     hot = find_hot_groups(series, keys)
 
     def sliced(hot_rows: DataFrame) -> DataFrame:
@@ -61,8 +61,9 @@ def _pieces(parts: DataFrame, keys: Sequence[str], percent: int) -> DataFrame:
 
 
 def _entering_anchors(slices: DataFrame, keys: Sequence[str], percent: int) -> DataFrame:
-    schema = slices.withColumns({"_exit_at": F.col("_at"), "_exit_value": F.col("_value")}).schema.toNullable()
-    each_slice = one_per_position(slices, keys, "_at").groupBy(PART, *keys)
-    exits = _in_order(each_slice.applyInArrow(lambda rows: slice_exits(rows, percent), schema), keys)
+    ordered = _in_order(one_per_position(slices, keys, "_at"), [PART, *keys])
+    added = {"_opens": F.lit(True), "_exit_at": F.col("_at"), "_exit_value": F.col("_value")}
+    schema = ordered.withColumns(added).schema.toNullable()
+    exits = _in_order(ordered.mapInArrow(partial(stretch_exits, percent=percent), schema), keys)
     follow = partial(entering_anchors, slice_col=PART, percent=percent)
     return exits.mapInArrow(follow, exits.schema).select(*slices.columns)

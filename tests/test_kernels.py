@@ -2,6 +2,7 @@
 
 import subprocess
 import sys
+from collections import Counter
 from itertools import pairwise
 
 import pyarrow as pa
@@ -45,3 +46,18 @@ def test_kernels_load_where_the_library_is_absent(tmp_path):
     kernels = [deadband.version_pieces, descents.summarize_stretches, footers.column_totals, gaussian.fit_models]
     program = "import pickle, sys; sys.modules['tablewatch'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", program], input=cloudpickle.dumps(kernels), cwd=tmp_path, check=True)
+
+
+@given(st.lists(SIZES | st.lists(st.integers(-(2**63), 2**63 - 1), min_size=1), min_size=1), st.integers(1, 30))
+def test_versions_are_those_of_a_row_by_row_pass(series, batch_rows):
+    rows = [{"_starts": place == 0, "_value": value} for values in series for place, value in enumerate(values)]
+    expected, found, anchor = Counter(), Counter(), None
+    for time, row in enumerate(rows):
+        if row["_starts"] or 100 * abs(row["_value"] - anchor) > 10 * anchor:
+            since, anchor = time, row["_value"]
+        expected[since, anchor] += 1
+    table = pa.Table.from_pylist([row | {"_at": time, "_weight": 1} for time, row in enumerate(rows)])
+    for batch in deadband.version_pieces(table.to_batches(batch_rows), percent=10):
+        for piece in batch.to_pylist():
+            found[piece["_at"], piece["_value"]] += piece["_weight"]
+    assert found == expected

@@ -137,3 +137,27 @@ def test_every_registered_table_gets_one_recommendation(spark, awkward_dir):
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize(("days", "spikes"), [(8, {3}), (8, {7}), (60, set(range(4, 60, 7)))])
+def test_spikes_do_not_hide_themselves(spark, days, spikes):
+    random = Random(days)
+    sizes = [random.randrange(900, 1100) * (1000 if day in spikes else 1) for day in range(days)]
+    log = log_of(spark, [observation("a", 24 * day, size_mb=size) for day, size in enumerate(sizes)])
+    for row in score_observations(log).collect():
+        assert row.score > 50 if row.batch_id // 24 in spikes else row.score < 3
+
+
+def test_a_design_counts_changes_and_does_not_take_a_table_without_files_for_small(spark):
+    sizes = {"flips": 900, "logged": 0, "new": 0}
+    profiles = [named(name, size_mb=size, diststyle="ALL") for name, size in sizes.items()]
+    log = [observation("flips", 24 * day, size_mb=500 + 400 * (day % 2)) for day in range(20)]
+    log += [observation("logged", 24 * day, size_mb=3000) for day in range(20)]
+    advice = recommend_designs(log_of(spark, profiles).selectExpr("0 AS spec_id", "*"), log_of(spark, log))
+    expected = [
+        ("flips", 900, "files", "EVEN", "changes_often"),
+        ("logged", 3000, "log", "EVEN", "changes_rarely"),
+        ("new", None, "unknown", "EVEN", "changes_unknown"),
+    ]
+    shown = advice.select("table_name", "size_mb", "size_source", "recommended_diststyle", "codec_reason")
+    assert_same_rows(shown, expected)
