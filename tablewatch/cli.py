@@ -11,13 +11,13 @@ from tablewatch.operators.staging import filter_complete_names
 from tablewatch.plans import ingest, profile, replay, upkeep
 from tablewatch.plans.refresh import refresh
 from tablewatch.plans.store import Store
-from tablewatch.schemas import FILE_COLUMNS, INBOX_COLUMNS, LIVE_STAGED_COLUMNS, SPEC_COLUMNS
+from tablewatch.schemas import FILE_COLUMNS, INBOX_COLUMNS, SPEC_COLUMNS
 from tablewatch.session import build_session
 from tablewatch.sources.allow_list import read_allow_list
 from tablewatch.sources.jdbc import scan_live_stats
 from tablewatch.sources.log_table import scan_log
 from tablewatch.sources.manifest import read_manifest
-from tablewatch.sources.parquet import read_declared, scan_observations
+from tablewatch.sources.parquet import as_live_view, as_log, read_declared
 
 # JDBC options that are read from the environment, so that they stay out of process listings.
 _CREDENTIALS = {"user": "TABLEWATCH_JDBC_USER", "password": "TABLEWATCH_JDBC_PASSWORD"}
@@ -46,7 +46,7 @@ def _refresh(spark: SparkSession, store: Store, args: argparse.Namespace) -> Non
         credentials = {option: os.environ[name] for option, name in _CREDENTIALS.items() if name in os.environ}
         live = scan_live_stats(spark, args.jdbc_url, args.live, renames=dict(args.rename), **credentials)
     else:
-        live = read_declared(spark, args.live, LIVE_STAGED_COLUMNS, dict(args.rename))
+        live = as_live_view(_relation(spark, args.live), dict(args.rename))
     refresh(live, store, read_allow_list(spark, args.allow_list), now=args.now)
 
 
@@ -56,15 +56,23 @@ def _refresh_batch(spark: SparkSession, store: Store, args: argparse.Namespace)
 
 
 def _catch_up(spark: SparkSession, store: Store, args: argparse.Namespace) -> None:
-    replay.catch_up(_log(spark, store, args), store, read_allow_list(spark, args.allow_list))
+    log = _log(spark, store, args) if args.log else replay.pending_log(spark, store)
+    replay.catch_up(log, store, read_allow_list(spark, args.allow_list))
 
 
 def _backfill(spark: SparkSession, store: Store, args: argparse.Namespace) -> None:
     replay.backfill(_log(spark, store, args), store, read_allow_list(spark, args.allow_list), args.until)
 
 
+def _change_allow_list(spark: SparkSession, store: Store, args: argparse.Namespace) -> None:
+    old, new = (read_allow_list(spark, path) for path in (args.old_allow_list, args.allow_list))
+    upkeep.change_allow_list(_log(spark, store, args), store, old, new, args.now)
+
+
 def _upkeep(spark: SparkSession, store: Store, args: argparse.Namespace) -> None:
-    if args.repair:
+    if args.roll_back_to:
+        upkeep.roll_back(spark, store, args.roll_back_to)
+    elif args.repair:
         upkeep.repair(spark, store)
     elif args.archive_until:
         upkeep.archive(spark, store, args.archive_until)
@@ -73,7 +81,12 @@ def _upkeep(spark: SparkSession, store: Store, args: argparse.Namespace) -> None
 
 
 def _log(spark: SparkSession, store: Store, args: argparse.Namespace) -> DataFrame:
-    return scan_observations(spark, args.log, dict(args.rename)) if args.log else scan_log(spark, store.log)
+    return as_log(_relation(spark, args.log), dict(args.rename)) if args.log else scan_log(spark, store.log)
+
+
+def _relation(spark: SparkSession, source: str) -> DataFrame:
+    """A Parquet path if the source has a slash or ends in .parquet, else a name in the catalog."""
+    return spark.read.parquet(source) if "/" in source or source.endswith(".parquet") else spark.table(source)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -100,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     measure.add_argument("--manifest", help="JSON file or folder that lists the tables to log; all by default")
 
     live = command("refresh", _refresh, "Stage the live view, upsert the current table and snapshot the history.")
-    live.add_argument("--live", required=True, help="Parquet path of the live view, or its relation with --jdbc-url")
+    live.add_argument("--live", required=True, help="Parquet path or name of the live view, in the catalog or database")
     live.add_argument("--jdbc-url", help=f"database to read; credentials come from {', '.join(_CREDENTIALS.values())}")
 
     single = command("refresh-batch", _refresh_batch, "Like refresh, with one batch of the log as the source.")
@@ -113,12 +126,16 @@ def _parser() -> argparse.ArgumentParser:
     choice = command("upkeep", _upkeep, "Rewrite the history in one sorted piece.").add_mutually_exclusive_group()
     choice.add_argument("--repair", action="store_true", help="also close gaps and overlaps")
     choice.add_argument("--archive-until", **time, help="also move versions that ended by then to the archive")
+    choice.add_argument("--roll-back-to", **time, help="also undo all later runs, in the current table too")
+
+    relist = command("change-allow-list", _change_allow_list, "Catch up, add the past of new schemas, retire others.")
+    relist.add_argument("--old-allow-list", required=True, help="the schemas that were monitored so far")
 
-    for stamping in (measure, live, single):
+    for stamping in (measure, live, single, relist):
         stamping.add_argument("--now", **time, help="run time; the present by default")
-    for replaying in (single, catch_up, backfill):
-        replaying.add_argument("--log", help="Parquet observation log; the store's own by default")
-    for staging in (live, single, catch_up, backfill):
+    for replaying in (single, catch_up, backfill, relist):
+        replaying.add_argument("--log", help="Parquet path or catalog name of the log; the store's own by default")
+    for staging in (live, single, catch_up, backfill, relist):
         staging.add_argument("--allow-list", required=True, help="monitored schemas by group, as Parquet or .json")
         staging.add_argument(
             "--rename", nargs=2, action="append", default=[], metavar=("THEIRS", "OURS"), help="rename a source column"

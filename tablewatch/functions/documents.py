@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType, VariantType
 
-from tablewatch.functions.columns import ColumnOrName
+from tablewatch.functions.columns import ColumnOrName, as_column
 
 _SEAL = "_seal"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -37,8 +37,14 @@ def parse_objects(text: ColumnOrName, fields: Sequence[str]) -> Column:
         return F.when(whole, F.try_variant_get(parsed, "$[0]", f"array<struct<{element_type.toDDL()}>>"))
 
     def from_texts(parsed: Column) -> Column:
-        elements = F.from_json(F.when(F.get(parsed, 1) == _seal(text), F.get(parsed, 0)), "array<string>")
-        return F.transform(elements, lambda element: parse_object(element, fields).dropFields(_SEAL))
+        whole = F.when(F.get(parsed, 1) == _seal(text), as_column(text))
+        # Read as text, an object and a string that spells one look alike. But a string can hold a quote only as an
+        # escape, so in a copy without escapes only true objects and arrays still have one.
+        unescaped = F.regexp_replace(whole, r"\\.", "_")
+        return F.zip_with(
+            *(F.from_json(array, "array<string>") for array in (whole, unescaped)),
+            lambda element, bare: F.when(bare.contains('"'), parse_object(element, fields).dropFields(_SEAL)),
+        )
 
     # The variant parser refuses a text in which a field repeats; that is taken apart element by element instead.
     piecewise = _once(F.from_json(_sealed(text), "array<string>", _STANDARD_JSON), from_texts)

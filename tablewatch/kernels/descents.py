@@ -10,30 +10,38 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def summarize_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def summarize_stretches(batches: Iterator[pa.RecordBatch], zone_rows: int | None = None) -> Iterator[pa.RecordBatch]:
     """Reduce rows of (file, row number, key) to one row per stretch of consecutive rows of one file.
 
     The output is file, first_row, row_count, descents, first_key and last_key. Stretches are found from the row
-    numbers, so the result stays right however the rows were divided or ordered.
+    numbers, so the result stays right however the rows were divided or ordered. With ``zone_rows`` a stretch also
+    ends with each zone of that many rows, and its least and greatest key are added as low and high.
     """
     for batch in batches:
         if not batch.num_rows:
             continue
         files, row_numbers, keys = batch.columns
         follows = _flags(pc.equal(files[1:], files[:-1])) & (np.diff(row_numbers.to_numpy()) == 1)
+        if zone_rows:
+            follows &= row_numbers.to_numpy()[1:] % zone_rows > 0
         descends = np.append(False, follows & _flags(_is_below(keys[1:], keys[:-1])))
         starts = np.flatnonzero(np.append(True, ~follows))
         ends = np.append(starts[1:], batch.num_rows)
-        yield pa.record_batch(
-            {
-                "file": files.take(starts),
-                "first_row": row_numbers.take(starts),
-                "row_count": ends - starts,
-                "descents": np.add.reduceat(descends.astype(np.int64), starts),
-                "first_key": keys.take(starts),
-                "last_key": keys.take(ends - 1),
-            }
-        )
+        columns = {
+            "file": files.take(starts),
+            "first_row": row_numbers.take(starts),
+            "row_count": ends - starts,
+            "descents": np.add.reduceat(descends.astype(np.int64), starts),
+            "first_key": keys.take(starts),
+            "last_key": keys.take(ends - 1),
+        }
+        yield pa.record_batch(columns | (_extremes(keys, ends - starts) if zone_rows else {}))
+
+
+def _extremes(keys: pa.Array, sizes: np.ndarray) -> dict[str, pa.Array]:
+    numbered = pa.table({"stretch": np.repeat(np.arange(len(sizes)), sizes), "key": keys})
+    found = numbered.group_by("stretch", use_threads=False).aggregate([("key", "min_max")]).sort_by("stretch")
+    return dict(zip(("low", "high"), found["key_min_max"].combine_chunks().flatten()))
 
 
 def _is_below(later: pa.Array, earlier: pa.Array) -> pa.Array:

@@ -15,15 +15,14 @@ from tablewatch.workspace import materialize
 logger = logging.getLogger(__name__)
 
 
-def load_lines(lines: DataFrame, store: Store, load_id: str | None = None) -> DataFrame:
-    """Append the sound lines to the log and the others to the rejects, and return the log.
+def load_lines(lines: DataFrame, store: Store, load_id: str | None = None) -> None:
+    """Append the sound lines to the log and the others to the rejects.
 
     Pass a ``load_id`` to make a retry of the same load add nothing.
     """
     checked = materialize(check_lines(lines))
     append_rows(rejected_lines(checked), store.rejects, load_id)
     append_observations(accepted_lines(checked), store.log, load_id)
-    return lines.sparkSession.table(store.log.qualified_name)
 
 
 def load_manifests(files: DataFrame, store: Store) -> DataFrame:

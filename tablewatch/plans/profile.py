@@ -10,13 +10,19 @@ from tablewatch.operators.history import history_from_log
 from tablewatch.operators.replay import Replayed
 from tablewatch.operators.skew import find_hot_groups, look_up
 from tablewatch.operators.staging import AllowList
-from tablewatch.plans.replay import catch_up
+from tablewatch.plans.replay import catch_up, pending_log
 from tablewatch.plans.store import Store
-from tablewatch.profiling.batch import TableSpec, collect_table_stats, observe_daily, profile_fleet
+from tablewatch.profiling.batch import (
+    TableSpec,
+    collect_table_stats,
+    continue_known_tables,
+    observe_daily,
+    profile_fleet,
+)
 from tablewatch.schemas import NAMES, OBSERVED_AT
-from tablewatch.sources.history_table import write_history
-from tablewatch.sources.log_table import append_observations, scan_log
-from tablewatch.sources.tables import replace_table
+from tablewatch.sources.history_table import read_history, write_history
+from tablewatch.sources.log_table import append_observations
+from tablewatch.sources.tables import read_table, replace_table
 from tablewatch.workspace import materialize
 
 
@@ -26,10 +32,9 @@ def log_scanned_tables(
     store: Store,
     now: datetime | None = None,
     capacity_mb: int | None = None,
-) -> DataFrame:
-    """Scan the tables, append their statistics to the log as one batch and return the log."""
+) -> None:
+    """Scan the tables and append their statistics to the log as one batch."""
     append_observations(collect_table_stats(spark, specs, now, capacity_mb), store.log)
-    return spark.table(store.log.qualified_name)
 
 
 def log_fleet(
@@ -43,9 +48,11 @@ def log_fleet(
     """Profile the registered tables from their listing, append them to the log as one batch and return the batch.
 
     With ``listed``, a manifest's entries, only those tables are logged. The others still count towards the storage
-    of their database.
+    of their database. Tables that the store knows already are continued; see ``continue_known_tables``.
     """
     profiles = profile_fleet(specs, files, now, capacity_mb)
+    if (current := read_table(specs.sparkSession, store.current)) is not None:
+        profiles = continue_known_tables(profiles, specs, current)
     if listed is not None:
         profiles = look_up(profiles, listed.select(*NAMES).distinct(), NAMES, "semi", find_hot_groups(specs, NAMES))
     batch = materialize(profiles)
@@ -58,14 +65,14 @@ def track_listed_tables(
 ) -> Replayed:
     """The whole cycle for file-backed tables: log a profile of those that a manifest lists, then catch up."""
     log_fleet(specs, files, store, now, listed=listed)
-    return catch_up(scan_log(specs.sparkSession, store.log), store, groups)
+    return catch_up(pending_log(specs.sparkSession, store), store, groups)
 
 
 def track_growth(specs: DataFrame, files: DataFrame, store: Store, first_day: date, last_day: date) -> DataFrame:
     """Write the history and the final state of each spec's daily size and visible rows; return the history."""
-    keys = ["spec_id"]
+    keys, history = ["spec_id"], store.table("growth_history")
     observations = materialize(observe_daily(specs, files, first_day, last_day))
     versions = history_from_log(observations, keys, ["size_mb", "estimated_visible_rows"], OBSERVED_AT)
-    history = write_history(versions, store.table("growth_history"), keys)
+    write_history(versions, history, keys)
     replace_table(latest_state(observations, keys, OBSERVED_AT), store.table("growth_current"))
-    return history
+    return read_history(specs.sparkSession, history)

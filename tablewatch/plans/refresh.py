@@ -11,10 +11,12 @@ from tablewatch.functions.times import run_time
 from tablewatch.operators.current import OnDuplicate, latest_state, update_current
 from tablewatch.operators.history import snapshot_scd2
 from tablewatch.operators.staging import AllowList, Mode, order_by_name, project_history, stage_table_info
+from tablewatch.plans.replay import apply_batches
 from tablewatch.plans.store import Store
 from tablewatch.schemas import ANALYZED_AT, NAMES, TRACKED
 from tablewatch.sources.catalog import scan_table
-from tablewatch.sources.history_table import read_history, takes_increments, write_history
+from tablewatch.sources.history_table import extend_history, read_head, read_history
+from tablewatch.sources.parquet import as_live_view, as_log
 from tablewatch.sources.tables import read_table, register_table, replace_table
 
 
@@ -41,10 +43,9 @@ def snapshot(spark: SparkSession, store: Store, now: datetime | None = None) ->
     register_table(spark, store.current)
     current = scan_table(spark, store.current.name, store.namespace)
     source = project_history(latest_state(current, NAMES, ANALYZED_AT))
-    increment = takes_increments(spark, store.history)
-    history = read_history(spark, store.history)
-    versions = snapshot_scd2(history, source, NAMES, TRACKED, run_time(now), keep_closed=not increment)
-    return write_history(versions, store.history, NAMES, increment)
+    head = read_head(spark, store.history)
+    extend_history(snapshot_scd2(head, source, NAMES, TRACKED, run_time(now), keep_closed=False), store.history, NAMES)
+    return read_history(spark, store.history)
 
 
 def refresh(
@@ -59,3 +60,16 @@ def refresh(
     now = run_time(now)
     upsert_current(stage(source, store, groups, mode, batch_id, now), store)
     return snapshot(source.sparkSession, store, now)
+
+
+def start_monitoring(
+    spark: SparkSession, log_name: str, live_name: str, store: Store, groups: AllowList, now: datetime | None = None
+) -> DataFrame:
+    """Set a store up from two relations of the catalog: replay the logged past, then switch to the live view.
+
+    Both may have the warehouse's own column names and are checked before anything is written. Returns the history.
+    """
+    log, live = as_log(spark.table(log_name)), as_live_view(spark.table(live_name))
+    apply_batches(log, store, groups)
+    refresh(live, store, groups, now=now)
+    return spark.table(store.history.qualified_name)

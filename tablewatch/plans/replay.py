@@ -4,20 +4,21 @@ The current table holds the high-water mark, so it is always written last. A run
 is simply run again: the batches are still pending, and the versions it already stored are recognized.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewatch.operators.batches import BATCH_NO, batch_marks, pending_batches, pending_rows
-from tablewatch.operators.current import mark_of
+from tablewatch.operators.current import high_water_mark, mark_of
 from tablewatch.operators.history import history_from_log
 from tablewatch.operators.replay import Replayed, replay_batches, replay_current
 from tablewatch.operators.staging import AllowList, filter_monitored, project_history, stage_log_rows
 from tablewatch.plans.store import Store
 from tablewatch.schemas import ANALYZED_AT, BATCH_ID, NAMES, TRACKED
-from tablewatch.sources.history_table import read_history, takes_increments, write_history
-from tablewatch.sources.tables import read_table, replace_table, write_clustered
+from tablewatch.sources.history_table import extend_history, read_head, read_history, register_history, write_history
+from tablewatch.sources.log_table import scan_log
+from tablewatch.sources.tables import newest_edition, read_table, register_table, replace_table, write_clustered
 from tablewatch.workspace import materialize
 
 
@@ -27,9 +28,18 @@ def discover_batches(log: DataFrame, store: Store) -> DataFrame:
     return write_clustered(pending, store.batches, [BATCH_NO])
 
 
+def pending_log(spark: SparkSession, store: Store) -> DataFrame:
+    """The store's own log for a catch-up: loads that end before the day of the mark are not even listed."""
+    current = read_table(spark, store.current)
+    mark = None if current is None else high_water_mark(current, ANALYZED_AT).first()[0]
+    return scan_log(spark, store.log, mark.date() if mark else date.min)
+
+
 def catch_up(log: DataFrame, store: Store, groups: AllowList) -> Replayed:
     """Replay all pending batches, ordered by their earliest time above the mark, and return both tables."""
-    return _unchanged(log, store, groups) or commit(write_history_ahead(log, store, groups), store)
+    if _has_work(log, store, groups):
+        commit(write_history_ahead(log, store, groups), store)
+    return _stored_tables(log.sparkSession, store)
 
 
 def backfill(log: DataFrame, store: Store, groups: AllowList, until: datetime | None = None) -> Replayed:
@@ -38,25 +48,30 @@ def backfill(log: DataFrame, store: Store, groups: AllowList, until: datetime |
     Unlike ``catch_up`` this orders batches by all their rows, wherever the mark stands. A backfill can therefore
     be run in instalments or stopped at any point and still end as one unbroken run would.
     """
-    if unchanged := _unchanged(log, store, groups):
-        return unchanged
-    return commit(write_history_ahead(log, store, groups, batch_marks(log, groups), until), store)
+    apply_batches(log, store, groups, until)
+    return _stored_tables(log.sparkSession, store)
+
+
+def apply_batches(log: DataFrame, store: Store, groups: AllowList, until: datetime | None = None) -> None:
+    """The writes of ``backfill``. The history's past is neither read nor listed."""
+    if _has_work(log, store, groups):
+        commit(write_history_ahead(log, store, groups, batch_marks(log, groups), until), store)
 
 
 def write_history_ahead(
     log: DataFrame, store: Store, groups: AllowList, marks: DataFrame | None = None, until: datetime | None = None
-) -> Replayed:
-    """The first write of a replay. Returns the stored history and the current table that is still to be written."""
+) -> DataFrame:
+    """The first write of a replay. Returns the current table that is still to be written."""
     spark = log.sparkSession
-    increment = takes_increments(spark, store.history)
-    current, history = read_table(spark, store.current), read_history(spark, store.history)
-    replayed = replay_batches(log, current, history, groups, marks=marks, until=until, keep_closed=not increment)
-    return Replayed(replayed.current, write_history(replayed.history, store.history, NAMES, increment))
+    current, head = read_table(spark, store.current), read_head(spark, store.history)
+    replayed = replay_batches(log, current, head, groups, marks=marks, until=until, keep_closed=False)
+    extend_history(replayed.history, store.history, NAMES)
+    return replayed.current
 
 
-def commit(replayed: Replayed, store: Store) -> Replayed:
+def commit(current: DataFrame, store: Store) -> None:
     """The second write of a replay: store the current table, which advances the mark."""
-    return Replayed(replace_table(replayed.current, store.current), replayed.history)
+    replace_table(current, store.current)
 
 
 def catch_up_without_history(log: DataFrame, store: Store, groups: AllowList) -> DataFrame:
@@ -74,16 +89,22 @@ def rebuild_history(log: DataFrame, store: Store, groups: AllowList) -> DataFram
     Batches and the mark play no part, so the rows that a replay loses for being late take their proper place.
     """
     versions = history_from_log(stage_log_rows(filter_monitored(log, groups)), NAMES, TRACKED, ANALYZED_AT)
-    return write_history(materialize(project_history(versions)), store.history, NAMES)
+    write_history(materialize(project_history(versions)), store.history, NAMES)
+    return read_history(log.sparkSession, store.history)
 
 
-def _unchanged(log: DataFrame, store: Store, groups: AllowList) -> Replayed | None:
-    """The store's own tables, if it has both and no monitored row is pending."""
+def _has_work(log: DataFrame, store: Store, groups: AllowList) -> bool:
+    """False if the store has both tables and no monitored row is pending."""
     spark = log.sparkSession
-    current = read_table(spark, store.current)
-    if current is None or not takes_increments(spark, store.history):
-        return None
+    if newest_edition(spark, store.history) is None or (current := read_table(spark, store.current)) is None:
+        return True
     pending = pending_rows(filter_monitored(log, groups), mark_of(current, ANALYZED_AT))
-    if not pending.where(F.isnotnull(BATCH_ID)).isEmpty():
-        return None
-    return Replayed(current, read_history(spark, store.history))
+    return not pending.where(F.isnotnull(BATCH_ID)).isEmpty()
+
+
+def _stored_tables(spark: SparkSession, store: Store) -> Replayed:
+    """Both tables, which have their names in this session even after a run with nothing to write."""
+    if not spark.catalog.tableExists(store.current.qualified_name):
+        register_table(spark, store.current)
+    register_history(spark, store.history)
+    return Replayed(read_table(spark, store.current), read_history(spark, store.history))

@@ -2,8 +2,11 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
 from tablewatch.schemas import CURRENT_COLUMNS, HISTORY_COLUMNS, LOG_COLUMNS, REJECT_COLUMNS, Columns
-from tablewatch.sources.tables import Table
+from tablewatch.sources.history_table import register_history
+from tablewatch.sources.tables import Table, newest_edition, register_table
 
 
 @dataclass(frozen=True)
@@ -23,6 +26,12 @@ class Store:
         """Any table in the store."""
         return Table(self.root, name, self.namespace, columns, origin)
 
+    def register(self, spark: SparkSession) -> None:
+        """Name the tables that exist, as a new session without a lasting catalog needs to before it reads by name."""
+        for table in (self.log, self.rejects, self.current, self.history, self.archive):
+            if table.origin or newest_edition(spark, table):
+                (register_history if table == self.history else register_table)(spark, table)
+
     def checkpoint(self, stream_name: str) -> str:
         """The folder in which a stream saves its progress."""
         return f"{self.table('progress').folder}/{stream_name}"

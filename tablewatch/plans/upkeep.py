@@ -2,28 +2,31 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewatch.functions.times import time_literal
-from tablewatch.operators.history import repair_versions
-from tablewatch.operators.keyed import join_on_keys
+from tablewatch.functions.times import time_literal, utc_now
+from tablewatch.operators.history import open_versions, repair_versions
+from tablewatch.operators.keyed import greatest_row, join_on_keys, union_all
+from tablewatch.operators.replay import Replayed, replay_batches
+from tablewatch.operators.staging import MONITORED, AllowList, filter_monitored, flag_monitored, require_schemas
 from tablewatch.plans.store import Store
-from tablewatch.schemas import NAMES, TRACKED
+from tablewatch.schemas import ANALYZED_AT, NAMES, TRACKED, VOLATILE
+from tablewatch.sources.allow_list import added_schemas
 from tablewatch.sources.history_table import read_history, write_history
-from tablewatch.sources.tables import append_rows, read_table
+from tablewatch.sources.tables import append_rows, read_table, replace_table
 from tablewatch.workspace import materialize
 
 
 def recluster(spark: SparkSession, store: Store) -> DataFrame:
     """Rewrite the history in one piece, sorted by ``valid_to`` and name, so that open versions lie together."""
-    return write_history(_stored_history(spark, store), store.history, NAMES)
+    return _rewrite(_stored_history(spark, store), store)
 
 
 def repair(spark: SparkSession, store: Store) -> DataFrame:
     """Rewrite the history without gaps, overlaps or versions that change nothing."""
     repaired = repair_versions(_stored_history(spark, store), NAMES, TRACKED)
-    return write_history(materialize(repaired), store.history, NAMES)
+    return _rewrite(materialize(repaired), store)
 
 
 def archive(spark: SparkSession, store: Store, limit: datetime) -> tuple[DataFrame, DataFrame]:
@@ -41,8 +44,59 @@ def archive(spark: SparkSession, store: Store, limit: datetime) -> tuple[DataFra
         overlap = archived.where(F.col("valid_to") >= time_literal(earliest_end)).distinct()
         expired = join_on_keys(expired, overlap, history.columns, "left_anti")
     append_rows(expired, store.archive)
-    active = write_history(history.where(~has_expired), store.history, NAMES)
-    return spark.table(store.archive.qualified_name), active
+    return read_table(spark, store.archive), _rewrite(history.where(~has_expired), store)
+
+
+def roll_back(spark: SparkSession, store: Store, point: datetime) -> Replayed:
+    """Undo all runs after ``point`` in both tables, so that corrected batches can be replayed from there.
+
+    Later versions go and those that ended later are open again. A table whose current row is later gets one back
+    from its latest open version, without the measures that the history does not keep. Repeating this changes nothing.
+    """
+
+    def is_later(name: str) -> Column:
+        return F.coalesce(F.col(name) > time_literal(point), F.lit(False))
+
+    earlier = _stored_history(spark, store).where(~is_later("valid_from"))
+    history = _rewrite(earlier.withColumn("valid_to", F.when(~is_later("valid_to"), F.col("valid_to"))), store)
+    seen = open_versions(history).where(F.col(ANALYZED_AT) <= time_literal(point))
+    current = greatest_row(seen, NAMES, prefer=["valid_from"]).withColumns(dict.fromkeys(VOLATILE, F.lit(None)))
+    if (stored := read_table(spark, store.current)) is not None:
+        staying = stored.where(~is_later(ANALYZED_AT))
+        current = union_all([staying, join_on_keys(current, staying.select(*NAMES).distinct(), NAMES, "left_anti")])
+    return Replayed(replace_table(current, store.current), history)
+
+
+def change_allow_list(
+    log: DataFrame, store: Store, old: AllowList, new: AllowList, now: datetime | None = None
+) -> Replayed:
+    """Catch a store up while moving it from the ``old`` allow-list to the ``new`` one.
+
+    Schemas on both lists are replayed as ever. Added ones are replayed apart and from the start of the log, so the
+    mark does not hide their past and they make no other row late. Tables of all other schemas leave the current
+    table, and their open versions end at the run time.
+    """
+    require_schemas(new)
+    spark = log.sparkSession
+    added, history = added_schemas(spark, old, new), read_history(spark, store.history)
+    continued = replay_batches(log, read_table(spark, store.current), history, old)
+    begun = replay_batches(log, None, history, added)
+
+    def still_listed(continued_rows: DataFrame, begun_rows: DataFrame) -> list[DataFrame]:
+        return [filter_monitored(filter_monitored(continued_rows, old), new), filter_monitored(begun_rows, added)]
+
+    versions = still_listed(continued.history, begun.history)
+    if history is not None:
+        end = utc_now(now)
+        retired = flag_monitored(history, new).where(~F.col(MONITORED)).drop(MONITORED)
+        versions.append(retired.withColumn("valid_to", F.coalesce("valid_to", F.when(F.col("valid_from") < end, end))))
+    history = _rewrite(union_all(versions), store)
+    return Replayed(replace_table(union_all(still_listed(continued.current, begun.current)), store.current), history)
+
+
+def _rewrite(versions: DataFrame, store: Store) -> DataFrame:
+    write_history(versions, store.history, NAMES)
+    return read_history(versions.sparkSession, store.history)
 
 
 def _stored_history(spark: SparkSession, store: Store) -> DataFrame:

@@ -1,25 +1,31 @@
 """Putting the single statistics together into one batch of the observation log."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewatch.functions.identity import batch_id_of, table_fingerprint
 from tablewatch.functions.numbers import mebibytes
 from tablewatch.functions.times import day_of, time_literal, utc_now
+from tablewatch.operators.current import latest_state
 from tablewatch.operators.keyed import union_all
+from tablewatch.operators.skew import look_up
+from tablewatch.operators.staging import cut_names
 from tablewatch.profiling import listing
-from tablewatch.profiling.contents import profile_row_skew, profile_rows, profile_string_width
-from tablewatch.profiling.stored_order import profile_sort_benefit, profile_unsorted
-from tablewatch.schemas import BATCH_ID, LOG_COLUMNS, NAMES, OBSERVED_AT, SPEC_COLUMNS, struct_of
+from tablewatch.profiling.contents import profile_contents
+from tablewatch.profiling.stored_order import profile_stored_order
+from tablewatch.schemas import ANALYZED_AT, BATCH_ID, LOG_COLUMNS, NAMES, OBSERVED_AT, SPEC_COLUMNS, struct_of
 from tablewatch.sources.files import list_files, read_footers
 from tablewatch.workspace import materialize
 
 # Each scanned table adds branches to the query plan, so tables are measured this many at a time.
 _TABLES_PER_JOB = 16
+_JOBS_AT_ONCE = 4
 _SCANNED = ("tbl_rows", "estimated_visible_rows", "max_varchar", "skew_rows", "unsorted", "vacuum_sort_benefit")
 
 
@@ -41,15 +47,20 @@ class TableSpec:
 def collect_table_stats(
     spark: SparkSession, specs: Sequence[TableSpec], observed_at: datetime | None = None, capacity_mb: int | None = None
 ) -> DataFrame:
-    """Scan each table's rows and footers and return one log row per table, with its place in ``specs`` as spec_id."""
+    """One log row per table, with its place in ``specs`` as spec_id.
+
+    A table is scanned once for its contents and, if it has a sort key, once more for that column alone.
+    """
     if not specs:
         raise ValueError("there is no table to measure")
     numbered = list(enumerate(specs))
     groups = [numbered[start : start + _TABLES_PER_JOB] for start in range(0, len(numbered), _TABLES_PER_JOB)]
     files = union_all(materialize(_list_tables(spark, group)) for group in groups)
-    scanned = union_all(materialize(_scan_tables(spark, group)) for group in groups)
-    measured = _spec_frame(spark, specs).join(scanned, "spec_id")
-    return _complete_batch(measured, files, read_footers(files, keep=["spec_id"]), observed_at, capacity_mb)
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        scans = [pool.submit(inheritable_thread_target(spark)(materialize), _scan_tables(spark, g)) for g in groups]
+        scanned = union_all(scan.result() for scan in scans)
+    measured = listing.with_size(_spec_frame(spark, specs).join(scanned, "spec_id"), files)
+    return _complete_batch(measured, read_footers(files, keep=["spec_id"]), observed_at, capacity_mb)
 
 
 def profile_fleet(
@@ -59,9 +70,37 @@ def profile_fleet(
 
     No table is opened, so ``unsorted``, which needs the rows, is null.
     """
-    measured = listing.profile_listed_skew(listing.profile_listed_rows(specs, files), files)
+    measured = listing.profile_listed_files(specs, files)
     measured = measured.withColumn("unsorted", F.lit(None).cast(LOG_COLUMNS["unsorted"]))
-    return _complete_batch(measured, files, listing.listed_chunks(files), observed_at, capacity_mb)
+    return _complete_batch(measured, listing.listed_chunks(files), observed_at, capacity_mb)
+
+
+def continue_known_tables(batch: DataFrame, specs: DataFrame, current: DataFrame) -> DataFrame:
+    """Fit a ``profile_fleet`` batch to what a current table knows, so that it shows no change that did not happen.
+
+    Unless its spec states another creation time, a known table keeps its id, which may come from another source,
+    and its last value of each measure that applies but was not taken. One with no listed bytes was not measured at
+    all and is left out.
+    """
+    states = latest_state(current, NAMES, ANALYZED_AT).select(*NAMES, F.struct("*").alias("known"))
+    declared = look_up(cut_names(specs), states, NAMES).select("spec_id", "known", F.col("create_time").alias("stated"))
+    known = F.col("known")
+    continues = known.isNotNull() & F.coalesce(F.col("stated") == known["table_created_at"], F.lit(True))
+    is_sorted, is_keyed = F.isnotnull("sortkey1"), F.col("diststyle").startswith("KEY(")
+
+    def carried(name: str, stored: str, applies: Column) -> Column:
+        return F.coalesce(name, F.when(continues & applies, known[stored]))
+
+    fitted = {
+        "table_id": F.when(continues, known["table_id"]).otherwise(F.col("table_id")),
+        "create_time": F.when(continues, known["table_created_at"]).otherwise(F.col("create_time")),
+        "unsorted": carried("unsorted", "table_unsorted_percent", is_sorted),
+        "sortkey1_enc": carried("sortkey1_enc", "sortkey1_enc", is_sorted),
+        "skew_sortkey1": carried("skew_sortkey1", "sortkey1_skew_ratio", is_sorted),
+        "skew_rows": carried("skew_rows", "table_skew_rows", is_keyed),
+    }
+    measured = batch.join(declared, "spec_id").where(~continues | (F.col("size_mb") > 0))
+    return measured.withColumns(fitted).select(*batch.columns)
 
 
 def observe_daily(specs: DataFrame, files: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -94,10 +133,10 @@ def observe_daily(specs: DataFrame, files: DataFrame, first_day: date, last_day:
 
 
 def _complete_batch(
-    measured: DataFrame, files: DataFrame, chunks: DataFrame, observed_at: datetime | None, capacity_mb: int | None
+    measured: DataFrame, chunks: DataFrame, observed_at: datetime | None, capacity_mb: int | None
 ) -> DataFrame:
-    """Add what follows from files, footers and the spec to specs whose rows have been measured."""
-    sized = listing.profile_size(measured, files, capacity_mb)
+    """Add what follows from the footers and the spec to specs whose rows and size have been measured."""
+    sized = listing.with_share(measured, capacity_mb)
     return (
         listing.profile_staleness(listing.profile_layout(listing.profile_encoding(sized, chunks)))
         .withColumns({"create_time": F.coalesce("create_time", "oldest_file"), OBSERVED_AT: utc_now(observed_at)})
@@ -141,9 +180,5 @@ def _scan_tables(spark: SparkSession, specs: Sequence[tuple[int, TableSpec]]) ->
 
 def _profiles(spark: SparkSession, spec: TableSpec) -> list[DataFrame]:
     rows = spark.read.parquet(spec.folder)
-    profiles = [profile_rows(rows, spec.deleted), profile_string_width(rows)]
-    if spec.dist_key is not None:
-        profiles.append(profile_row_skew(rows, spec.dist_key))
-    if spec.sort_keys:
-        profiles += [profile_unsorted(rows, spec.sort_keys[0]), profile_sort_benefit(rows, spec.sort_keys[0])]
-    return profiles
+    contents = profile_contents(rows, spec.deleted, spec.dist_key)
+    return [contents, profile_stored_order(rows, spec.sort_keys[0])] if spec.sort_keys else [contents]

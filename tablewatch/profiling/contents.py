@@ -19,15 +19,12 @@ _PARTITIONS_PER_BLOCK = 256
 
 def profile_rows(df: DataFrame, deleted: Column | str | None = None) -> DataFrame:
     """``tbl_rows``, and ``estimated_visible_rows`` without those for which the soft-delete condition is true."""
-    is_deleted = F.expr(deleted) if isinstance(deleted, str) else deleted
-    visible = F.count("*") if is_deleted is None else F.count("*") - F.count_if(is_deleted)
-    return df.agg(F.count("*").alias("tbl_rows"), visible.alias("estimated_visible_rows"))
+    return df.agg(F.count("*").alias("tbl_rows"), _visible_rows(deleted).alias("estimated_visible_rows"))
 
 
 def profile_string_width(df: DataFrame) -> DataFrame:
     """``max_varchar``, the longest top-level string in bytes, and its ``widest_column``; 0 and null without one."""
-    names = sorted(field.name for field in df.schema if isinstance(field.dataType, StringType))
-    widths = F.array(*(F.max(F.octet_length(quoted(name))) for name in names)).cast("array<int>")
+    names, widths = _string_widths(df)
     widest = F.array_max("widths")
     return df.agg(widths.alias("widths")).select(
         F.zeroifnull(widest).alias("max_varchar"),
@@ -41,11 +38,8 @@ def profile_row_skew(df: DataFrame, dist_key: str, buckets: int = 8, bucket_expr
     An integer key goes to its remainder, with null in bucket 0; any other key to the remainder of its hash.
     ``bucket_expr`` replaces that rule.
     """
-    key = F.col(quoted(dist_key))
-    if bucket_expr is None:
-        number = F.zeroifnull(key) if isinstance(df.schema[dist_key].dataType, IntegralType) else F.xxhash64(key)
-        bucket_expr = F.pmod(number, F.lit(buckets))
-    sizes = df.groupBy(bucket_expr.alias("bucket")).count()
+    bucket = _bucket_of(df, dist_key, buckets) if bucket_expr is None else bucket_expr
+    sizes = df.groupBy(bucket.alias("bucket")).count()
     return sizes.agg(
         F.count("*").cast("int").alias("used_buckets"),
         F.max("count").alias("max_rows"),
@@ -53,6 +47,24 @@ def profile_row_skew(df: DataFrame, dist_key: str, buckets: int = 8, bucket_expr
     ).withColumn("skew_rows", rounded_ratio("max_rows", "min_rows", LOG_COLUMNS["skew_rows"]))
 
 
+def profile_contents(
+    df: DataFrame, deleted: Column | str | None = None, dist_key: str | None = None, buckets: int = 8
+) -> DataFrame:
+    """The row counts, ``max_varchar`` and ``skew_rows``, which is null without a distribution key, from one scan."""
+    per_bucket = df.groupBy(*([] if dist_key is None else [_bucket_of(df, dist_key, buckets)])).agg(
+        F.count("*").alias("rows"),
+        _visible_rows(deleted).alias("visible"),
+        F.array_max(_string_widths(df)[1]).alias("width"),
+    )
+    skew = rounded_ratio(F.max("rows"), F.min("rows"), LOG_COLUMNS["skew_rows"])
+    return per_bucket.agg(
+        sum_or_zero("rows").alias("tbl_rows"),
+        sum_or_zero("visible").alias("estimated_visible_rows"),
+        F.zeroifnull(F.max("width")).alias("max_varchar"),
+        F.when(F.lit(dist_key is not None), skew).alias("skew_rows"),
+    )
+
+
 def column_cardinality(df: DataFrame) -> DataFrame:
     """Per column, from one scan: the exact row and null counts and an estimate of the distinct values."""
 
@@ -93,6 +105,22 @@ def heavy_keys(df: DataFrame, columns: Sequence[str], min_share: float = 0.015)
     )
 
 
+def _visible_rows(deleted: Column | str | None) -> Column:
+    is_deleted = F.expr(deleted) if isinstance(deleted, str) else deleted
+    return F.count("*") if is_deleted is None else F.count("*") - F.count_if(is_deleted)
+
+
+def _string_widths(df: DataFrame) -> tuple[list[str], Column]:
+    names = sorted(field.name for field in df.schema if isinstance(field.dataType, StringType))
+    return names, F.array(*(F.max(F.octet_length(quoted(name))) for name in names)).cast("array<int>")
+
+
+def _bucket_of(df: DataFrame, dist_key: str, buckets: int) -> Column:
+    key = F.col(quoted(dist_key))
+    number = F.zeroifnull(key) if isinstance(df.schema[dist_key].dataType, IntegralType) else F.xxhash64(key)
+    return F.pmod(number, F.lit(buckets))
+
+
 def _block_summaries(df: DataFrame, columns: Sequence[str], summary: Callable[[Column], Column]) -> DataFrame:
     """``column_name``, ``summary`` and ``rows`` for each column and block of input partitions.
 

@@ -30,7 +30,11 @@ def with_size(specs: DataFrame, files: DataFrame) -> DataFrame:
 
 def profile_size(specs: DataFrame, files: DataFrame, capacity_mb: int | None = None) -> DataFrame:
     """``with_size`` and ``pct_used``: the share of ``capacity_mb``, or else of all tables in the database."""
-    sized = with_size(specs, files)
+    return with_share(with_size(specs, files), capacity_mb)
+
+
+def with_share(sized: DataFrame, capacity_mb: int | None = None) -> DataFrame:
+    """Add ``pct_used`` to specs that have a ``size_mb``."""
     if capacity_mb is None:
         sized = materialize(sized)
         databases = sized.groupBy("database_name").agg(F.sum("size_mb").alias("_capacity"))
@@ -56,20 +60,39 @@ def profile_layout(sized: DataFrame, small_mb: int = SMALL_TABLE_MB) -> DataFram
     )
 
 
-def profile_listed_rows(specs: DataFrame, files: DataFrame) -> DataFrame:
-    """Add ``tbl_rows``, ``estimated_visible_rows``, ``max_varchar`` and ``vacuum_sort_benefit``, 0 without files.
+def profile_listed_files(specs: DataFrame, files: DataFrame) -> DataFrame:
+    """Add all that follows from the files but their encoding, from one aggregate by spec and bucket.
 
-    Each file counts as one zone; a file whose key range is null or swapped is left out of the sort benefit.
+    ``size_mb``, ``tbl_rows``, ``estimated_visible_rows``, ``max_varchar`` and ``vacuum_sort_benefit`` are 0 without
+    files. Each file counts as one zone; a file whose key range is null or swapped is left out of the sort benefit.
+    ``skew_rows`` is the fullest over the smallest bucket that holds rows, and null without a distribution key.
     """
-    has_range = F.col("key_min") <= F.col("key_max")
+    low, high = (F.when(F.col("key_min") <= F.col("key_max"), F.col(end)) for end in ("key_min", "key_max"))
+    buckets = files.groupBy("spec_id", "bucket_no").agg(
+        F.sum("file_bytes").alias("bytes"),
+        F.min("modified_at").alias("oldest_file"),
+        F.sum("file_rows").alias("rows"),
+        visible_rows().alias("visible"),
+        F.max(F.array_max("chunks.max_length")).alias("longest"),
+        F.min(low).alias("low"),
+        F.max(high).alias("high"),
+        F.sum(wide(high) - wide(low)).alias("width"),
+    )
     measures = {
-        "tbl_rows": F.sum("file_rows"),
-        "estimated_visible_rows": visible_rows(),
-        "max_varchar": F.max(F.array_max("chunks.max_length")),
-        "vacuum_sort_benefit": sort_benefit(F.when(has_range, F.col("key_min")), F.when(has_range, F.col("key_max"))),
+        "size_mb": mebibytes(F.sum("bytes")),
+        "tbl_rows": F.sum("rows"),
+        "estimated_visible_rows": F.sum("visible"),
+        "max_varchar": F.max("longest"),
+        "vacuum_sort_benefit": sort_benefit("low", "high", F.col("width")),
     }
-    totals = files.groupBy("spec_id").agg(*(measure.alias(name) for name, measure in measures.items()))
-    return specs.join(totals, "spec_id", "left").fillna(0, list(measures))
+    placed_rows = F.when(F.isnotnull("bucket_no") & (F.col("rows") > 0), F.col("rows"))
+    totals = buckets.groupBy("spec_id").agg(
+        *(measure.alias(name) for name, measure in measures.items()),
+        F.min("oldest_file").alias("oldest_file"),
+        rounded_ratio(F.max(placed_rows), F.min(placed_rows), LOG_COLUMNS["skew_rows"]).alias("skew_rows"),
+    )
+    skew_if_keyed = F.when(F.isnotnull("dist_key"), F.col("skew_rows"))
+    return specs.join(totals, "spec_id", "left").fillna(0, list(measures)).withColumn("skew_rows", skew_if_keyed)
 
 
 def visible_rows() -> Column:
@@ -77,16 +100,6 @@ def visible_rows() -> Column:
     return sum_or_zero("file_rows") - sum_or_zero("deleted_rows")
 
 
-def profile_listed_skew(specs: DataFrame, files: DataFrame) -> DataFrame:
-    """Add ``skew_rows``, the fullest over the smallest bucket that holds rows; null without a distribution key."""
-    placed = files.where(F.isnotnull("bucket_no"))
-    buckets = placed.groupBy("spec_id", "bucket_no").agg(F.sum("file_rows").alias("rows"))
-    skew = rounded_ratio(F.max("rows"), F.min("rows"), LOG_COLUMNS["skew_rows"])
-    skews = buckets.where(F.col("rows") > 0).groupBy("spec_id").agg(skew.alias("skew_rows"))
-    skew_if_keyed = F.when(F.isnotnull("dist_key"), F.col("skew_rows"))
-    return specs.join(skews, "spec_id", "left").withColumn("skew_rows", skew_if_keyed)
-
-
 def profile_staleness(counted: DataFrame) -> DataFrame:
     """Add ``stats_off``: how far ``tbl_rows`` has drifted from ``analyzed_rows``, from 0 (fresh) to 100 (never)."""
     base = wide(F.greatest("analyzed_rows", F.lit(1)))

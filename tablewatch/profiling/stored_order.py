@@ -4,6 +4,8 @@ They take a frame read straight from Parquet, or a ``position``: two expressions
 place in that file, counted from 0 without gaps.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, TimestampNTZType, TimestampType
@@ -28,26 +30,19 @@ def profile_unsorted(df: DataFrame, sort_key: str, position: Position | None = N
     Nulls never compare. Rows are compared where they are scanned; only the two ends of each scanned stretch are
     shuffled, to be compared with the neighbouring stretches.
     """
-    key_type = df.schema[sort_key].dataType.simpleString()
-    stretches = _keys_in_place(df, sort_key, position).mapInArrow(
-        summarize_stretches,
-        f"file long, first_row long, row_count long, descents long, first_key {key_type}, last_key {key_type}",
-    )
-    is_start = F.col("border") == F.col("first_row")
-    borders = (
-        stretches.withColumn("border", F.explode(F.array("first_row", F.col("first_row") + F.col("row_count"))))
-        .groupBy("file", "border")
-        .agg(
-            F.sum(F.when(is_start, F.col("row_count"))).alias("row_count"),
-            F.sum(F.when(is_start, F.col("descents"))).alias("descents"),
-            F.max(F.when(~is_start, F.col("last_key"))).alias("key_before"),
-            F.max(F.when(is_start, F.col("first_key"))).alias("key_after"),
-        )
-    )
-    return borders.agg(
-        sum_or_zero("row_count").alias("tbl_rows"),
-        (sum_or_zero("descents") + F.count_if(F.col("key_after") < F.col("key_before"))).alias("unsorted_rows"),
-    ).withColumn("unsorted", rounded_percent("unsorted_rows", "tbl_rows", LOG_COLUMNS["unsorted"]))
+    return _borders(df, sort_key, position).agg(*_unsorted_measures())
+
+
+def profile_stored_order(
+    df: DataFrame, sort_key: str, zone_rows: int = 1000, position: Position | None = None
+) -> DataFrame:
+    """The columns of ``profile_unsorted`` and the ``vacuum_sort_benefit``, from one scan."""
+    key_type = df.schema[sort_key].dataType
+    zones = _borders(df, sort_key, position, zone_rows).groupBy("file", F.expr(f"border div {zone_rows}"))
+    totals = [F.sum(name).alias(name) for name in ("row_count", "descents")]
+    extremes = [_as_distance(F.min("low"), key_type).alias("low"), _as_distance(F.max("high"), key_type).alias("high")]
+    benefit = sort_benefit("low", "high").alias("vacuum_sort_benefit")
+    return zones.agg(*totals, *extremes).agg(*_unsorted_measures(), benefit)
 
 
 def profile_sort_benefit(
@@ -63,12 +58,13 @@ def profile_sort_benefit(
     return zones.agg(F.count("*").alias("zone_count"), sort_benefit("low", "high").alias("vacuum_sort_benefit"))
 
 
-def sort_benefit(low: ColumnOrName, high: ColumnOrName) -> Column:
+def sort_benefit(low: ColumnOrName, high: ColumnOrName, width: Column | None = None) -> Column:
     """Aggregate the key ranges of zones into the percentage of zone reads that sorting would save.
 
-    A lookup reads every zone whose range covers its key. Sorted zones would cover the overall range just once.
+    A lookup reads every zone whose range covers its key. Sorted zones would cover the overall range just once. A
+    row may stand for several zones if ``width`` gives the sum of their ranges.
     """
-    covered = F.sum(wide(high) - wide(low))
+    covered = F.sum(wide(high) - wide(low) if width is None else width)
     overall = wide(F.max(high)) - wide(F.min(low))
     dtype = LOG_COLUMNS["vacuum_sort_benefit"]
     return F.zeroifnull(rounded_percent(F.greatest(covered - overall, F.lit(0)), covered, dtype)).cast(dtype)
@@ -76,14 +72,42 @@ def sort_benefit(low: ColumnOrName, high: ColumnOrName) -> Column:
 
 def with_stored_place(df: DataFrame) -> DataFrame:
     """Add ``file_no`` and ``row_no``, both from 1, to the rows of one Spark write. Files count in written order."""
-    rows = df.withColumns({"_file": F.col("_metadata.file_name"), "row_no": F.col("_metadata.row_index") + 1})
-    # Spark names a file after its task and then its turn in that task, with as many digits as they need.
-    written_order = [F.regexp_extract("_file", r"^part-(\d+)", 1).cast("long"), F.length("_file"), "_file"]
+    rows = df.withColumns({"_file": F.col("_metadata.file_path"), "row_no": F.col("_metadata.row_index") + 1})
+    # Spark names a file after its task and its turn in that task and folder, with as many digits as they need.
+    folder, task = (F.regexp_extract("_file", r"^(.*)/part-(\d+)", group) for group in (1, 2))
+    written_order = [task.cast("long"), folder, F.length("_file"), "_file"]
     files = with_row_number(materialize(rows.select("_file").distinct()), [], written_order, "file_no")
     numbered = look_up_narrow(rows, files, ["_file"], "inner")
     return numbered.select(*df.columns, F.col("file_no").cast("int"), "row_no")
 
 
+def _borders(df: DataFrame, sort_key: str, position: Position | None, zone_rows: int | None = None) -> DataFrame:
+    """Per ``file`` and ``border`` between stretches, the one that starts there, with any descent across the border."""
+    extremes = ["low", "high"] if zone_rows else []
+    keys = (f"{name} {df.schema[sort_key].dataType.simpleString()}" for name in ["first_key", "last_key", *extremes])
+    stretches = _keys_in_place(df, sort_key, position).mapInArrow(
+        partial(summarize_stretches, zone_rows=zone_rows),
+        f"file long, first_row long, row_count long, descents long, {', '.join(keys)}",
+    )
+    is_start = F.col("border") == F.col("first_row")
+    descends = F.max(F.when(is_start, F.col("first_key"))) < F.max(F.when(~is_start, F.col("last_key")))
+    return (
+        stretches.withColumn("border", F.explode(F.array("first_row", F.col("first_row") + F.col("row_count"))))
+        .groupBy("file", "border")
+        .agg(
+            F.sum(F.when(is_start, F.col("row_count"))).alias("row_count"),
+            (F.sum(F.when(is_start, F.col("descents"))) + F.zeroifnull(descends.cast("int"))).alias("descents"),
+            *(F.max(F.when(is_start, F.col(name))).alias(name) for name in extremes),
+        )
+    )
+
+
+def _unsorted_measures() -> list[Column]:
+    rows, descents = sum_or_zero("row_count"), sum_or_zero("descents")
+    share = rounded_percent(descents, rows, LOG_COLUMNS["unsorted"])
+    return [rows.alias("tbl_rows"), descents.alias("unsorted_rows"), share.alias("unsorted")]
+
+
 def _keys_in_place(df: DataFrame, sort_key: str, position: Position | None) -> DataFrame:
     file, row = map(as_column, position or _STORED_POSITION)
     key = F.col(quoted(sort_key))

@@ -1,5 +1,6 @@
 """Reading, checking and maintaining the stored history."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,18 @@ from tablewatch.operators.intervals import versions_as_of
 from tablewatch.operators.keyed import union_all
 from tablewatch.plans import upkeep
 from tablewatch.profiling.stored_order import with_stored_place
-from tablewatch.queries.inputs import load, stored_state
+from tablewatch.queries.inputs import allow_list, load, stored_state
+from tablewatch.queries.refresh import REFRESH_AT
 from tablewatch.reports import audit, versions
-from tablewatch.schemas import NAMES
+from tablewatch.schemas import HISTORY_COLUMNS, NAMES, VOLATILE
+from tablewatch.sources.allow_list import with_schemas
 
 AS_OF = datetime(2025, 2, 15, 12)
 DIFF_FROM = datetime(2025, 2, 1)
 DIFF_TO = datetime(2025, 3, 1)
 RETAIN_AFTER = datetime(2025, 2, 10)
+RESTORE_POINT = datetime(2025, 2, 20, 12)
+ADDED_SCHEMAS = ("scratch", "sandbox")
 
 
 def history_as_of(spark: SparkSession, data_dir: str, instant: datetime = AS_OF) -> DataFrame:
@@ -76,3 +81,19 @@ def archive_old_versions(spark: SparkSession, data_dir: str, limit: datetime = R
     archived, active = upkeep.archive(spark, stored_state(spark, data_dir), limit)
     stores = {"archive": archived, "active": active}
     return union_all(rows.withColumn("store_name", F.lit(name)) for name, rows in stores.items())
+
+
+def roll_back_runs(spark: SparkSession, data_dir: str, point: datetime = RESTORE_POINT) -> DataFrame:
+    """The rows of the 'history' and the 'current' table after undoing all runs since a restore point."""
+    tables = upkeep.roll_back(spark, stored_state(spark, data_dir), point)
+    both = union_all(getattr(tables, name).withColumn("store_name", F.lit(name)) for name in ("history", "current"))
+    return both.select(*HISTORY_COLUMNS, *VOLATILE, "store_name")
+
+
+def apply_allow_list_change(
+    spark: SparkSession, data_dir: str, added: Sequence[str] = ADDED_SCHEMAS, now: datetime | None = REFRESH_AT
+) -> DataFrame:
+    """The caught-up history after further schemas got their logged past and those no longer listed were retired."""
+    log, old = load(spark, data_dir, "stats_log"), allow_list(spark, data_dir)
+    new = with_schemas(old, "added", added)
+    return upkeep.change_allow_list(log, stored_state(spark, data_dir), old, new, now).history

@@ -28,7 +28,9 @@ def load_manifest(
 
 def load_observation_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new observation log, loaded with the collector lines that fit its columns."""
-    return load_lines(load(spark, data_dir, "stats_inbox"), empty_store(spark))
+    store = empty_store(spark)
+    load_lines(load(spark, data_dir, "stats_inbox"), store)
+    return spark.table(store.log.qualified_name)
 
 
 def recreate_log_table(spark: SparkSession, data_dir: str, namespace: str | None = " monitoring ") -> DataFrame:

@@ -1,17 +1,20 @@
 """Profiles of the folder's own Parquet tables, and of the registered tables from their file listing."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewatch.functions.times import time_literal
 from tablewatch.plans.ingest import load_manifests
 from tablewatch.plans.profile import log_fleet, log_scanned_tables, track_growth, track_listed_tables
+from tablewatch.plans.vacuum import vacuum_and_measure
 from tablewatch.profiling import contents, listing, stored_order
 from tablewatch.profiling.batch import TableSpec
 from tablewatch.queries.inputs import allow_list, empty_store, load, per_table, stored_state, table_path
 from tablewatch.schemas import BATCH_ID, NAMES, OBSERVED_AT
 from tablewatch.sources.files import list_files, read_footers
+from tablewatch.workspace import scratch_folder
 
 PROFILED_AT = datetime(2025, 5, 1)
 GROWTH_FROM = date(2025, 4, 1)
@@ -37,12 +40,19 @@ FOOTER_TABLES = ("orders", "lineitem", "events", "documents")
 
 def collect_table_stats(spark: SparkSession, data_dir: str, now: datetime | None = PROFILED_AT) -> DataFrame:
     """Measure the folder's fact tables, log them as one batch and read its main columns back."""
-    specs = [
-        TableSpec("lake", "shared", name, table_path(data_dir, name), [SORT_KEYS[name]], dist_key, SOFT_DELETES[name])
-        for name, dist_key in DIST_KEYS.items()
-    ]
+    store = empty_store(spark)
+    log_scanned_tables(spark, _fact_tables(data_dir), store, now)
     measures = ["tbl_rows", "size_mb", "pct_used", "max_varchar", "diststyle", "sortkey1", "skew_rows", "unsorted"]
-    return log_scanned_tables(spark, specs, empty_store(spark), now).select(*NAMES, OBSERVED_AT, BATCH_ID, *measures)
+    return spark.table(store.log.qualified_name).select(*NAMES, OBSERVED_AT, BATCH_ID, *measures)
+
+
+def vacuum_and_remeasure(spark: SparkSession, data_dir: str, now: datetime = PROFILED_AT) -> DataFrame:
+    """The logged rows and unsortedness of the fact tables, and an hour later those of their vacuumed copies."""
+    store = empty_store(spark)
+    vacuum_and_measure(spark, _fact_tables(data_dir), scratch_folder(spark), store, now, now + timedelta(hours=1))
+    phase = F.when(F.col(OBSERVED_AT) == time_literal(now), "before").otherwise("after").alias("phase")
+    log = spark.table(store.log.qualified_name)
+    return log.select("table_name", phase, OBSERVED_AT, "tbl_rows", "estimated_visible_rows", "unsorted")
 
 
 def profile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +143,7 @@ def profile_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each registered table's row count has drifted since it was last analyzed."""
-    counted = listing.profile_listed_rows(*_fleet(spark, data_dir))
+    counted = listing.profile_listed_files(*_fleet(spark, data_dir))
     return listing.profile_staleness(counted).select("spec_id", "tbl_rows", "analyzed_rows", "stats_off")
 
 
@@ -149,5 +159,12 @@ def file_overlap_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing.file_overlap(load(spark, data_dir, "data_files"))
 
 
+def _fact_tables(data_dir: str) -> list[TableSpec]:
+    return [
+        TableSpec("lake", "shared", name, table_path(data_dir, name), [SORT_KEYS[name]], dist_key, SOFT_DELETES[name])
+        for name, dist_key in DIST_KEYS.items()
+    ]
+
+
 def _fleet(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load(spark, data_dir, "table_specs"), load(spark, data_dir, "data_files")

@@ -2,6 +2,7 @@
 
 from tablewatch.queries.shared_sql import (
     CURRENT,
+    HISTORY,
     IS_MONITORED,
     NAMES,
     STATE,
@@ -106,3 +107,40 @@ FROM (
 ) versions
 JOIN ({BACKFILLED_CURRENT}) latest ON {same("versions", "latest")}
 """
+
+_RESTORE_POINT = "TIMESTAMP '2025-02-20 12:00:00'"
+
+ROLLED_BACK_TABLES = f"""
+WITH versions AS (
+    SELECT * REPLACE (if(valid_to > {_RESTORE_POINT}, NULL, valid_to) AS valid_to)
+    FROM stored_history WHERE valid_from > {_RESTORE_POINT} IS NOT TRUE
+),
+staying AS (FROM stored_current WHERE last_analyzed_at > {_RESTORE_POINT} IS NOT TRUE),
+regained AS (
+    SELECT {STATE}, last_analyzed_at FROM versions
+    WHERE valid_to IS NULL AND last_analyzed_at <= {_RESTORE_POINT}
+        AND NOT EXISTS (SELECT 1 FROM staying WHERE {same("staying", "versions")})
+    {keep_greatest(NAMES, f"valid_from, {HISTORY}")}
+)
+SELECT {HISTORY}, table_statistics_freshness, table_vacuum_sort_benefit_percent, store_name
+FROM (
+    SELECT *, 'history' AS store_name FROM versions
+    UNION ALL BY NAME SELECT *, 'current' AS store_name FROM (FROM staying UNION ALL BY NAME FROM regained)
+)
+"""
+
+_RELISTED_AT = "TIMESTAMP '2025-04-30 06:00:00'"
+
+HISTORY_UNDER_NEW_ALLOW_LIST = f"""
+WITH added AS MATERIALIZED (
+    SELECT unnest(['scratch', 'sandbox']) AS schema_name EXCEPT SELECT schema_name FROM monitored_schemas
+),
+no_rows AS MATERIALIZED (FROM stored_current LIMIT 0)
+FROM ({CAUGHT_UP_HISTORY}) WHERE {IS_MONITORED}
+UNION ALL
+FROM (WITH monitored_schemas AS (FROM added), stored_current AS (FROM no_rows) FROM ({CAUGHT_UP_HISTORY}))
+WHERE schema_name IN (FROM added)
+UNION ALL
+SELECT * REPLACE (coalesce(valid_to, if(valid_from < {_RELISTED_AT}, {_RELISTED_AT}, NULL)) AS valid_to)
+FROM stored_history WHERE ({IS_MONITORED} OR schema_name IN (FROM added)) IS NOT TRUE
+"""

@@ -74,11 +74,17 @@ GROUP BY {NAMES}, valid_from, anchor_mb
 VACUUMS = f"""
 WITH kept AS (
     SELECT * FROM stats_log WHERE observed_at IS NOT NULL AND table_id IS NOT NULL AND unsorted IS NOT NULL
-    {keep_greatest(f"{NAMES}, observed_at", "table_id, unsorted, size_mb, tbl_rows")}
+    {keep_greatest(f"{NAMES}, observed_at", "table_id, unsorted, size_mb, tbl_rows, estimated_visible_rows")}
+),
+paired AS (SELECT *, lag(kept) OVER ({_IN_TIME}) AS was FROM kept),
+measured AS (
+    SELECT *, was.tbl_rows - was.estimated_visible_rows - (tbl_rows - estimated_visible_rows) AS fall,
+        if(fall < 0, 0, fall) AS purged_rows,
+        (was.size_mb::HUGEINT * (tbl_rows + purged_rows) // nullif(was.tbl_rows, 0))::BIGINT - size_mb AS saved
+    FROM paired
+    WHERE table_id = was.table_id AND 2 * unsorted < was.unsorted
 )
-SELECT {NAMES}, observed_at AS detected_at, lag(unsorted) OVER in_time AS unsorted_before, unsorted AS unsorted_after,
-    lag(size_mb) OVER in_time - size_mb AS reclaimed_mb, lag(tbl_rows) OVER in_time - tbl_rows AS purged_rows
-FROM kept
-WINDOW in_time AS ({_IN_TIME})
-QUALIFY table_id = lag(table_id) OVER in_time AND 2 * unsorted_after < unsorted_before
+SELECT {NAMES}, observed_at AS detected_at, was.unsorted AS unsorted_before, unsorted AS unsorted_after,
+    if(saved < 0, 0, saved) AS reclaimed_mb, purged_rows, size_mb - was.size_mb AS net_change_mb
+FROM measured
 """

@@ -9,7 +9,7 @@ from tablewatch.operators.history import open_versions
 from tablewatch.operators.keyed import join_on_keys, union_all
 from tablewatch.operators.running import with_preceding
 from tablewatch.operators.skew import Measure, find_hot_groups
-from tablewatch.schemas import NAMES, TRACKED
+from tablewatch.schemas import ANALYZED_AT, NAMES, TRACKED
 
 
 def integrity_faults(history: DataFrame) -> DataFrame:
@@ -63,3 +63,19 @@ def disagreements(current: DataFrame, history: DataFrame) -> DataFrame:
         .agg(issue.alias("issue"), rows.alias("current_rows"), versions.alias("open_versions"))
         .where(F.isnotnull("issue"))
     )
+
+
+def store_totals(current: DataFrame, history: DataFrame) -> DataFrame:
+    """Per database, what the two tables hold: versions, open versions, current rows, their size and latest time."""
+    versions = history.select("database_name", F.isnull("valid_to").alias("is_open"))
+    return (
+        union_all([versions, current.select("database_name", "table_size_mb", ANALYZED_AT)])
+        .groupBy("database_name")
+        .agg(
+            F.count("is_open").alias("version_count"),
+            F.count_if("is_open").alias("open_versions"),
+            F.count_if(F.isnull("is_open")).alias("current_rows"),
+            sum_or_zero("table_size_mb").alias("total_size_mb"),
+            F.max(ANALYZED_AT).alias(ANALYZED_AT),
+        )
+    )

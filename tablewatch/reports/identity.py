@@ -58,7 +58,7 @@ def recreations(log: DataFrame) -> DataFrame:
 
 def vanished_tables(current: DataFrame, live: DataFrame) -> DataFrame:
     """The stored tables that the live view lacks: 'renamed' if their id lives on in the database, else 'dropped'."""
-    present = cut_names(live)
+    current, present = cut_names(current), cut_names(live)
     stored = greatest_row(current.select(*NAMES, ANALYZED_AT, "table_id", "table_size_mb"), NAMES)
     gone = join_on_keys(stored, present.select(*NAMES).distinct(), NAMES, "left_anti")
     physical = ["database_name", "table_id"]

@@ -2,9 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewatch.functions.numbers import wide
 from tablewatch.operators.current import high_water_mark
 from tablewatch.operators.runs import LAST, NEXT, collapse_runs
 from tablewatch.operators.skew import Measure
@@ -74,16 +75,31 @@ def vacuums(log: DataFrame) -> DataFrame:
 
     A vacuum is a fall of unsortedness to under half from one observation to the next. A rebuild, which has the
     same effect, is told apart by its new id.
+
+    Rows may be loaded between the two observations. So ``purged_rows`` is the fall in deleted rows, and
+    ``reclaimed_mb`` compares the new size with what the old rows and the loaded ones would take at the old size per
+    row. Neither is below 0. ``net_change_mb`` is the plain difference of the sizes.
     """
-    facts = ["table_id", "unsorted", "size_mb", "tbl_rows"]
+    facts = ["table_id", "unsorted", "size_mb", "tbl_rows", "estimated_visible_rows"]
     values = log.where(F.isnotnull("table_id") & F.isnotnull("unsorted")).select(*NAMES, OBSERVED_AT, *facts)
     runs = collapse_runs(values, NAMES, OBSERVED_AT, ["table_id", "unsorted"], peek=facts)
     before, after = F.col(LAST), F.col(NEXT)
+    deleted_before, deleted_after = (row["tbl_rows"] - row["estimated_visible_rows"] for row in (before, after))
+    purged = _at_least_zero(deleted_before - deleted_after)
+    unvacuumed = F.call_function(
+        "div", wide(before["size_mb"]) * (after["tbl_rows"] + purged), F.nullifzero(before["tbl_rows"])
+    )
     return runs.where((after["table_id"] == before["table_id"]) & (after["unsorted"] * 2 < before["unsorted"])).select(
         *NAMES,
         after[OBSERVED_AT].alias("detected_at"),
         before["unsorted"].alias("unsorted_before"),
         after["unsorted"].alias("unsorted_after"),
-        (before["size_mb"] - after["size_mb"]).alias("reclaimed_mb"),
-        (before["tbl_rows"] - after["tbl_rows"]).alias("purged_rows"),
+        _at_least_zero(unvacuumed - after["size_mb"]).alias("reclaimed_mb"),
+        purged.alias("purged_rows"),
+        (after["size_mb"] - before["size_mb"]).alias("net_change_mb"),
     )
+
+
+def _at_least_zero(value: Column) -> Column:
+    """Unlike ``greatest``, this leaves an unknown value unknown."""
+    return F.when(value < 0, 0).otherwise(value)

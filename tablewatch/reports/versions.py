@@ -110,7 +110,7 @@ def risk_events(log: DataFrame, history: DataFrame) -> DataFrame:
     reported = cut_names(log).where(F.isnotnull("risk_event")).withColumn("event", parse_risk_event("risk_event"))
     events = reported.groupBy(*NAMES, "event").agg(F.count("*").alias("reports")).where(F.isnotnull("event"))
     points = events.select(*NAMES, "event.*", "reports")
-    return attach_versions(points, history, NAMES, "occurred_at", ["table_size_mb", "table_dist_style"])
+    return attach_versions(points, cut_names(history), NAMES, "occurred_at", ["table_size_mb", "table_dist_style"])
 
 
 def _column_change(name: str) -> Column:

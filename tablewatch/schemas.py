@@ -43,6 +43,15 @@ OBSERVED_AT = "observed_at"
 OBSERVED_DAY = "observed_day"
 ANALYZED_AT = "last_analyzed_at"
 
+# What the warehouse's own statistics view calls the columns that have other names here.
+WAREHOUSE_NAMES = {
+    "database": "database_name",
+    "schema": "schema_name",
+    "table": "table_name",
+    "size": "size_mb",
+    "empty": "empty_blocks",
+}
+
 # The observation log: the columns of a warehouse's statistics view, then the load they came in and their time.
 LOG_COLUMNS: Columns = {
     "database_name": VarcharType(NAME_LENGTH),

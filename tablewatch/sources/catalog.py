@@ -33,7 +33,9 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str) -> None
 def point_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
     """Make a qualified name stand for the Parquet files below ``location``, moving it there in one step."""
     if spark.catalog.tableExists(name):
-        if _external_schema(spark, name).simpleString() == schema.simpleString():
+        _require_external(spark, name)
+        columns = [row[:2] for row in spark.sql(f"DESCRIBE TABLE {name}").collect()]
+        if columns == [(field.name, field.dataType.simpleString()) for field in schema]:
             spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
             return
         drop_table(spark, name)
@@ -43,17 +45,28 @@ def point_table(spark: SparkSession, name: str, schema: StructType, location: st
     )
 
 
+def forget_files(spark: SparkSession, name: str) -> None:
+    """Make the session list a table's files anew when it is next read. ``REFRESH TABLE`` would list them right now."""
+    state = spark._jsparkSession.sessionState()
+    state.catalog().refreshTable(state.sqlParser().parseTableIdentifier(name))
+
+
+def ensure_view(spark: SparkSession, name: str, query: str) -> None:
+    """Make a qualified name stand for a query. If it does already, the query's files are not listed again."""
+    if not spark.catalog.tableExists(name) or spark.catalog.getTable(name).description != query:
+        spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {_literal(query)} AS {query}")
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
     """Take an external table out of the catalog if it is there. Its files stay."""
     if spark.catalog.tableExists(name):
-        _external_schema(spark, name)
+        _require_external(spark, name)
         spark.sql(f"DROP TABLE {name}")
 
 
-def _external_schema(spark: SparkSession, name: str) -> StructType:
+def _require_external(spark: SparkSession, name: str) -> None:
     if spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} exists and is not an external table; choose another name")
-    return spark.table(name).schema
 
 
 def _literal(text: str) -> str:

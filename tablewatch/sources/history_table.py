@@ -1,11 +1,12 @@
-"""Storing a type-2 history without rewriting its past.
+"""Storing a type-2 history so that a run neither rewrites nor reads its past.
 
-A closed version never changes, and most of a history is closed. So after the first full edition a run writes only
-an *increment*: the versions that were open before it, closed by now or not, and the new ones. The history is the
-newest edition plus the closed versions of those before it, back to the last full one. Closed and new versions
-thus appear together in one write, whose size follows the number of keys and changes rather than the history's age.
+An edition is a Parquet table partitioned by run and part. A run adds, in one rename, the versions that it ``closed``
+and all that are ``open`` after it, so the history is every run's closed part and the last run's open part. The next
+run needs only that open part and the few keys whose latest version was already closed when the edition began, which
+are noted under ``last``. Any later closing has a successor that starts later.
 """
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -14,53 +15,82 @@ from pyspark.sql import functions as F
 
 from tablewatch.functions.columns import quoted
 from tablewatch.functions.times import time_literal
-from tablewatch.operators.history import closed_versions
-from tablewatch.operators.keyed import sort_by
-from tablewatch.sources import storage, tables
+from tablewatch.operators.keyed import union_all
+from tablewatch.sources import catalog, storage, tables
 from tablewatch.sources.tables import Table
 
-_INCREMENT = "increment"
+_RUN, _PART = "stored_run", "stored_part"
 
 
 def read_history(spark: SparkSession, table: Table) -> DataFrame | None:
-    """The whole history, else the table's origin, else None."""
-    in_use = _editions_in_use(spark, table)
-    if len(in_use) <= 1:
-        return tables.read_editions(spark, table, *in_use) if in_use else tables.read_table(spark, table)
-    closed = closed_versions(tables.read_editions(spark, table, *in_use[1:]))
-    # The fallback never applies. It proves the column non-null, so a filter for open versions skips these files.
-    closed = closed.withColumn("valid_to", F.coalesce("valid_to", time_literal(datetime.max)))
-    return closed.unionByName(tables.read_editions(spark, table, in_use[0]))
+    """The whole history as it is now, else the table's origin, else None."""
+    if (edition := tables.newest_edition(spark, table)) is None:
+        return tables.read_table(spark, table)
+    stored = tables.reader_of(spark, table).parquet(edition).where(_is_in_history(str(_last_run(spark, edition))))
+    # The fallback never applies. It proves that only the open part has nulls, so a filter for them skips the rest.
+    end = F.when(F.col(_PART) == "closed", F.coalesce("valid_to", time_literal(datetime.max)))
+    return stored.withColumn("valid_to", end).drop(_RUN, _PART)
 
 
-def takes_increments(spark: SparkSession, table: Table) -> bool:
-    """Whether the closed versions are stored in the table's own editions and need not be written again."""
-    return tables.newest_edition(spark, table) is not None
+def read_head(spark: SparkSession, table: Table) -> DataFrame | None:
+    """As much of the history as continuing it takes: the open versions and each key's latest start."""
+    if (edition := tables.newest_edition(spark, table)) is None:
+        return tables.read_table(spark, table)
+    parts = (f"{edition}/{_RUN}=0/{_PART}=last", f"{edition}/{_RUN}={_last_run(spark, edition)}/{_PART}=open")
+    return tables.reader_of(spark, table).parquet(*(part for part in parts if storage.exists(spark, part)))
 
 
-def write_history(versions: DataFrame, table: Table, keys: Sequence[str], increment: bool = False) -> DataFrame:
-    """Write a whole history or an increment, laid out by ``valid_to`` and key, and return the whole history."""
+def write_history(versions: DataFrame, table: Table, keys: Sequence[str]) -> None:
+    """Replace the whole history, laid out by ``valid_to`` and key."""
     spark = versions.sparkSession
-    tables.write_edition(sort_by(versions, ["valid_to", *keys]), table, _INCREMENT if increment else "")
-    _publish_view(spark, table)
-    return read_history(spark, table)
-
-
-def _editions_in_use(spark: SparkSession, table: Table) -> list[str]:
-    in_use = []
-    for path in tables.editions(spark, table):
-        in_use.append(path)
-        if tables.edition_label(path) != _INCREMENT:
-            break
-    return in_use
-
-
-def _publish_view(spark: SparkSession, table: Table) -> None:
-    folder = storage.qualified(spark, table.folder)
-    newest, *earlier = (path.rpartition("/")[2] for path in _editions_in_use(spark, table))
-    query = f"SELECT * FROM parquet.{quoted(f'{folder}/{newest}')}"
-    if earlier:
-        pattern = folder + "/{" + ",".join(earlier) + "}"
-        query += f" UNION ALL SELECT * FROM parquet.{quoted(pattern)} WHERE valid_to IS NOT NULL"
+    edition = tables.next_edition(spark, table, tables.IN_RUNS)
+    _write_parts(versions, f"{edition}/{_RUN}=0", keys)
+    written = spark.read.schema(versions.schema).parquet(f"{edition}/{_RUN}=0")
+    latest = F.max(F.struct("valid_from", F.isnull("valid_to").alias("is_open"), "valid_to")).alias("_latest")
+    ended = written.groupBy(*keys).agg(latest).where("NOT _latest.is_open")
+    noted = union_all([versions.limit(0), ended.select(*keys, "_latest.valid_from", "_latest.valid_to")])
+    noted.write.parquet(f"{edition}/{_RUN}=0/{_PART}=last")
+    storage.touch(spark, f"{edition}/_SUCCESS")
+    register_history(spark, table)
+
+
+def extend_history(revised: DataFrame, table: Table, keys: Sequence[str]) -> None:
+    """Store a run's result: the versions that were open before it, closed by now or not, and the new ones."""
+    spark = revised.sparkSession
+    if (edition := tables.newest_edition(spark, table)) is None:
+        origin = tables.read_table(spark, table)
+        past = None if origin is None else origin.where(F.isnotnull("valid_to"))
+        write_history(union_all([past, revised]), table, keys)
+        return
+    hidden = f"{edition}/.{uuid.uuid4().hex}"
+    _write_parts(revised, hidden, keys)
+    storage.rename(spark, hidden, f"{edition}/{_RUN}={_last_run(spark, edition) + 1}")
+    register_history(spark, table)
+
+
+def register_history(spark: SparkSession, table: Table) -> None:
+    """Give the whole history its catalog name. The view follows later runs by itself, so an edition needs one."""
+    edition = tables.newest_edition(spark, table)
+    if not (edition or table.origin):
+        raise FileNotFoundError(f"{table.qualified_name} has never been written")
+    path = storage.qualified(spark, edition or table.origin)
+    whole = f"* EXCEPT ({_RUN}, {_PART}) FROM stored WHERE {_is_in_history(f'(SELECT max({_RUN}) FROM stored)')}"
+    query = f"WITH stored AS (SELECT * FROM parquet.{quoted(path)}) SELECT {whole if edition else '* FROM stored'}"
     tables.ensure_namespace(spark, table)
-    spark.sql(f"CREATE OR REPLACE VIEW {table.qualified_name} AS {query}")
+    catalog.ensure_view(spark, table.qualified_name, query)
+
+
+def _is_in_history(last_run: str) -> str:
+    return f"{_PART} = 'closed' OR ({_PART} = 'open' AND {_RUN} = {last_run})"
+
+
+def _last_run(spark: SparkSession, edition: str) -> int:
+    return max(int(name.partition("=")[2]) for name in storage.child_names(spark, edition) if name.startswith(_RUN))
+
+
+def _write_parts(versions: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Ties in the order are broken by the partition that a row came from, so that a pile of equal rows is spread."""
+    order = [F.asc_nulls_last(name) for name in ("valid_to", *keys)]
+    ranged = versions.withColumn(_PART, F.spark_partition_id()).repartitionByRange(*order, _PART)
+    parted = ranged.withColumn(_PART, F.when(F.isnull("valid_to"), "open").otherwise("closed"))
+    parted.sortWithinPartitions(_PART, *order).write.partitionBy(_PART).parquet(path)

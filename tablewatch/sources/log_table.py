@@ -1,26 +1,46 @@
-"""Storing the observation log so that a catch-up reads only its recent part.
+"""Storing the observation log so that a catch-up lists and reads only its recent part.
 
-Spark does not use Parquet statistics for zone-less timestamps. The files therefore also hold ``observed_day``, a
-date, and are sorted by batch. A filter on either then skips the rest without a folder for each tiny batch.
+A load must appear all at once, so it is one folder even if it spans days. It is filed under its last day and
+partitioned by day within: ``last_day=.../load=.../observed_day=...``.
 """
 
-from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewatch.functions.times import day_of
-from tablewatch.schemas import BATCH_ID, LOG_DAY_COLUMN, OBSERVED_AT, OBSERVED_DAY
+from tablewatch.schemas import BATCH_ID, LOG_DAY_COLUMN, OBSERVED_AT, OBSERVED_DAY, struct_of
+from tablewatch.sources import storage
 from tablewatch.sources.parquet import conform
-from tablewatch.sources.tables import Table, append_rows, ensure_table, read_table
+from tablewatch.sources.tables import Table, append_load, edition_to_append_to
+
+_LAST_DAY = "last_day"
 
 
 def append_observations(df: DataFrame, target: Table, load_id: str | None = None) -> None:
     """Append rows to an observation log by column name, all at once, creating the log if absent."""
     dated = conform(df, target.columns).withColumn(OBSERVED_DAY, day_of(OBSERVED_AT))
-    append_rows(dated.sortWithinPartitions(BATCH_ID), target, load_id, extra=LOG_DAY_COLUMN)
+
+    def write(path: str) -> str:
+        dated.sortWithinPartitions(OBSERVED_DAY, BATCH_ID).write.partitionBy(OBSERVED_DAY).parquet(path)
+        days = (name.partition("=")[2] for name in storage.child_names(df.sparkSession, path))
+        return f"{_LAST_DAY}={max(map(_as_day, days), default=date.min)}"
+
+    append_load(df.sparkSession, target, write, load_id)
+
+
+def scan_log(spark: SparkSession, table: Table, since: date = date.min) -> DataFrame:
+    """A stored log with its ``observed_day``, less the loads that end before ``since``. An absent log is created."""
+    edition = edition_to_append_to(spark, table)
+    shelves = (name.partition("=") for name in storage.child_names(spark, edition))
+    recent = [f"{edition}/{kind}={day}" for kind, _, day in shelves if kind == _LAST_DAY and _as_day(day) >= since]
+    columns = {**table.columns, **LOG_DAY_COLUMN}
+    return spark.read.schema(struct_of(columns)).option("basePath", edition).parquet(*recent).select(*columns)
 
 
-def scan_log(spark: SparkSession, table: Table) -> DataFrame:
-    """A stored log for replaying: its columns and ``observed_day``. An absent log is created empty."""
-    ensure_table(spark, table)
-    return read_table(spark, replace(table, columns={**table.columns, **LOG_DAY_COLUMN}))
+def _as_day(text: str) -> date:
+    """Rows without a day are never pending. A year that Python cannot hold counts as the latest, to be safe."""
+    try:
+        return date.fromisoformat(text)
+    except ValueError:
+        return date.max if text[-1:].isdigit() else date.min

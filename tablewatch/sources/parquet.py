@@ -5,7 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewatch.functions.casts import cast_to
-from tablewatch.schemas import LOG_COLUMNS, LOG_DAY_COLUMN, OBSERVED_DAY, Columns, struct_of
+from tablewatch.schemas import (
+    LIVE_STAGED_COLUMNS,
+    LOG_COLUMNS,
+    LOG_DAY_COLUMN,
+    OBSERVED_DAY,
+    WAREHOUSE_NAMES,
+    Columns,
+    struct_of,
+)
 
 
 class MissingColumnError(ValueError):
@@ -26,22 +34,33 @@ def conform(df: DataFrame, columns: Columns) -> DataFrame:
     return typed if list(found) == list(columns) else typed.select(*columns)
 
 
-def read_declared(
-    spark: SparkSession, path: str, columns: Columns, renames: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Read a Parquet file or folder as the declared columns. ``renames`` maps its own column names to those.
+def read_declared(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    """Read a Parquet file or folder as the declared columns.
 
     The stored schema is looked at first, because a reader that is handed a schema fills absent columns with nulls.
     """
-    return conform(_read_renamed(spark, path, renames), columns)
+    return conform(spark.read.parquet(path), columns)
 
 
 def scan_observations(spark: SparkSession, source: str, renames: Mapping[str, str] | None = None) -> DataFrame:
-    """Read an observation log, with its ``observed_day`` if it has one."""
-    stored = _read_renamed(spark, source, renames)
+    """Read an observation log from a Parquet path; see ``as_log``."""
+    return as_log(spark.read.parquet(source), renames)
+
+
+def as_log(stored: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
+    """Any relation as an observation log, with its ``observed_day`` if it has one."""
+    stored = with_our_names(stored, renames)
     return conform(stored, {**LOG_COLUMNS, **LOG_DAY_COLUMN} if OBSERVED_DAY in stored.columns else LOG_COLUMNS)
 
 
-def _read_renamed(spark: SparkSession, path: str, renames: Mapping[str, str] | None) -> DataFrame:
-    stored = spark.read.parquet(path)
-    return stored.withColumnsRenamed(dict(renames)) if renames else stored
+def as_live_view(stored: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
+    """Any relation as the live statistics view."""
+    return conform(with_our_names(stored, renames), LIVE_STAGED_COLUMNS)
+
+
+def with_our_names(stored: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
+    """Apply ``renames``, and then take the warehouse's own name for any column that is still missing."""
+    stored = stored.withColumnsRenamed(dict(renames)) if renames else stored
+    found = set(stored.columns)
+    usual = {theirs: ours for theirs, ours in WAREHOUSE_NAMES.items() if theirs in found and ours not in found}
+    return stored.withColumnsRenamed(usual) if usual else stored

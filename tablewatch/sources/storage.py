@@ -23,12 +23,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file and its folders."""
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a name that is still free."""
+    """Rename a folder to a name that is still free, creating the folders above it."""
     file_system, old = _resolve(spark, source)
     _, new = _resolve(spark, target)
     if file_system.exists(new):
         raise FileExistsError(target)
+    file_system.mkdirs(new.getParent())
     if not file_system.rename(old, new):
         raise OSError(f"could not rename {source} to {target}")
 

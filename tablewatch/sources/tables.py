@@ -8,10 +8,10 @@ A table has one writer at a time. Nothing is ever deleted here.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,9 @@ from tablewatch.schemas import Columns, struct_of
 from tablewatch.sources import catalog, storage
 from tablewatch.sources.parquet import conform, read_declared
 
+# The label of a history's editions. They also hold superseded rows, so only ``history_table`` can read them.
+IN_RUNS = "in-runs"
+
 _EDITION_DIGITS = 8
 
 
@@ -67,43 +70,45 @@ def edition_label(path: str) -> str:
     return path.rpartition("/")[2][_EDITION_DIGITS + 1 :]
 
 
-def write_edition(df: DataFrame, table: Table, label: str = "") -> str:
-    """Write the next edition and return its path."""
-    names = _edition_names(df.sparkSession, table)
+def next_edition(spark: SparkSession, table: Table, label: str = "") -> str:
+    """The path at which to write the next edition."""
+    names = _edition_names(spark, table)
     number = int(names[-1][:_EDITION_DIGITS]) + 1 if names else 1
-    path = f"{table.folder}/{number:0{_EDITION_DIGITS}d}" + (f"-{label}" if label else "")
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-    return path
+    return f"{table.folder}/{number:0{_EDITION_DIGITS}d}" + (f"-{label}" if label else "")
 
 
-def read_editions(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
-    """The rows of the given editions."""
-    reader = spark.read if table.columns is None else spark.read.schema(struct_of(table.columns))
-    return reader.option("recursiveFileLookup", "true").parquet(*paths)
+def reader_of(spark: SparkSession, table: Table) -> DataFrameReader:
+    """A reader with the table's declared columns, if it has any."""
+    return spark.read if table.columns is None else spark.read.schema(struct_of(table.columns))
 
 
 def read_table(spark: SparkSession, table: Table) -> DataFrame | None:
-    """The newest edition, else the origin, else None. Later replacements do not disturb the returned frame."""
-    if edition := newest_edition(spark, table):
-        return read_editions(spark, table, edition)
+    """The newest edition, else the origin, else None. Later replacements do not disturb the returned frame.
+
+    A stored history is refused; use ``read_history``.
+    """
+    if edition := _plain_edition(spark, table):
+        return reader_of(spark, table).option("recursiveFileLookup", "true").parquet(edition)
     if table.origin is None:
         return None
     return read_declared(spark, table.origin, table.columns) if table.columns else spark.read.parquet(table.origin)
 
 
 def register_table(spark: SparkSession, table: Table) -> None:
-    """Give a stored table its catalog name, as a new session without a lasting catalog needs to."""
-    path = newest_edition(spark, table) or table.origin
+    """Give a stored table its catalog name. A stored history is refused; use ``register_history``."""
+    path = _plain_edition(spark, table) or table.origin
     if path is None:
         raise FileNotFoundError(f"{table.qualified_name} has never been written")
-    _publish(spark, table, read_table(spark, table).schema, path)
+    is_declared = table.columns and path != table.origin
+    _publish(spark, table, struct_of(table.columns) if is_declared else read_table(spark, table).schema, path)
 
 
 def replace_table(df: DataFrame, target: Table, label: str = "") -> DataFrame:
     """Replace a table with ``df``, which may be derived from it, and return the written rows."""
     spark = df.sparkSession
     rows = df if target.columns is None else conform(df, target.columns)
-    path = write_edition(rows, target, label)
+    path = next_edition(spark, target, label)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
     _publish(spark, target, rows.schema, path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -126,20 +131,37 @@ def ensure_table(spark: SparkSession, table: Table, recreate: bool = False) -> N
         register_table(spark, table)
 
 
-def append_rows(df: DataFrame, target: Table, load_id: str | None = None, extra: Columns | None = None) -> None:
-    """Add rows by column name to a table, creating it if absent. A ``load_id`` that is there already is skipped.
+def edition_to_append_to(spark: SparkSession, table: Table) -> str:
+    """The newest edition of a table, which is created empty if absent."""
+    if newest_edition(spark, table) is None:
+        ensure_table(spark, table)
+    return _plain_edition(spark, table)
+
+
+def append_rows(df: DataFrame, target: Table, load_id: str | None = None) -> None:
+    """Add rows by column name to a table, all at once, creating it if absent; see ``append_load``."""
+    append_load(df.sparkSession, target, conform(df, target.columns).write.parquet, load_id)
 
-    The load is written under a hidden name and then renamed, so readers see all of it or none. ``extra`` columns
-    are kept in the files without being part of the table.
+
+def append_load(
+    spark: SparkSession, target: Table, write: Callable[[str], str | None], load_id: str | None = None
+) -> None:
+    """Add the files that ``write`` puts at a path, in the subfolder that it names, if any. A known load is skipped.
+
+    The load is written under a hidden name and then renamed, so readers see all of it or none. Earlier loads are
+    neither listed nor read. A catalog name, if the table has one in this session, shows the new rows.
     """
-    spark = df.sparkSession
-    ensure_table(spark, target)
-    edition, attempt = newest_edition(spark, target), uuid.uuid4().hex
-    hidden, visible = f"{edition}/.{attempt}", f"{edition}/load-{load_id or attempt}"
-    if not storage.exists(spark, visible):
-        conform(df, {**target.columns, **(extra or {})}).write.parquet(hidden)
-        storage.rename(spark, hidden, visible)
-        spark.catalog.refreshTable(target.qualified_name)
+    edition, attempt = edition_to_append_to(spark, target), uuid.uuid4().hex
+    hidden, name = f"{edition}/.{attempt}", f"load={load_id or attempt}"
+    # Each attempt at a named load notes where it is going, so that a retry need not search the table for it.
+    notes = f"{edition}/.loads/{name}"
+    places = [edition, *(f"{edition}/{subfolder}" for subfolder in storage.child_names(spark, notes))]
+    if not any(storage.exists(spark, f"{place}/{name}") for place in places):
+        subfolder = write(hidden)
+        if subfolder and load_id:
+            storage.touch(spark, f"{notes}/{subfolder}")
+        storage.rename(spark, hidden, "/".join(filter(None, [edition, subfolder, name])))
+    catalog.forget_files(spark, target.qualified_name)
 
 
 def ensure_namespace(spark: SparkSession, table: Table) -> None:
@@ -148,6 +170,13 @@ def ensure_namespace(spark: SparkSession, table: Table) -> None:
     catalog.ensure_namespace(spark, table.namespace_name, location)
 
 
+def _plain_edition(spark: SparkSession, table: Table) -> str | None:
+    edition = newest_edition(spark, table)
+    if edition and edition_label(edition) == IN_RUNS:
+        raise ValueError(f"{table.qualified_name} is a history; use read_history or register_history")
+    return edition
+
+
 def _edition_names(spark: SparkSession, table: Table) -> list[str]:
     return [name for name in storage.child_names(spark, table.folder) if name[:_EDITION_DIGITS].isdigit()]
 

@@ -15,6 +15,7 @@ from tablewatch.operators.skew import look_up
 from tablewatch.operators.staging import cut_names
 from tablewatch.plans.store import Store
 from tablewatch.schemas import LOG_COLUMNS, NAMES, OBSERVED_AT, OBSERVED_DAY, Columns
+from tablewatch.sources.catalog import ensure_view, forget_files
 from tablewatch.sources.tables import (
     Table,
     append_rows,
@@ -28,20 +29,23 @@ from tablewatch.streaming.deliveries import start_deliveries
 
 # The tables of the store that the streams write.
 HEALTH_TABLE = "schema_health_by_delivery"
+HEALTH_VIEW = "schema_health"
 ALERTS_TABLE = "size_alerts"
 SESSIONS_TABLE = "observation_sessions"
 
 _HEALTH_KEYS: Columns = {"database_name": StringType(), "schema_name": StringType(), OBSERVED_DAY: DateType()}
 _HEALTH_COUNTS: Columns = {"observations": LongType(), "risk_reports": LongType()}
 _HEALTH_PEAKS: Columns = {f"max_{name}": LOG_COLUMNS[name] for name in ("size_mb", "unsorted", "stats_off")}
+_HEALTH_TOTALS = [f"sum({name}) {name}" for name in _HEALTH_COUNTS] + [f"max({name}) {name}" for name in _HEALTH_PEAKS]
 
 
 def stream_schema_health(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep counts and worst values per database, schema and day; ``read_schema_health`` returns them.
+    """Keep counts and worst values per database, schema and day, readable as the view ``schema_health``.
 
     A late row can change any day, so a streaming aggregate would have to hold all days in its state for ever.
-    Instead each delivery appends the figures of its own rows, at a cost that does not grow with the past.
+    Instead each delivery appends the figures of its own rows, and the view adds them up.
     """
+    _publish_health(log.sparkSession, store)
 
     def append(rows: DataFrame, delivery_id: str) -> None:
         append_rows(_add_up_health(rows), _health_table(store), delivery_id)
@@ -59,9 +63,7 @@ def stream_schema_health(log: DataFrame, store: Store, every: str | None = None)
 
 def read_schema_health(spark: SparkSession, store: Store) -> DataFrame:
     """The daily figures over all deliveries so far."""
-    table = _health_table(store)
-    ensure_table(spark, table)
-    return _add_up_health(read_table(spark, table))
+    return spark.table(_publish_health(spark, store))
 
 
 def stream_size_alerts(
@@ -72,7 +74,8 @@ def stream_size_alerts(
     Further breaches, and breaches delivered again, only widen the alert's period and extreme size.
     """
     target = store.table(ALERTS_TABLE)
-    baselines = current.groupBy(*NAMES).agg(F.max("table_size_mb").alias("baseline_mb")).where(F.col("baseline_mb") > 0)
+    largest = cut_names(current).groupBy(*NAMES).agg(F.max("table_size_mb").alias("baseline_mb"))
+    baselines = largest.where(F.col("baseline_mb") > 0)
 
     def raise_alerts(sizes: DataFrame, _: str) -> None:
         raised = read_table(sizes.sparkSession, target)
@@ -104,9 +107,16 @@ def _health_table(store: Store) -> Table:
 
 
 def _add_up_health(figures: DataFrame) -> DataFrame:
-    return figures.groupBy(*_HEALTH_KEYS).agg(
-        *(F.sum(name).alias(name) for name in _HEALTH_COUNTS), *(F.max(name).alias(name) for name in _HEALTH_PEAKS)
-    )
+    return figures.groupBy(*_HEALTH_KEYS).agg(*map(F.expr, _HEALTH_TOTALS))
+
+
+def _publish_health(spark: SparkSession, store: Store) -> str:
+    parts, name = _health_table(store), store.table(HEALTH_VIEW).qualified_name
+    ensure_table(spark, parts)
+    columns = ", ".join([*_HEALTH_KEYS, *_HEALTH_TOTALS])
+    ensure_view(spark, name, f"SELECT {columns} FROM {parts.qualified_name} GROUP BY ALL")
+    forget_files(spark, parts.qualified_name)
+    return name
 
 
 def _breaches(sizes: DataFrame, baselines: DataFrame) -> DataFrame:

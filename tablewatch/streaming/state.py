@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewatch.operators.current import latest_state
 from tablewatch.operators.keyed import union_all
 from tablewatch.operators.staging import AllowList, filter_monitored, stage_log_rows
-from tablewatch.plans.replay import backfill
+from tablewatch.plans.replay import apply_batches
 from tablewatch.plans.store import Store
 from tablewatch.schemas import ANALYZED_AT, BATCH_ID, NAMES, OBSERVED_AT, STAGING_RULES
 from tablewatch.sources.tables import read_table, replace_table
@@ -22,7 +22,8 @@ def stream_history(log: DataFrame, store: Store, groups: AllowList, every: str |
     once, and do not limit the files per delivery.
     """
     needed = log.select(*(rule.source for rule in STAGING_RULES), BATCH_ID, OBSERVED_AT)
-    return start_deliveries(needed, lambda rows, _: backfill(rows, store, groups), store.checkpoint("history"), every)
+    progress = store.checkpoint("history")
+    return start_deliveries(needed, lambda rows, _: apply_batches(rows, store, groups), progress, every)
 
 
 def stream_current(log: DataFrame, store: Store, groups: AllowList, every: str | None = None) -> StreamingQuery:

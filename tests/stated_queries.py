@@ -74,6 +74,8 @@ STATED = {
     history.reconcile_current_with_history: history_sql.DISAGREEMENTS,
     history.repair_history: history_sql.REPAIRED_HISTORY,
     history.archive_old_versions: history_sql.ARCHIVED_AND_ACTIVE,
+    history.roll_back_runs: replay_sql.ROLLED_BACK_TABLES,
+    history.apply_allow_list_change: replay_sql.HISTORY_UNDER_NEW_ALLOW_LIST,
     timelines.history_with_drops: timelines_sql.SIZE_HISTORY_WITH_DROPS,
     timelines.design_history: timelines_sql.DESIGN_PERIODS,
     timelines.unsorted_episodes: timelines_sql.UNSORTED_EPISODES,

@@ -6,8 +6,9 @@ from datetime import datetime
 from tablewatch.cli import main
 from tablewatch.operators.history import open_versions
 from tablewatch.reports.audit import disagreements, integrity_faults
-from tablewatch.schemas import NAMES
+from tablewatch.schemas import LIVE_COLUMNS, NAMES
 from tablewatch.sources.jdbc import append_to_database
+from tests.builders import GROUPS, frame, log_of, named, observation
 
 
 def test_a_store_stays_sound_through_all_commands(spark, store, sample_dir):
@@ -17,10 +18,10 @@ def test_a_store_stays_sound_through_all_commands(spark, store, sample_dir):
 
     url = f"jdbc:derby:memory:{store.namespace};create=true"
     view = spark.read.parquet(f"{sample_dir}/stats_live.parquet").drop("tbl_rows")
-    append_to_database(view.withColumnRenamed("size_mb", "size"), url, "live")
+    append_to_database(view.withColumnRenamed("size_mb", "blocks"), url, "live")
     run("load", inbox="stats_inbox")
     run("backfill", allow_list="monitored_schemas")
-    live = ["--jdbc-url", url, "--live", "live", "--rename", "size", "size_mb"]
+    live = ["--jdbc-url", url, "--live", "live", "--rename", "blocks", "size_mb"]
     run("refresh", *live, "--now", "2025-05-02", allow_list="monitored_schemas")
     run("profile", "--now", "2025-05-03", specs="table_specs", files="data_files")
     run("catch-up", allow_list="monitored_schemas")
@@ -45,3 +46,16 @@ def test_a_manifest_limits_what_is_profiled(spark, store, sample_dir, tmp_path):
     place = ["--store", store.root, "--namespace", store.namespace]
     main(["profile", *place, "--specs", specs, "--files", files, "--manifest", str(manifest)])
     assert spark.table(store.log.qualified_name).select(*NAMES).collect() == [names]
+
+
+def test_named_relations_with_the_warehouses_column_names_need_no_renaming(spark, store, tmp_path):
+    theirs = {"database_name": "database", "schema_name": "schema", "table_name": "table", "size_mb": "size"}
+    theirs["empty_blocks"] = "empty"
+    log, live = f"{store.namespace}_log", f"{store.namespace}_live"
+    log_of(spark, [observation("a", 1, size_mb=5)]).withColumnsRenamed(theirs).createTempView(log)
+    frame(spark, LIVE_COLUMNS, [named("a", size_mb=6)]).withColumnsRenamed(theirs).createTempView(live)
+    (tmp_path / "schemas.json").write_text(json.dumps(GROUPS))
+    common = ["--store", store.root, "--namespace", store.namespace, "--allow-list", str(tmp_path / "schemas.json")]
+    main(["catch-up", *common, "--log", log])
+    main(["refresh", *common, "--live", live])
+    assert sorted(row.table_size_mb for row in spark.table(store.history.qualified_name).collect()) == [5, 6]

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from decimal import Decimal
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
@@ -10,10 +11,10 @@ from tablewatch.operators.replay import replay_batches
 from tablewatch.plans import replay, upkeep
 from tablewatch.plans.refresh import refresh
 from tablewatch.queries.history import recluster_history
-from tablewatch.schemas import LIVE_COLUMNS, NAMES
+from tablewatch.schemas import ALLOW_LIST_COLUMNS, LIVE_COLUMNS, NAMES
 from tablewatch.sources.history_table import read_history, write_history
 from tablewatch.sources.parquet import scan_observations
-from tablewatch.sources.tables import editions, read_table
+from tablewatch.sources.tables import newest_edition, read_table
 from tests.builders import GROUPS, at, frame, history_of, log_of, named, observation, version
 from tests.compare import assert_same_rows
 
@@ -36,7 +37,7 @@ def test_daily_runs_build_a_history_and_write_only_what_can_change(spark, store)
     for hour, size in ((1, 10), (2, 20), (3, 10), (3, 99)):
         history = refresh(live_view(spark, size_mb=size), store, GROUPS, now=at(hour))
     assert_same_rows(history.select(SHOWN), [(10, at(1), at(2)), (20, at(2), at(3)), (10, at(3), None)])
-    assert spark.read.parquet(next(editions(spark, store.history))).count() == 1
+    assert spark.read.parquet(f"{newest_edition(spark, store.history)}/stored_run=3").count() == 1
 
 
 def test_a_run_stops_at_a_number_that_does_not_fit(spark, store):
@@ -58,13 +59,13 @@ def test_a_stop_between_the_two_writes_loses_no_version(spark, store, monkeypatc
     assert_same_rows(history.select(SHOWN), [(10, at(0), at(1)), (20, at(1), at(2)), (10, at(2), None)])
     assert current.first().last_analyzed_at == at(3)
 
-    written = list(editions(spark, store.history))
+    written = sorted(Path(store.root).rglob("*"))
     assert_same_rows(replay.catch_up(log, store, GROUPS).history, history)
-    assert list(editions(spark, store.history)) == written
+    assert sorted(Path(store.root).rglob("*")) == written
 
 
 def test_the_mark_stays_if_the_history_cannot_be_written(spark, store, monkeypatch):
-    monkeypatch.setattr(replay, "write_history", stop)
+    monkeypatch.setattr(replay, "extend_history", stop)
     with pytest.raises(Stopped):
         replay.catch_up(log_of(spark, [observation("a", 1)]), store, GROUPS)
     assert read_table(spark, store.current) is None
@@ -113,3 +114,36 @@ def test_a_reclustered_history_ascends_through_its_files(spark, awkward_dir, con
     assert places[0] == (1, 1) and places[-1][0] > 1
     for (file_no, row_no), following in pairwise(places):
         assert following in ((file_no, row_no + 1), (file_no + 1, 1))
+
+
+def test_a_later_version_blocks_a_run_even_if_it_is_closed(spark, store):
+    write_history(history_of(spark, [version("a", 0, None), version("a", 8, 9)]), store.history, NAMES)
+    for hour, versions in ((5, 2), (8, 2), (9, 3)):
+        assert refresh(live_view(spark, size_mb=hour), store, GROUPS, now=at(hour)).count() == versions
+
+
+def test_corrected_batches_can_be_replayed_after_a_roll_back(spark, store):
+    def log_with(*sizes):
+        return log_of(spark, [observation("a", hour, size_mb=size) for hour, size in enumerate(sizes)])
+
+    replay.catch_up(log_with(10, 20, 20, 999, 30), store, GROUPS)
+    for _ in range(2):
+        current, history = upkeep.roll_back(spark, store, at(2))
+        assert_same_rows(current.select("table_size_mb", "last_analyzed_at"), [(20, at(1))])
+    history = replay.catch_up(log_with(10, 20, 20, 20, 30), store, GROUPS).history
+    assert_same_rows(history.select(SHOWN), [(10, at(0), at(1)), (20, at(1), at(4)), (30, at(4), None)])
+
+
+@pytest.mark.parametrize("as_frame", [False, True])
+def test_a_new_allow_list_adds_the_past_of_new_schemas_and_retires_others(spark, store, as_frame):
+    schemas = ("sales", "sales_prep", "audit")
+    log = log_of(spark, [observation("a", hour, schema_name=name, size_mb=hour) for hour in (1, 2) for name in schemas])
+    replay.catch_up(log.where("batch_id = 1"), store, GROUPS)
+    with pytest.raises(ValueError, match="names no schema"):
+        upkeep.change_allow_list(log, store, GROUPS, {})
+    listed = frame(spark, ALLOW_LIST_COLUMNS, [{"schema_name": "sales"}, {"schema_name": "audit"}])
+    new = listed if as_frame else {"production": ["sales", "audit"]}
+    current, history = upkeep.change_allow_list(log, store, GROUPS, new, at(7))
+    assert_same_rows(current.select("schema_name", "table_size_mb"), [("sales", 2), ("audit", 2)])
+    expected = [(name, *row) for name in ("sales", "audit") for row in [(1, at(1), at(2)), (2, at(2), None)]]
+    assert_same_rows(history.select("schema_name", *SHOWN), [*expected, ("sales_prep", 1, at(1), at(7))])

@@ -12,17 +12,18 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tablewatch.plans.profile import log_fleet, track_growth
+from tablewatch.plans.profile import log_fleet, track_growth, track_listed_tables
+from tablewatch.plans.refresh import refresh
 from tablewatch.profiling.batch import TableSpec, collect_table_stats
-from tablewatch.profiling.stored_order import profile_unsorted
+from tablewatch.profiling.stored_order import profile_sort_benefit, profile_stored_order, profile_unsorted
 from tablewatch.queries import identity, profiles
 from tablewatch.queries.ingest_sql import MANIFEST_ENTRIES
 from tablewatch.queries.inputs import load
 from tablewatch.queries.profiles_sql import FLEET_PROFILES
-from tablewatch.schemas import LOG_COLUMNS, NAMES
+from tablewatch.schemas import FILE_COLUMNS, LIVE_COLUMNS, LOG_COLUMNS, NAMES, SPEC_COLUMNS
 from tablewatch.sources.files import list_files, read_footers
 from tablewatch.sources.tables import read_table
-from tests.builders import at
+from tests.builders import GROUPS, at, frame, named
 from tests.compare import assert_same_rows, duck_tables
 
 
@@ -168,3 +169,37 @@ def test_listed_and_monitored_tables_get_their_profile_as_open_version(spark, sa
     assert set(opened.select(*NAMES, "table_size_mb").collect()) <= expected
     kept = ["scd_id", "valid_from"]
     assert load(spark, sample_dir, "stored_history").select(kept).exceptAll(history.select(kept)).isEmpty()
+
+
+def test_a_profile_opens_no_version_for_another_id_or_a_measure_not_taken(spark, store):
+    created = {"same": at(0), "undated": None, "rebuilt": at(5), "unlisted": at(0)}
+    rows = [named(name, spec_id=i, sort_keys=["id"], create_time=created[name]) for i, name in enumerate(created)]
+    specs = frame(spark, SPEC_COLUMNS, rows)
+    files = frame(spark, FILE_COLUMNS, [{"spec_id": i, "file_bytes": 1, "modified_at": at(1)} for i in range(3)])
+    measured = {"size_mb": 1, "pct_used": Decimal("33.3333"), "estimated_visible_rows": 0, "max_varchar": 0}
+    design = {"diststyle": "ALL", "sortkey1": "id", "sortkey_num": 1, "create_time": at(0)}
+    unmeasured = {"table_id": 77, "unsorted": Decimal(12), "sortkey1_enc": "lzo", "skew_sortkey1": Decimal(2)}
+    live = frame(spark, LIVE_COLUMNS, [named(name, **measured, **design, **unmeasured) for name in created])
+    refresh(live, store, GROUPS, now=at(2))
+    history = track_listed_tables(specs, specs, files, store, GROUPS, now=at(9)).history
+    assert history.count() == 5
+    renumbered = history.where("table_id != 77").select("table_name", "table_unsorted_percent")
+    assert_same_rows(renumbered, [("rebuilt", None)])
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_a_vacuumed_copy_holds_the_visible_rows_in_order(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    logged = {(row.table_name, row.phase): row[3:] for row in profiles.vacuum_and_remeasure(spark, data_dir).collect()}
+    for name in profiles.DIST_KEYS:
+        counting = f"SELECT count(*), count(*) FILTER (({profiles.SOFT_DELETES[name]}) IS NOT TRUE) FROM {name}"
+        [(rows, visible)] = duck_tables(data_dir).sql(counting).fetchall()
+        assert logged[name, "before"][:2] == (rows, visible)
+        assert logged[name, "after"] == (visible, visible, 0 if visible else None)
+
+
+@pytest.mark.parametrize("name", ["lineitem", "stats_log"])
+def test_one_scan_gives_both_sort_measures(spark, awkward_dir, as_if_large, name):
+    rows, key = load(spark, awkward_dir, name), profiles.SORT_KEYS[name]
+    apart = (*profile_unsorted(rows, key).first(), profile_sort_benefit(rows, key, 10).first().vacuum_sort_benefit)
+    assert tuple(profile_stored_order(rows, key, zone_rows=10).first()) == apart

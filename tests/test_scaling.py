@@ -1,9 +1,11 @@
 """Properties of the plans on which behaviour at scale depends."""
 
 import re
+import shutil
 import uuid
 from contextlib import redirect_stdout
 from io import StringIO
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -16,13 +18,17 @@ from tablewatch.operators.running import with_row_number
 from tablewatch.operators.series import PART, slice_series
 from tablewatch.operators.skew import HOT_ROWS_SETTING, HotGroups, find_hot_groups, look_up
 from tablewatch.operators.staging import stage_table_info
+from tablewatch.plans.refresh import snapshot
+from tablewatch.plans.replay import apply_batches, catch_up, pending_log
+from tablewatch.profiling.batch import TableSpec, collect_table_stats, profile_fleet
 from tablewatch.queries.inputs import load
 from tablewatch.reports.storage import largest_tables
-from tablewatch.schemas import NAMES
-from tablewatch.sources.history_table import write_history
+from tablewatch.schemas import FILE_COLUMNS, NAMES, SPEC_COLUMNS
+from tablewatch.sources.history_table import extend_history, read_history, write_history
 from tablewatch.sources.log_table import append_observations, scan_log
-from tests.builders import GROUPS, at, history_of, log_of, observation, version
+from tests.builders import GROUPS, at, frame, history_of, log_of, observation, version
 from tests.compare import assert_same_rows
+from tests.effort import effort_of
 
 
 def plan_of(df):
@@ -116,11 +122,76 @@ def test_a_catch_up_does_not_read_the_days_before_the_mark(spark, store):
     assert (pending.count(), rows_scanned(pending)) == (7, 10)
 
 
-def test_open_versions_are_read_from_the_newest_increment_alone(spark, store):
+def test_a_catch_up_lists_no_old_load_and_opens_no_file_of_an_old_day(spark, store):
+    for hours in ([0], [24, 48]):
+        append_observations(log_of(spark, [observation("a", hour, size_mb=hour) for hour in hours]), store.log)
+    catch_up(pending_log(spark, store), store, GROUPS)
+    append_observations(log_of(spark, [observation("a", 49, size_mb=49)]), store.log)
+    for hour in (0, 24):
+        (old_file,) = Path(store.log.folder).rglob(f"observed_day={at(hour).date()}/*.parquet")
+        old_file.write_text("made unreadable for the test")
+    assert len(pending_log(spark, store).inputFiles()) == 3
+    assert catch_up(pending_log(spark, store), store, GROUPS).history.count() == 4
+
+
+def test_an_append_takes_as_many_tasks_after_a_thousand_loads_as_after_one(spark, store):
+    log = log_of(spark, [observation("a", 1)])
+    append_observations(log, store.log, "first")
+    early = effort_of(spark, lambda: append_observations(log, store.log, "second"))
+    (first,) = Path(store.log.folder).glob("*/last_day=*/load=first")
+    for number in range(998):
+        shutil.copytree(first, first.with_name(f"load={number}"))
+    assert effort_of(spark, lambda: append_observations(log, store.log, "last")) == early
+
+
+def test_open_versions_are_read_from_the_last_run_alone(spark, store):
     past = [version("a", hour, hour + 1) for hour in range(20)]
     write_history(history_of(spark, [*past, version("a", 20, None)]), store.history, NAMES)
-    changed = history_of(spark, [version("a", 20, 21), version("a", 21, None)])
-    assert rows_scanned(open_versions(write_history(changed, store.history, NAMES, increment=True))) == 2
+    extend_history(history_of(spark, [version("a", 20, 21), version("a", 21, None)]), store.history, NAMES)
+    assert rows_scanned(open_versions(read_history(spark, store.history))) == 1
+
+
+def test_a_delivery_and_a_snapshot_read_as_many_rows_after_thirty_runs_as_after_one(spark, store):
+    def deliver(hour):
+        apply_batches(log_of(spark, [observation(name, hour, size_mb=hour) for name in "abc"]), store, GROUPS)
+
+    def rows_read(hour):
+        runs = (lambda: deliver(hour), lambda: snapshot(spark, store, at(hour + 0.5)))
+        return [effort_of(spark, run).rows_read for run in runs]
+
+    deliver(1)
+    early = rows_read(2)
+    (run,) = Path(store.history.folder).glob("*/stored_run=1")
+    for number in range(3, 31):
+        shutil.copytree(run, run.with_name(f"stored_run={number}"))
+    assert rows_read(3) == early
+    history = read_history(spark, store.history)
+    assert rows_scanned(history) == history.count()
+
+
+def test_a_replay_with_a_hot_table_reads_the_log_four_times(spark, as_if_large):
+    passes = spark.sparkContext.accumulator(0)
+    rows = [observation("hot", hour, size_mb=hour) for hour in range(60)] + [observation("cold", 0)]
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(len(batch))
+            yield batch
+
+    log = log_of(spark, rows)
+    assert replay_batches(log.mapInArrow(counted, log.schema), None, None, GROUPS).history.count() == 61
+    assert passes.value <= 4 * len(rows)
+
+
+def test_the_profiler_scans_a_table_twice_and_a_listing_twice(spark, tmp_path):
+    table, listing, rows = str(tmp_path / "table"), str(tmp_path / "listing"), 10_000
+    spark.range(rows).withColumn("name", F.lit("x")).write.parquet(table)
+    spec = TableSpec("lake", "raw", "numbers", table, ["id"], "id", "id < 5")
+    assert effort_of(spark, lambda: collect_table_stats(spark, [spec]).collect()).rows_read // rows == 2
+
+    frame(spark, FILE_COLUMNS, [{"spec_id": 1, "chunks": [{"column_name": "id"}]}] * rows).write.parquet(listing)
+    specs, files = frame(spark, SPEC_COLUMNS, [{"spec_id": 1}]), spark.read.parquet(listing)
+    assert effort_of(spark, lambda: profile_fleet(specs, files).collect()).rows_read // rows == 2
 
 
 def test_row_numbers_survive_the_loss_of_all_shuffle_output(spark, as_if_large):

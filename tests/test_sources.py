@@ -9,9 +9,10 @@ import pytest
 from tablewatch.operators.staging import filter_monitored
 from tablewatch.plans.ingest import load_lines, load_manifests
 from tablewatch.schemas import INBOX_COLUMNS, LIVE_STAGED_COLUMNS, LOG_COLUMNS, MANIFEST_FILE_COLUMNS
+from tablewatch.sources.allow_list import read_allow_list
 from tablewatch.sources.inbox import check_lines
 from tablewatch.sources.jdbc import append_to_database, scan_live_stats
-from tablewatch.sources.manifest import read_manifest
+from tablewatch.sources.manifest import manifest_entries, read_manifest
 from tablewatch.sources.parquet import MissingColumnError, scan_observations
 from tablewatch.sources.tables import read_table
 from tests.builders import GROUPS, at, frame, log_of, named, observation
@@ -113,7 +114,26 @@ def test_numbers_in_lines_round_to_their_column(spark):
 def test_every_line_is_loaded_or_kept_as_rejected(spark, store):
     lines = inbox(spark, [payload(), payload(), "{"])
     for _ in range(2):
-        log = load_lines(lines, store, load_id="monday")
+        load_lines(lines, store, load_id="monday")
+    log = spark.table(store.log.qualified_name)
     assert (log.columns, log.count()) == (list(LOG_COLUMNS), 2)
     assert_same_rows(read_table(spark, store.rejects), [(2, at(0), "{", "not_a_json_object")])
-    assert load_lines(lines, store, load_id="tuesday").count() == 4
+    load_lines(lines, store, load_id="tuesday")
+    assert spark.table(store.log.qualified_name).count() == 4
+
+
+def test_a_string_that_spells_an_entry_is_none_even_beside_a_repeated_field(spark):
+    quoted_entry = json.dumps(json.dumps({"database": "x", "schema": "y", "table": "z"}))
+    real_entry = r'{"database": "d\"", "schema": "s", "table": "t", "n": 1, "n": 2}'
+    text = f"[{real_entry}, {quoted_entry}, {quoted_entry.replace(r'\"', r'\u0022')}]"
+    entries = manifest_entries(spark.createDataFrame([(1, text)], "manifest_id long, json_text string"))
+    assert_same_rows(entries.drop("manifest_id"), [(1, 'd"', "s", "t"), (2, None, None, None), (3, None, None, None)])
+
+
+@pytest.mark.parametrize("max_inlined", [1, 100])
+def test_a_schema_without_a_group_is_monitored_however_long_the_list(spark, tmp_path, max_inlined):
+    listed = [("one", "a"), ("one", "b"), (None, "c"), ("one", None)]
+    spark.createDataFrame(listed, "group_name string, schema_name string").write.parquet(str(tmp_path / "list"))
+    rows = spark.createDataFrame([(name,) for name in ("a", "c", "d", None)], "schema_name string")
+    kept = filter_monitored(rows, read_allow_list(spark, str(tmp_path / "list"), max_inlined))
+    assert_same_rows(kept, [("a",), ("c",)])

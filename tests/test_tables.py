@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tablewatch.schemas import NAMES
 from tablewatch.sources.catalog import qualified_name, scan_table
-from tablewatch.sources.history_table import read_history, write_history
-from tablewatch.sources.log_table import append_observations
-from tablewatch.sources.tables import editions, ensure_table, read_table, replace_table
+from tablewatch.sources.history_table import extend_history, read_history, write_history
+from tablewatch.sources.log_table import append_observations, scan_log
+from tablewatch.sources.tables import editions, ensure_table, read_table, register_table, replace_table
 from tablewatch.workspace import CHECKPOINT_SETTING, scratch_folder, shared_folder
-from tests.builders import history_of, log_of, observation, version
+from tests.builders import at, history_of, log_of, named, observation, version
 from tests.compare import assert_same_rows
 
 
@@ -65,16 +65,39 @@ def test_a_name_that_stands_for_someone_elses_table_is_not_taken_over(spark, sto
     assert spark.table(store.log.qualified_name).count() == 3
 
 
-def test_an_increment_replaces_the_open_versions_and_keeps_the_closed_ones(spark, store):
+def test_a_named_load_is_made_once_whatever_days_it_holds(spark, store):
+    for hour in (1, 1, 100):
+        append_observations(log_of(spark, [observation("a", hour), named("undated")]), store.log, "monday")
+    assert_same_rows(scan_log(spark, store.log).select("observed_day"), [(at(1).date(),), (None,)])
+
+
+def test_a_run_replaces_the_open_versions_and_keeps_the_closed_ones(spark, store):
     first, second, third = version("a", 1, 2), version("a", 2, 3), version("a", 3, 4)
     write_history(history_of(spark, [first, version("a", 2, None)]), store.history, NAMES)
-    write_history(history_of(spark, [second, version("a", 3, None)]), store.history, NAMES, increment=True)
-    write_history(history_of(spark, [third, version("a", 4, None)]), store.history, NAMES, increment=True)
+    extend_history(history_of(spark, [second, version("a", 3, None)]), store.history, NAMES)
+    extend_history(history_of(spark, [third, version("a", 4, None)]), store.history, NAMES)
     whole = history_of(spark, [first, second, third, version("a", 4, None)])
+    for write in (extend_history, write_history):
+        with pytest.raises(Exception, match="task failed"):
+            write(failing_partway(whole), store.history, NAMES)
     assert_same_rows(read_history(spark, store.history), whole)
     assert_same_rows(spark.table(store.history.qualified_name), whole)
-    assert_same_rows(write_history(read_history(spark, store.history), store.history, NAMES), whole)
-    assert len(list(editions(spark, store.history))) == 4
+    write_history(read_history(spark, store.history).where("scd_id != 'a-1'"), store.history, NAMES)
+    assert spark.table(store.history.qualified_name).count() == 3
+    assert len(list(editions(spark, store.history))) == 2
+
+
+def test_a_history_is_read_whole_or_not_at_all(spark, store):
+    for hour in range(3):
+        changed = history_of(spark, [version("a", hour, hour + 1), version("a", hour + 1, None)])
+        extend_history(changed, store.history, NAMES)
+    spark.sql(f"DROP VIEW {store.history.qualified_name}")
+    session = spark.newSession()
+    store.register(session)
+    assert scan_table(session, "stats_history", store.namespace).count() == 4
+    for plain_access in (read_table, register_table):
+        with pytest.raises(ValueError, match="is a history"):
+            plain_access(session, store.table("stats_history"))
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
