@@ -6,8 +6,9 @@
 3. Texts whose signatures could belong to a similar pair form a neighbourhood. Only those texts are fetched, once,
    and all similarities within a neighbourhood are computed exactly, which also finds pairs that every tree missed.
 
-Pairs are never rows. A large subtree or neighbourhood is cut into tiles of bounded size that run in parallel, and a
-tile reports each text's number of links and one edge per text.
+Pairs are never rows: a task reports each text's number of links and one edge per text. A subtree or neighbourhood
+that is too *crowded* for one task is first split into a *core* of texts near its centre, which need not be compared
+with each other, and a fringe. Only pairs with a fringe text are compared, in tiles of bounded size.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tablewatch.llm.corpus import attach, fold_repeats, keyed_texts, take_rows, unfold_repeats
 from tablewatch.llm.kernels.arrays import by_blocks
-from tablewatch.llm.kernels.forest import climb_tries, minhash_signatures, verify_tiles, whole_tiles
+from tablewatch.llm.kernels.forest import climb_tries, minhash_signatures, near_centre, verify_tiles, whole_tiles
 from tablewatch.llm.text import readable_text
 from tablewatch.llm.work import Save, shuffle_partitions, work_tables
 from tablewatch.operators.components import component_roots
@@ -29,6 +30,7 @@ from tablewatch.workspace import materialize
 _BLOCK_BYTES = 2 << 20
 _SIGNATURES_PER_TEXT = 4
 _DEVIATIONS = 5
+_CENTRE_SAMPLES = 5
 
 
 @dataclass(frozen=True)
@@ -66,8 +68,8 @@ def find_similar(
     Returns per row ``doc_id``, ``n_links`` (other rows linked to it, copies and repeats included), ``class_id`` (the
     smallest id among the rows connected through links), ``class_size`` and ``kept`` (true for the first row of each
     class), and what ``take_rows`` needs. A text with fewer words than a shingle is one shingle, so all null, empty
-    and blank texts form one class. No false link is reported. The time to count the links among n different near
-    copies grows with n squared, but is spread over the cluster; exact copies cost nothing more.
+    and blank texts form one class. No false link is reported. Exact copies and close near copies cost time
+    in proportion to their number; a group's loosely similar texts, in proportion to their number times its size.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be in (0, 1] and shingle_words positive")
@@ -78,8 +80,9 @@ def find_similar(
         )
         texts = save(folded.withColumn("text_id", F.monotonically_increasing_id()))
         neighbours = _components(_candidate_edges(texts, threshold, forest, save), save)
-        members = _with_texts(docs, save(texts.drop("signature").join(neighbours, "text_id")), forest, save)
-        links = save(_exact_links(members, threshold, shingle_words))
+        wanted = save(texts.select("doc", "text_id", "copies").join(neighbours, "text_id"))
+        members = save(attach(keyed_texts(docs), wanted).withColumn("text", readable_text()).drop("doc").distinct())
+        links = save(_exact_links(members, threshold, shingle_words, forest, save))
         classes = signed.select("digest", "doc", "repeats").join(_classes(texts, links, save), "digest", "left")
         classes = materialize(classes.drop("digest"))
     first = F.coalesce("first", "doc")
@@ -124,44 +127,77 @@ def _candidate_edges(texts: DataFrame, threshold: float, forest: Forest, save: S
 
     leaves = texts.withColumn("tree", F.explode(F.lit(list(range(forest.trees)))))
     leaves = leaves.select("text_id", "tree", F.xxhash64("tree", label(prefix)).alias("group"))
-    blocks = F.ceil(F.col("count") / (_SIGNATURES_PER_TEXT * forest.block_texts)).alias("blocks")
-    subtrees = save(leaves.groupBy("group").count().where(F.col("count") > 1).select("group", blocks))
+    load = F.lit(1 / (_SIGNATURES_PER_TEXT * forest.block_texts))
+    subtrees = leaves.groupBy("group").agg(F.count("*").alias("size"), F.min("text_id").alias("root"))
+    subtrees = save(subtrees.where(F.col("size") > 1).withColumn("crowded", F.col("size") * load > 1).drop("size"))
     entries = leaves.join(subtrees, "group").join(texts.select("text_id", "signature"), "text_id")
-    tries = _tiles(entries.withColumn("label", label(forest.depth)).drop("tree"), "label")
-    return tries.mapInArrow(
+    entries = save(entries.withColumn("label", label(forest.depth)).drop("tree"))
+
+    # The core of a crowded subtree is connected through its first text.
+    centres = texts.select(F.col("text_id").alias("root"), F.col("signature").alias("centre"))
+    places = F.lit(list(range(1, forest.trees * forest.depth + 1)))
+    agreeing = F.filter(places, lambda place: F.substring("signature", place, 1) == F.substring("centre", place, 1))
+    crowded = entries.where("crowded").join(centres, "root")
+    crowded = save(crowded.withColumn("core", F.size(agreeing) >= agreement).drop("centre"))
+    climbed = _tiles(entries.where("NOT crowded"), crowded, load, save, "label").mapInArrow(
         lambda batches: (climb_tries(tiles, prefix, agreement) for tiles in whole_tiles(batches)),
         "text_id long, root long",
     )
+    return climbed.unionByName(crowded.where("core").select("text_id", "root"))
 
 
-def _with_texts(docs: DataFrame, members: DataFrame, forest: Forest, save: Save) -> DataFrame:
-    blocks = F.ceil(F.greatest(F.count("*") / forest.block_texts, F.sum("bytes") / _BLOCK_BYTES)).alias("blocks")
-    sized = members.join(save(members.groupBy("group").agg(blocks)), "group")
-    wanted = save(sized.select("doc", "text_id", "copies", "group", "blocks"))
-    fetched = attach(keyed_texts(docs), wanted).withColumn("text", readable_text())
-    return fetched.drop("doc").distinct()
+def _exact_links(members: DataFrame, threshold: float, shingle_words: int, forest: Forest, save: Save) -> DataFrame:
+    """Rows of ``text_id``, a ``root`` connected to it and ``links``, which add up to the text's links to other texts.
 
+    Jaccard distance is a metric, so the texts within half the allowed distance of any one set are all linked to each
+    other. As that centre we take the shingles that most of a few members have.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_core(groups: pa.Array, texts: pa.Array, samples: pa.Array) -> pa.Array:
+        return near_centre(groups, texts, samples, shingle_words, (1 + threshold) / 2)
 
-def _exact_links(members: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_tiles(batches):
             yield from verify_tiles(tiles, shingle_words, threshold)
 
-    return _tiles(members).mapInArrow(verify, "text_id long, root long, links long")
+    load = F.least(F.greatest(F.octet_length("text") / _BLOCK_BYTES, F.lit(1 / forest.block_texts)), F.lit(1.0))
+    drawn = F.array(*(F.min_by("text_id", F.xxhash64("text_id", F.lit(draw))) for draw in range(_CENTRE_SAMPLES)))
+    loads = members.groupBy("group").agg(F.sum(load).alias("load"), drawn.alias("drawn"))
+    crowds = save(loads.where(F.col("load") > 1))
+    sampled = members.join(crowds.select(F.explode("drawn").alias("text_id")), "text_id", "left_semi")
+    samples = save(sampled.groupBy("group").agg(F.collect_list("text").alias("sample")))
+    crowded = save(members.join(samples, "group").withColumn("core", is_core("group", "text", "sample")).drop("sample"))
 
+    core = crowded.where("core").select("text_id", "group", "copies")
+    cores = save(core.groupBy("group").agg(F.min("text_id").alias("root"), F.sum("copies").alias("rows")))
+    within_core = core.join(cores, "group").select("text_id", "root", (F.col("rows") - F.col("copies")).alias("links"))
+    tiles = _tiles(members.join(crowds, "group", "left_anti"), crowded, load, save)
+    compared = tiles.mapInArrow(verify, "text_id long, root long, links long")
+    return compared.unionByName(within_core.where(F.col("links") > 0))
 
-def _tiles(members: DataFrame, *order: str) -> DataFrame:
-    """Deal each ``group`` into its number of ``blocks`` and send every two blocks, and every one alone, to a tile.
 
-    The tiles of a group go to consecutive tasks, and a task's rows are sorted by tile.
+def _tiles(small: DataFrame, crowded: DataFrame, load: Column, save: Save, *order: str) -> DataFrame:
+    """Give the members of each ``group`` their tiles, and sort every task's rows by tile.
+
+    A small group is one tile. The fringe and the core of a crowded one are dealt into blocks with a ``load`` of about
+    1, and each block of the fringe makes a tile with every block. A group's tiles go to consecutive tasks.
     """
-    paired = members.withColumn("block", F.pmod(F.xxhash64("text_id", "group"), "blocks"))
-    paired = paired.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    core, fringe_blocks, blocks = F.col("core"), F.col("fringe_blocks"), F.col("blocks")
+    needed = [F.ceil(F.sum(F.when(side, load).otherwise(0))) for side in (~core, core)]
+    counts = save(crowded.groupBy("group").agg(needed[0].alias("fringe_blocks"), sum(needed).alias("blocks")))
+    lot = F.xxhash64("text_id", "group")
+    block = F.when(core, fringe_blocks + F.pmod(lot, blocks - fringe_blocks)).otherwise(F.pmod(lot, fringe_blocks))
+    others = F.sequence(F.lit(0), F.when(core, fringe_blocks).otherwise(blocks) - 1)
+    dealt = crowded.join(counts.where(fringe_blocks > 0), "group")
+    paired = dealt.select(*small.columns, block.alias("block"), F.explode(others).alias("other"))
+    paired = paired.unionByName(small.withColumns({"block": F.lit(0), "other": F.lit(0)}))
+
     low, high = F.least("block", "other"), F.greatest("block", "other")
     tiled = paired.withColumns({"tile": F.shiftright(high * (high + 1), 1) + low, "across": low != high})
-    tasks = shuffle_partitions(members)
+    tasks = shuffle_partitions(small)
     task = F.pmod(F.hash("group") + F.col("tile"), F.lit(tasks)).cast("int")
-    return tiled.drop("other", "blocks").repartitionById(tasks, task).sortWithinPartitions("group", "tile", *order)
+    return tiled.drop("other").repartitionById(tasks, task).sortWithinPartitions("group", "tile", *order)
 
 
 def _components(edges: DataFrame, save: Save) -> DataFrame:

@@ -19,6 +19,7 @@ from tablewatch.llm.kernels.arrays import (
     offsets_of,
     owners,
     ranges,
+    text_blocks,
 )
 
 _HASHED_AT_ONCE = 1 << 16
@@ -98,6 +99,21 @@ def verify_tiles(members: pa.RecordBatch, shingle_words: int, threshold: float)
         yield found.filter(pa.array(links > 0))
 
 
+def near_centre(groups: pa.Array, texts: pa.Array, samples: pa.Array, shingle_words: int, least: float) -> pa.Array:
+    """Which texts have a similarity above ``least`` to the shingles that most of their group's sample texts have."""
+    order = np.argsort(groups.to_numpy(), kind="stable")
+    near = np.empty(len(texts), bool)
+    for rows in np.split(order, np.flatnonzero(changes(groups.to_numpy()[order]))[1:]):
+        sample, members = samples[rows[0]].values, texts.take(rows)
+        for block in text_blocks(members, _VERIFIED_BYTES):
+            shingles, offsets = _shingle_sets(pa.concat_arrays([sample, members[block]]), shingle_words)
+            offsets = offsets[len(sample) :]
+            centre = 2 * np.bincount(shingles[: offsets[0]], minlength=shingles.max() + 1) > len(sample)
+            common = np.diff(offsets_of(centre[shingles])[offsets])
+            near[rows[block]] = common / (np.diff(offsets) + centre.sum() - common) > least
+    return pa.array(near)
+
+
 def whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by ``group`` and ``tile`` anew, so that none ends inside a tile."""
     held = []

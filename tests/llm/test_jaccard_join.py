@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tablewatch.llm import jaccard_join
 from tablewatch.llm.jaccard_join import Forest, drop_similar, find_similar
 from tests.llm.samples import bag, documents, odd_rows, prose
 
@@ -48,6 +49,15 @@ def test_links_and_classes_equal_brute_force(spark, configure, forest):
     assert bag(row[:2] for row in found if row.kept) == bag({(row.class_id, row.class_id) for row in found})
 
 
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    def no_comparison(*_):
+        raise AssertionError("pairs were compared")
+
+    monkeypatch.setattr(jaccard_join, "verify_tiles", no_comparison)
+    docs = documents(spark, [(i, f"{prose('crowd', 100)} {i}") for i in range(3000)])
+    assert bag(find_similar(docs).groupBy("class_id", "n_links").count().collect()) == [(0, 2999, 3000)]
+
+
 def test_dropping_leaves_the_first_whole_row_of_each_class(spark):
     text = prose(1, 100)
     docs = documents(spark, [(2, text), (2, text), (3, f"{text} end"), (None, text), (4, prose(2, 100))])
