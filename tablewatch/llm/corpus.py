@@ -61,5 +61,6 @@ def take_rows(docs: DataFrame, verdicts: DataFrame, times: Column, *further: Col
     single, repeated = wanted.where(F.col("repeats") == 1), wanted.where(F.col("repeats") > 1)
     stand_in = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
     stand_ins = attach(rows, repeated.select("doc").distinct()).groupBy("doc").agg(stand_in)
+    # Directly above the aggregate, adaptive execution could not split the join for a document with many repeats.
     taken = attach(rows, single).unionByName(repeated.join(stand_ins.hint("rebalance"), "doc"))
     return taken.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewatch.llm.corpus import document_key, fold_repeats, take_rows, unfold_repeats
+from tablewatch.llm.corpus import document_key, take_rows, unfold_repeats
 from tablewatch.llm.text import SYMBOL, count_of, text_or_empty, words_of
 from tablewatch.llm.work import shuffle_partitions
 from tablewatch.operators.keyed import join_on_keys
@@ -66,8 +66,8 @@ def plan_mix(
 
     Returns per row ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``epochs`` and ``taken``, and what
     ``apply_mix`` needs. Keys come from a hash of the row, so reruns agree however the rows are partitioned. A null
-    source is a source, repeats draw keys of their own, a null size is 0, and a quality that is null or not positive
-    is drawn last. A source without size or weight gives nothing.
+    source is a source, a null size is 0, and a quality that is null or not positive is drawn last. Repeats share their
+    greatest size and quality but draw keys of their own. A source without size or weight gives nothing.
     """
     measured = docs.select(
         document_key("source").alias("doc"),
@@ -75,7 +75,8 @@ def plan_mix(
         F.zeroifnull(F.size(words_of(text_or_empty())) if size is None else size).cast("long").alias("size"),
         (prose_likeness() if quality is None else quality).cast("double").alias("quality"),
     )
-    folded = materialize(fold_repeats(measured))
+    greatest = [F.max(name).alias(name) for name in ("size", "quality")]
+    folded = materialize(measured.groupBy("doc", "source").agg(*greatest, F.count("*").alias("repeats")))
     sources = folded.groupBy("source").agg(F.sum(F.col("size") * F.col("repeats")).alias("source_size"))
     targets = _targets(materialize(weights(materialize(sources))), budget_share, max_epochs)
     drawn = _with_size_before(unfold_repeats(folded).withColumn("key", _exponential_key(seed)), targets)

@@ -6,12 +6,13 @@ record's identifier to its bundle, frame and offset within the frame. Executors
 ``pyarrow.fs``, so the folder must be on shared storage that both it and Spark can reach.
 """
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tablewatch.functions.times import run_time
 from tablewatch.llm.corpus import fold_repeats, unfold_repeats
 from tablewatch.llm.kernels.bundles import INDEX_SCHEMA, RECORD_SCHEMA, read_bundles, write_bundles
 from tablewatch.llm.work import Save, shuffle_partitions, work_tables
@@ -39,7 +40,7 @@ def write_archive(
     decides which bundles belong to the archive.
     """
     target = qualified(pages.sparkSession, folder)
-    date = (captured_at or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
+    date = run_time(captured_at).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches):
         return write_bundles(batches, f"{target}/bundles", frame_bytes, bundle_frames, level)
