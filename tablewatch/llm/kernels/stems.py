@@ -39,3 +39,8 @@ def find_cues(texts: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndar
     text, token = used >> 32, used & 0xFFFFFFFF
     pairs = distinct(np.repeat(text, counts[token]) << 32 | number[ranges(bounds[token], counts[token])])
     return pairs >> 32, pairs & 0xFFFFFFFF, known
+
+
+def brevity(texts: pa.Array) -> np.ndarray:
+    """About 1 for a text of 4,000 characters, and inversely as the square root of its length; in steps of 0.1."""
+    return np.sqrt(4000 / (pc.utf8_length(texts).to_numpy() + 200.0)).round(1)

@@ -11,7 +11,7 @@ FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))
 BASE_QUALITY_COUNTS = rf"""
 WITH split AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS whole, {_WORDS} AS words,
-           list_filter(string_split(whole, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(whole, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents),
 placed AS (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 windows AS (

@@ -12,23 +12,27 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Interaction, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewatch.llm.kernels.arrays import by_blocks, lists, text_blocks
+from tablewatch.llm.kernels.arrays import by_blocks, lists, structs, text_blocks
 from tablewatch.llm.kernels.channel import ORDER, SYMBOLS, Channel, count_grams, restore_texts
-from tablewatch.llm.kernels.stems import find_cues
+from tablewatch.llm.kernels.stems import brevity, find_cues
 from tablewatch.llm.text import readable_text
 from tablewatch.llm.work import Save, work_tables
 
 # What is supposed before seeing labels: how many cues tell of toxicity, and the share of toxic texts among theirs.
 _EXPECTED_CUES, _CUE_PRECISION = 100, 0.8
-_WEIGHT_VARIANCE = 4.0
+_WEIGHT_VARIANCE = 16.0
 
 
 class ToxicityModel(NamedTuple):
-    """A character model, and a logistic model over the sorted hashes of the cues."""
+    """A character model, and a logistic model over the sorted hashes of the cues.
+
+    The first row of ``weights`` counts in full. The second, for cues that clean texts have too, is scaled by the
+    text's brevity, since a long text is likelier to hold such a word by chance.
+    """
 
     surprise: np.ndarray
     cues: np.ndarray
@@ -98,23 +102,25 @@ def train_toxicity_model(
         labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
         examples = save(deobfuscate(labelled, surprise, channel).select("toxic", "restored"))
         toxic, clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
-        cues = _telling_cues(examples, max_cues, save) if toxic and clean else np.zeros(0, np.int64)
-        if not len(cues):
-            return ToxicityModel(surprise, cues, np.zeros(0), math.log((toxic + 0.1) / (clean + 1)))
-        return ToxicityModel(surprise, cues, *_fit_weights(examples, cues, toxic + clean, save))
+        cues, ambiguous = _telling_cues(examples, max_cues, save)
+        if not (len(cues) and toxic and clean):
+            return ToxicityModel(surprise, cues[:0], np.zeros((2, 0)), math.log((toxic + 0.1) / (clean + 1)))
+        return ToxicityModel(surprise, cues, *_fit_weights(examples, cues, ambiguous, toxic + clean, save))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, channel: Channel = Channel()) -> DataFrame:
     """Add ``toxicity`` between 0 and 1 to every row, from its whole text alone. Nothing is shuffled.
 
-    A cue counts once however long the text is. Null and empty texts score like any other text without a cue.
+    A cue counts once wherever it stands. Null and empty texts score like any other text without a cue.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def scores(texts: pa.Array) -> pa.Array:
         surprise, cues, weights, bias = shared.value
-        text, cue, _ = find_cues(restore_texts(texts, surprise, channel), cues)
-        return pa.array(np.exp(-np.logaddexp(0, -bias - np.bincount(text, weights[cue], len(texts)))))
+        restored = restore_texts(texts, surprise, channel)
+        text, cue, _ = find_cues(restored, cues)
+        full, scaled = (np.bincount(text, row[cue], len(texts)) for row in weights)
+        return pa.array(np.exp(-np.logaddexp(0, -(bias + full + scaled * brevity(restored)))))
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
@@ -123,8 +129,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, channel: Channel = Cha
     return docs.withColumn("toxicity", toxicity(readable_text()))
 
 
-def _telling_cues(examples: DataFrame, max_cues: int, save: Save) -> np.ndarray:
-    """The cues that are more probably a sign of toxicity than spread over the examples by chance."""
+def _telling_cues(examples: DataFrame, max_cues: int, save: Save) -> tuple[np.ndarray, np.ndarray]:
+    """The cues that are more probably a sign of toxicity than spread by chance, and whether clean texts have them."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,24 +147,34 @@ def _telling_cues(examples: DataFrame, max_cues: int, save: Save) -> np.ndarray:
     evidence = F.col("toxic") * math.log(_CUE_PRECISION / chance)
     evidence += F.col("clean") * math.log((1 - _CUE_PRECISION) / (1 - chance))
     telling = counts.where(evidence > math.log1p(kinds / _EXPECTED_CUES)).orderBy(evidence.desc(), "cue")
-    return np.sort(telling.limit(max_cues).toArrow()["cue"].to_numpy())
+    chosen = telling.limit(max_cues).toArrow().sort_by("cue")
+    return chosen["cue"].to_numpy(), chosen["clean"].to_numpy() > 0
 
 
-def _fit_weights(examples: DataFrame, cues: np.ndarray, count: int, save: Save) -> tuple[np.ndarray, float]:
+def _fit_weights(
+    examples: DataFrame, cues: np.ndarray, ambiguous: np.ndarray, count: int, save: Save
+) -> tuple[np.ndarray, float]:
     """Fitting the cues together leaves no weight to those that only happen to stand beside toxic words."""
 
-    def numbers(texts: pa.Array) -> pa.Array:
+    def describe(texts: pa.Array) -> pa.Array:
         text, cue, _ = find_cues(texts, cues)
-        return lists(text, len(texts), pa.array(cue).cast(pa.string()))
-
-    @F.arrow_udf("array<string>")
-    def cues_of(texts: pa.Array) -> pa.Array:
-        return by_blocks(numbers, texts)
-
-    described = examples.select(F.col("toxic").cast("double").alias("label"), cues_of("restored").alias("cues"))
-    vectorizer = CountVectorizerModel.from_vocabulary([str(cue) for cue in range(len(cues))], "cues", "features")
+        return structs(cues=lists(text, len(texts), pa.array(cue).cast(pa.string())), brevity=brevity(texts))
+
+    @F.arrow_udf("struct<cues array<string>, brevity double>")
+    def description(texts: pa.Array) -> pa.Array:
+        return by_blocks(describe, texts)
+
+    described = examples.select(F.col("toxic").cast("double").alias("label"), description("restored").alias("text"))
+    rows = save(described.groupBy("label", "text.cues", "text.brevity").count()).withColumn("full", F.lit(1.0))
+    for step in (
+        VectorAssembler(inputCols=["full", "brevity"], outputCol="scales"),
+        CountVectorizerModel.from_vocabulary([str(cue) for cue in range(len(cues))], "cues", "present"),
+        Interaction(inputCols=["scales", "present"], outputCol="both"),
+        ElementwiseProduct(scalingVec=np.append(~ambiguous, ambiguous) * 1.0, inputCol="both", outputCol="features"),
+    ):
+        rows = step.transform(rows)
     regression = LogisticRegression(
         weightCol="count", regParam=1 / (_WEIGHT_VARIANCE * count), standardization=False, maxIter=60, tol=1e-5
     )
-    fitted = regression.fit(vectorizer.transform(save(described.groupBy("label", "cues").count())))
-    return fitted.coefficients.toArray(), fitted.intercept
+    fitted = regression.fit(rows)
+    return fitted.coefficients.toArray().reshape(2, -1), fitted.intercept
