@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewatch.llm.corpus import fold_repeats, keyed_texts, take_rows, unfold_repeats
 from tablewatch.llm.kernels.chunks import chunk_spans
+from tablewatch.llm.text import bind
 from tablewatch.llm.work import Save, work_tables
 from tablewatch.workspace import materialize
 
@@ -24,14 +25,16 @@ def chunk_documents(docs: DataFrame, mean_bytes: int = 2048, id_bytes: int = 12)
     def spans_of(texts: pa.Array) -> pa.Array:
         return chunk_spans(texts, mean_bytes)
 
-    def chunk(span: Column) -> Column:
-        content = F.substring("data", span["start"] + 1, span["size"])
+    def chunk(data: Column, span: Column) -> Column:
+        content = F.substring(data, span["start"] + 1, span["size"])
         return F.struct(F.substring(F.unhex(F.sha2(content, 256)), 1, id_bytes).alias("id"), content.alias("content"))
 
-    # The generator keeps the cast, which copies the text, out of the lambda that runs for every chunk.
-    encoded = keyed_texts(docs).select("doc", F.explode(F.array(F.col("text").cast("binary"))).alias("data"))
-    cut = encoded.withColumn("spans", spans_of("data"))
-    return cut.select("doc", F.sha2("data", 256).alias("text_sha256"), F.transform("spans", chunk).alias("chunks"))
+    data = F.col("text").cast("binary")
+    chunks = bind(
+        F.struct(data.alias("data"), spans_of("text").alias("spans")),
+        lambda cut: F.transform(cut["spans"], lambda span: chunk(cut["data"], span)),
+    )
+    return keyed_texts(docs).select("doc", F.sha2(data, 256).alias("text_sha256"), chunks.alias("chunks"))
 
 
 def find_exact_copies(docs: DataFrame, mean_bytes: int = 2048, id_bytes: int = 12) -> DataFrame:

@@ -41,7 +41,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, shard_bytes: in
         "doc.doc_id",
         F.length("data").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
-        F.when(F.isnull("spans"), F.col("data")).otherwise(_without_spans()).alias("kept"),
+        F.when(F.isnull("spans"), F.col("data")).otherwise(bind(F.col("data"), _without_spans)).alias("kept"),
     )
 
 
@@ -92,9 +92,13 @@ def _suspect_passages(texts: DataFrame, length: int, shard_bytes: int, save: Sav
     suspect = F.struct("start", "windows", spread.alias("spread"), F.pmod(route, F.lit(shards)).alias("shard"))
     met = runs.join(recurring.hint("shuffle_hash"), "anchor")
     suspects = save(met.groupBy("doc").agg(F.collect_list(suspect).alias("runs")))
-    passages = attach(texts, suspects).select("doc", "data", F.inline("runs"))
-    passage = F.substring("data", F.col("start") + 1, F.col("windows") + length - 1)
-    return passages.select("doc", "start", passage.alias("data"), "spread", "shard")
+
+    def with_bytes(data: Column, run: Column) -> Column:
+        passage = F.substring(data, run["start"] + 1, run["windows"] + length - 1)
+        return F.struct(passage.alias("data"), *(run[name].alias(name) for name in ("start", "spread", "shard")))
+
+    passages = bind(F.col("data"), lambda data: F.transform("runs", lambda run: with_bytes(data, run)))
+    return attach(texts, suspects).select("doc", F.inline_outer(passages))
 
 
 def _each_document_once(texts: DataFrame, save: Save) -> DataFrame:
@@ -113,8 +117,8 @@ def _merged(runs: Column) -> Column:
     return F.zip_with(firsts, lasts, lambda a, b: F.struct(a["start"].alias("start"), b["stop"].alias("stop")))
 
 
-def _without_spans() -> Column:
-    starts, stops = F.array_prepend("spans.stop", 0), F.array_append("spans.start", F.length("data"))
+def _without_spans(data: Column) -> Column:
+    starts, stops = F.array_prepend("spans.stop", 0), F.array_append("spans.start", F.length(data))
     # Casts between binary and string keep the bytes as they are.
-    parts = F.zip_with(starts, stops, lambda start, stop: F.substring("data", start + 1, stop - start).cast("string"))
+    parts = F.zip_with(starts, stops, lambda start, stop: F.substring(data, start + 1, stop - start).cast("string"))
     return F.concat_ws("", parts).cast("binary")

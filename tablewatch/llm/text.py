@@ -33,6 +33,6 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once per row.
 
     Spark evaluates an expression inside a lambda anew for every element, and the optimizer may move an aliased one
-    there, which would make the work quadratic in the length of a text.
+    there. Even a plain binary column is copied each time. Either would make the work quadratic in a text's length.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]

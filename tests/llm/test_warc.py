@@ -67,6 +67,7 @@ def test_a_record_is_fetched_without_reading_other_frames(spark, tmp_path):
     pages = spark.createDataFrame(PAGES[:9], "page_id long, url string, html string")
     write_archive(pages, str(tmp_path), frame_bytes=1)
     wanted = read_index(spark, str(tmp_path)).where("frame = 2")
+    # The damage to the first frame is made up for the test.
     for bundle in (tmp_path / "bundles").iterdir():
         bundle.write_bytes(bytes(20) + bundle.read_bytes()[20:])
     (record,) = read_archive(spark, str(tmp_path), wanted).collect()
