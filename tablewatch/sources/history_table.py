@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewatch.functions.columns import quoted
 from tablewatch.functions.times import time_literal
+from tablewatch.operators.history import closed_versions
 from tablewatch.operators.keyed import union_all
 from tablewatch.sources import catalog, storage, tables
 from tablewatch.sources.tables import Table
@@ -40,15 +41,18 @@ def read_head(spark: SparkSession, table: Table) -> DataFrame | None:
     return tables.reader_of(spark, table).parquet(*(part for part in parts if storage.exists(spark, part)))
 
 
-def write_history(versions: DataFrame, table: Table, keys: Sequence[str]) -> None:
-    """Replace the whole history, laid out by ``valid_to`` and key."""
+def write_history(versions: DataFrame, table: Table, keys: Sequence[str], all_end_open: bool = False) -> None:
+    """Replace the whole history, laid out by ``valid_to`` and key.
+
+    ``all_end_open`` promises that every key's latest version is open, which saves looking for others.
+    """
     spark = versions.sparkSession
     edition = tables.next_edition(spark, table, tables.IN_RUNS)
     _write_parts(versions, f"{edition}/{_RUN}=0", keys)
-    written = spark.read.schema(versions.schema).parquet(f"{edition}/{_RUN}=0")
+    written = spark.read.schema(versions.schema).parquet(f"{edition}/{_RUN}=0").drop(_PART)
     latest = F.max(F.struct("valid_from", F.isnull("valid_to").alias("is_open"), "valid_to")).alias("_latest")
-    ended = written.groupBy(*keys).agg(latest).where("NOT _latest.is_open")
-    noted = union_all([versions.limit(0), ended.select(*keys, "_latest.valid_from", "_latest.valid_to")])
+    ended = written.groupBy(*keys).agg(latest).where(~F.col("_latest.is_open") & F.lit(not all_end_open))
+    noted = union_all([written.limit(0), ended.select(*keys, "_latest.valid_from", "_latest.valid_to")])
     noted.write.parquet(f"{edition}/{_RUN}=0/{_PART}=last")
     storage.touch(spark, f"{edition}/_SUCCESS")
     register_history(spark, table)
@@ -57,15 +61,15 @@ def write_history(versions: DataFrame, table: Table, keys: Sequence[str]) -> Non
 def extend_history(revised: DataFrame, table: Table, keys: Sequence[str]) -> None:
     """Store a run's result: the versions that were open before it, closed by now or not, and the new ones."""
     spark = revised.sparkSession
-    if (edition := tables.newest_edition(spark, table)) is None:
-        origin = tables.read_table(spark, table)
-        past = None if origin is None else origin.where(F.isnotnull("valid_to"))
-        write_history(union_all([past, revised]), table, keys)
-        return
-    hidden = f"{edition}/.{uuid.uuid4().hex}"
-    _write_parts(revised, hidden, keys)
-    storage.rename(spark, hidden, f"{edition}/{_RUN}={_last_run(spark, edition) + 1}")
-    register_history(spark, table)
+    if edition := tables.newest_edition(spark, table):
+        hidden = f"{edition}/.{uuid.uuid4().hex}"
+        _write_parts(revised, hidden, keys)
+        storage.rename(spark, hidden, f"{edition}/{_RUN}={_last_run(spark, edition) + 1}")
+        register_history(spark, table)
+    elif table.origin:
+        write_history(union_all([closed_versions(tables.read_table(spark, table)), revised]), table, keys)
+    else:
+        write_history(revised, table, keys, all_end_open=True)
 
 
 def register_history(spark: SparkSession, table: Table) -> None:
