@@ -2,20 +2,31 @@
 
 import json
 import os
+import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tablewatch.llm.kernels.arrays import binaries, cut_texts, flat_bytes, lists, offsets_of, owners, structs
+from tablewatch.llm.kernels.arrays import (
+    binaries,
+    changes,
+    cut_texts,
+    flat_bytes,
+    lists,
+    offsets_of,
+    owners,
+    structs,
+    text_blocks,
+)
 
-_REMEMBERED_BYTES = 128 << 20
-_ENTRY_OVERHEAD = 150
-_ENCODED_AT_ONCE = 2000
+_ENCODED_BYTES = 1 << 12
 
 
 class Encoder:
-    """A tokenizer that encodes each distinct word once, where that cannot change the ids."""
+    """A tokenizer that encodes each distinct word of a batch once, where that cannot change the ids."""
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
@@ -23,51 +34,65 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = _never_merges_across_spaces(self._tokenizer)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, without special tokens, and each text's range of them."""
-        words = cut_texts(texts, self._safe_cuts)
-        data, offsets = flat_bytes(self._ids_of(words.vocabulary.to_pylist()).take(words.ids))
-        return data.view("<u4"), offsets[words.offsets] // 4
-
-    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
-        """A space after a visible ASCII character always starts a new byte-level token."""
-        cuts = np.zeros(len(data), bool)
-        if self._by_words:
-            cuts[1:] = (data[1:] == 32) & (data[:-1] > 32) & (data[:-1] < 127)
-        return cuts
-
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        for first in range(0, len(new), _ENCODED_AT_ONCE):
-            part = new[first : first + _ENCODED_AT_ONCE]
-            encodings = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-            packed = binaries(ids.values.to_numpy().astype("<u4").view(np.uint8), ids.offsets.to_numpy() * 4)
-            known.update(zip(part, packed.to_pylist()))
-            self._known_bytes += _ENTRY_OVERHEAD * len(part) + 2 * packed.nbytes
-        return pa.array([known[word] for word in words], pa.large_binary())
-
-
-def _never_merges_across_spaces(tokenizer: Tokenizer) -> bool:
+        self._token_bytes = _token_bytes(self._tokenizer)
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Block by block, the ids of the texts without special tokens, and each text's range of them."""
+        if self._token_bytes is None:
+            for block in text_blocks(texts, _ENCODED_BYTES):
+                ids = [self._ids(text) for text in texts[block].to_pylist()]
+                yield np.concatenate(ids), offsets_of(list(map(len, ids)))
+            return
+        cut = [cut_texts(texts[block], _token_starts) for block in text_blocks(texts)]
+        merged = pa.concat_arrays([words.vocabulary for words in cut]).dictionary_encode()
+        word_ids = self._encode_words(merged.dictionary)
+        for words, first in zip(cut, offsets_of([len(words.vocabulary) for words in cut])):
+            data, offsets = flat_bytes(word_ids.take(merged.indices.to_numpy()[first:][words.ids]))
+            yield data.view("<u4"), offsets[words.offsets] // 4
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words are run together wherever the tokenizer would part them again, and many go into one call. The lengths
+        of the tokens then tell where each word's ids end."""
+        data, offsets = flat_bytes(words)
+        inner = offsets[1:-1]
+        apart = ~_token_starts(data)[inner] | changes(inner // _ENCODED_BYTES)
+        runs = binaries(data, np.r_[0, inner[apart], len(data)]).view(pa.string())
+        ids = np.concatenate([self._ids(runs[block].to_pylist()) for block in text_blocks(runs, _ENCODED_BYTES)])
+        return binaries(ids.view(np.uint8), 4 * np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
+    def _ids(self, text: str | list[str]) -> np.ndarray:
+        is_cut = isinstance(text, list)
+        [encoding] = self._tokenizer.encode_batch_fast([text], is_pretokenized=is_cut, add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id stands for; None unless ``_token_starts`` holds for this tokenizer."""
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    added = tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.normalizer is None
-        and [splitter.get(name) for name in ("type", "use_regex", "add_prefix_space")] == ["ByteLevel", True, False]
-        and not any(" " in token.content or token.lstrip or token.rstrip for token in added)
-    )
-
-
-def token_pieces(texts: pa.Array, encoder: Encoder, max_tokens: int, end_id: int) -> pa.Array:
+    vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder().values()
+    if (
+        tokenizer.normalizer is not None
+        or [splitter.get(name) for name in ("type", "use_regex", "add_prefix_space")] != ["ByteLevel", True, False]
+        or not vocabulary.keys() >= set(ByteLevel.alphabet())
+        or any(re.search("[^!-~]|[.,]", token.content) or token.lstrip or token.rstrip for token in added)
+    ):
+        return None
+    return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
+
+
+def _token_starts(data: np.ndarray) -> np.ndarray:
+    """Places where a byte-level tokenizer always starts a token, whatever surrounds them: white space after a visible
+    character, a visible character after a single line break, and a comma or full stop after an ASCII letter."""
+    visible = data - np.uint8(33) < 94
+    after_visible = np.roll(visible, 1) | np.roll(data - np.uint8(0xC3) <= 0xDF - 0xC3, 2)
+    line_break = after_visible & (data == ord("\n"))
+    after_letter = np.roll((data | 32) - np.uint8(ord("a")) < 26, 1)
+    punctuation = after_letter & ((data == ord(",")) | (data == ord(".")))
+    return after_visible & (data == ord(" ")) | line_break | np.roll(line_break, 1) & visible | punctuation
+
+
+def token_pieces(ids: np.ndarray, offsets: np.ndarray, max_tokens: int, end_id: int) -> pa.Array:
     """For each text, its ids and ``end_id`` cut into pieces of ``max_tokens``; only the first may be shorter."""
-    ids, offsets = encoder.encode(texts)
     ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
     piece_offsets = offsets_of(-(-sizes // max_tokens))
     text = owners(piece_offsets)
@@ -76,7 +101,7 @@ def token_pieces(texts: pa.Array, encoder: Encoder, max_tokens: int, end_id: int
     length = np.minimum(stop, max_tokens)
     content = binaries(ids.view(np.uint8), offsets_of(length) * 4)
     pieces = structs(piece=piece.astype(np.int32), start=stop - length, length=length, ids=content)
-    return lists(text, len(texts), pieces)
+    return lists(text, len(sizes), pieces)
 
 
 def best_fit(lengths: np.ndarray, capacity: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewatch.llm.corpus import fold_repeats, unfold_repeats
-from tablewatch.llm.kernels.arrays import by_blocks
 from tablewatch.llm.kernels.sequences import Encoder, best_fit, token_pieces
 from tablewatch.llm.text import readable_text
 from tablewatch.llm.work import shuffle_partitions
@@ -51,7 +50,7 @@ def cut_into_pieces(
     def pieces_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(definition.value)
         for texts in batches:
-            yield by_blocks(lambda block: token_pieces(block, encoder, max_tokens, end_id), texts)
+            yield pa.concat_arrays([token_pieces(*block, max_tokens, end_id) for block in encoder.encode(texts)])
 
     return docs.select("doc_id", F.inline_outer(pieces_of(readable_text())))
 

@@ -32,9 +32,8 @@ def encoders(request):
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
     encoder, tokenizer = encoders
-    ids, offsets = encoder.encode(pa.array(texts))
-    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+    found = [part.tolist() for ids, offsets in encoder.encode(pa.array(texts)) for part in np.split(ids, offsets[1:-1])]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def test_sequences_hold_every_document_cut_only_where_needed(spark):
