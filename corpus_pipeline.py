@@ -1,15 +1,18 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to the layout of their training sequences.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. All but the last return
 rows of ``docs`` with their columns unchanged. Nulls, repeats and empty tables are treated as ``tablewatch.llm`` says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewatch.llm import exact_dedup, jaccard_join, language_id, mixing
 from tablewatch.llm.queries import SOURCE_WEIGHTS, packing_layout
 from tablewatch.llm.work import work_tables
 from tablewatch.queries.inputs import load
+from tablewatch.session import build_session
 from tablewatch.workspace import write_scratch
 
 
@@ -58,3 +61,16 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = save(stage(spark, docs, data_dir))
         return write_scratch(last(spark, docs, data_dir))
+
+
+def main() -> None:
+    """Run the pipeline as a job."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the place of every piece")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
