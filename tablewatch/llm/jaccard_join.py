@@ -75,9 +75,7 @@ def find_similar(
         raise ValueError("threshold must be in (0, 1] and shingle_words positive")
     with work_tables(docs.sparkSession) as save:
         signed = save(fold_repeats(_signed(docs, shingle_words, forest)))
-        folded = signed.groupBy("digest", "bytes", "signature").agg(
-            F.min("doc").alias("doc"), F.sum("repeats").alias("copies")
-        )
+        folded = signed.groupBy("digest", "signature").agg(F.min("doc").alias("doc"), F.sum("repeats").alias("copies"))
         texts = save(folded.withColumn("text_id", F.monotonically_increasing_id()))
         neighbours = _components(_candidate_edges(texts, threshold, forest, save), save)
         wanted = save(texts.select("doc", "text_id", "copies").join(neighbours, "text_id"))
@@ -113,7 +111,6 @@ def _signed(docs: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
     return keyed_texts(docs).select(
         "doc",
         F.unhex(F.sha2("text", 256)).alias("digest"),
-        F.octet_length("text").alias("bytes"),
         signature_of(readable_text()).alias("signature"),
     )
 
