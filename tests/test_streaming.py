@@ -107,3 +107,11 @@ def test_a_running_stream_follows_the_loads_of_the_log(spark, store):
         query.stop()
     versions = read_history(spark, store.history).select("table_name", "table_size_mb")
     assert_same_rows(versions, [(name, hour) for name in "abcd" for hour in (1, 2)])
+
+
+def test_the_daily_figures_can_be_read_by_name(spark, store):
+    for hour in (1, 2):
+        append_observations(log_of(spark, [observation("a", hour, size_mb=hour)]), store.log)
+        monitors.stream_schema_health(stream_table(spark, store.log), store).awaitTermination()
+    figures = spark.table(f"{store.namespace}.schema_health")
+    assert_same_rows(figures.select("observations", "max_size_mb"), [(2, 2)])
