@@ -2,8 +2,10 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -25,5 +27,10 @@ def effort_of(spark: SparkSession, work: Callable[[], object]) -> Effort:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    stages = [metrics.lastStageAttempt(number) for number in numbers]
+    stages = []
+    for number in numbers:
+        # In a long session Spark forgets skipped stages at once. They did no work.
+        with suppress(Py4JJavaError):
+            stages.append(metrics.lastStageAttempt(number))
+    assert stages
     return Effort(sum(stage.numCompleteTasks() for stage in stages), sum(stage.inputRecords() for stage in stages))
