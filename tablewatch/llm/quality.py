@@ -29,7 +29,7 @@ DEFAULT_RULES = (
     Rule("stop_word_ratio", least=0.02, from_words=50),
     Rule("echo_word_ratio", most=0.4),
     Rule("upper_case_ratio", most=0.4),
-    Rule("letter_ratio", least=0.5),
+    Rule("non_letter_ratio", most=0.5),
     Rule("dup_line_ratio", most=0.5),
     Rule("bullet_line_ratio", most=0.9),
     Rule("ellipsis_line_ratio", most=0.5),
@@ -54,7 +54,7 @@ _RATIOS = {
     "repeat_word_ratio": ("n_repeat_words", "n_words"),
     "echo_word_ratio": ("n_echo_words", "n_words"),
     "upper_case_ratio": ("n_upper_case_words", "n_words"),
-    "letter_ratio": ("n_letters", "word_chars"),
+    "non_letter_ratio": ("n_non_letters", "word_chars"),
     "dup_line_ratio": ("n_dup_lines", "n_lines"),
     "bullet_line_ratio": ("n_bullet_lines", "n_lines"),
     "ellipsis_line_ratio": ("n_ellipsis_lines", "n_lines"),
@@ -111,7 +111,7 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[s
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_letters": F.length(F.regexp_replace(F.concat_ws("", words), r"\P{L}+", "")),
+        "n_non_letters": count_of(r"[^a-z\x20\x09-\x0D\p{L}]", text),
         "n_symbols": count_of(SYMBOL, text),
         "n_upper_case_words": count_of(r"\p{Lu}{2}[^\x20\x09-\x0D]*", text),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
@@ -131,15 +131,29 @@ def _ends_in_ellipsis(line: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Only a text in which some window does occur twice pays for sorting its windows."""
+    """Windows are spelled out and sorted only in a text where two of them have the same hash."""
 
-    def covered(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        starts = bind(F.sort_array(placed), _starts_of_twins)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), bind(starts, _words_covered)).otherwise(0)
+    def window(start: Column) -> Column:
+        spelled = F.concat_ws(" ", *(words[start + shift] for shift in range(REPEAT_WINDOW)))
+        return F.struct(spelled.alias("window"), start.alias("start"))
 
-    firsts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    return bind(F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, REPEAT_WINDOW))), covered)
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window)
+    covered = bind(bind(F.sort_array(windows), _starts_of_twins), _words_covered)
+    has_twins = F.size(F.array_distinct(_window_hashes(words))) < F.size(words)
+    return F.when(has_twins, covered).otherwise(0)
+
+
+def _window_hashes(words: Column) -> Column:
+    """For each word, a hash of the window that it starts, by doubling. The last few windows are shorter."""
+
+    def doubled(hashes: Column, span: int) -> Column:
+        return bind(hashes, lambda own: F.zip_with(own, F.slice(own, span + 1, F.size(own)), _combined))
+
+    return reduce(doubled, (1, 2, 4), F.transform(words, lambda word: F.xxhash64(word)))
+
+
+def _combined(first: Column, second: Column) -> Column:
+    return F.xxhash64(first, second)
 
 
 def _starts_of_twins(ordered: Column) -> Column:

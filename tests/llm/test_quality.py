@@ -39,11 +39,11 @@ def test_each_rule_rejects_its_kind_of_text(spark):
         "n_words": lines[0],
         "repeat_word_ratio": f"{good} {good.replace('\n', ' ')}",
         "mean_word_length": f"{good} {'x' * 900}",
-        "symbol_ratio": good.replace(" ", " # ", 13),
+        "symbol_ratio": good.replace(" ", " # ", 20),
         "stop_word_ratio": prose("plain", 80),
         "echo_word_ratio": " ".join(f"{word} {word}" for word in good.split()),
         "upper_case_ratio": good.upper(),
-        "letter_ratio": " ".join(f"the {number}" for number in range(10**6, 10**6 + 40)),
+        "non_letter_ratio": " ".join(f"the {number}" for number in range(10**6, 10**6 + 40)),
         "dup_line_ratio": good + "\na\nb\na\na\nb\nb\na\na\na\nb\nb\nb\na\nb",
         "bullet_line_ratio": "\n".join(f"- {line}" for line in lines),
         "ellipsis_line_ratio": "\n".join(f"{line}… " for line in lines),
