@@ -12,7 +12,7 @@ from tablewatch.functions.identity import key_hash
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join that keeps the left side's key columns.
 
-    Where many left rows can share a key, use ``skew.look_up`` instead.
+    Where many left rows can share a key, use ``skew.look_up`` or ``skew.join_many`` instead.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.equal_null(key, other) for key, other in renamed.items()]

@@ -107,3 +107,23 @@ def look_up_narrow(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how
     if per_key.count() <= limit:
         return join_on_keys(rows, F.broadcast(per_key), keys, how)
     return look_up(rows, per_key, keys, how)
+
+
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner ``join_on_keys`` where either side, or both, may crowd on a key.
+
+    A hot key's pairs are dealt over a square grid: a left row goes to one of its rows and a right row to one of its
+    columns, so the two meet in exactly one cell. The grid has about as many cells as the hot rows need slices.
+    Equal rows stay together, so count them first if there can be many.
+    """
+    hot = find_hot_groups(left.select(*keys).union(right.select(*keys)), keys)
+    if not hot.hashes:
+        return join_on_keys(left, right, keys)
+    width = F.when(hot.is_hot, math.ceil(math.sqrt(hot.slices))).otherwise(1)
+    cell = ["_grid_row", "_grid_column"]
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.hash(*rows.columns), width))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), width - 1)))
+
+    return join_on_keys(dealt(left, *cell), dealt(right, *reversed(cell)), [*keys, *cell]).drop(*cell)

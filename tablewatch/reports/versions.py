@@ -12,6 +12,7 @@ from tablewatch.functions.times import day_of, epoch_micros, format_time
 from tablewatch.operators.intervals import attach_versions, holds_at
 from tablewatch.operators.keyed import join_on_keys
 from tablewatch.operators.running import median_by_key
+from tablewatch.operators.skew import join_many
 from tablewatch.operators.staging import cut_names
 from tablewatch.schemas import HISTORY_COLUMNS, NAMES, TRACKED
 from tablewatch.workspace import materialize
@@ -48,7 +49,7 @@ def column_changes(history: DataFrame) -> DataFrame:
     """A change feed: one row per tracked column that differs between a version and one that starts where it ends.
 
     Versions with equal values at one boundary are counted before the join, so it does no more work than there are
-    changes to report.
+    changes to report. The pairs of a table with very many versions at one instant are spread over the tasks.
     """
     versions = materialize(history.distinct().select(*NAMES, *TRACKED, "valid_from", "valid_to"))
 
@@ -57,7 +58,7 @@ def column_changes(history: DataFrame) -> DataFrame:
         return states.agg(F.count("*").alias(f"{name}_versions"))
 
     ended = side(versions.where(F.col("valid_to") > F.col("valid_from")), "valid_to", "old")
-    handovers = join_on_keys(ended, side(versions, "valid_from", "new"), [*NAMES, "changed_at"]).where("old != new")
+    handovers = join_many(ended, side(versions, "valid_from", "new"), [*NAMES, "changed_at"]).where("old != new")
     for count in ("old_versions", "new_versions"):
         handovers = handovers.withColumn(count, F.explode(F.sequence(F.lit(1), count)))
     changes = F.array(*(_column_change(name) for name in TRACKED))

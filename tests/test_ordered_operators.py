@@ -1,7 +1,7 @@
 """The operators that work in order, on both routes, against brute force."""
 
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import groupby
 from random import Random
@@ -15,7 +15,7 @@ from tablewatch.operators.intervals import attach_versions
 from tablewatch.operators.running import median_by_key, with_preceding
 from tablewatch.operators.runs import collapse_runs
 from tablewatch.operators.sessions import extend_sessions
-from tablewatch.operators.skew import Measure
+from tablewatch.operators.skew import Measure, join_many
 from tests.builders import at
 from tests.compare import assert_same_rows, nulls_lowest
 
@@ -128,3 +128,14 @@ def test_a_late_row_joins_two_sessions(spark):
     just_too_late = (None, at(144.001), at(144.001), 1)
     assert_same_rows(apart, [(None, at(0), at(36), 3), (None, at(108), at(108), 1), just_too_late])
     assert_same_rows(extend(apart, [1, 72]), [(None, at(0), at(108), 6), just_too_late])
+
+
+def test_the_pairs_of_a_key_that_crowds_both_sides_are_spread_over_tasks(spark, as_if_large, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    left = [(None, number) for number in range(90)] + [("rare", 1), ("rare", 1), ("left only", 2)]
+    right = [(None, number) for number in range(70)] + [("rare", None), ("right only", 3)]
+    sides = spark.createDataFrame(left, "key string, a long"), spark.createDataFrame(right, "key string, b long")
+    pairs = join_many(*sides, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    expected = Counter((key, a, b) for key, a in left for other, b in right if key == other)
+    assert Counter(pair[:-1] for pair in pairs) == expected
+    assert max(Counter(pair.task for pair in pairs).values()) < len(pairs) / 3
