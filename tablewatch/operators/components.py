@@ -5,6 +5,7 @@ iterations grows with the logarithm of a chain's length, the number of edges nev
 minimum per node followed by a join, so a hub's neighbours are never gathered in one place.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -14,16 +15,19 @@ from tablewatch.operators.skew import HotGroups, find_hot_groups, look_up
 from tablewatch.workspace import write_scratch
 
 
-def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
+def component_roots(
+    edges: DataFrame, left: str, right: str, save: Callable[[DataFrame], DataFrame] = write_scratch
+) -> DataFrame:
     """``node`` and ``root`` for every linked node that is not itself the least of its component.
 
-    Nodes are non-null values of any orderable type, structs included.
+    Nodes are non-null values of any orderable type, structs included. ``save`` stores the links after each step, for
+    a caller that wants to remove them later.
     """
     links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    links = write_scratch(links.where(F.col("node") != F.col("root")).distinct())
+    links = save(links.where(F.col("node") != F.col("root")).distinct())
     while not _is_forest_of_stars(links):
         hubs = find_hot_groups(_ends(links), ["node"])
-        links = write_scratch(_small_star(_large_star(links, hubs), hubs))
+        links = save(_small_star(_large_star(links, hubs), hubs))
     return links
 
 
