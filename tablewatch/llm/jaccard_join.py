@@ -199,7 +199,7 @@ def _tiles(small: DataFrame, crowded: DataFrame, load: Column, save: Save, *orde
 
 def _components(edges: DataFrame, save: Save) -> DataFrame:
     """The ``group`` of every ``text_id`` that is connected to another."""
-    stars = component_roots(edges, "text_id", "root")
+    stars = component_roots(edges, "text_id", "root", save)
     return save(stars.union(stars.select("root", "root").distinct()).toDF("text_id", "group"))
 
 

@@ -9,9 +9,11 @@ import pytest
 from pyspark import cloudpickle
 
 from tablewatch.llm.exact_dedup import drop_exact_copies
+from tablewatch.llm.jaccard_join import find_similar
 from tablewatch.llm.kernels import anchors, bundles, channel, chunks, forest, languages, sequences, stems, suffixes
 from tablewatch.llm.work import work_tables
-from tests.llm.samples import documents
+from tablewatch.workspace import shared_folder
+from tests.llm.samples import documents, prose
 
 
 def test_work_tables_are_removed_even_after_a_failure(spark):
@@ -22,6 +24,14 @@ def test_work_tables_are_removed_even_after_a_failure(spark):
     assert folder.parent.exists() and not folder.exists()
 
 
+def test_the_similarity_join_leaves_no_work_table_behind(spark):
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before = set(folder.rglob("tablewatch-*"))
+    similar = find_similar(documents(spark, [(i, f"{prose('same', 100)} {i}") for i in range(3)]))
+    assert set(folder.rglob("tablewatch-*")) == before
+    assert [row.class_id for row in similar.collect()] == [0, 0, 0]
+
+
 def test_a_result_survives_the_loss_of_all_shuffle_output(spark):
     kept = drop_exact_copies(documents(spark, [(i, str(i % 3)) for i in range(9)])).select("doc_id")
     environment = spark.sparkContext._jsc.env()
