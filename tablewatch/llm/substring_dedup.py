@@ -3,7 +3,9 @@
 The suffix array of a corpus is only needed in pieces, as long as equal windows meet in one piece. So each window is
 routed by its anchor, a short string inside it. A window whose anchor occurs once in the corpus cannot repeat and is
 not sent at all. The others travel as passages to shards of a fixed size, which makes a shard highly repetitive
-text, the case that prefix-free parsing is made for. Hashes only route; windows are compared by their bytes.
+text, the case that prefix-free parsing is made for. Anchors only route; windows are compared by their bytes.
+
+Of texts with one SHA-256 digest only the first is sorted, since every window of the others repeats one of it.
 """
 
 import math
@@ -57,7 +59,13 @@ def _repeated_runs(texts: DataFrame, length: int, shard_bytes: int, save: Save)
         schema = passages.select("doc").schema.add("start", "integer").add("windows", "integer").add("data", "binary")
         return save(passages.groupBy("shard").applyInArrow(lambda shard: judge_passages(shard, length), schema))
 
-    judged = judge(_suspect_passages(texts, length, shard_bytes, save))
+    texts = _each_document_once(texts.where(F.length("data") >= length), save)
+    # The anchors take half as much room as the texts, so they are removed before the passages are shuffled.
+    with work_tables(texts.sparkSession) as save_briefly:
+        outlines = save_briefly(_outlines(texts, length))
+        copies = save(_later_copies(outlines, save_briefly))
+        suspects = save(_suspect_runs(outlines, copies, length, shard_bytes, save_briefly))
+    judged = judge(_passages(texts, suspects, length))
     undecided = judged.where(F.isnotnull("data"))
     if count := undecided.agg(F.sum("windows")).first()[0]:
         window = F.substring("data", F.col("shift") + 1, length)
@@ -69,19 +77,31 @@ def _repeated_runs(texts: DataFrame, length: int, shard_bytes: int, save: Save)
             F.pmod(F.xxhash64(window), F.lit(math.ceil(count * length / shard_bytes))).alias("shard"),
         )
         judged = judged.unionByName(judge(singles))
-    return judged.where(F.isnull("data"))
+    return judged.where(F.isnull("data")).drop("data").unionByName(copies)
 
 
-def _suspect_passages(texts: DataFrame, length: int, shard_bytes: int, save: Save) -> DataFrame:
-    """The runs of windows whose anchor occurs more than once, with their bytes and their ``shard``."""
+def _outlines(texts: DataFrame, length: int) -> DataFrame:
+    """Each document's ``digest``, its number of ``windows`` and their ``runs`` with one anchor each."""
 
     @F.arrow_udf("array<struct<anchor long, start int, windows int, recurs boolean>>")
     def runs_of(data: pa.Array) -> pa.Array:
         return by_blocks(lambda block: anchored_runs(block, length), data)
 
-    texts = _each_document_once(texts, save)
-    runs = save(texts.select("doc", runs_of("data").alias("runs"))).select("doc", F.inline("runs"))
-    anchors = runs.groupBy("anchor").agg(
+    digest, windows = F.unhex(F.sha2("data", 256)), F.length("data") - length + 1
+    return texts.select("doc", digest.alias("digest"), windows.alias("windows"), runs_of("data").alias("runs"))
+
+
+def _later_copies(outlines: DataFrame, save: Save) -> DataFrame:
+    """One run of all its windows for each document whose whole text an earlier one has too."""
+    groups = outlines.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("size"))
+    copied = outlines.join(save(groups.where(F.col("size") > 1)), "digest")
+    return copied.where(F.col("doc") != F.col("first")).select("doc", F.lit(0).alias("start"), "windows")
+
+
+def _suspect_runs(outlines: DataFrame, copies: DataFrame, length: int, shard_bytes: int, save: Save) -> DataFrame:
+    """Per document that is no copy, the ``runs`` whose anchor occurs more than once, each with its ``shard``."""
+    counted = attach(outlines, copies, "left_anti").select(F.inline("runs"))
+    anchors = counted.groupBy("anchor").agg(
         F.sum(1 + F.col("recurs").cast("int")).alias("seen"), F.sum(F.col("windows") + length - 1).alias("bytes")
     )
     recurring = save(anchors.where(F.col("seen") > 1).drop("seen"))
@@ -90,8 +110,14 @@ def _suspect_passages(texts: DataFrame, length: int, shard_bytes: int, save: Sav
     spread = F.col("bytes") > shard_bytes
     route = F.when(spread, F.xxhash64("doc", "start")).otherwise(F.xxhash64("anchor"))
     suspect = F.struct("start", "windows", spread.alias("spread"), F.pmod(route, F.lit(shards)).alias("shard"))
-    met = runs.join(recurring.hint("shuffle_hash"), "anchor")
-    suspects = save(met.groupBy("doc").agg(F.collect_list(suspect).alias("runs")))
+    met = outlines.select("doc", F.inline("runs")).join(recurring.hint("shuffle_hash"), "anchor")
+    # An outer join shares the aggregate's shuffle; an anti join would be pushed below it.
+    suspects = attach(met.groupBy("doc").agg(F.collect_list(suspect).alias("runs")), copies, "left")
+    return suspects.where(F.isnull("windows")).select("doc", "runs")
+
+
+def _passages(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
+    """One row for each suspect run, with its bytes."""
 
     def with_bytes(data: Column, run: Column) -> Column:
         passage = F.substring(data, run["start"] + 1, run["windows"] + length - 1)

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tablewatch.llm import substring_dedup
 from tablewatch.llm.kernels.suffixes import SEPARATOR, suffix_order
 from tablewatch.llm.substring_dedup import remove_repeated_passages
 from tests.llm.samples import bag, documents, in_order, odd_rows, prose
@@ -49,7 +50,18 @@ def test_exactly_the_repeated_bytes_go(spark, length, shard_bytes):
     hundred = prose("exact", 40)[:100]
     rows += [(-3, hundred), (-2, hundred[:99]), (-1, hundred), (91, hundred[:50]), (92, hundred[50:])]
     rows += [(93, "z" * 101), (94, "xy" * 2000), (95, "\x00" * 300), (96, prose("long", 22_000) + prose("long", 30))]
-    rows += odd_rows(100)
+    rows += [(-4, rows[0][1]), (97, rows[1][1]), (98, "xy" * 2000), (99, hundred[:99]), *odd_rows(100)]
     found = remove_repeated_passages(documents(spark, rows), length, shard_bytes).collect()
     results = [(row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in found]
     assert bag(results) == bag(brute_force(rows, length))
+
+
+def test_copies_of_a_whole_text_send_no_passages(spark, monkeypatch):
+    def no_sorting(*_):
+        raise AssertionError("passages were sorted")
+
+    monkeypatch.setattr(substring_dedup, "judge_passages", no_sorting)
+    text = prose("copied", 100)
+    found = remove_repeated_passages(documents(spark, [(i, text) for i in [None, *range(500)]]))
+    assert {row.doc_id: bytes(row.kept) for row in found.collect() if row.kept} == {0: text.encode()}
+    assert found.count() == 501
