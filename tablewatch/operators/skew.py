@@ -24,6 +24,7 @@ BROADCAST_ROWS_SETTING = "spark.tablewatch.maxBroadcastRows"
 _DEFAULT_HOT_ROWS = 50_000
 _DEFAULT_BROADCAST_ROWS = 500_000
 _SLICES_PER_TASK = 4
+_WORDS_PER_BLOCK = 4
 
 Route = Callable[[DataFrame], DataFrame]
 
@@ -103,12 +104,33 @@ def look_up_narrow(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how
 
     Up to ``spark.tablewatch.maxBroadcastRows`` all of it is broadcast, so that no row is shuffled.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    if per_key.count() <= limit:
+    if per_key.count() <= _broadcast_limit(rows):
         return join_on_keys(rows, F.broadcast(per_key), keys, how)
     return look_up(rows, per_key, keys, how)
 
 
+def screen_rows(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """Keep every row whose ``key_hash`` is a ``hash`` in ``wanted``, and a few others; an exact step must follow.
+
+    The hashes are folded into a Bloom filter of at most ``spark.tablewatch.maxBroadcastRows`` blocks, which is
+    broadcast, so no row is shuffled however many are wanted. At 20 hashes a block under 1% of the other keys pass.
+    """
+    blocks, words = max(_broadcast_limit(rows), 1), [f"_word_{place}" for place in range(_WORDS_PER_BLOCK)]
+
+    def bits(digest: Column) -> dict[str, Column]:
+        """One bit in each word of the block, chosen by six bits of the hash."""
+        places = (F.shiftright(digest, 58 - 6 * place).bitwiseAND(63).cast("int") for place in range(len(words)))
+        return {word: F.call_function("shiftleft", F.lit(1).cast("long"), place) for word, place in zip(words, places)}
+
+    folds = [F.bit_or(bit).alias(word) for word, bit in bits(F.col("hash")).items()]
+    folded = materialize(wanted.groupBy(F.pmod("hash", F.lit(blocks)).alias("_block")).agg(*folds))
+    matches = [F.col(word).bitwiseAND(bit) != 0 for word, bit in bits(F.col("_hash")).items()]
+    in_block = F.pmod("_hash", F.lit(blocks)) == F.col("_block")
+    # Blocks are unique. A semi join would be moved below the hash and compute it again for every word.
+    passed = rows.withColumn("_hash", key_hash(keys)).join(F.broadcast(folded), [in_block, *matches])
+    return passed.drop("_hash", "_block", *words)
+
+
 def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner ``join_on_keys`` where either side, or both, may crowd on a key.
 
@@ -127,3 +149,7 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), width - 1)))
 
     return join_on_keys(dealt(left, *cell), dealt(right, *reversed(cell)), [*keys, *cell]).drop(*cell)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))

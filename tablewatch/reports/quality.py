@@ -14,11 +14,10 @@ from tablewatch.functions.times import day_of
 from tablewatch.operators.batches import batch_marks
 from tablewatch.operators.current import MARK, require_unique
 from tablewatch.operators.keyed import union_all
-from tablewatch.operators.skew import look_up_narrow
+from tablewatch.operators.skew import look_up_narrow, screen_rows
 from tablewatch.operators.staging import MONITORED, AllowList, filter_monitored, flag_monitored, stage_log_rows
 from tablewatch.reports.storage import table_sizes
 from tablewatch.schemas import ANALYZED_AT, BATCH_ID, CURRENT_COLUMNS, NAMES, OBSERVED_AT, STAGING_RULES, ColumnRule
-from tablewatch.workspace import materialize
 
 
 def lost_rows(log: DataFrame, groups: AllowList) -> DataFrame:
@@ -39,13 +38,13 @@ def repeated_observations(log: DataFrame, strict: bool = False) -> DataFrame:
     With ``strict`` any such table raises ``DuplicateKeyError`` instead.
     """
     keys = [*NAMES, BATCH_ID]
-    staged = stage_log_rows(log.where(F.isnotnull(BATCH_ID)), keep=[BATCH_ID]).withColumn("hash", key_hash(keys))
+    staged = stage_log_rows(log.where(F.isnotnull(BATCH_ID)), keep=[BATCH_ID])
     if strict:
         require_unique(staged, keys)
     # Repeats are rare. Finding them on narrow hashes first keeps the wide rows of all others out of the aggregates.
-    suspects = materialize(staged.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
+    suspects = staged.groupBy(key_hash(keys).alias("hash")).count().where(F.col("count") > 1)
     ranking = [ANALYZED_AT, *(name for name in CURRENT_COLUMNS if name not in (*NAMES, ANALYZED_AT))]
-    variants = look_up_narrow(staged, suspects, ["hash"], "left_semi").groupBy(*keys, *ranking).count()
+    variants = screen_rows(staged, keys, suspects).groupBy(*keys, *ranking).count()
     repeats = variants.groupBy(*keys).agg(
         F.sum("count").alias("copies"), F.count("*").alias("variants"), F.max(F.struct(*ranking)).alias("kept")
     )

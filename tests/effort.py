@@ -16,14 +16,38 @@ class Effort(NamedTuple):
     rows_read: int
 
 
+class Shuffled(NamedTuple):
+    """The rows and the bytes that tasks wrote for shuffles."""
+
+    rows: int
+    size: int
+
+
 def effort_of(spark: SparkSession, work: Callable[[], object]) -> Effort:
     """Do the work and add up the stages of all jobs that it starts."""
+    stages = _stages_of(spark, as_job_group(spark, work))
+    return Effort(sum(stage.numCompleteTasks() for stage in stages), sum(stage.inputRecords() for stage in stages))
+
+
+def shuffled_by(spark: SparkSession, group: str) -> Shuffled:
+    """What a finished group of jobs shuffled. The group of a stream is its run id."""
+    written = [(stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in _stages_of(spark, group)]
+    return Shuffled(*map(sum, zip(*written)))
+
+
+def as_job_group(spark: SparkSession, work: Callable[[], object]) -> str:
+    """Do the work and return the name of the group that its jobs ran in."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measuring effort")
     try:
         work()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    return group
+
+
+def _stages_of(spark: SparkSession, group: str) -> list:
+    context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     numbers = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
@@ -33,4 +57,4 @@ def effort_of(spark: SparkSession, work: Callable[[], object]) -> Effort:
         with suppress(Py4JJavaError):
             stages.append(metrics.lastStageAttempt(number))
     assert stages
-    return Effort(sum(stage.numCompleteTasks() for stage in stages), sum(stage.inputRecords() for stage in stages))
+    return stages
