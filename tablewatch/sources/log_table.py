@@ -4,6 +4,8 @@ A load must appear all at once, so it is one folder even if it spans days. It is
 partitioned by day within: ``last_day=.../load=.../observed_day=...``.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,9 @@ from tablewatch.sources.parquet import conform
 from tablewatch.sources.tables import Table, append_load, edition_to_append_to
 
 _LAST_DAY = "last_day"
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+# A task sorts all that it reads, and log rows take over ten times their Parquet size in memory.
+_SORTED_SPLIT_BYTES = 16 << 20
 
 
 def append_observations(df: DataFrame, target: Table, load_id: str | None = None) -> None:
@@ -22,7 +27,8 @@ def append_observations(df: DataFrame, target: Table, load_id: str | None = None
     dated = conform(df, target.columns).withColumn(OBSERVED_DAY, day_of(OBSERVED_AT))
 
     def write(path: str) -> str:
-        dated.sortWithinPartitions(OBSERVED_DAY, BATCH_ID).write.partitionBy(OBSERVED_DAY).parquet(path)
+        with _small_splits(df.sparkSession):
+            dated.sortWithinPartitions(OBSERVED_DAY, BATCH_ID).write.partitionBy(OBSERVED_DAY).parquet(path)
         days = (name.partition("=")[2] for name in storage.child_names(df.sparkSession, path))
         return f"{_LAST_DAY}={max(map(_as_day, days), default=date.min)}"
 
@@ -38,6 +44,20 @@ def scan_log(spark: SparkSession, table: Table, since: date = date.min) -> DataF
     return spark.read.schema(struct_of(columns)).option("basePath", edition).parquet(*recent).select(*columns)
 
 
+@contextmanager
+def _small_splits(spark: SparkSession) -> Iterator[None]:
+    """Have the session read files in pieces that a task can sort in memory, so a larger load takes more tasks."""
+    before = spark.conf.get(_SPLIT_SETTING)
+    if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() <= _SORTED_SPLIT_BYTES:
+        yield
+        return
+    spark.conf.set(_SPLIT_SETTING, _SORTED_SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SPLIT_SETTING, before)
+
+
 def _as_day(text: str) -> date:
     """Rows without a day are never pending. A year that Python cannot hold counts as the latest, to be safe."""
     try:
