@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -12,7 +12,8 @@ from tablewatch.functions.times import day_of, epoch_micros, format_time
 from tablewatch.operators.intervals import attach_versions, holds_at
 from tablewatch.operators.keyed import join_on_keys
 from tablewatch.operators.running import median_by_key
-from tablewatch.operators.skew import join_many
+from tablewatch.operators.series import PART, whole_series
+from tablewatch.operators.skew import find_hot_groups, join_many
 from tablewatch.operators.staging import cut_names
 from tablewatch.schemas import HISTORY_COLUMNS, NAMES, TRACKED
 from tablewatch.workspace import materialize
@@ -68,7 +69,8 @@ def column_changes(history: DataFrame) -> DataFrame:
 def daily_storage(history: DataFrame) -> DataFrame:
     """Each database's tables and total size at the end of every day from the history's first start to its last.
 
-    A table with several versions at one midnight counts once, with the largest size.
+    A table with several versions at one midnight counts once, with the largest size. Only such versions are compared
+    day by day; all others go straight into their database's totals.
     """
     start_day = F.unix_date(day_of("valid_from"))
     first_day, last_day = (F.lit(day).cast("int") for day in history.agg(F.min(start_day), F.max(start_day)).first())
@@ -82,11 +84,8 @@ def daily_storage(history: DataFrame) -> DataFrame:
             "to_day": F.least(first_day_reaching("valid_to") - 1, last_day),
         }
     ).where(F.col("from_day") <= F.col("to_day"))
-    table_days = (
-        covered.withColumn("day", F.explode(F.sequence("from_day", "to_day")))
-        .groupBy(*NAMES, "day")
-        .agg(F.max("table_size_mb").alias("size_mb"))
-    )
+    spans = covered.select(*NAMES, "from_day", "to_day", F.col("table_size_mb").alias("size_mb"))
+    table_days = find_hot_groups(history, NAMES).route(spans, plain=_size_per_day, spread=_largest_per_day)
     return table_days.groupBy("database_name", F.date_from_unix_date("day").alias("report_day")).agg(
         F.count("*").alias("table_count"), F.sum("size_mb").alias("total_size_mb")
     )
@@ -114,6 +113,23 @@ def risk_events(log: DataFrame, history: DataFrame) -> DataFrame:
     return attach_versions(points, cut_names(history), NAMES, "occurred_at", ["table_size_mb", "table_dist_style"])
 
 
+def _size_per_day(spans: DataFrame) -> DataFrame:
+    """``_largest_per_day``, which is spared the spans that share no day with another of their table."""
+    by_start = Window.partitionBy(PART, *NAMES).orderBy("from_day", "to_day")
+    reached = F.max("to_day").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (reached >= F.col("from_day")) | (F.lead("from_day").over(by_start) <= F.col("to_day"))
+    marked = whole_series(spans, NAMES).withColumn("overlaps", overlaps.eqNullSafe(True))
+    return _each_day(marked.where(~F.col("overlaps"))).unionByName(_largest_per_day(marked.where(F.col("overlaps"))))
+
+
+def _largest_per_day(spans: DataFrame) -> DataFrame:
+    return _each_day(spans).groupBy(*NAMES, "day").agg(F.max("size_mb").alias("size_mb"))
+
+
+def _each_day(spans: DataFrame) -> DataFrame:
+    return spans.select(*NAMES, F.explode(F.sequence("from_day", "to_day")).alias("day"), "size_mb")
+
+
 def _column_change(name: str) -> Column:
     old, new = F.col("old")[name], F.col("new")[name]
     is_time = isinstance(HISTORY_COLUMNS[name], TimestampNTZType)
