@@ -6,8 +6,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewatch.functions.identity import key_hash
 from tablewatch.operators.keyed import greatest_row
-from tablewatch.operators.skew import look_up
+from tablewatch.operators.skew import look_up, screen_rows
 
 MARK = "high_water_mark"
 
@@ -54,6 +55,16 @@ def latest_state(rows: DataFrame, keys: Sequence[str], time_col: str) -> DataFra
     return greatest_row(rows, keys, prefer=[time_col])
 
 
+def drop_superseded(rows: DataFrame, keys: Sequence[str], time_col: str) -> DataFrame:
+    """Drop nearly all rows that are older than their key's newest, which leaves ``latest_state`` as it is.
+
+    That sorts whole rows, so a log with many per key is best thinned first. Only keys and times are shuffled here.
+    The rows are read twice and must be the same both times.
+    """
+    newest = rows.groupBy(*keys).agg(F.max(time_col).alias(time_col))
+    return screen_rows(rows, [*keys, time_col], newest.select(key_hash([*keys, time_col]).alias("hash")))
+
+
 def dedupe_keys(df: DataFrame, keys: Sequence[str], time_col: str, on_duplicate: OnDuplicate = "latest") -> DataFrame:
     """One row per key: the newest, or with ``on_duplicate="error"`` a failure if there is a choice to make."""
     if on_duplicate == "latest":

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewatch.functions.times import time_literal
 from tablewatch.operators.batches import BATCH_END, batch_marks, drop_late_rows, pending_rows
-from tablewatch.operators.current import latest_state, mark_of, newer_than, upsert_by_key
+from tablewatch.operators.current import drop_superseded, latest_state, mark_of, newer_than, upsert_by_key
 from tablewatch.operators.history import RECORDED, as_versions, flag_recorded, splice_versions
 from tablewatch.operators.runs import IS_FIRST, LAST, NEXT, collapse_runs
 from tablewatch.operators.skew import find_hot_groups
@@ -38,7 +38,8 @@ def accepted_rows(log: DataFrame, current: DataFrame | None, groups: AllowList)
 
 def replay_current(log: DataFrame, current: DataFrame | None, groups: AllowList) -> DataFrame:
     """The current table after all pending batches, for those who keep no history."""
-    latest = latest_state(accepted_rows(log, current, groups).drop(BATCH_ID), NAMES, ANALYZED_AT)
+    contenders = drop_superseded(accepted_rows(log, current, groups).drop(BATCH_ID), NAMES, ANALYZED_AT)
+    latest = latest_state(contenders, NAMES, ANALYZED_AT)
     return latest if current is None else upsert_by_key(current, materialize(latest), NAMES)
 
 

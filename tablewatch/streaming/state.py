@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewatch.operators.current import latest_state
+from tablewatch.operators.current import drop_superseded, latest_state
 from tablewatch.operators.keyed import union_all
 from tablewatch.operators.staging import AllowList, filter_monitored, stage_log_rows
 from tablewatch.plans.replay import apply_batches
@@ -35,7 +35,8 @@ def stream_current(log: DataFrame, store: Store, groups: AllowList, every: str |
 
     def upsert(rows: DataFrame, _: str) -> None:
         stored = read_table(rows.sparkSession, store.current)
-        replace_table(latest_state(union_all([stored, rows]), NAMES, ANALYZED_AT), store.current)
+        contenders = drop_superseded(union_all([stored, rows]), NAMES, ANALYZED_AT)
+        replace_table(latest_state(contenders, NAMES, ANALYZED_AT), store.current)
 
     staged = stage_log_rows(filter_monitored(log, groups).where(F.isnotnull(OBSERVED_AT)))
     return start_deliveries(staged, upsert, store.checkpoint("current"), every)
