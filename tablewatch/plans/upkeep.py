@@ -79,8 +79,14 @@ def change_allow_list(
     require_schemas(new)
     spark = log.sparkSession
     added, history = added_schemas(spark, old, new), read_history(spark, store.history)
-    continued = replay_batches(log, read_table(spark, store.current), history, old)
-    begun = replay_batches(log, None, history, added)
+
+    def history_of(groups: AllowList) -> DataFrame | None:
+        """Only a replay's own schemas, so that it does not join and sort versions that are then thrown away."""
+        own = None if history is None else filter_monitored(history, groups)
+        return None if own is None or own.isEmpty() else own
+
+    continued = replay_batches(log, read_table(spark, store.current), history_of(old), old)
+    begun = replay_batches(log, None, history_of(added), added)
 
     def still_listed(continued_rows: DataFrame, begun_rows: DataFrame) -> list[DataFrame]:
         return [filter_monitored(filter_monitored(continued_rows, old), new), filter_monitored(begun_rows, added)]
