@@ -58,8 +58,10 @@ def score_observations(log: DataFrame) -> DataFrame:
     residuals = [F.col(f"residual_{name}") for name in _NOISE]
     fitted = fitted.withColumns({f"residual_{name}": _residual(place) for place, name in enumerate(_NOISE)})
     precision = [[F.col("model")[2 * size + 1 + i * size + j] for j in range(size)] for i in range(size)]
-    shares = [own * sum(map(mul, row, residuals)) for own, row in zip(residuals, precision)]
-    scored = fitted.withColumn("shares", F.array(*shares))
+    weighted = [sum(map(mul, row, residuals)) for row in precision]
+    # Outside a higher-order function the products would become one method, too long for the JVM to compile.
+    shares = F.zip_with(F.array(*residuals), F.array(*weighted), lambda own, others: own * others)
+    scored = fitted.withColumn("shares", shares)
 
     squared = F.abs(sum(F.col("shares")[place] for place in range(size)))
     # Removing a row from its own moments has a closed form. The distance under the noise alone bounds it.
