@@ -12,7 +12,9 @@ from tablewatch.functions.columns import ColumnOrName, as_column
 
 def cast_varchar(column: ColumnOrName, length: int) -> Column:
     """Text of at most ``length`` code points, as a VARCHAR column of that length holds it."""
-    return F.substring(as_column(column).cast("string"), 1, length)
+    text = as_column(column).cast("string")
+    # Cutting walks and copies the text even if it fits, whereas its bytes are counted already.
+    return F.when(F.octet_length(text) > length, F.substring(text, 1, length)).otherwise(text)
 
 
 def try_cast_number(column: ColumnOrName, dtype: DataType) -> Column:

@@ -94,12 +94,11 @@ def splice_versions(
     stands in for it: it keeps its id and start, and ends where the new one would have.
     """
     state = F.struct(*check_cols)
-    open_rows = materialize(open_versions(history))
     successors = first.select(*keys, F.struct(state.alias("state"), "valid_from", "valid_to").alias("_new"))
-    end = F.when(F.col("_new.state") == state, F.col("_new.valid_to")).otherwise(F.col("_new.valid_from"))
-    revised = look_up(open_rows, successors, keys).withColumn("valid_to", end)
-    open_states = open_rows.select(*keys, state.alias("_state")).distinct()
-    opened = join_on_keys(first.withColumn("_state", state), open_states, [*keys, "_state"], "left_anti")
+    compared = look_up(open_versions(history), successors, keys).withColumn("_same", F.col("_new.state") == state)
+    end = F.when(F.col("_same"), F.col("_new.valid_to")).otherwise(F.col("_new.valid_from"))
+    revised = materialize(compared.withColumn("valid_to", end).drop("_new"))
+    opened = join_on_keys(first, revised.where("_same").select(*keys).distinct(), keys, "left_anti")
     parts = [closed_versions(history) if keep_closed else None, revised, opened, later]
     return union_all(part.select(*history.columns) for part in parts if part is not None)
 

@@ -3,6 +3,7 @@
 The result is what staging, upserting and snapshotting one batch after another would leave.
 """
 
+from dataclasses import replace
 from datetime import datetime
 from typing import NamedTuple
 
@@ -14,12 +15,14 @@ from tablewatch.operators.batches import BATCH_END, batch_marks, drop_late_rows,
 from tablewatch.operators.current import drop_superseded, latest_state, mark_of, newer_than, upsert_by_key
 from tablewatch.operators.history import RECORDED, as_versions, flag_recorded, splice_versions
 from tablewatch.operators.runs import IS_FIRST, LAST, NEXT, collapse_runs
-from tablewatch.operators.skew import find_hot_groups
+from tablewatch.operators.skew import HotGroups, find_hot_groups
 from tablewatch.operators.staging import AllowList, cut_names, filter_monitored, stage_log_rows
 from tablewatch.schemas import ANALYZED_AT, BATCH_ID, CURRENT_COLUMNS, HISTORY_COLUMNS, NAMES, TRACKED, VOLATILE
 from tablewatch.workspace import materialize
 
 _UNTRACKED = (ANALYZED_AT, *VOLATILE)
+# The tracked columns that rank after the volatile ones when rows tie, so that one struct of them ranks the same.
+_DETAILS = tuple(name for name in TRACKED if name != "table_id")
 
 
 class Replayed(NamedTuple):
@@ -73,12 +76,24 @@ def replay_batches(
     steps = flag_recorded(logged, _history_ahead(history, mark), NAMES, ANALYZED_AT, hot)
     if current is not None:
         steps = steps.unionByName(_stored_steps(current, history))
-    runs = collapse_runs(steps, [*NAMES, RECORDED], BATCH_END, TRACKED, prefer=[ANALYZED_AT], peek=_UNTRACKED, hot=hot)
-    # A run also knows its last row, so one shuffle of the log yields both tables.
-    versions = materialize(as_versions(runs, NAMES, ANALYZED_AT, F.col(NEXT)[ANALYZED_AT]).drop(NEXT, BATCH_END))
+    versions = _versions_of(steps, hot)
     return Replayed(_advance_current(current, versions, mark), _advance_history(history, versions, keep_closed))
 
 
+def _versions_of(steps: DataFrame, hot: HotGroups) -> DataFrame:
+    """One version per run of equal steps. It also knows its last row, so one shuffle of the log yields both tables.
+
+    Sorts and windows rewrite a row column by column but copy a struct whole, so most columns travel in two structs.
+    """
+    key, details = F.struct(*NAMES, RECORDED).alias("_key"), F.struct(*_DETAILS).alias("_details")
+    packed, state = steps.select(key, BATCH_END, "table_id", *_UNTRACKED, details), ["table_id", "_details"]
+    names = [f"_key.{name}" for name in NAMES]
+    hot = replace(hot, keys=names)
+    runs = collapse_runs(packed, ["_key"], BATCH_END, state, prefer=[ANALYZED_AT], peek=_UNTRACKED, hot=hot)
+    versions = as_versions(runs, names, ANALYZED_AT, F.col(NEXT)[ANALYZED_AT]).drop(NEXT, BATCH_END)
+    return materialize(versions).select("_key.*", "_details.*", "*").drop("_key", "_details")
+
+
 def _history_ahead(history: DataFrame | None, mark: Column | None) -> DataFrame | None:
     """The versions above the mark, which alone can cover an accepted row. Normally None, which saves a join."""
     ahead = None if history is None else newer_than(history, "valid_from", mark)

@@ -16,6 +16,7 @@ from tablewatch.operators.replay import Replayed, replay_batches, replay_current
 from tablewatch.operators.staging import AllowList, filter_monitored, project_history, stage_log_rows
 from tablewatch.plans.store import Store
 from tablewatch.schemas import ANALYZED_AT, BATCH_ID, NAMES, TRACKED
+from tablewatch.session import even_tasks
 from tablewatch.sources.history_table import extend_history, read_head, read_history, register_history, write_history
 from tablewatch.sources.log_table import scan_log
 from tablewatch.sources.tables import newest_edition, read_table, register_table, replace_table, write_clustered
@@ -64,8 +65,9 @@ def write_history_ahead(
     """The first write of a replay. Returns the current table that is still to be written."""
     spark = log.sparkSession
     current, head = read_table(spark, store.current), read_head(spark, store.history)
-    replayed = replay_batches(log, current, head, groups, marks=marks, until=until, keep_closed=False)
-    extend_history(replayed.history, store.history, NAMES)
+    with even_tasks(spark):
+        replayed = replay_batches(log, current, head, groups, marks=marks, until=until, keep_closed=False)
+        extend_history(replayed.history, store.history, NAMES)
     return replayed.current
 
 

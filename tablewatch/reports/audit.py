@@ -67,14 +67,14 @@ def disagreements(current: DataFrame, history: DataFrame) -> DataFrame:
 
 def store_totals(current: DataFrame, history: DataFrame) -> DataFrame:
     """Per database, what the two tables hold: versions, open versions, current rows, their size and latest time."""
-    versions = history.select("database_name", F.isnull("valid_to").alias("is_open"))
+    versions = history.groupBy("database_name").agg(F.count("*").alias("versions"), F.count("valid_to").alias("closed"))
     return (
         union_all([versions, current.select("database_name", "table_size_mb", ANALYZED_AT)])
         .groupBy("database_name")
         .agg(
-            F.count("is_open").alias("version_count"),
-            F.count_if("is_open").alias("open_versions"),
-            F.count_if(F.isnull("is_open")).alias("current_rows"),
+            sum_or_zero("versions").alias("version_count"),
+            sum_or_zero(F.col("versions") - F.col("closed")).alias("open_versions"),
+            F.count_if(F.isnull("versions")).alias("current_rows"),
             sum_or_zero("table_size_mb").alias("total_size_mb"),
             F.max(ANALYZED_AT).alias(ANALYZED_AT),
         )

@@ -1,6 +1,7 @@
 """A Spark session suited to the jobs. The library works with any session; these settings only save time and space."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,7 @@ _SETTINGS = {
     # Lets Spark remove the checkpoints of frames that are no longer used, which a running stream keeps making.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+_TASKS_PER_CORE = 3
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -21,3 +23,25 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.getActiveSession() or (
         SparkSession.builder.appName("tablewatch").config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
     )
+
+
+@contextmanager
+def even_tasks(spark: SparkSession) -> Iterator[None]:
+    """For a while, cut scans and shuffles into tasks of like size, several per core. The session's own settings win.
+
+    By default Spark counts 4 MB for opening a file and deals the largest files first. Late rows leave many tiny files
+    in a log, so most tasks would get only those and a few tasks all the rows.
+    """
+    settings = {
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.files.minPartitionNum": _TASKS_PER_CORE * spark.sparkContext.defaultParallelism,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    }
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

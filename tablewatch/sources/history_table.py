@@ -95,6 +95,10 @@ def _last_run(spark: SparkSession, edition: str) -> int:
 def _write_parts(versions: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Ties in the order are broken by the partition that a row came from, so that a pile of equal rows is spread."""
     order = [F.asc_nulls_last(name) for name in ("valid_to", *keys)]
-    ranged = versions.withColumn(_PART, F.spark_partition_id()).repartitionByRange(*order, _PART)
+    # As one struct, the other columns are copied whole on their way through the sampling, the shuffle and the sort.
+    others = [name for name in versions.columns if name not in ("valid_to", *keys)]
+    packed = versions.select("valid_to", *keys, F.struct(*map(quoted, others)).alias("_others"))
+    ranged = packed.withColumn(_PART, F.spark_partition_id()).repartitionByRange(*order, _PART)
     parted = ranged.withColumn(_PART, F.when(F.isnull("valid_to"), "open").otherwise("closed"))
-    parted.sortWithinPartitions(_PART, *order).write.partitionBy(_PART).parquet(path)
+    columns = (F.col("_others")[name].alias(name) if name in others else name for name in versions.columns)
+    parted.sortWithinPartitions(_PART, *order).select(*columns, _PART).write.partitionBy(_PART).parquet(path)
