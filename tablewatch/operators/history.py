@@ -7,7 +7,7 @@ histories may be damaged, so nothing here assumes that a key has exactly one ope
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewatch.functions.casts import cast_timestamp
@@ -16,6 +16,7 @@ from tablewatch.functions.identity import version_id
 from tablewatch.functions.times import time_literal
 from tablewatch.operators.keyed import join_on_keys, union_all
 from tablewatch.operators.runs import IS_FIRST, LAST, NEXT, collapse_runs
+from tablewatch.operators.series import PART, whole_series
 from tablewatch.operators.skew import NO_HOT_GROUPS, HotGroups, find_hot_groups, look_up
 from tablewatch.workspace import materialize
 
@@ -93,16 +94,46 @@ def splice_versions(
     An open version that differs from the key's first new version ends where that starts. One that equals it
     stands in for it: it keeps its id and start, and ends where the new one would have.
     """
-    state = F.struct(*check_cols)
-    successors = first.select(*keys, F.struct(state.alias("state"), "valid_from", "valid_to").alias("_new"))
-    compared = look_up(open_versions(history), successors, keys).withColumn("_same", F.col("_new.state") == state)
-    end = F.when(F.col("_same"), F.col("_new.valid_to")).otherwise(F.col("_new.valid_from"))
-    revised = materialize(compared.withColumn("valid_to", end).drop("_new"))
-    opened = join_on_keys(first, revised.where("_same").select(*keys).distinct(), keys, "left_anti")
-    parts = [closed_versions(history) if keep_closed else None, revised, opened, later]
+    open_rows, loose = open_versions(history), [*keys, "valid_from", "valid_to"]
+    both = union_all([open_rows, first.select(*history.columns, F.lit(True).alias("_is_new"))])
+    # Sorts and windows copy a struct whole, so all other columns travel in two.
+    holders = {name: "_state" if name in check_cols else "_rest" for name in history.columns if name not in loose}
+    state, rest = F.struct(*dict.fromkeys(check_cols)), F.struct(*(name for name in holders if name not in check_cols))
+    packed = both.select(*loose, F.isnotnull("_is_new").alias("_is_new"), state.alias("_state"), rest.alias("_rest"))
+    spliced = materialize(_meet_successors(packed, keys, find_hot_groups(open_rows, keys)))
+    unpacked = spliced.withColumns({name: F.col(holder)[name] for name, holder in holders.items()})
+    parts = [closed_versions(history) if keep_closed else None, unpacked, later]
     return union_all(part.select(*history.columns) for part in parts if part is not None)
 
 
+def _meet_successors(versions: DataFrame, keys: Sequence[str], hot: HotGroups) -> DataFrame:
+    """Give the open versions their ends, and drop each new version for which an open one stands in.
+
+    A key's open and new versions meet in one shuffle. The open versions of a hot key are not shuffled at all.
+    """
+    is_new = F.col("_is_new")
+    successor = F.when(is_new, F.struct("_state", "valid_from", "valid_to"))
+    stands_in = ~is_new & F.equal_null("_new._state", "_state")
+    end = F.when(stands_in, F.col("_new.valid_to")).otherwise(F.col("_new.valid_from"))
+    verdict = {"_same": stands_in, "valid_to": F.when(is_new, F.col("valid_to")).otherwise(end)}
+
+    def side_by_side(rows: DataFrame) -> DataFrame:
+        of_key = Window.partitionBy(PART, *keys)
+        met = whole_series(rows, keys).withColumn("_new", F.first(successor, ignorenulls=True).over(of_key))
+        revised = met.withColumns(verdict).withColumn("_same", F.max("_same").over(of_key))
+        return revised.where(~(is_new & F.col("_same"))).select(*versions.columns)
+
+    def by_broadcast(rows: DataFrame) -> DataFrame:
+        # At most one row for each of the few hot keys.
+        new = materialize(rows.where(is_new))
+        successors = F.broadcast(new.select(*keys, successor.alias("_new")))
+        revised = join_on_keys(rows.where(~is_new), successors, keys, "left").withColumns(verdict)
+        unchanged = F.broadcast(revised.where("_same").select(*keys).distinct())
+        return revised.select(*versions.columns).unionByName(join_on_keys(new, unchanged, keys, "left_anti"))
+
+    return hot.route(versions, side_by_side, by_broadcast)
+
+
 def snapshot_scd2(
     history: DataFrame | None,
     source: DataFrame,

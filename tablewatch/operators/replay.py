@@ -72,12 +72,13 @@ def replay_batches(
     if until is not None:
         accepted = accepted.where(F.col(BATCH_END) <= time_literal(until))
     hot = find_hot_groups(cut_names(monitored), NAMES)
-    logged = stage_log_rows(accepted, keep=[BATCH_END])
-    steps = flag_recorded(logged, _history_ahead(history, mark), NAMES, ANALYZED_AT, hot)
+    ahead = _history_ahead(history, mark)
+    steps = flag_recorded(stage_log_rows(accepted, keep=[BATCH_END]), ahead, NAMES, ANALYZED_AT, hot)
     if current is not None:
         steps = steps.unionByName(_stored_steps(current, history))
     versions = _versions_of(steps, hot)
-    return Replayed(_advance_current(current, versions, mark), _advance_history(history, versions, keep_closed))
+    advanced = _advance_current(current, versions, mark, is_history_ahead=ahead is not None)
+    return Replayed(advanced, _advance_history(history, versions, keep_closed))
 
 
 def _versions_of(steps: DataFrame, hot: HotGroups) -> DataFrame:
@@ -113,7 +114,11 @@ def _advance_history(history: DataFrame | None, versions: DataFrame, keep_closed
     return splice_versions(history, new.where(IS_FIRST), new.where(~F.col(IS_FIRST)), NAMES, TRACKED, keep_closed)
 
 
-def _advance_current(current: DataFrame | None, versions: DataFrame, mark: Column | None) -> DataFrame:
+def _advance_current(
+    current: DataFrame | None, versions: DataFrame, mark: Column | None, is_history_ahead: bool
+) -> DataFrame:
+    """A table has one last row above the mark, unless a history that is ahead splits its rows into two series."""
     last_rows = versions.where(F.isnull("valid_to")).withColumns({name: F.col(LAST)[name] for name in _UNTRACKED})
     from_log = newer_than(last_rows.select(*CURRENT_COLUMNS), ANALYZED_AT, mark)
-    return upsert_by_key(current, latest_state(from_log, NAMES, ANALYZED_AT), NAMES)
+    latest = latest_state(from_log, NAMES, ANALYZED_AT) if is_history_ahead else from_log
+    return upsert_by_key(current, latest if current is None else materialize(latest), NAMES)

@@ -50,9 +50,7 @@ def write_history(versions: DataFrame, table: Table, keys: Sequence[str], all_en
     edition = tables.next_edition(spark, table, tables.IN_RUNS)
     _write_parts(versions, f"{edition}/{_RUN}=0", keys)
     written = spark.read.schema(versions.schema).parquet(f"{edition}/{_RUN}=0").drop(_PART)
-    latest = F.max(F.struct("valid_from", F.isnull("valid_to").alias("is_open"), "valid_to")).alias("_latest")
-    ended = written.groupBy(*keys).agg(latest).where(~F.col("_latest.is_open") & F.lit(not all_end_open))
-    noted = union_all([written.limit(0), ended.select(*keys, "_latest.valid_from", "_latest.valid_to")])
+    noted = union_all([written.limit(0), _ended_keys(written, keys).where(F.lit(not all_end_open))])
     noted.write.parquet(f"{edition}/{_RUN}=0/{_PART}=last")
     storage.touch(spark, f"{edition}/_SUCCESS")
     register_history(spark, table)
@@ -84,6 +82,13 @@ def register_history(spark: SparkSession, table: Table) -> None:
     catalog.ensure_view(spark, table.qualified_name, query)
 
 
+def _ended_keys(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The latest start and end of each key whose latest version is closed. Maxima of plain times need no sort."""
+    open_from = F.max(F.when(F.isnull("valid_to"), F.col("valid_from"))).alias("_open_from")
+    latest = versions.groupBy(*keys).agg(open_from, *(F.max(name).alias(name) for name in ("valid_from", "valid_to")))
+    return latest.where(~F.equal_null("_open_from", "valid_from")).drop("_open_from")
+
+
 def _is_in_history(last_run: str) -> str:
     return f"{_PART} = 'closed' OR ({_PART} = 'open' AND {_RUN} = {last_run})"
 

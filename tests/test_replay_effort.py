@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tablewatch.operators.history import splice_versions
 from tablewatch.operators.replay import replay_batches
-from tablewatch.schemas import HISTORY_COLUMNS, LOG_COLUMNS, NAMES, TRACKED
+from tablewatch.schemas import CURRENT_COLUMNS, HISTORY_COLUMNS, LOG_COLUMNS, NAMES, TRACKED
 from tablewatch.session import even_tasks
-from tablewatch.sources.history_table import write_history
-from tests.builders import GROUPS, arrow_table, history_of, log_of, observation, version
+from tablewatch.sources.history_table import read_head, write_history
+from tests.builders import GROUPS, arrow_table, at, frame, history_of, log_of, named, observation, version
 from tests.compare import assert_same_rows
 from tests.effort import as_job_group, shuffled_by
 
@@ -68,3 +68,42 @@ def test_history_files_are_flat_and_ordered_by_end_and_name(spark, store):
     for file in files:
         places = [(row["valid_to"], row["table_name"]) for row in file.to_pylist()]
         assert file.column_names == list(HISTORY_COLUMNS) and places == sorted(places)
+
+
+def test_a_splice_shuffles_the_new_versions_once(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    stored = history_of(spark, [version(f"t{number}", 0, None, table_size_mb=0) for number in range(2000)])
+    first = history_of(spark, [version(f"t{number}", 1, None, table_size_mb=number % 2) for number in range(2000)])
+    work = as_job_group(spark, lambda: splice_versions(stored, first, None, NAMES, TRACKED).collect())
+    assert shuffled_by(spark, work).rows < 3.5 * 2000
+
+
+@pytest.mark.parametrize("copies", [1, 20])
+def test_any_equal_open_version_stands_in_for_the_new_one(spark, either_route, copies):
+    sizes = [("mixed", 1), ("mixed", 2), ("changed", 1), ("absent", 1), (None, None)]
+    stored = history_of(spark, [version(name, 0, None, table_size_mb=size) for name, size in sizes] * copies)
+    arrivals = [("mixed", 2), ("changed", None), ("added", 1), (None, None)]
+    first = history_of(spark, [version(name, 1, 5, table_size_mb=size) for name, size in arrivals])
+    ends = [at(1), at(5), at(1), None, at(5)]
+    expected = [(name, size, at(0), end) for (name, size), end in zip(sizes, ends)] * copies
+    expected += [("changed", None, at(1), at(5)), ("added", 1, at(1), at(5))]
+    spliced = splice_versions(stored, first, None, NAMES, TRACKED)
+    assert_same_rows(spliced.select("table_name", "table_size_mb", "valid_from", "valid_to"), expected)
+
+
+def test_the_last_rows_of_a_replay_reach_the_current_table_without_another_shuffle(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    stored = frame(spark, CURRENT_COLUMNS, [named("t0", last_analyzed_at=at(0))])
+    log = log_of(spark, [observation(f"t{number}", 1) for number in range(2000)])
+    current = replay_batches(log, stored, None, GROUPS).current
+    # Their names alone are shuffled twice, to find the rows that they replace.
+    assert shuffled_by(spark, as_job_group(spark, current.collect)).rows < 2.5 * 2000
+
+
+def test_the_head_notes_only_the_keys_whose_latest_version_is_closed(spark, store):
+    periods = {"ended": [(0, 1), (1, 2)], "open": [(0, 1), (1, None)], "tie": [(1, 2), (1, None)]}
+    periods["overtaken"] = [(0, None), (3, 4)]
+    rows = [version(name, *period) for name, its_periods in periods.items() for period in its_periods]
+    write_history(history_of(spark, rows), store.history, NAMES)
+    noted = read_head(spark, store.history).where(F.isnotnull("valid_to"))
+    assert_same_rows(noted.select("table_name", "valid_from"), [("ended", at(1)), ("overtaken", at(3))])
